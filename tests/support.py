@@ -2,8 +2,10 @@
 
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -14,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from slatemill.limits import Limit
+from slatemill.queries.catalog import all_queries
 from slatemill.sources.tables import SCHEMAS, frame_of, table_path
 
 
@@ -72,13 +75,36 @@ def _same(a: object, b: object, tolerance: float) -> bool:
     return a == b
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 @contextmanager
-def limited(spark: SparkSession, values: Mapping[Limit, int]) -> Iterator[None]:
-    """Lower size limits for a while, so that small data takes the paths meant for large data."""
-    for limit, value in values.items():
-        spark.conf.set(limit.key, value)
+def configured(spark: SparkSession, options: Mapping[str, object]) -> Iterator[None]:
+    """Change session options for a while."""
+    before = {key: spark.conf.get(key, None) for key in options}
+    for key, value in options.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for limit in values:
-            spark.conf.unset(limit.key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def limited(spark: SparkSession, values: Mapping[Limit, int]) -> AbstractContextManager[None]:
+    """Lower size limits for a while, so that small data takes the paths meant for large data."""
+    return configured(spark, {limit.key: value for limit, value in values.items()})
+
+
+def run_queries(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, Future]:
+    """The finished results of several queries. Small jobs mostly wait, so they are run side by side."""
+    queries = all_queries()
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda query: query(spark, folder).toArrow(), queries[name]) for name in names}
