@@ -46,10 +46,3 @@ def ndcg(k: str | int) -> str:
 def per_user_metrics(k: str | int) -> dict[str, str]:
     """The four metrics of one slate, each under the name of its mean over users."""
     return {"precision": precision(k), "recall": recall(k), "map": average_precision(k), "ndcg": ndcg(k)}
-
-
-def diversity(categories: str) -> str:
-    """The share of a slate's item pairs that differ in category; 0 for fewer than two items."""
-    n = f"size({categories})"
-    unlike = f"aggregate({categories}, 0L, (pairs, c) -> pairs + size(array_remove({categories}, c)))"
-    return f"IF({n} < 2, 0D, {unlike} / ({n} * ({n} - 1L)))"

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from slatemill.errors import NotEnoughData
 from slatemill.functions.arrays import SparseRows, confidence_rows, equal_length_blocks, from_matrix
-from slatemill.models.distributed import ItemTable, fits_in_memory, share, sum_over_tasks, task_count
+from slatemill.models.distributed import ItemTable, Shared, fits_in_memory, sum_over_tasks, task_count
 from slatemill.models.embeddings import EmbeddingModel
 from slatemill.models.factorization import factorize, sorted_item_ids
 from slatemill.operators.features import id_maps
@@ -79,10 +79,10 @@ def _fit_by_summed_equations(training: TrainingSet, parameters: AlsParameters) -
     for _ in range(parameters.n_sweeps):
         item_factors = _sweep(training, item_ids, item_factors, parameters)
 
-    shared, penalty = share(training.spark, (item_ids, item_factors)), parameters.penalty(training.n_entries)
+    shared, penalty = Shared(training.spark, (item_ids, item_factors)), parameters.penalty(training.n_entries)
 
     def add_factors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, factors = shared()
+        ids, factors = shared.load()
         for batch in batches:
             solved = solve_users(_weighted_rows(batch, ids, parameters.strength), factors, penalty)
             yield batch.set_column(2, "factors", from_matrix(solved))
@@ -111,10 +111,10 @@ def _sweep(
     rank, penalty = parameters.rank, parameters.penalty(training.n_entries)
     shape = (len(item_ids) + 1, _packed_size(rank))
     triangle = np.tri(rank, dtype=bool)
-    shared = share(training.spark, (item_ids, item_factors))
+    shared = Shared(training.spark, (item_ids, item_factors))
 
     def partial_equations(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-        ids, factors = shared()
+        ids, factors = shared.load()
         total = np.zeros(shape)
         for batch in batches:
             rows = _weighted_rows(batch, ids, parameters.strength)
@@ -129,7 +129,8 @@ def _sweep(
 
     rows = training.matrix_rows.select("seen", "confidence")
     n_tasks = task_count(training.spark, training.n_entries)
-    equations = sum_over_tasks(rows, partial_equations, shape[0] * shape[1], n_tasks).reshape(shape)
+    with shared:
+        equations = sum_over_tasks(rows, partial_equations, shape[0] * shape[1], n_tasks).reshape(shape)
 
     cell = np.zeros((rank, rank), int)
     cell[triangle] = cell.T[triangle] = np.arange(triangle.sum())

@@ -31,10 +31,21 @@ def fits_in_memory(spark: SparkSession, n_numbers: int) -> bool:
     return 8 * n_numbers <= MATRIX_BYTES.of(spark)
 
 
-def share[T](spark: SparkSession, value: T) -> Callable[[], T]:
-    """Broadcast a value of checked size; tasks call the result to get it."""
-    pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))
-    return lambda: cloudpickle.loads(pickled.value)
+class Shared[T]:
+    """A broadcast value of checked size. Used as a context manager, it frees the executors' copies on exit."""
+
+    def __init__(self, spark: SparkSession, value: T):
+        self._pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+    def load(self) -> T:
+        """A private copy for the calling task."""
+        return cloudpickle.loads(self._pickled.value)
+
+    def __enter__(self) -> Shared[T]:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._pickled.destroy()
 
 
 @dataclass(frozen=True)

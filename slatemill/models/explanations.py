@@ -1,6 +1,7 @@
 """Reasons of the form "because you engaged with X": the closest program in the user's own history."""
 
 from collections.abc import Iterable, Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -10,12 +11,12 @@ from pyspark.sql.functions import expr
 from slatemill.functions.arrays import equal_length_blocks, locate, row_of_each_value, to_ragged, unit_rows
 from slatemill.functions.clock import MICROS_PER_SECOND, micros_of_seconds
 from slatemill.functions.numeric import dot_product
-from slatemill.models.distributed import fits_in_memory, share
+from slatemill.models.distributed import Shared, fits_in_memory
 from slatemill.models.factorization import item_gram, sorted_item_ids
 from slatemill.models.hybrid import HybridModel
 from slatemill.models.retrieval import best_items
 from slatemill.operators.joins import lookup_join
-from slatemill.operators.popularity import slate_entries
+from slatemill.operators.popularity import most_popular, slate_entries
 from slatemill.operators.served import ENTRY, SLATE, served_entries
 from slatemill.operators.training_set import TrainingSet
 from slatemill.sources.scratch import materialize
@@ -45,6 +46,19 @@ def explained_slates(model: HybridModel, n: int) -> DataFrame:
     return cold.unionByName(similar, allowMissingColumns=True)
 
 
+def inspection_sheet(chosen: DataFrame, model: HybridModel, programs: DataFrame, n: int) -> DataFrame:
+    """The ``chosen`` rows, each with its user's top ``n`` and their reasons by name, for reading by hand."""
+    known = replace(model, users=model.users.join(chosen, "user_id", "left_semi"))
+    unknown = chosen.join(model.users, "user_id", "left_anti").withColumn("slate", most_popular(model.items, n))
+    entries = chosen.join(explained_slates(known, n), "user_id").unionByName(
+        slate_entries(unknown).selectExpr("*", "'popular' AS reason"), allowMissingColumns=True
+    )
+    names = programs.select("item_id", "item_name")
+    because = names.toDF("because_item_id", "because_item_name")
+    entries = lookup_join(lookup_join(entries, names, ["item_id"]), because, ["because_item_id"], "left")
+    return entries.select(*chosen.columns, "slate_rank", *names.columns, "reason", *because.columns)
+
+
 def audience_reasons(served: DataFrame, training: TrainingSet) -> DataFrame:
     """For each served entry, the user's earlier program whose audience overlaps most with the served one's.
 
@@ -59,10 +73,10 @@ def audience_reasons(served: DataFrame, training: TrainingSet) -> DataFrame:
 
 def _closest_by_broadcast(slates: DataFrame, model: HybridModel) -> DataFrame:
     item_ids, factors = model.item_factors.arrays()
-    shared = share(slates.sparkSession, (item_ids, unit_rows(factors)))
+    shared = Shared(slates.sparkSession, (item_ids, unit_rows(factors)))
 
     def explain(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, directions = shared()
+        ids, directions = shared.load()
         for batch in batches:
             slate_offsets, recommended = to_ragged(batch["slate"])
             seen_offsets, seen = to_ragged(batch["seen"])
@@ -111,10 +125,10 @@ def _overlap_by_broadcast(entries: DataFrame, training: TrainingSet) -> DataFram
     item_ids = sorted_item_ids(training)
     memberships = training.histories.selectExpr("seen", "array_repeat(1D, size(seen)) AS confidence")
     overlaps = item_gram(memberships, item_ids, training.n_entries)
-    shared = share(training.spark, (item_ids, overlaps.astype(np.min_scalar_type(training.n_users))))
+    shared = Shared(training.spark, (item_ids, overlaps.astype(np.min_scalar_type(training.n_users))))
 
     def explain(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, n_common = shared()
+        ids, n_common = shared.load()
         audience = n_common.diagonal().astype(float)
         for batch in batches:
             served_offsets, served = to_ragged(batch["served"])

@@ -22,8 +22,8 @@ from slatemill.errors import NotEnoughData
 from slatemill.functions.arrays import confidence_rows, equal_length_blocks, from_matrix, to_matrix
 from slatemill.models.distributed import (
     ItemTable,
+    Shared,
     fits_in_memory,
-    share,
     sum_over_tasks,
     task_count,
     weighted_sums,
@@ -82,10 +82,10 @@ def project(rows: DataFrame, item_factors: ItemTable, keep: Sequence[str]) -> Da
         factors = weighted_sums(entries, item_factors.frame, "item_id", "user_id", item_factors.width)
         return rows.select(*keep).join(factors, "user_id")
 
-    shared = share(rows.sparkSession, item_factors.arrays())
+    shared = Shared(rows.sparkSession, item_factors.arrays())
 
     def add_factors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        item_ids, basis = shared()
+        item_ids, basis = shared.load()
         for batch in batches:
             factors = confidence_rows(batch, item_ids).times(basis)
             yield batch.select(keep).append_column("factors", from_matrix(factors))
@@ -169,17 +169,18 @@ def _gram_by_passes(training: TrainingSet, item_ids: np.ndarray) -> Callable[[np
     n_tasks = task_count(training.spark, training.n_entries)
 
     def times_gram(basis: np.ndarray) -> np.ndarray:
-        shared = share(rows.sparkSession, (item_ids, basis))
+        shared = Shared(rows.sparkSession, (item_ids, basis))
 
         def partial_image(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-            ids, vectors = shared()
+            ids, vectors = shared.load()
             total = np.zeros(vectors.shape)
             for batch in batches:
                 matrix = confidence_rows(batch, ids)
                 total += matrix.transposed(len(ids)).times(matrix.times(vectors))
             return total
 
-        return sum_over_tasks(rows, partial_image, basis.size, n_tasks).reshape(basis.shape)
+        with shared:
+            return sum_over_tasks(rows, partial_image, basis.size, n_tasks).reshape(basis.shape)
 
     return times_gram
 

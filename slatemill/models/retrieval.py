@@ -22,11 +22,13 @@ from slatemill.functions.arrays import (
     to_ragged,
 )
 from slatemill.limits import ROWS_PER_TASK
-from slatemill.models.distributed import ItemTable, share
+from slatemill.models.distributed import ItemTable, Shared
 
 # A slate entry's score, for slates that come from best_items.
 RETRIEVED_SCORE = "scores[slate_rank - 1]"
 EXCLUDED = -np.inf
+# Scores that agree to this many decimals are ties, so rounding error never decides the order of a slate.
+SCORE_DECIMALS = 12
 
 
 class Candidates(NamedTuple):
@@ -59,6 +61,7 @@ class Ranker:
         rows, columns, scores = np.empty(0, int), np.empty(0, int), np.empty(0)
         if len(users) and len(self.item_ids):
             rows, columns, scores = self.candidates(users, n)
+        scores = scores.round(SCORE_DECIMALS)
         order = np.lexsort((columns, -scores, rows))
         order = order[np.arange(len(order)) - offsets_of(rows, len(users))[rows[order]] < n]
         offsets = offsets_of(rows[order], len(users))
@@ -92,7 +95,7 @@ def nth_best(scores: np.ndarray, n: int) -> np.ndarray:
 
 def at_least(scores: np.ndarray, bars: np.ndarray) -> Candidates:
     """The cells that aren't excluded and reach their row's bar. Ties at the bar are all kept."""
-    cells = np.flatnonzero(scores >= np.maximum(bars, np.finfo(float).min)[:, None])
+    cells = np.flatnonzero(scores >= np.maximum(bars - 10.0**-SCORE_DECIMALS, np.finfo(float).min)[:, None])
     return Candidates(*np.divmod(cells, scores.shape[1]), scores.ravel()[cells])
 
 
@@ -118,10 +121,10 @@ def best_items(
             yield chunk.select(keep).append_column("slate", slate).append_column("scores", scores)
 
     if items.n_blocks == 1:
-        shared = share(spark, make_ranker(items.local))
+        shared = Shared(spark, make_ranker(items.local))
 
         def rank_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            ranker = shared()
+            ranker = shared.load()
             for batch in batches:
                 yield from ranked(ranker, batch)
 

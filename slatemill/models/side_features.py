@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from slatemill.functions.arrays import SparseRows, from_matrix, to_matrix
-from slatemill.models.distributed import ItemTable, share, sum_over_tasks, task_count
+from slatemill.models.distributed import ItemTable, Shared, sum_over_tasks, task_count
 from slatemill.models.embeddings import EmbeddingModel
 from slatemill.models.factorization import factorize, project
 from slatemill.models.traits import PROGRAM_ATTRIBUTES, Vocabulary, traits_of, with_profiles
@@ -89,10 +89,10 @@ class TraitMapping:
     def blend(self, described: DataFrame) -> DataFrame:
         """Replace traits, evidence and own factors by the evidence-weighted mean of own and guessed factors."""
         result = described.drop("traits", "evidence")
-        names, shared = result.columns, share(described.sparkSession, self)
+        names, shared = result.columns, Shared(described.sparkSession, self)
 
         def blended(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            mapping = shared()
+            mapping = shared.load()
             for batch in batches:
                 guess = mapping.vectors[mapping.vocabulary.encode(batch["traits"])].sum(axis=1)
                 evidence = batch["evidence"].fill_null(0).to_numpy()[:, None]

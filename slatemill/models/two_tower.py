@@ -22,7 +22,7 @@ from pyspark.sql.functions import expr
 
 from slatemill.errors import NotEnoughData
 from slatemill.functions.arrays import from_matrix, row_of_each_value, to_matrix
-from slatemill.models.distributed import ItemTable, share, sum_over_tasks, task_count
+from slatemill.models.distributed import ItemTable, Shared, sum_over_tasks, task_count
 from slatemill.models.embeddings import EmbeddingModel
 from slatemill.models.factorization import project
 from slatemill.models.traits import PROGRAM_ATTRIBUTES, USER_ATTRIBUTES, Vocabulary, traits_of, with_profiles
@@ -179,10 +179,10 @@ def _stretches(
 
 def _averaged_pass(network: Network, stretches: DataFrame, n_tasks: int) -> float:
     """Train a copy in every task, set the weights to the copies' row-weighted mean and return the mean loss."""
-    shared = share(stretches.sparkSession, network)
+    shared = Shared(stretches.sparkSession, network)
 
     def train_shard(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-        local = shared()
+        local = shared.load()
         momentum, energy = np.zeros_like(local.weights), np.zeros_like(local.weights)
         n_rows, total_loss = 0, 0.0
         for step, minibatch in enumerate(_minibatches(batches, local), start=1):
@@ -194,7 +194,8 @@ def _averaged_pass(network: Network, stretches: DataFrame, n_tasks: int) -> floa
             n_rows, total_loss = n_rows + len(minibatch[1]), total_loss + loss
         return np.concatenate([[n_rows, total_loss], n_rows * local.weights.astype(float)])
 
-    sums = sum_over_tasks(stretches, train_shard, network.weights.size + 2, n_tasks)
+    with shared:
+        sums = sum_over_tasks(stretches, train_shard, network.weights.size + 2, n_tasks)
     network.weights = (sums[2:] / sums[0]).astype(np.float32)
     return float(sums[1] / sums[0])
 
@@ -218,10 +219,10 @@ def _embed_programs(network: Network, programs: DataFrame) -> DataFrame:
     Minibatches offer programs as often as they are in demand, so the towers learn appeal relative to demand.
     The last factor, which every user weighs by 1, puts the demand back.
     """
-    shared = share(programs.sparkSession, network)
+    shared = Shared(programs.sparkSession, network)
 
     def embed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        local = shared()
+        local = shared.load()
         for batch in batches:
             inputs = local.embed("program", local.vocabularies["program"].encode(batch["traits"]))
             factors = np.column_stack([local.encode("program", inputs)[0], np.log1p(batch["demand"])])
@@ -237,10 +238,10 @@ def _embed_users(network: Network, training: TrainingSet, profiles: DataFrame, i
     described = with_profiles(project(rows, inputs, ["user_id", "seen"]), profiles).selectExpr(
         "user_id", "known_user", "seen", f"coalesce(factors, {no_history}) AS factors", "traits"
     )
-    shared = share(training.spark, network)
+    shared = Shared(training.spark, network)
 
     def embed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        local = shared()
+        local = shared.load()
         for batch in batches:
             own = local.embed("user", local.vocabularies["user"].encode(batch["traits"]))
             encoded = local.encode("user", to_matrix(batch["factors"]) + own)[0]

@@ -18,34 +18,39 @@ DRIFT_THRESHOLD = 0.2
 
 
 def weekly_stability(rows: DataFrame, features: Sequence[str], baseline_until_ts: int) -> DataFrame:
-    """The population stability index of each categorical feature, per UTC week from the baseline's end on."""
+    """The stability index of each UTC week from the baseline's end on, and whether it has ``drifted``."""
     monday = f"trunc({utc_day_of_seconds('event_ts')}, 'week')"
+    weeks = rows.selectExpr("*", f"IF(event_ts < {baseline_until_ts}, NULL, {monday}) AS week_start")
+    indexes = stability_index(weeks, features, "week_start")
+    return indexes.selectExpr("*", f"psi >= {double(DRIFT_THRESHOLD)} AS drifted")
+
+
+def stability_index(rows: DataFrame, features: Sequence[str], period: str) -> DataFrame:
+    """The population stability index ``psi`` of categorical features, per value of the column ``period``.
+
+    Rows whose period is null form the baseline; without any, there is no result.
+    """
     values = ", ".join(f"'{name}', CAST({name} AS STRING)" for name in features)
     histograms = (
-        rows.selectExpr(
-            f"IF(event_ts < {baseline_until_ts}, NULL, {monday}) AS week_start",
-            f"stack({len(features)}, {values}) AS (feature, value)",
-        )
-        .groupBy("week_start", "feature", "value")
+        rows.selectExpr(period, f"stack({len(features)}, {values}) AS (feature, value)")
+        .groupBy(period, "feature", "value")
         .agg(expr("count(*) AS n"))
-        .groupBy("week_start", "feature")
+        .groupBy(period, "feature")
         .agg(expr("sum(n) AS n_current"), expr("map_from_entries(collect_list(struct(value, n))) AS current"))
     )
-    # The baseline's row has no week, so it comes first among its feature's few rows.
-    from_baseline = "OVER (PARTITION BY feature ORDER BY week_start NULLS FIRST)"
+    from_baseline = f"OVER (PARTITION BY feature ORDER BY {period} NULLS FIRST)"
     compared = histograms.selectExpr(
         "*",
-        f"first(week_start IS NULL) {from_baseline} AS has_baseline",
+        f"first({period} IS NULL) {from_baseline} AS has_baseline",
         f"first(n_current) {from_baseline} AS n_baseline",
         f"first(current) {from_baseline} AS baseline",
-    ).where("has_baseline AND week_start IS NOT NULL")
+    ).where(f"has_baseline AND {period} IS NOT NULL")
 
     before = f"greatest(b / n_baseline, {double(MIN_SHARE)})"
     after = f"greatest(c / n_current, {double(MIN_SHARE)})"
     terms = f"map_zip_with(baseline, current, (v, b, c) -> ({after} - {before}) * ln({after} / {before}))"
     psi = f"aggregate(sort_array(map_values({terms})), 0D, (total, term) -> total + term) AS psi"
-    indexed = compared.selectExpr("week_start", "feature", "n_baseline", "n_current", psi)
-    return indexed.selectExpr("*", f"psi >= {double(DRIFT_THRESHOLD)} AS drifted")
+    return compared.selectExpr(period, "feature", "n_baseline", "n_current", psi)
 
 
 def distribution_shift(baseline: DataFrame, current: DataFrame, features: Sequence[str]) -> DataFrame:

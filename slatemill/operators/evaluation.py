@@ -83,29 +83,33 @@ def accuracy(judged: DataFrame, ks: Sequence[int]) -> DataFrame:
 
 
 def variety(judged: DataFrame, items: DataFrame, k: int) -> DataFrame:
-    """Per model, over ranks 1 to ``k``: the items reached, their share of ``items``, and mean diversity."""
-    shown = judged.selectExpr("model", "user_id", f"explode_outer(slice(slate, 1, {k})) AS item_id")
-    per_user = (
-        lookup_join(shown, items.select("item_id", "category"), ["item_id"], "left")
-        .groupBy("model", "user_id")
-        .agg(expr("collect_list(item_id) AS shown"), expr("collect_list(category) AS categories"))
-        .selectExpr("model", "shown", f"{ranking.diversity('categories')} AS diversity")
+    """Per model, over ranks 1 to ``k``: the items reached, their share of ``items``, and mean diversity.
+
+    Diversity is the share of a slate's item pairs that differ in category. It needs no pairs: a category
+    with c of the slate's n items is the first in c * (n - c) of the n * (n - 1) ordered ones.
+    """
+    shown = judged.selectExpr(
+        "model", "user_id", f"least(size(slate), {k}L) AS n", f"posexplode_outer(slice(slate, 1, {k})) (place, item_id)"
     )
-    # Each user's diversity travels with their first item, so one aggregation yields both measures.
-    is_first = "coalesce(position, 0) = 0"
-    per_item = (
-        per_user.selectExpr("model", "diversity", "posexplode_outer(shown) AS (position, item_id)")
-        .groupBy("model", "item_id")
-        .agg(expr(f"count_if({is_first}) AS n_users"), expr(f"sum(IF({is_first}, diversity, 0)) AS total"))
+    reach = shown.groupBy("model").agg(
+        expr("count(DISTINCT item_id) AS n_recommended"), expr("count_if(coalesce(place, 0) = 0) AS n_users")
     )
-    per_model = per_item.groupBy("model").agg(
-        expr("count(item_id) AS n_recommended"), expr("sum(total) / sum(n_users) AS diversity")
+    unlike = (
+        lookup_join(shown, items.select("item_id", "category"), ["item_id"], "left")
+        .groupBy("model", "user_id", "n", "category")
+        .agg(expr("count(*) AS c"))
+        .groupBy("model")
+        .agg(expr("sum(IF(n < 2, 0D, c * (n - c) / (n * (n - 1)))) AS diversity_sum"))
     )
-    return per_model.withColumn("n_items", items.selectExpr("count(*)").scalar()).selectExpr(
-        "model",
-        "n_recommended",
-        f"{rounded('n_recommended / n_items')} AS coverage",
-        f"{rounded('diversity')} AS diversity",
+    return (
+        reach.join(unlike, "model")
+        .withColumn("n_items", items.selectExpr("count(*)").scalar())
+        .selectExpr(
+            "model",
+            "n_recommended",
+            f"{rounded('n_recommended / n_items')} AS coverage",
+            f"{rounded('diversity_sum / n_users')} AS diversity",
+        )
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql.functions import expr
 from slatemill.functions.clock import SECONDS_PER_DAY
 from slatemill.functions.numeric import double, rounded
 from slatemill.operators.joins import lookup_join
+from slatemill.operators.pairs import holdout_order, train_size
 from slatemill.operators.running import number_rows
 from slatemill.settings import Settings
 
@@ -57,33 +58,34 @@ def with_category(rows: DataFrame, programs: DataFrame) -> DataFrame:
     return lookup_join(rows, programs.selectExpr("item_id", "category"), ["item_id"])
 
 
-def user_histories(split: DataFrame, programs: DataFrame) -> DataFrame:
-    """One row per user, from which fitting, scoring and user features need no further shuffle.
+def user_histories(pairs: DataFrame, programs: DataFrame, settings: Settings) -> DataFrame:
+    """The holdout split as one row per user, from which fitting and scoring need no further shuffle.
 
     ``seen``, ``ratings`` and ``times`` are parallel lists of the train rows in time order and ``held_out``
     lists the test items. The lists hold each program at most once. ``preferred_category`` is the most
     frequent category; of equally frequent ones, the one met first.
     """
-    train_row = "IF(split = 'train', struct(event_ts, item_id, rating, category), NULL)"
-    grouped = (
-        with_category(split, programs)
-        .groupBy("user_id")
-        .agg(
-            expr(f"sort_array(collect_list({train_row})) AS train"),
-            expr("collect_list(IF(split = 'test', item_id, NULL)) AS held_out"),
-        )
+    pair, order = "struct(event_ts, item_id, rating, category)", holdout_order(settings)
+    ordered, train = f"sort_array(collect_list({pair}))", "slice(pairs, 1, n_history)"
+    if order != "event_ts":
+        ordered, train = f"sort_array(collect_list(struct({order}, {pair} AS pair))).pair", f"sort_array({train})"
+    # Pairs are unique, so there is nothing to gain from building partial lists before the shuffle.
+    by_user = with_category(pairs.repartition("user_id"), programs).groupBy("user_id")
+    split = (
+        by_user.agg(expr(f"{ordered} AS pairs"), expr(f"{train_size('count(*)', settings)} AS n_history"))
+        .selectExpr("*", f"{train} AS train", "slice(pairs.item_id, n_history + 1, size(pairs)) AS held_out")
+        .selectExpr("*", f"{train}.category AS categories")
     )
-    standing = "struct(size(array_remove(train.category, c)) AS n_others, i AS first_met, c AS category)"
-    standings = f"transform(array_distinct(train.category), (c, i) -> {standing})"
-    return grouped.selectExpr(
+    standing = "struct(size(array_remove(categories, c)) AS n_others, i AS first_met, c AS category)"
+    return split.selectExpr(
         "user_id",
         "train.item_id AS seen",
         "train.rating AS ratings",
         "train.event_ts AS times",
         "held_out",
-        "CAST(size(train) AS BIGINT) AS n_history",
-        "CAST(size(array_distinct(train.category)) AS BIGINT) AS category_breadth",
-        f"array_min({standings}).category AS preferred_category",
+        "n_history",
+        "CAST(size(array_distinct(categories)) AS BIGINT) AS category_breadth",
+        f"array_min(transform(array_distinct(categories), (c, i) -> {standing})).category AS preferred_category",
     )
 
 

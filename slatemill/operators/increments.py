@@ -10,12 +10,10 @@ def time_span(rows: DataFrame, time: str) -> tuple[int, int]:
     return tuple(rows.selectExpr(f"coalesce(min({time}), 0)", f"coalesce(max({time}), -1)").first())
 
 
-def not_yet_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """The ``rows`` whose ``keys``, of which ``time`` is one, are not in the far larger table ``stored``.
+def already_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """The part of the far larger table ``stored`` whose ``keys``, of which ``time`` is one, occur in ``rows``.
 
-    Only the time span of ``rows`` is read from ``stored``, and it is narrowed to actual matches before the
-    anti-join, so a small increment doesn't shuffle the history.
+    Only the time span of ``rows`` is read, and a small increment is joined without shuffling the history.
     """
     first, last = time_span(rows, time)
-    repeats = stored.where(f"{time} >= {first}L AND {time} <= {last}L").join(rows, list(keys), "left_semi")
-    return rows.join(repeats, list(keys), "left_anti")
+    return stored.where(f"{time} >= {first}L AND {time} <= {last}L").join(rows, list(keys), "left_semi")

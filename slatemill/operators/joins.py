@@ -5,17 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import broadcast, desc, expr
 
-from slatemill.limits import BROADCAST_BYTES, ROWS_PER_TASK
+from slatemill.limits import BROADCAST_BYTES, BROADCAST_ROWS, ROWS_PER_TASK
 from slatemill.sources.scratch import materialize
 
 # Only the most frequent keys are salted. Any other key has less than a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
+TINY_TABLE_BYTES = 512 << 10
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether a stored table, or a selection or aggregate of one, is within the broadcast limit."""
+    """Whether a stored table, or a selection or aggregate of one, is within the broadcast limits.
+
+    Compression can hide a great many rows in a few megabytes, so all but tiny tables are counted as well.
+    """
+    spark = frame.sparkSession
     n_bytes = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return n_bytes <= BROADCAST_BYTES.of(frame.sparkSession)
+    if n_bytes > BROADCAST_BYTES.of(spark):
+        return False
+    return n_bytes <= TINY_TABLE_BYTES or frame.count() <= BROADCAST_ROWS.of(spark)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -31,23 +31,30 @@ def collapse_to_pairs(clean: DataFrame) -> DataFrame:
     )
 
 
-def holdout_split(pairs: DataFrame, settings: Settings) -> DataFrame:
-    """Add ``event_index`` (from 0 per user), the user's ``n_test`` and ``split``, 'train' or 'test'.
+def holdout_order(settings: Settings) -> str:
+    """SQL for the key that orders a user's pairs, ties going by item id; the last ones are held out.
 
-    The temporal strategy holds out each user's latest pairs, so that no model sees a user's future. The
-    random one orders pairs by a seeded hash, which makes it independent of row order and storage.
-    Every user keeps a train row, and users with few pairs are not held out at all.
+    The temporal strategy holds out the latest pairs, so that no model sees a user's future. The random one
+    uses a seeded hash, which makes it independent of row order and storage.
     """
-    is_temporal = settings.split_strategy == "temporal"
-    order = "event_ts" if is_temporal else f"xxhash64({settings.seed}L, user_id, item_id)"
-    per_user = f"PARTITION BY user_id ORDER BY {order}, item_id"
+    return "event_ts" if settings.split_strategy == "temporal" else f"xxhash64({settings.seed}L, user_id, item_id)"
+
+
+def train_size(n_pairs: str, settings: Settings) -> str:
+    """SQL for how many of a user's pairs are train rows: at least one, and all if there are only a few."""
+    share = f"greatest(floor({n_pairs} * {double(1 - settings.test_fraction)}), 1)"
+    return f"IF({n_pairs} < {settings.min_pairs_for_holdout}, {n_pairs}, {share})"
+
+
+def holdout_split(pairs: DataFrame, settings: Settings) -> DataFrame:
+    """Add ``event_index`` (from 0 per user), the user's ``n_test`` and ``split``, 'train' or 'test'."""
+    per_user = f"PARTITION BY user_id ORDER BY {holdout_order(settings)}, item_id"
     numbered = pairs.selectExpr(
         "*",
         f"row_number() OVER ({per_user}) - 1L AS event_index",
         f"count(*) OVER ({per_user} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS n_pairs",
     )
-    train_share = f"greatest(floor(n_pairs * {double(1 - settings.test_fraction)}), 1)"
-    n_train = f"IF(n_pairs < {settings.min_pairs_for_holdout}, n_pairs, {train_share})"
+    n_train = train_size("n_pairs", settings)
     return numbered.selectExpr(
         *pairs.columns,
         "event_index",

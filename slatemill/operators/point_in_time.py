@@ -5,6 +5,8 @@ from pyspark.sql.functions import expr
 
 from slatemill.functions.clock import micros_of_seconds
 from slatemill.operators.features import with_category
+from slatemill.operators.increments import time_span
+from slatemill.operators.quality import EVENT
 from slatemill.operators.running import totals_as_of
 from slatemill.sources.scratch import materialize
 
@@ -24,8 +26,11 @@ def user_features_as_of(moments: DataFrame, clean: DataFrame, programs: DataFram
     """Add activity features to ``moments`` (user_id, at) from the clean rows known by then.
 
     Distinct counts become running sums: an item or a category counts at the moment it first became known.
+    All that was known before the earliest moment is dated to it, which folds old history into a row per user.
     """
-    known = materialize(clean.selectExpr("user_id", "item_id", "rating", "event_ts", f"{KNOWN_AT} AS at"))
+    earliest, latest = time_span(moments, "at")
+    dated = clean.selectExpr(*EVENT, f"greatest({KNOWN_AT}, {earliest}L) AS at").where(f"at <= {latest}L")
+    known = materialize(dated)
     activity = known.groupBy("user_id", "at").agg(
         expr("count(*) AS n_events"), expr("sum(rating) AS rating_sum"), expr("max(event_ts) AS last_ts")
     )

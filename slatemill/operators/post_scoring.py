@@ -25,24 +25,27 @@ def batch_reports(
     All rows count, repeats included. ``expected_batches`` are judged even if they have no rows at all.
     """
     per_user = slates.groupBy("batch_id", "user_id").agg(
-        expr("1L AS n_users"),
-        expr("count(*) AS n_rows"),
-        expr("count(*) - count(DISTINCT item_id) AS n_repeats"),
-        expr(f"IF(count(*) < {settings.top_n}, 1L, 0L) AS n_short"),
+        expr("count(*) AS n"), expr("size(collect_set(item_id)) AS n_distinct")
     )
-    per_item = slates.groupBy("batch_id", "item_id").agg(expr("count(*) AS n"))
+    of_users = per_user.groupBy("batch_id").agg(
+        expr("count(*) AS n_users"),
+        expr("sum(n) AS n_rows"),
+        expr("sum(n - n_distinct) AS n_repeats"),
+        expr(f"count_if(n < {settings.top_n}) AS n_short"),
+    )
+    per_item = slates.groupBy("batch_id", "model_path", "item_id").agg(expr("count(*) AS n"))
     per_item = lookup_join(per_item, programs.selectExpr("item_id", "true AS is_listed"), ["item_id"], "left")
-    per_item = per_item.selectExpr("batch_id", "1L AS n_items", "IF(is_listed, 0L, n) AS n_unlisted")
-    models = slates.select("batch_id", "model_path").distinct()
     expected = frame_of(slates.sparkSession, [{"batch_id": b} for b in expected_batches], "batch_id STRING")
-
-    tallies = per_user
-    for more in (per_item, models, expected):
-        tallies = tallies.unionByName(more, allowMissingColumns=True)
-    counts = ("n_users", "n_rows", "n_repeats", "n_short", "n_items", "n_unlisted")
-    totals = tallies.groupBy("batch_id").agg(
-        expr(f"{last_path_segment('max(model_path)')} AS model_version"),
-        *[expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts],
+    totals = (
+        per_item.unionByName(of_users, allowMissingColumns=True)
+        .unionByName(expected, allowMissingColumns=True)
+        .groupBy("batch_id")
+        .agg(
+            expr(f"{last_path_segment('max(model_path)')} AS model_version"),
+            expr("count(DISTINCT item_id) AS n_items"),
+            expr("coalesce(sum(IF(is_listed, 0, n)), 0) AS n_unlisted"),
+            *[expr(f"coalesce(sum({name}), 0) AS {name}") for name in of_users.columns[1:]],
+        )
     )
 
     wide_enough = f"n_items / greatest(n_programs, 1) >= {double(settings.min_catalogue_coverage)}"

@@ -84,18 +84,11 @@ def with_whole_ratings(rows: DataFrame) -> DataFrame:
     return rows.withColumn("rating", expr("CAST(rating AS BIGINT)"))
 
 
-def grade(
-    interactions: DataFrame, programs: DataFrame, settings: Settings, within: Sequence[str] = ()
-) -> DataFrame:
-    """One row per group of copies, with ``n_copies``, a flag per row check and ``is_valid``.
-
-    Copies are collapsed before the shuffle, and the report, the quarantine and the clean rows all follow
-    from this one table. Rows that differ in a ``within`` column are not copies of each other.
-    """
-    groups = interactions.groupBy(*within, *EVENT).agg(expr("count(*) AS n_copies"))
-    listed = lookup_join(groups, programs.selectExpr("item_id", "true AS is_listed"), ["item_id"], "left")
+def with_flags(rows: DataFrame, programs: DataFrame, settings: Settings) -> DataFrame:
+    """Add a flag for each row check that is true if the row violates it, and ``is_valid``."""
+    listed = lookup_join(rows, programs.selectExpr("item_id", "true AS is_listed"), ["item_id"], "left")
     flagged = listed.selectExpr(
-        *groups.columns,
+        *rows.columns,
         "user_id IS NULL OR item_id IS NULL AS missing_identifiers",
         f"({_good_rating(settings)}) IS NOT TRUE AS invalid_interaction_values",
         f"({_good_time(settings)}) IS NOT TRUE AS invalid_timestamps",
@@ -104,6 +97,15 @@ def grade(
     return flagged.selectExpr("*", f"NOT ({' OR '.join(ROW_CHECKS)}) AS is_valid")
 
 
+def grade(interactions: DataFrame, programs: DataFrame, settings: Settings, within: Sequence[str] = ()) -> DataFrame:
+    """One flagged row per group of copies, with ``n_copies``.
+
+    Copies are collapsed before the shuffle, and the report, the quarantine and the clean rows all follow
+    from this one table. Rows that differ in a ``within`` column are not copies of each other.
+    """
+    return with_flags(interactions.groupBy(*within, *EVENT).agg(expr("count(*) AS n_copies")), programs, settings)
+
+
 def kept_rows(graded: DataFrame) -> DataFrame:
     """The clean rows of a graded log."""
     return with_whole_ratings(graded.where("is_valid").selectExpr(*EVENT))

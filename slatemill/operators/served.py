@@ -14,6 +14,7 @@ def served_entries(served: DataFrame) -> DataFrame:
     """
     return served.groupBy(*ENTRY).agg(
         expr("min(slate_rank) AS served_rank"),
+        expr("max(slate_rank) AS last_rank"),
         expr("min_by(score, slate_rank) AS score"),
         expr("min_by(category, slate_rank) AS category"),
         expr("min_by(generated_at, slate_rank) AS generated_at"),

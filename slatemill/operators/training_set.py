@@ -10,7 +10,6 @@ from pyspark.sql.functions import expr
 
 from slatemill.operators.features import ConfidenceScale, matrix_fingerprint, user_histories
 from slatemill.operators.joins import lookup_join
-from slatemill.operators.pairs import holdout_split
 from slatemill.operators.popularity import item_popularity, with_blend_slate, with_popular_slate
 from slatemill.settings import Settings
 from slatemill.sources.scratch import materialize
@@ -31,7 +30,7 @@ class TrainingSet:
     @classmethod
     def from_pairs(cls, pairs: DataFrame, programs: DataFrame, settings: Settings) -> TrainingSet:
         """Split ``pairs`` and group them by user, in a single shuffle."""
-        histories = materialize(user_histories(holdout_split(pairs, settings), programs))
+        histories = materialize(user_histories(pairs, programs, settings))
         reference_ts, max_rating, n_users, n_entries, longest_history = histories.selectExpr(
             "max(array_max(times))",
             "max(array_max(ratings))",
@@ -82,12 +81,16 @@ class TrainingSet:
         """The matrix's ``fingerprint`` and the ``square_sum`` of its entries."""
         return matrix_fingerprint(self.matrix, (), "sum(confidence * confidence) AS square_sum").first()
 
+    @property
+    def truth_rows(self) -> DataFrame:
+        """The test rows whose item a model can know, each with its user's ``n_history``."""
+        held_out = self.histories.selectExpr("user_id", "explode(held_out) AS item_id", "n_history")
+        return lookup_join(held_out, self.items.select("item_id"), ["item_id"], "left_semi").select(held_out.columns)
+
     @property
     def truth(self) -> DataFrame:
-        """The evaluated users with ``n_history`` and ``truth``, their test items that a model can know."""
-        held_out = self.histories.selectExpr("user_id", "n_history", "explode(held_out) AS item_id")
-        knowable = lookup_join(held_out, self.items.select("item_id"), ["item_id"], "left_semi")
-        return knowable.groupBy("user_id", "n_history").agg(expr("collect_list(item_id) AS truth"))
+        """The evaluated users with ``n_history`` and the list of their ``truth`` items."""
+        return self.truth_rows.groupBy("user_id", "n_history").agg(expr("collect_list(item_id) AS truth"))
 
     def baseline_slates(self, n: int) -> DataFrame:
         """Every user's ``n`` best unseen items under both baselines, as lists ``popularity`` and ``blend``."""

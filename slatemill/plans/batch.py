@@ -10,7 +10,7 @@ import logging
 import time
 from dataclasses import asdict
 
-from slatemill.errors import AlreadyStored, NotStored
+from slatemill.errors import AlreadyStored, GateBlocked, NotStored
 from slatemill.models.hybrid import HybridModel
 from slatemill.models.registry import Registry
 from slatemill.operators.lineage import promotion_verdict
@@ -47,10 +47,11 @@ class BatchRun:
         self.registry = Registry(lake)
         self.published = PublishedSlates(lake)
         self._progress = lake.journal(f"runs/{settings.batch_id}")
-        stored = self._progress.latest() or {"attempt": 0, "finished": {}}
+        stored = self._progress.latest() or {"attempt": 0, "finished": {}, "input_blocked": False}
         self._attempt: int = stored["attempt"]
+        self._input_blocked: bool = stored["input_blocked"]
         self.finished: dict[str, Document] = stored["finished"]
-        if "validate_data" in self.finished and (source, settings) != _described_by(stored):
+        if self.finished and not self._input_blocked and (source, settings) != _described_by(stored):
             raise AlreadyStored(f"batch {settings.batch_id} was begun with another source or other settings")
 
     @classmethod
@@ -67,9 +68,9 @@ class BatchRun:
         """Do the unfinished stages up to ``until`` and return that stage's record.
 
         Raises GateBlocked when a quality gate fails. If all those stages are finished, nothing changes.
-        Input that hasn't passed its gate is loaded afresh, since it may have been repaired in the meantime.
+        Input that its gate has blocked is loaded afresh, since it may have been repaired in the meantime.
         """
-        reusable = self.finished if "validate_data" in self.finished else {}
+        reusable = {} if self._input_blocked else self.finished
         self._start([stage for stage in STAGES[: STAGES.index(until) + 1] if stage not in reusable])
         return self.finished[until]
 
@@ -151,17 +152,23 @@ class BatchRun:
         self.lake.journal("runs/started").append({"batch_id": self.settings.batch_id})
         for stage in stages:
             began = time.monotonic()
-            self.finished[stage] = {**getattr(self, stage)(), "attempt": self._attempt}
+            try:
+                self.finished[stage] = {**getattr(self, stage)(), "attempt": self._attempt}
+            except GateBlocked as blocked:
+                self._record_progress(input_blocked=blocked.gate == INPUT_GATE)
+                raise
             self._record_progress()
             log.info("batch %s: %s took %.1f s", self.settings.batch_id, stage, time.monotonic() - began)
 
-    def _record_progress(self) -> None:
+    def _record_progress(self, input_blocked: bool = False) -> None:
+        self._input_blocked = input_blocked
         self._progress.append(
             {
                 "attempt": self._attempt,
                 "source": asdict(self.source),
                 "settings": asdict(self.settings),
                 "finished": self.finished,
+                "input_blocked": input_blocked,
             }
         )
 

@@ -7,7 +7,7 @@ from pyspark.sql.functions import expr
 
 from slatemill.operators import features
 from slatemill.operators.catalogue import apply_changes, initial_records, listed_programs
-from slatemill.operators.increments import not_yet_in
+from slatemill.operators.increments import already_in
 from slatemill.operators.pairs import PAIR, collapse_to_pairs, within_history_window
 from slatemill.operators.quality import EVENT, valid_rows, with_whole_ratings
 from slatemill.operators.training_set import TrainingSet
@@ -69,7 +69,8 @@ def merge_increment(
     stored = zone.latest()
     fresh = materialize(valid_rows(increment, programs, settings).selectExpr(*EVENT).distinct())
     if "counted_rows" in stored:
-        fresh = materialize(not_yet_in(fresh, stored.read("counted_rows"), EVENT, "event_ts"))
+        repeats = already_in(fresh, stored.read("counted_rows"), EVENT, "event_ts")
+        fresh = materialize(fresh.join(repeats, EVENT, "left_anti"))
         if fresh.isEmpty():
             return stored
 

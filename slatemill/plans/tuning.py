@@ -102,7 +102,10 @@ class HybridExperiment:
     def _factorize(self, weighting: tuple[float, int], rank: int) -> None:
         if weighting not in self._fits or self._fits[weighting][0] < rank:
             training = self.training.reweighted(*weighting)
-            self._fits[weighting] = rank, training, factorize(training, rank, self.settings.seed)
+            factorization, _ = side_by_side(
+                training.spark, lambda: factorize(training, rank, self.settings.seed), lambda: training.matrix_summary
+            )
+            self._fits[weighting] = rank, training, factorization
 
     def _save(self, number: int, trial: Settings) -> tuple[HybridModel, DataFrame]:
         _, training, factorization = self._fits[_weighting(trial)]

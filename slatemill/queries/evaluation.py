@@ -10,6 +10,7 @@ from slatemill.operators.training_set import TrainingSet
 from slatemill.plans.tuning import Floors, HybridExperiment, search_adaptively, sweep_blend
 from slatemill.queries.inputs import LAST_MONTH, Inputs
 from slatemill.settings import DEFAULTS
+from slatemill.sources.scratch import materialize
 from slatemill.sources.tables import frame_of, read_table
 from slatemill.sources.zones import Lake
 
@@ -35,6 +36,11 @@ _HYBRID_TRIAL = (
 )
 
 
+def holdout_truth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What models are judged against: each user's held-out programs that also occur in the train rows."""
+    return Inputs(spark, data_dir).training_set().truth_rows
+
+
 def user_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, average precision and NDCG of the popularity baseline for each evaluated user."""
     training = Inputs(spark, data_dir).training_set()
@@ -53,7 +59,7 @@ def ranking_metrics_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
 def coverage_and_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the trained catalogue each baseline reaches, and how varied its slates are."""
     training = Inputs(spark, data_dir).training_set()
-    return evaluation.variety(_judged_baselines(training, DEFAULTS.k), training.items, DEFAULTS.k)
+    return evaluation.variety(materialize(_judged_baselines(training, DEFAULTS.k)), training.items, DEFAULTS.k)
 
 
 def low_history_slice(spark: SparkSession, data_dir: str) -> DataFrame:

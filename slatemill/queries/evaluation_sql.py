@@ -2,6 +2,8 @@
 
 from slatemill.queries.inputs_sql import statement
 
+HOLDOUT_TRUTH = statement("SELECT truth.*, n_interactions AS n_history FROM truth JOIN trained_users USING (user_id)")
+
 USER_RANKING_METRICS = statement("SELECT * EXCLUDE (model, k) FROM per_user WHERE model = 'popularity' AND k = 10")
 
 _MEANS = """

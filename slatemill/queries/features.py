@@ -113,6 +113,6 @@ def refresh_feature_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     stores = FeatureStores(Lake.scratch(spark, "feature-stores"))
     for day, known in ((YESTERDAY, inputs.as_of(YESTERDAY)), (TODAY, inputs)):
-        stores.refresh(features.user_activity(features.user_histories(known.split(), known.programs)), day)
+        stores.refresh(features.user_activity(known.histories()), day)
     change_kind = f"CASE DATE'{TODAY}' WHEN created_on THEN 'new' WHEN updated_on THEN 'changed' ELSE 'unchanged' END"
     return stores.online().selectExpr("user_id", *VALUES, f"{change_kind} AS change_kind")

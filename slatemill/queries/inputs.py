@@ -10,7 +10,7 @@ from slatemill.functions.clock import instant
 from slatemill.models.hybrid import HybridModel
 from slatemill.models.registry import Registry
 from slatemill.operators import quality
-from slatemill.operators.features import ConfidenceScale
+from slatemill.operators.features import ConfidenceScale, user_histories
 from slatemill.operators.pairs import collapse_to_pairs, holdout_split, train_rows, within_history_window
 from slatemill.operators.popularity import item_popularity
 from slatemill.operators.training_set import TrainingSet
@@ -66,6 +66,9 @@ class Inputs:
     def train_rows(self) -> DataFrame:
         return train_rows(self.split())
 
+    def histories(self) -> DataFrame:
+        return user_histories(self.pairs(), self.programs, self.settings)
+
     def matrix(self, *carried: str) -> DataFrame:
         """Train rows, with any ``carried`` pair columns, weighted by the scale fitted on them."""
         train = materialize(self.train_rows().select("user_id", "item_id", "rating", "event_ts", *carried))

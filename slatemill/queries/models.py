@@ -12,7 +12,7 @@ from slatemill.functions.numeric import rounded
 from slatemill.models.als import AlsParameters, fit_als
 from slatemill.models.approximate import approximate_slates
 from slatemill.models.embeddings import EmbeddingModel
-from slatemill.models.explanations import audience_reasons, explained_slates
+from slatemill.models.explanations import audience_reasons, explained_slates, inspection_sheet
 from slatemill.models.factorization import cumulative_variance_ratios, factorize
 from slatemill.models.hybrid import HybridModel
 from slatemill.models.registry import Registry
@@ -25,6 +25,7 @@ from slatemill.operators.training_set import TrainingSet
 from slatemill.plans.gates import report_scored_batches
 from slatemill.plans.serving import answer_requests
 from slatemill.plans.training import evaluate_beside_baseline, evaluate_hybrid, fit_version
+from slatemill.queries.evaluation import review_personas
 from slatemill.queries.inputs import LAST_WEEK, Inputs
 from slatemill.session import side_by_side
 from slatemill.settings import DEFAULTS
@@ -118,6 +119,15 @@ def slate_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     return explained_slates(model, DEFAULTS.top_n)
 
 
+def persona_slate_sheet(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The top ``n`` of every cold-start, power, niche and shifting user, with reasons, to be judged by hand."""
+    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark, "personas")
+    model, personas = side_by_side(
+        spark, lambda: inputs.saved_model(lake), lambda: materialize(review_personas(spark, data_dir))
+    )
+    return inspection_sheet(personas.select("persona", "user_id"), model, inputs.programs, n)
+
+
 def co_engagement_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each served recommendation with the user's earlier program whose audience overlaps most with it."""
     inputs = Inputs(spark, data_dir)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from slatemill.functions.clock import epoch_seconds
-from slatemill.monitoring import drift, experiments, outcomes, slates
+from slatemill.monitoring import drift, experiments, outcomes, retraining, slates
 from slatemill.operators.features import user_feature_table, with_category
 from slatemill.queries.inputs import LAST_MONTH, Inputs
 from slatemill.session import side_by_side
@@ -28,6 +28,14 @@ def user_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift.distribution_shift(baseline, current, DRIFT_FEATURES)
 
 
+def retrain_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the schedule, catalogue edits, a new season or drift call for a retrain."""
+    inputs = Inputs(spark, data_dir)
+    trained_ts = retraining.last_training_ts(inputs.table("model_versions"), DEFAULTS)
+    changes = inputs.table("program_changes")
+    return retraining.triggers_since(trained_ts, inputs.clean_rows(), inputs.programs, changes, DEFAULTS)
+
+
 def served_slate_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each served batch judged by what its users engaged with in the following week."""
     inputs = Inputs(spark, data_dir)
@@ -57,6 +65,12 @@ def already_engaged_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return slates.already_engaged(inputs.table("served_slates"), inputs.valid_rows())
 
 
+def slate_guardrail_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per served batch, the slates that break each business rule, for accepting or refusing a release."""
+    inputs = Inputs(spark, data_dir)
+    return slates.guardrail_breaches(inputs.table("served_slates"), inputs.valid_rows(), inputs.programs)
+
+
 def slate_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many requests found no slate or one older than 24 hours."""
     inputs = Inputs(spark, data_dir)

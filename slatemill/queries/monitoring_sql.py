@@ -1,6 +1,7 @@
 """SQL statements of the monitoring queries."""
 
 from slatemill.queries.inputs_sql import landed_before, statement
+from slatemill.queries.slates_sql import CATEGORY_CAPPED_SLATES, DROP_INELIGIBLE_PROGRAMS
 
 _WEEK_US = 7 * 86_400_000_000
 
@@ -46,6 +47,34 @@ USER_FEATURE_DRIFT = statement(
     """,
 )
 
+RETRAIN_TRIGGERS = statement(
+    """
+    SELECT trigger_name, CAST(threshold AS DOUBLE) AS threshold, observed, (observed >= threshold) IS TRUE AS fired
+    FROM (VALUES
+        ('schedule', 7, (SELECT (1767225600 - ts) / 86400 FROM last_training)),
+        ('catalogue_update', 0.1, (SELECT avg(IF(item_id IN (FROM edited), 1, 0)) FROM programs)),
+        ('season_launch', 0.1, (SELECT avg(IF(epoch(valid_from) BETWEEN ts + 1 AND 1767225600, 1, 0))
+                                FROM programs, last_training)),
+        ('rating_drift', 0.2, (SELECT sum((c - b) * ln(c / b)) FROM shares WHERE feature = 'rating')),
+        ('category_drift', 0.2, (SELECT sum((c - b) * ln(c / b)) FROM shares WHERE feature = 'category'))
+    ) findings(trigger_name, threshold, observed)
+    """,
+    last_training="""
+        SELECT coalesce(max(ts), 0) AS ts
+        FROM (SELECT floor(epoch(min(created_at))) AS ts FROM model_versions WHERE env = 'prod' GROUP BY model_version)
+    """,
+    edited="SELECT item_id FROM program_changes, last_training WHERE epoch(changed_at) >= ts",
+    shares="""
+        SELECT feature, greatest(count_if(is_old) / sum(count_if(is_old)) OVER whole, 0.0001) AS b,
+               greatest(count_if(NOT is_old) / sum(count_if(NOT is_old)) OVER whole, 0.0001) AS c
+        FROM (SELECT event_ts < ts AS is_old, unnest(['rating', 'category']) AS feature,
+                     unnest([CAST(rating AS VARCHAR), category]) AS bin
+              FROM clean JOIN programs USING (item_id), last_training)
+        GROUP BY feature, bin WINDOW whole AS (PARTITION BY feature)
+        QUALIFY min(min(is_old)) OVER whole < max(max(is_old)) OVER whole
+    """,
+)
+
 SERVED_SLATE_METRICS = statement(
     """
     SELECT batch_id, count(*) AS n_slates, count(n) AS n_eval_users, round(avg(len(found) / 10), 6) AS "precision",
@@ -113,6 +142,22 @@ ALREADY_ENGAGED_AUDIT = statement("""
     FROM entries JOIN clean USING (user_id, item_id) WHERE event_us < generated_us GROUP BY ALL
 """)
 
+SLATE_GUARDRAIL_REPORT = f"""
+    SELECT batch_id, count(*) AS n_slates, count(*) FILTER (n_ranks > n_items) AS n_repeating,
+           count(*) FILTER (n_eligible < n_items) AS n_ineligible, count(*) FILTER (n_capped < n_items) AS n_one_sided,
+           count(*) FILTER (n_known > 0) AS n_already_engaged, count(*) FILTER (stale) AS n_stale,
+           count(*) FILTER (least(n_eligible, n_capped) = n_ranks AND n_known = 0 AND NOT stale) AS n_acceptable
+    FROM ({SLATE_STALENESS})
+    JOIN (SELECT batch_id, user_id, count_if(kind = 'rank') AS n_ranks, count_if(kind = 'eligible') AS n_eligible,
+                 count_if(kind = 'capped') AS n_capped, count_if(kind = 'known') AS n_known
+          FROM (SELECT batch_id, user_id, 'rank' AS kind FROM served_slates GROUP BY batch_id, user_id, slate_rank
+                UNION ALL SELECT batch_id, user_id, 'eligible' FROM ({DROP_INELIGIBLE_PROGRAMS})
+                UNION ALL SELECT batch_id, user_id, 'capped' FROM ({CATEGORY_CAPPED_SLATES})
+                UNION ALL SELECT batch_id, user_id, 'known' FROM ({ALREADY_ENGAGED_AUDIT}) WHERE was_known)
+          GROUP BY ALL) USING (batch_id, user_id)
+    GROUP BY batch_id
+"""
+
 SLATE_FRESHNESS = statement("""
     SELECT CAST(make_timestamp(requested_us) AS DATE) AS request_day, count(*) AS n_requests,
            count(*) - count(age_hours) AS n_without_slate, count(*) FILTER (age_hours > 24) AS n_stale,

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from slatemill.models import content
 from slatemill.operators import rules
 from slatemill.operators.audience import route_users
-from slatemill.operators.features import user_histories
 from slatemill.operators.popularity import BLEND_SCORE, slate_rows, with_blend_slate, with_popular_slate
 from slatemill.queries.inputs import Inputs
 from slatemill.settings import DEFAULTS
@@ -15,8 +14,7 @@ from slatemill.sources.tables import read_table
 def user_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every trained or registered user, the path that scores them and whether they may be served."""
     inputs = Inputs(spark, data_dir)
-    histories = user_histories(inputs.split(), inputs.programs)
-    return route_users(histories, inputs.table("user_profiles"), inputs.table("suppressions"), DEFAULTS)
+    return route_users(inputs.histories(), inputs.table("user_profiles"), inputs.table("suppressions"), DEFAULTS)
 
 
 def popularity_slates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,14 @@ from pyspark.sql.functions import expr
 from slatemill.functions.text import strict_decimal, strict_integer
 from slatemill.sources.files import count_matches
 
+# The schema of an interaction line: its fields in order, each with the type it is read as.
+INTERACTION_FIELDS = {
+    "user_id": strict_integer,
+    "item_id": strict_integer,
+    "rating": strict_decimal,
+    "event_ts": strict_integer,
+}
+
 # The categories that the catalogue's flag fields stand for, in field order.
 FLAG_CATEGORIES = (
     "unknown",
@@ -56,14 +64,10 @@ def read_interaction_files(spark: SparkSession, export_folder: str) -> ParsedFil
     """
     lines = _named_lines(spark, f"{export_folder}/interactions").where("trim(value) <> ''")
     lines = lines.selectExpr("file_name", _DECODED_LINE).selectExpr("*", r"split(raw_line, '\t') AS fields")
-    records = lines.where("size(fields) <= 4").selectExpr(
-        "file_name",
-        f"{strict_integer('get(fields, 0)')} AS user_id",
-        f"{strict_integer('get(fields, 1)')} AS item_id",
-        f"{strict_decimal('get(fields, 2)')} AS rating",
-        f"{strict_integer('get(fields, 3)')} AS event_ts",
-    )
-    return ParsedFile(records, lines.where("size(fields) > 4").drop("fields"))
+    fits = f"size(fields) <= {len(INTERACTION_FIELDS)}"
+    parsed = [f"{parse(f'get(fields, {i})')} AS {name}" for i, (name, parse) in enumerate(INTERACTION_FIELDS.items())]
+    records = lines.where(fits).selectExpr("file_name", *parsed)
+    return ParsedFile(records, lines.where(f"NOT {fits}").drop("fields"))
 
 
 def read_catalogue_file(spark: SparkSession, export_folder: str) -> ParsedFile:

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from slatemill.errors import SlatemillError
 from slatemill.sources.files import hadoop_path
 
+# Scratch tables hold mostly ids and times and are read a few times only, so they are written for speed.
+_SHORT_LIVED = {"parquet.enable.dictionary": False, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unique path that every executor can reach."""
@@ -23,7 +26,7 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     """
     spark = spark or frame.sparkSession
     folder = scratch_folder(spark, "intermediate")
-    frame.write.parquet(folder, mode="errorifexists")
+    frame.write.options(**_SHORT_LIVED).parquet(folder, mode="errorifexists")
     file_system, location = hadoop_path(spark, folder)
     file_system.deleteOnExit(location)
     return spark.read.schema(frame.schema).parquet(folder)

@@ -60,13 +60,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_as_delivered(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read the declared columns that the files really have, in the types they really have.
+    """Read a table with its declared schema if its files have that, and else with what they have of it.
 
     The declared schema alone would turn an absent column into nulls and hide it from the schema check.
     """
-    delivered = spark.read.parquet(table_path(folder, name))
-    declared = StructType.fromDDL(SCHEMAS[name]).names
-    return delivered.select([column for column in declared if column in delivered.columns])
+    declared, delivered = read_table(spark, folder, name), spark.read.parquet(table_path(folder, name))
+    if set(declared.dtypes) <= set(delivered.dtypes):
+        return declared
+    return delivered.select([column for column in declared.columns if column in delivered.columns])
 
 
 def frame_of(spark: SparkSession, records: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:

@@ -5,13 +5,16 @@ what has to be remembered. That memory is kept in the zone's tables, where batch
 each micro-batch writes only the rows it changes.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from slatemill.functions.numeric import stable_sum
 from slatemill.operators import quality
 from slatemill.operators.features import ConfidenceScale, user_activity, user_histories
-from slatemill.operators.increments import not_yet_in
+from slatemill.operators.increments import already_in
+from slatemill.operators.joins import lookup_join
 from slatemill.operators.pairs import PAIR, collapse_to_pairs
 from slatemill.operators.quality import EVENT
 from slatemill.settings import Settings
@@ -24,24 +27,27 @@ _ARRIVAL = ["landed_at", "source_system"]
 
 def validate_landing(stream: DataFrame, programs: DataFrame, zone: Zone, settings: Settings) -> None:
     """Append the first copy of each valid row to ``clean`` and all other rows to ``quarantine``."""
+    arrival = f"struct({', '.join(_ARRIVAL)})"
 
     def changes_for(batch: DataFrame, stored: Snapshot) -> Changes:
-        graded = materialize(quality.grade(batch, programs, settings, _ARRIVAL), zone.spark)
-        first_arrival = expr(f"min(struct({', '.join(_ARRIVAL)})) AS arrival")
-        firsts = graded.where("is_valid").groupBy(*EVENT).agg(first_arrival).selectExpr(*EVENT, "arrival.*")
+        flagged = quality.with_flags(batch, programs, settings)
+        valid = flagged.where("is_valid")
+        groups = valid.groupBy(*EVENT).agg(expr(f"min({arrival}) AS kept"), expr("count(*) AS n_copies"))
+        groups = materialize(groups, zone.spark)
         if "clean" in stored:
             passed_on = stored.read("clean").selectExpr(*PAIR, "raw_rating AS rating", "event_ts")
-            firsts = not_yet_in(firsts, passed_on, EVENT, "event_ts")
-        firsts = materialize(firsts)
-
-        rest = graded.join(firsts.selectExpr("*", "1 AS n_kept"), [*EVENT, *_ARRIVAL], "left").selectExpr(
-            *EVENT,
-            *_ARRIVAL,
-            f"{quality.drop_reasons('is_valid')} AS reasons",
-            "n_copies - coalesce(n_kept, 0) AS n_dropped",
+            repeats = materialize(already_in(groups, passed_on, EVENT, "event_ts")).selectExpr("*", "true AS is_repeat")
+            groups = groups.join(repeats, EVENT, "left").withColumn("kept", expr("IF(is_repeat, NULL, kept)"))
+
+        clean = groups.where("kept IS NOT NULL").selectExpr(*EVENT, "kept.*", "rating AS raw_rating")
+        repeated = lookup_join(valid, materialize(groups.where("kept IS NULL OR n_copies > 1")), EVENT)
+        dropped = (
+            repeated.unionByName(flagged.where("NOT is_valid"), allowMissingColumns=True)
+            .groupBy(*EVENT, *_ARRIVAL, expr(f"{quality.drop_reasons('is_valid')} AS reasons"))
+            .agg(expr(f"count(*) - max(IF(kept = {arrival}, 1, 0)) AS n_dropped"))
+            .where("n_dropped > 0")
         )
-        clean = quality.with_whole_ratings(firsts.selectExpr("*", "rating AS raw_rating"))
-        return {"clean": Append(clean), "quarantine": Append(rest.where("n_dropped > 0"))}
+        return {"clean": Append(quality.with_whole_ratings(clean)), "quarantine": Append(dropped)}
 
     drain_into(stream, zone, changes_for)
 
@@ -94,7 +100,7 @@ def track_user_features(stream: DataFrame, programs: DataFrame, zone: Zone, sett
             # A pair's rating and time only ever rise, so its superseded rows cannot affect the maxima.
             earlier = stored.scan("pairs").join(pairs.select("user_id"), "user_id", "left_semi")
             pairs = collapse_to_pairs(pairs.union(earlier.select(pairs.columns)).repartition("user_id"))
-        users = user_activity(user_histories(pairs.selectExpr("*", "'train' AS split"), programs))
+        users = user_activity(user_histories(pairs, programs, replace(settings, test_fraction=0.0)))
         return {"pairs": changed, "users": Upsert(users, ["user_id"])}
 
     drain_into(stream, zone, changes_for)

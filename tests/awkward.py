@@ -132,12 +132,13 @@ def _interaction_lines(dice: Dice) -> Rows:
 
 
 def _catalogue_lines(dice: Dice) -> Rows:
-    titles = ["", " Café ", 'The "Big" Night', '"a|b ""c"""', '"open|', '"a"b', '""', '"', "c:\\", "#1", '"' + "x" * 9000 + '"']
+    titles = ["", " Café ", 'The "Big" Night', '"a|b ""c"""', '"open|', '"a"b', '""', '"', "c:\\", "#1"]
+    titles.append('"' + "x" * 9000 + '"')
     flags = ["0"] * 12 + ["1", "1", " 1", "2", '"1"', ""]
-    lines = [
-        "|".join([str(item), dice.choice(titles), "", "", "link", *dice.choices(flags, k=dice.choice([0, 3, 19, 19, 25]))])
-        for item in [*range(1, 41), *range(1, 10), "007", '"8"', " 9", "-3", "x", "9" * 19]
-    ]
+    lines = []
+    for item in [*range(1, 41), *range(1, 10), "007", '"8"', " 9", "-3", "x", "9" * 19]:
+        n_flags = dice.choice([0, 3, 19, 19, 25])
+        lines.append("|".join([str(item), dice.choice(titles), "", "", "link", *dice.choices(flags, k=n_flags)]))
     lines += ["", "41", "42|first\r\n42|second\n43|third"]
     return dice.sample([{"line_id": number, "raw_line": line} for number, line in enumerate(lines)], len(lines))
 

@@ -95,7 +95,8 @@ def test_an_export_ends_up_as_published_slates_of_unseen_items(passing, awkward_
 
 
 def test_blocked_runs_report_the_gate_and_nothing_later(spark, too_small_dir):
-    manifest, stages, retrain, slates = (r.result().to_pylist() for r in run_queries(spark, too_small_dir, WHOLE_RUNS).values())
+    results = run_queries(spark, too_small_dir, WHOLE_RUNS).values()
+    manifest, stages, retrain, slates = (result.result().to_pylist() for result in results)
     assert (manifest[0]["rows_in"], manifest[0]["input_quality_passed"]) == (999, False)
     assert {manifest[0][name] for name in ("n_users_scored", "promote", "post_scoring_quality_passed")} == {None}
     assert [tuple(row.values()) for row in stages] == [(1, "load_data", 1, 999)]

@@ -5,9 +5,10 @@ import copy
 import numpy as np
 import pytest
 
+from slatemill.queries.evaluation_sql import REVIEW_PERSONAS
 from slatemill.queries.inputs import LAST_WEEK, Inputs
 from tests.brute_force import DenseModel, item_lists, slates_in
-from tests.support import run_queries
+from tests.support import run_queries, run_sql
 
 QUERIES = [
     "hybrid_parameter_sweep",
@@ -18,6 +19,7 @@ QUERIES = [
     "generate_slates",
     "bulk_slate_lookup",
     "slate_explanations",
+    "persona_slate_sheet",
     "fold_in_slates",
     "approx_slate_retrieval",
     "train_hybrid_model",
@@ -119,12 +121,13 @@ def test_every_valid_request_is_answered_once_by_the_right_strategy(result, fitt
         fitted.assert_is_best(answer, fitted.scores(user), request["k"] or 10)
         n_history = len(fitted.seen.get(user, ()))
         strategy = ["cold_start_popularity", "cold_start_blend", "cold_start_blend", "collaborative"][min(n_history, 3)]
-        assert {(r["known_user"], r["strategy"], r["model_version"]) for r in answer} == {(n_history > 0, strategy, VERSION)}
+        labels = {(row["known_user"], row["strategy"], row["model_version"]) for row in answer}
+        assert labels == {(n_history > 0, strategy, VERSION)}
 
 
 def test_explanations_name_the_most_similar_program_of_the_history(result, fitted):
     assert item_lists(result("slate_explanations")) == item_lists(result("generate_slates"))
-    directions = fitted.factors / np.linalg.norm(fitted.factors, axis=1, keepdims=True)
+    directions = dict(zip(fitted.items, fitted.factors / np.linalg.norm(fitted.factors, axis=1, keepdims=True)))
     for row in result("slate_explanations").to_pylist():
         seen = fitted.seen[row["user_id"]]
         if len(seen) < 3:
@@ -132,11 +135,25 @@ def test_explanations_name_the_most_similar_program_of_the_history(result, fitte
             reason = "preferred_category" if liked else "popular"
             assert (row["reason"], row["because_item_id"], row["similarity"]) == (reason, None, None)
         else:
-            cosines = {item: directions[fitted.column[item]] @ directions[fitted.column[row["item_id"]]] for item in seen}
+            cosines = {item: directions[item] @ directions[row["item_id"]] for item in seen}
             assert row["reason"] == "similar_program"
             assert [row["similarity"], cosines[row["because_item_id"]]] == pytest.approx([max(cosines.values())] * 2)
 
 
+def test_the_persona_sheet_spells_out_the_top_of_each_persona_s_slate(result, fitted):
+    names = {row["item_id"]: row["item_name"] for row in fitted.select("FROM programs")} | {None: None}
+    explained = slates_in(result("slate_explanations"))
+    popular = [{"item_id": item, "reason": "popular"} for item in fitted.best(fitted.popularity, 5)]
+    expected = [
+        (persona["persona"], persona["user_id"], rank, row["item_id"], names[row["item_id"]], row["reason"])
+        for persona in run_sql(REVIEW_PERSONAS, fitted.folder).to_pylist()
+        for rank, row in enumerate(explained.get(persona["user_id"], popular)[:5], start=1)
+    ]
+    rows = result("persona_slate_sheet").to_pylist()
+    assert sorted(tuple(row.values())[:6] for row in rows) == sorted(expected)
+    assert all(row["because_item_name"] == names[row["because_item_id"]] for row in rows)
+
+
 def test_approximate_slates_have_true_scores_and_high_recall(result, fitted):
     slates, exact_slates = slates_in(result("approx_slate_retrieval")), fitted.slates(20)
     assert set(slates) == {user for user in fitted.users if len(fitted.seen[user]) >= 3}

@@ -15,7 +15,7 @@ from slatemill.operators.training_set import TrainingSet
 from slatemill.queries.inputs import Inputs
 from slatemill.settings import DEFAULTS
 from slatemill.sources.zones import Lake
-from tests.brute_force import DenseModel
+from tests.brute_force import DenseModel, slates_in
 from tests.support import assert_same_rows, frame, limited
 
 RANK = 8
@@ -50,7 +50,7 @@ def identical_users(spark, n_users, n_items):
 @STRATEGIES
 def test_every_strategy_finds_the_leading_singular_vectors(spark, training, model, awkward_dir, limits):
     exact = DenseModel(awkward_dir, n_factors=RANK)
-    partial_start = model.item_factors.frame.where("item_id < 140").selectExpr("item_id", "slice(factors, 1, 3) factors")
+    partial_start = model.items.where("item_id < 140").selectExpr("item_id", "slice(factors, 1, 3) AS factors")
     with limited(spark, limits):
         factorization = factorize(training, RANK, seed=42, start=partial_start)
     factors = factor_matrix(factorization)
@@ -88,6 +88,15 @@ def test_slates_merged_from_item_blocks(spark, model):
     assert_same_rows(by_blocks, model.recommend(DEFAULTS))
 
 
+def test_seen_items_may_be_recommended_on_request(spark, model, awkward_dir):
+    exact = DenseModel(awkward_dir)
+    exact.adopt_factors(dict(model.item_factors.frame.collect()))
+    with limited(spark, NOTHING_FITS):
+        slates = slates_in(model.recommend(replace(DEFAULTS, exclude_seen=False, top_n=7)).toArrow())
+    for user in exact.users:
+        exact.assert_is_best(slates[user], exact.scores(user), 7)
+
+
 def test_approximate_slates_from_item_blocks_are_full(spark, model):
     with limited(spark, NOTHING_FITS):
         by_blocks = approximate_slates(model, 5, seed=42)

@@ -39,8 +39,8 @@ def test_random_split_holds_out_as_many_as_the_temporal_one_but_independently(re
 
 
 def test_interleaving_is_a_fair_team_draft(results, exact):
-    ranked = exact.select("SELECT model, user_id, list(item_id ORDER BY slate_rank) AS items FROM baselines GROUP BY ALL")
-    rankings = {(row["model"], row["user_id"]): row["items"] for row in ranked}
+    ranked = exact.select("SELECT model, user_id, list(item_id ORDER BY slate_rank) AS ids FROM baselines GROUP BY ALL")
+    rankings = {(row["model"], row["user_id"]): row["ids"] for row in ranked}
     slates, openers = slates_in(results["interleaved_slates"].result()), Counter()
     assert set(slates) == set(exact.users)
     for user, slate in slates.items():
@@ -91,8 +91,8 @@ def test_sketched_profile_stays_within_its_error_bounds(results, exact):
         per_item = Counter(row["item_id"] for row in rows if row["item_id"] is not None)
         sizes = estimate["n_interactions"], estimate["n_users"], estimate["n_items"]
         assert sizes == (len(rows), len(per_user), len(per_item))
-        quantiles = ("median_per_user", per_user, 0.5), ("median_per_item", per_item, 0.5), ("p95_per_item", per_item, 0.95)
-        for name, counts, share in quantiles:
+        for name, share in {"median_per_user": 0.5, "median_per_item": 0.5, "p95_per_item": 0.95}.items():
+            counts = per_user if name.endswith("user") else per_item
             n = len(counts)
             ordered = enumerate(sorted(counts.values()), start=1)
             assert estimate[name] in {count for place, count in ordered if abs(place - share * n) <= 1 + n / 100}
@@ -101,6 +101,7 @@ def test_sketched_profile_stays_within_its_error_bounds(results, exact):
 def test_seeded_results_ignore_row_order_and_redelivery(spark, awkward_dir, tmp_path):
     tables = awkward_tables(seed=1)
     tables["interactions"] = tables["interactions"][::-1] + tables["interactions"][:500]
-    original, shuffled = (run_queries(spark, folder, SEEDED) for folder in (awkward_dir, write_tables(tmp_path, tables)))
+    original = run_queries(spark, awkward_dir, SEEDED)
+    shuffled = run_queries(spark, write_tables(tmp_path, tables), SEEDED)
     for name in SEEDED:
         assert_same_rows(shuffled[name].result(), original[name].result())

@@ -11,7 +11,8 @@ from slatemill.functions.numeric import stable_sum
 from slatemill.operators.evaluation import variety
 from slatemill.operators.pairs import holdout_split
 from slatemill.operators.popularity import BLEND_SCORE, item_popularity, slate_rows, with_blend_slate
-from slatemill.settings import DEFAULTS
+from slatemill.queries.inputs import Inputs
+from slatemill.settings import DEFAULTS, SPLIT_STRATEGIES
 from tests.support import frame, rows_of
 
 
@@ -62,6 +63,16 @@ def test_holdout_sizes_and_ties(spark):
     assert holdout_split(pairs, replace(DEFAULTS, test_fraction=0.99)).where("split = 'train'").count() == 7
 
 
+@pytest.mark.parametrize("strategy", SPLIT_STRATEGIES)
+def test_user_histories_hold_the_same_split_in_time_order(spark, awkward_dir, strategy):
+    inputs = Inputs(spark, awkward_dir, replace(DEFAULTS, split_strategy=strategy))
+    training = inputs.training_set()
+    assert rows_of(training.train) == rows_of(inputs.train_rows().select(training.train.columns))
+    held_out = training.histories.selectExpr("user_id", "explode(held_out)")
+    assert rows_of(held_out) == rows_of(inputs.split().where("split = 'test'").select("user_id", "item_id"))
+    assert training.histories.where("times <> sort_array(times)").isEmpty()
+
+
 def test_stable_sums_do_not_depend_on_row_order(spark):
     dice = random.Random(0)
     values = [1 + dice.random() for _ in range(500)]

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql.functions import desc, spark_partition_id
 
 from slatemill.limits import BROADCAST_BYTES, ROWS_PER_TASK
-from slatemill.operators.features import user_histories
 from slatemill.operators.joins import lookup_join
 from slatemill.operators.running import number_rows, totals_as_of
 from slatemill.queries.inputs import Inputs
@@ -53,8 +52,8 @@ def test_totals_as_of_equal_a_scan_of_all_earlier_events(spark, period):
         expected.append((key, at, sum(values) if values else None, min(values, default=None)))
 
     schema = "key BIGINT, at BIGINT, total BIGINT, lowest BIGINT"
-    totals = {"total": "sum", "lowest": "min"}
-    actual = totals_as_of(frame(spark, "key BIGINT, at BIGINT", probes), frame(spark, schema, events), ["key"], totals, period)
+    sides = frame(spark, "key BIGINT, at BIGINT", probes), frame(spark, schema, events)
+    actual = totals_as_of(*sides, ["key"], {"total": "sum", "lowest": "min"}, period)
     assert_same_rows(actual, frame(spark, schema, expected))
 
 
@@ -74,7 +73,7 @@ def test_rows_are_numbered_across_partitions(spark, skewed):
 
 def test_the_log_reaches_user_histories_in_two_shuffles_with_filters_at_the_scan(spark, sample_dir):
     inputs = Inputs(spark, sample_dir, DEFAULTS.updated({"history_days": 180}))
-    plan = plan_of(user_histories(inputs.split(), inputs.programs))
+    plan = plan_of(inputs.histories())
     assert plan.count("hashpartitioning(") == 2
     assert "GreaterThanOrEqual(event_ts,1751673600)" in plan and "LessThanOrEqual(rating,5.0)" in plan
     assert "source_system" not in plan and "item_name" not in plan

@@ -14,15 +14,15 @@ from slatemill.sources.tables import read_table, table_path
 
 
 def test_overrides_are_parsed_by_the_type_of_the_setting():
-    settings = DEFAULTS.with_overrides(
-        ["n_factors=128", "alpha = 4", "exclude_seen=false", "k_sweep=[3, 30]", "git_sha=0012", "run_time=2026-03-01T01:00+01:00"]
-    )
+    settings = DEFAULTS.with_overrides(["n_factors=128", "alpha = 4", "exclude_seen=false", "k_sweep=[3, 30]"])
+    settings = settings.with_overrides(["git_sha=0012", "run_time=2026-03-01T01:00+01:00"])
     assert (settings.n_factors, settings.alpha, settings.exclude_seen, settings.git_sha) == (128, 4.0, False, "0012")
     assert (settings.evaluated_ks, settings.batch_id) == ([3, 10, 30], "20260301-000000")
 
 
 @pytest.mark.parametrize(
-    "assignment", ["n_factors", "factors=3", "n_factors=1.5", "k=true", "k=0", "test_fraction=1", "split_strategy=x", "run_time=soon"]
+    "assignment",
+    ["k", "factors=3", "n_factors=1.5", "k=true", "k=0", "test_fraction=1", "split_strategy=x", "run_time=soon"],
 )
 def test_bad_overrides_are_refused(assignment):
     with pytest.raises(ValueError):
@@ -49,5 +49,6 @@ def test_land_stream_and_query_commands(spark, lake, awkward_dir, capsys):
     assert read_landed(spark, landed["landed_in"]).count() == log.count()
 
     log.write.parquet(lake.path("arrivals"))
-    assert command("stream", "popularity", "--input", awkward_dir, "--landing", lake.path("arrivals"))["micro_batch"] == 0
+    streamed = command("stream", "popularity", "--input", awkward_dir, "--landing", lake.path("arrivals"))
+    assert streamed["micro_batch"] == 0
     assert spark.read.parquet(*command("query", "ab_test_lift", "--input", awkward_dir)["result"]).count() == 2

@@ -158,11 +158,12 @@ def test_feature_stores_keep_versions_follow_removals_and_notice_tampering(spark
 
 def test_publishing_and_rolling_back_are_safe_to_repeat(spark, lake):
     def publish(*batches):
-        rows = [(1, 1, item, 0.5, "swim", f"models/{model}", batch, utc("2025-12-01")) for batch, item, model in batches]
+        rows = [(1, 1, item, 0.5, "swim", model, batch, utc("2025-12-01")) for batch, item, model in batches]
         publish_passing(frame(spark, SCHEMAS["served_slates"], rows), programs, 1, lake, DEFAULTS)
 
     programs, published = frame(spark, "item_id BIGINT", [(5,)]), PublishedSlates(lake)
-    entries = frame_of(spark, [{"entry_no": 1, "model_version": "ok", "approval": "approved"}], SCHEMAS["model_versions"])
+    approved = {"entry_no": 1, "model_version": "ok", "approval": "approved"}
+    entries = frame_of(spark, [approved], SCHEMAS["model_versions"])
     batches = ("b1", 5, "ok"), ("b2", 5, "unregistered"), ("b3", 5, "ok"), ("b4", 404, "ok")
     publish(*batches)
     assert (published.live_batch_id(), published.all_batches().count()) == ("b3", 3)

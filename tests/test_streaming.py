@@ -38,7 +38,7 @@ class DiesAfterCommit(Zone):
     ],
     ids=["landing", "popularity", "user features", "service health", "clicks"],
 )
-def test_shuffled_deliveries_with_crashes_lose_and_double_nothing(spark, lake, awkward_dir, job, source, table, statement):
+def test_disorder_and_crashes_lose_and_double_nothing(spark, lake, awkward_dir, job, source, table, statement):
     inputs, landing, zone = Inputs(spark, awkward_dir), lake.path("landing"), lake.zone("output")
     if source == "interactions":
         job = partial(job, programs=inputs.programs, settings=DEFAULTS)
