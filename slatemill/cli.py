@@ -4,7 +4,7 @@ import argparse
 import json
 import logging
 import tomllib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -17,7 +17,7 @@ from slatemill.plans.batch import STAGES, BatchRun
 from slatemill.plans.ingestion import Source
 from slatemill.plans.publishing import PublishedSlates, roll_back
 from slatemill.plans.serving import answer_requests, score_nightly
-from slatemill.plans.training import retrain
+from slatemill.plans.training import approve, retrain
 from slatemill.queries.catalog import all_queries
 from slatemill.session import build_session
 from slatemill.settings import DEFAULTS, Settings
@@ -75,6 +75,11 @@ def _retrain(args: argparse.Namespace, lake: Lake, settings: Settings) -> Docume
     return retrain(delivered, _table(args, lake, "programs"), lake, settings)
 
 
+def _approve(args: argparse.Namespace, lake: Lake, settings: Settings) -> Document:
+    """Approve the model of a batch, and let it serve if it clears the floor and the incumbent."""
+    return approve(args.model, lake, settings)
+
+
 def _score(args: argparse.Namespace, lake: Lake, settings: Settings) -> Document:
     """Publish tonight's slates from the serving model."""
     programs, suppressions = _table(args, lake, "programs"), _table(args, lake, "suppressions")
@@ -137,7 +142,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="slatemill", description="Audited recommendation slates on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: object, reads_input: bool = False, has_settings: bool = False):
+    def add(
+        name: str, command: Callable[..., Document], reads_input: bool = False, has_settings: bool = False
+    ) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         sub.set_defaults(command=command, config=None, overrides=[])
         sub.add_argument("--lake", required=True, help="folder for zones, reports, models and published slates")
@@ -154,7 +161,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--stage", choices=STAGES, help="do only this stage of the batch that run_time names")
     add("resume", _resume).add_argument("--batch", help="batch id; the one started last by default")
     add("retrain", _retrain, reads_input=True, has_settings=True)
-    for sub in (add("score", _score, True, True), add("lookup", _lookup, True, True), add("describe", _describe)):
+    add("approve", _approve, has_settings=True).add_argument("model", help="the model version")
+    for sub in (
+        add("score", _score, reads_input=True, has_settings=True),
+        add("lookup", _lookup, reads_input=True, has_settings=True),
+        add("describe", _describe),
+    ):
         sub.add_argument("--model", help="use this model version instead")
     add("rollback", _rollback).add_argument("batch", help="id of the batch to withdraw")
     add("land", _land).add_argument("extract", help="Parquet file or folder of interactions")

@@ -7,7 +7,7 @@ def double(value: float) -> str:
 
 
 def rounded(value: str, decimals: int = 6) -> str:
-    """Round half up without the BigDecimal that the built-in ``round`` creates for every row."""
+    """``value`` rounded half up, without the BigDecimal that Spark's own function creates for every row."""
     return f"(floor(({value}) * 1e{decimals} + 0.5D) / 1e{decimals})"
 
 

@@ -19,7 +19,7 @@ class Limit:
 
 # Largest stored size, and most rows, of a join side that is broadcast.
 BROADCAST_BYTES = Limit("spark.slatemill.broadcastBytes", 16 << 20)
-BROADCAST_ROWS = Limit("spark.slatemill.broadcastRows", 500_000)
+BROADCAST_ROWS = Limit("spark.slatemill.broadcastRows", 1_000_000)
 # Largest dense array that one task, or the application itself, holds.
 MATRIX_BYTES = Limit("spark.slatemill.matrixBytes", 128 << 20)
 # Rows that justify a task of their own. A join key with more rows than this is spread over several tasks.

@@ -33,19 +33,17 @@ EXTRA_SWEEPS_FROM_NOISE = 6
 @dataclass(frozen=True)
 class AlsParameters:
     rank: int = 64
-    strength: float = 1.0
-    # The ridge penalty is this times the fourth root of the number of train rows.
-    regularization: float = 1.0
-    n_sweeps: int = 3
+    strength: float = 8.0
+    regularization: float = 0.3
+    n_sweeps: int = 2
     seed: int = 42
 
     def penalty(self, n_entries: int) -> float:
-        return self.regularization * n_entries**0.25
+        """The ridge penalty. It grows as singular values do, so one setting suits any number of users."""
+        return self.regularization * n_entries**0.5
 
 
 def fit_als(training: TrainingSet, parameters: AlsParameters) -> EmbeddingModel:
-    if not training.n_entries:
-        raise NotEnoughData("there are no train rows to fit")
     equations_fit = fits_in_memory(training.spark, (training.n_items + 1) * _packed_size(parameters.rank))
     users, items = (_fit_by_summed_equations if equations_fit else _fit_with_mllib)(training, parameters)
     return EmbeddingModel(users.selectExpr("*", "true AS known_user"), items, asdict(parameters))

@@ -39,61 +39,70 @@ def approximate_slates(model: HybridModel, n: int, seed: int, target_recall: flo
 
 
 class ClusteredRanker(DotProductRanker):
-    """Ranks by dot product within the head and the user's ``n_probes`` most promising clusters."""
+    """Ranks by dot product within a user's first ``n_probes`` groups: the head, then clusters by promise."""
 
     def __init__(self, items: pa.Table, sample: pa.Table, n: int, target_recall: float, seed: int):
         super().__init__(items)
         lengths = np.linalg.norm(self.factors, axis=1)
         longest_first = np.argsort(-lengths, kind="stable")
-        n_head = max(4 * n, math.ceil(HEAD_SHARE * len(items)))
-        self.head, tail = np.sort(longest_first[:n_head]), np.sort(longest_first[n_head:])
-        self.clusters = [tail[members] for members in _cluster_directions(self.factors[tail], seed)]
-        self.n_probes = 0
-        if self.clusters:
-            directions = unit_rows(np.array([self.factors[members].sum(axis=0) for members in self.clusters]))
-            self.beacons = directions * [[lengths[members].max()] for members in self.clusters]
-            self.n_probes = self._probes_needed(sample, n, target_recall)
-            self.users_per_chunk = max(1, CHUNK_CELLS // n_head)
+        head, tail = np.split(longest_first, [max(4 * n, math.ceil(HEAD_SHARE * len(items)))])
+        tail = np.sort(tail)
+        self.groups = [head, *(tail[members] for members in _cluster_directions(self.factors[tail], seed))]
+        self.sizes = np.array([len(members) for members in self.groups])
+
+        self.group_of, self.place_in_group = np.zeros((2, len(items)), int)
+        for number, members in enumerate(self.groups):
+            self.group_of[members], self.place_in_group[members] = number, np.arange(len(members))
+        directions = unit_rows(np.array([self.factors[members].sum(axis=0) for members in self.groups]))
+        self.beacons = directions * [[lengths[members].max(initial=0)] for members in self.groups]
+
+        self.n_probes = self._probes_needed(sample, n, target_recall) if len(tail) else 1
+        self.users_per_chunk *= math.isqrt(len(self.groups) // self.n_probes)
 
     def candidates(self, users: pa.RecordBatch, n: int) -> Candidates:
         vectors = to_matrix(users["factors"])
-        head_scores = vectors @ self.factors[self.head].T
-        head_scores[seen_cells(users, self.item_ids[self.head])] = EXCLUDED
-        bars = nth_best(head_scores, n)
-        in_head = at_least(head_scores, bars)
-        found = [in_head._replace(columns=self.head[in_head.columns])]
-
-        if self.clusters:
-            # Users for whom the head cannot fill a slate visit every cluster, so no slate comes up short.
-            visits = (self._visiting_order(vectors) < self.n_probes) | (bars == EXCLUDED)[:, None]
-            for members, is_visitor in zip(self.clusters, visits.T):
-                visitors = np.flatnonzero(is_visitor)
-                better = at_least(vectors[visitors] @ self.factors[members].T, bars[visitors])
-                found.append(Candidates(visitors[better.rows], members[better.columns], better.scores))
-
-        rows, columns, scores = map(np.concatenate, zip(*found))
+        turns = self._turns(vectors)
         seen_rows, seen_columns = seen_cells(users, self.item_ids)
-        n_items = len(self.item_ids)
-        unseen = ~np.isin(rows * n_items + columns, seen_rows * n_items + seen_columns, assume_unique=True)
-        return Candidates(rows[unseen], columns[unseen], scores[unseen])
-
-    def _visiting_order(self, vectors: np.ndarray) -> np.ndarray:
-        """For each user and cluster, the number of clusters that look more promising."""
-        return np.argsort(np.argsort(-(vectors @ self.beacons.T), axis=1), axis=1)
+        seen_groups = seen_rows, self.group_of[seen_columns]
+        sizes = np.tile(self.sizes, (len(users), 1))
+        starts = _met_before(sizes, turns)
+        # Users keep visiting until they have met n unseen items, so no slate comes up short.
+        np.subtract.at(sizes, seen_groups, 1)
+        visits = (turns < self.n_probes) | (_met_before(sizes, turns) < n)
+
+        scores = np.full((len(users), (visits * self.sizes).sum(axis=1).max()), EXCLUDED)
+        columns = np.empty(scores.shape, np.int32)
+        for group, members in enumerate(self.groups):
+            visitors = np.flatnonzero(visits[:, group])
+            cells = (visitors * scores.shape[1] + starts[visitors, group])[:, None] + np.arange(len(members))
+            scores.ravel()[cells], columns.ravel()[cells] = vectors[visitors] @ self.factors[members].T, members
+
+        seen_slots, was_scored = starts[seen_groups] + self.place_in_group[seen_columns], visits[seen_groups]
+        scores[seen_rows[was_scored], seen_slots[was_scored]] = EXCLUDED
+        found = at_least(scores, nth_best(scores, n))
+        return found._replace(columns=columns[found.rows, found.columns])
+
+    def _turns(self, vectors: np.ndarray) -> np.ndarray:
+        """For each user and group, how many groups the user would visit before it."""
+        promise = vectors @ self.beacons.T
+        promise[:, 0] = np.inf
+        return np.argsort(np.argsort(-promise, axis=1), axis=1)
 
     def _probes_needed(self, sample: pa.Table, n: int, target_recall: float) -> int:
         """The fewest probes with which the sampled users reach ``target_recall`` of their exact slates."""
-        cluster_of = np.full(len(self.item_ids), -1)
-        for number, members in enumerate(self.clusters):
-            cluster_of[members] = number
-        reached = np.zeros(len(self.clusters) + 1)
-        for users in sample.to_batches(self.users_per_chunk):
-            if len(users):
-                rows, columns, _ = super().candidates(users, n)
-                order = self._visiting_order(to_matrix(users["factors"]))
-                probes = np.where(cluster_of[columns] < 0, 0, order[rows, cluster_of[columns]] + 1)
-                reached += np.bincount(probes, 1 / np.bincount(rows)[rows], len(reached))
-        return int(np.searchsorted(np.cumsum(reached), target_recall * reached.sum()))
+        reached = np.zeros(len(self.groups))
+        for users in filter(len, sample.to_batches(self.users_per_chunk)):
+            rows, columns, _ = super().candidates(users, n)
+            turns = self._turns(to_matrix(users["factors"]))
+            reached += np.bincount(turns[rows, self.group_of[columns]], 1 / np.bincount(rows)[rows], len(reached))
+        return min(int(np.searchsorted(np.cumsum(reached), target_recall * reached.sum())) + 1, len(reached))
+
+
+def _met_before(counts: np.ndarray, turns: np.ndarray) -> np.ndarray:
+    """For each user and group, the sum of ``counts`` over the groups with an earlier turn."""
+    in_turn = np.empty_like(counts)
+    np.put_along_axis(in_turn, turns, counts, axis=1)
+    return np.take_along_axis(np.cumsum(in_turn, axis=1), turns, axis=1) - counts
 
 
 def _cluster_directions(vectors: np.ndarray, seed: int) -> list[np.ndarray]:

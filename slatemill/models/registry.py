@@ -6,6 +6,7 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql.functions import desc, lit
 
 from slatemill.errors import NotStored
 from slatemill.models.hybrid import HybridModel
@@ -69,6 +70,16 @@ class Registry:
         pointer = {"last_entry_no": entry["entry_no"], "latest": model.version, "latest_path": model.path}
         self._index.commit({"entries": Append(self._as_entries([entry]))}, pointer)
 
+    def set_approval(self, version: str, approval: str) -> None:
+        """Enter a listed version again with another approval; its earlier entries stay."""
+        entries = self.entries()
+        last = entries.where(entries.model_version == version).orderBy(desc("entry_no")).limit(1)
+        if last.isEmpty():
+            raise NotStored(f"version {version} is not registered in {self.lake.root}")
+        entry_no = self._index.latest().facts["last_entry_no"] + 1
+        entry = last.withColumns({"entry_no": lit(entry_no).cast("bigint"), "approval": lit(approval)})
+        self._index.commit({"entries": Append(entry)}, {"last_entry_no": entry_no})
+
     def promote(self, version: str, reason: str) -> None:
         self._serving.append({"model_version": version, "reason": reason})
 

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from slatemill.errors import NotEnoughData
 from slatemill.functions.arrays import SparseRows, from_matrix, to_matrix
 from slatemill.models.distributed import ItemTable, Shared, sum_over_tasks, task_count
 from slatemill.models.embeddings import EmbeddingModel
@@ -35,7 +36,11 @@ def fit_side_feature_model(
     training: TrainingSet, profiles: DataFrame, settings: Settings, zone: Zone
 ) -> EmbeddingModel:
     """Fit vectors for all trained or registered users and for all programs, and store them in ``zone``."""
-    item_factors = factorize(training, settings.n_factors, settings.seed).item_factors
+    try:
+        item_factors = factorize(training, settings.n_factors, settings.seed).item_factors
+    except NotEnoughData:
+        # Newcomers need slates from the first day on, when popularity is the only factor there is.
+        item_factors = ItemTable(training.items.selectExpr("item_id", "array(popularity) factors"), training.n_items, 1)
     rank = item_factors.width
 
     def placed_users() -> tuple[DataFrame, TraitMapping]:

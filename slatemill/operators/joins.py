@@ -10,7 +10,7 @@ from slatemill.sources.scratch import materialize
 
 # Only the most frequent keys are salted. Any other key has less than a ten-thousandth of the rows.
 MAX_HOT_KEYS = 10_000
-TINY_TABLE_BYTES = 512 << 10
+TINY_TABLE_BYTES = 2 << 20
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -41,8 +41,9 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
         marked = frame.withColumn("_key", key_hash).join(hot_keys, "_key", "left")
         return marked.selectExpr(*frame.columns, f"{salt} AS _salt")
 
-    # The salt depends on the row alone, so a retried task sends every row where it went before.
-    spread = salted(rows, f"pmod(hash({', '.join(rows.columns)}), coalesce(_ways, 1))")
+    # The salt depends on a row's exact values alone, so a retried task sends every row where it went before.
+    exact = [name for name, kind in rows.dtypes if kind in ("int", "bigint", "string", "date", "timestamp")]
+    spread = salted(rows, f"pmod(hash({', '.join(exact)}), coalesce(_ways, 1))")
     replicated = salted(lookup, "explode(sequence(0, coalesce(_ways, 1) - 1))")
     return spread.join(replicated, [*on, "_salt"], how).drop("_salt")
 

@@ -47,11 +47,11 @@ class PublishedSlates:
         """Write slates as Parquet by batch into a folder of their own, and return that staging's name."""
         staging = uuid.uuid4().hex[:12]
         by_batch = slates.selectExpr("*", f"{folder_name('batch_id')} AS batch").write.partitionBy("batch")
-        by_batch.parquet(self._folder("slates", staging))
+        by_batch.parquet(self._slates_folder(staging))
         return staging
 
     def staged(self, staging: str) -> DataFrame:
-        return self.spark.read.schema(f"{SLATE_SCHEMA}, batch STRING").parquet(self._folder("slates", staging))
+        return self.spark.read.schema(f"{SLATE_SCHEMA}, batch STRING").parquet(self._slates_folder(staging))
 
     def publish(self, staging: str, manifests: Sequence[Document], preview: bool = True) -> None:
         """Publish staged batches: their sorted CSV previews, then each one's manifest, then the pointer.
@@ -60,13 +60,11 @@ class PublishedSlates:
         has ever named, so neither a backfill nor a withdrawn batch displaces the live one.
         """
         new = [m for m in manifests if not self.is_published(m["batch_id"])]
-        kinds = ["slates", "previews"] if preview else ["slates"]
+        written = {"slates": self._slates_folder(staging)}
         if new and preview:
-            in_order = self.staged(staging).orderBy("batch", "user_id", "slate_rank")
-            in_order.write.partitionBy("batch").options(**FORMAT_OPTIONS["csv"]).csv(self._folder("previews", staging))
+            written["previews"] = self._write_previews(staging)
         for manifest in new:
-            partition = f"batch={folder_name_of(manifest['batch_id'])}"
-            folders = {kind: f"{self._folder(kind, staging)}/{partition}" for kind in kinds}
+            folders = {kind: f"{root}/batch={folder_name_of(manifest['batch_id'])}" for kind, root in written.items()}
             write_document(self.spark, self._manifest_path(manifest["batch_id"]), {**manifest, **folders})
 
         newest = max((manifest["batch_id"] for manifest in manifests), default=None)
@@ -118,8 +116,14 @@ class PublishedSlates:
             return frame_of(self.spark, [], SLATE_SCHEMA)
         return self.spark.read.schema(SLATE_SCHEMA).parquet(*folders)
 
-    def _folder(self, kind: str, staging: str) -> str:
-        return self.lake.path(f"published/{kind}/{staging}")
+    def _write_previews(self, staging: str) -> str:
+        folder = self.lake.path(f"published/previews/{uuid.uuid4().hex[:12]}")
+        in_order = self.staged(staging).orderBy("batch", "user_id", "slate_rank")
+        in_order.write.partitionBy("batch").options(**FORMAT_OPTIONS["csv"]).csv(folder)
+        return folder
+
+    def _slates_folder(self, staging: str) -> str:
+        return self.lake.path(f"published/slates/{staging}")
 
     def _manifest_path(self, batch_id: str) -> str:
         return self.lake.path(f"published/manifests/{folder_name_of(batch_id)}.json")

@@ -33,7 +33,7 @@ def score_nightly(
     registry, published = Registry(lake), PublishedSlates(lake)
     version = version or registry.serving_version()
     if version is None:
-        raise NotStored(f"no model has been promoted in {lake.root}")
+        raise NotStored(f"no model has been promoted in {lake.root}; retrain, approve a version or name one")
     model = registry.load(version)
 
     now = instant(settings.run_time)

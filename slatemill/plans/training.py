@@ -1,4 +1,4 @@
-"""Judging models, and the scheduled retrain."""
+"""Judging and promoting models, and the scheduled retrain."""
 
 from pyspark.sql import DataFrame
 
@@ -79,6 +79,18 @@ def find_incumbent(entries: DataFrame, settings: Settings) -> Document:
     return last.first().asDict()
 
 
+def approve(version: str, lake: Lake, settings: Settings) -> Document:
+    """Record a person's approval of a registered version, and let it serve if the promotion gate agrees."""
+    registry = Registry(lake)
+    registry.set_approval(version, "approved")
+    decisions = promotion_decisions(registry.entries(), settings)
+    decision = decisions.where(decisions.model_version == version).first().asDict()
+    lake.report("promotion").append(decision)
+    if decision["decision"] == "promoted":
+        registry.promote(version, "approved, above the floor and no worse than the incumbent")
+    return decision
+
+
 def retrain(interactions: DataFrame, programs: DataFrame, lake: Lake, settings: Settings) -> Document:
     """Validate, fit, judge and register a model, and let it serve if it clears the floor and the incumbent.
 

@@ -14,12 +14,13 @@ CO_ENGAGEMENT_REASONS = statement(
         FROM audiences a JOIN audiences b USING (user_id) WHERE a.item_id <> b.item_id
         GROUP BY a.item_id, b.item_id, a.size, b.size
     """,
+    earlier="""
+        SELECT DISTINCT batch_id, user_id, e.item_id, t.item_id AS because_item_id
+        FROM entries e JOIN train t USING (user_id) WHERE t.event_ts * 1000000 < entry_us
+    """,
     closest="""
-        SELECT batch_id, e.user_id, alike.*
-        FROM entries e
-        JOIN train t ON t.user_id = e.user_id AND t.event_ts * 1000000 < entry_us
-        JOIN alike ON alike.item_id = e.item_id AND because_item_id = t.item_id
-        QUALIFY row_number() OVER (PARTITION BY batch_id, e.user_id, e.item_id
+        FROM earlier JOIN alike USING (item_id, because_item_id)
+        QUALIFY row_number() OVER (PARTITION BY batch_id, user_id, item_id
                                    ORDER BY similarity DESC, because_item_id) = 1
     """,
 )

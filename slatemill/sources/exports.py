@@ -46,7 +46,9 @@ FIRST_FLAG_FIELD = 6
 
 _QUOTED_FIELD = '"(?:[^"]++|"")*+"'
 _DECODED_LINE = "decode(CAST(value AS BINARY), 'ISO-8859-1') AS raw_line"
-_ENCODED_LINE = r"CAST(encode(regexp_replace(raw_line, r'[^\x00-\xFF]', '?'), 'ISO-8859-1') AS STRING)"
+# Readers drop a leading UTF-8 byte order mark, so a line that starts with those bytes follows an empty one.
+_PROTECTED_LINE = r"IF(startswith(raw_line, '\u00EF\u00BB\u00BF'), '\n' || raw_line, raw_line)"
+_ENCODED_LINE = rf"CAST(encode(regexp_replace({_PROTECTED_LINE}, r'[^\x00-\xFF]', '?'), 'ISO-8859-1') AS STRING)"
 
 
 class ParsedFile(NamedTuple):

@@ -1,9 +1,11 @@
 """The append-only landing area of the Raw zone, with one folder per source system and UTC day."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import expr
 
 from slatemill.functions.clock import utc_day
 from slatemill.functions.text import folder_name
+from slatemill.limits import ROWS_PER_TASK
 from slatemill.sources.files import count_matches, exists
 from slatemill.sources.tables import SCHEMAS
 
@@ -23,7 +25,7 @@ def land_extract(extract: DataFrame, folder: str) -> None:
     landed_days = _landed_days(rows, folder)
     if landed_days:
         reader = extract.sparkSession.read.schema(_SCHEMA).option("basePath", folder)
-        rows = rows.exceptAll(reader.parquet(*landed_days).select(rows.columns))
+        rows = _missing_copies(rows, reader.parquet(*landed_days))
     # Rebalancing gives a small day one file and spreads a huge day over many tasks.
     rows.hint("rebalance", *_PARTITION).write.parquet(folder, mode="append", partitionBy=_PARTITION)
 
@@ -33,6 +35,22 @@ def read_landed(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_SCHEMA).parquet(folder).drop("source")
 
 
+def _missing_copies(rows: DataFrame, landed: DataFrame) -> DataFrame:
+    """The multiset difference. Unlike ``exceptAll``, it restores a huge group of copies in many tasks."""
+    run = ROWS_PER_TASK.of(rows.sparkSession)
+    return (
+        rows.selectExpr("*", "1 AS n")
+        .unionByName(landed.selectExpr("*", "-1 AS n"))
+        .groupBy(rows.columns)
+        .agg(expr("sum(n) AS n"))
+        .where("n > 0")
+        .selectExpr("*", f"explode(sequence(0, n - 1, {run})) AS first_copy")
+        .repartition(*rows.columns, "first_copy")
+        .selectExpr(*rows.columns, f"explode(sequence(1, least(n - first_copy, {run}))) AS copy")
+        .drop("copy")
+    )
+
+
 def _landed_days(rows: DataFrame, folder: str) -> list[str]:
     """A path pattern for each day of ``rows`` on which something has landed before."""
     spark = rows.sparkSession

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from slatemill.functions.clock import MICROS_PER_HOUR, MICROS_PER_MINUTE, MICROS_PER_SECOND
 from slatemill.operators.increments import time_span
+from slatemill.operators.joins import lookup_join
 from slatemill.operators.running import totals_as_of
 from slatemill.sources.scratch import materialize
 from slatemill.sources.zones import Append, Changes, Snapshot, Upsert, Zone
@@ -36,8 +37,8 @@ def attribute_clicks(stream: DataFrame, zone: Zone, window_minutes: int = 30, ma
         nearby, clicks = events, events.where("is_click")
         if "events" in stored:
             first, last = time_span(events, "at")
-            earlier = stored.read("events", matching=events.select(*_SHOWN).distinct())
-            nearby = events.unionByName(earlier.where(f"at >= {first - reach}L AND at <= {last + reach}L"))
+            earlier = stored.read("events").where(f"at >= {first - reach}L AND at <= {last + reach}L")
+            nearby = events.unionByName(lookup_join(earlier, events.select(*_SHOWN).distinct(), _SHOWN, "left_semi"))
             clicks = nearby.where(f"is_click AND at >= {first}L").distinct()
         return {
             "events": Append(events),

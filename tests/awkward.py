@@ -127,7 +127,7 @@ def _interaction_lines(dice: Dice) -> Rows:
     names = ["export_0.tsv", "_hidden", "001", "a b+c%41/é.gz", "", 'q,"uo"te']
     return [
         {"line_id": number, "file_name": dice.choice(names), "raw_line": line}
-        for number, line in enumerate(broken + good + good[:20])
+        for number, line in enumerate(["\xef\xbb\xbf1\t2\t3\t4", *broken, *good, *good[:20]])
     ]
 
 

@@ -40,7 +40,7 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "8GB", "temp_directory": ""}) as connection:
         for name in SCHEMAS:
             connection.sql(f"CREATE VIEW {name} AS FROM '{table_path(folder, name)}'")
         return connection.sql(sql).to_arrow_table()

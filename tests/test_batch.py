@@ -169,6 +169,11 @@ def test_life_of_a_deployment(spark, lake, awkward_dir, capsys):
     assert not lake.report("post_scoring_quality/20260106-000000").latest()["batch_passed"]
     assert published.live_batch_id() == "20260104-000000"
 
+    assert command("approve", "unknown") == EXIT_FAILED
+    assert command("approve", BATCH, "--set", "promote_floor=0.99")["decision"] == "below_floor"
+    assert registry.serving_version() == "20260102-000000"
+    assert command("approve", BATCH)["decision"] == "promoted" and registry.serving_version() == BATCH
+
     assert spark.read.parquet(*job("lookup", 7)["answers"]).count() > 0
     reasons = lake.zone("lookups").latest().read("rejected").select("reason").distinct()
     assert {row.reason for row in reasons.collect()} == {"missing_user", "k_out_of_range"}

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from slatemill.errors import AlreadyStored, GateBlocked, NotStored
+from slatemill.limits import ROWS_PER_TASK
 from slatemill.models.hybrid import HybridModel
 from slatemill.models.registry import Registry
 from slatemill.operators.lineage import promotion_verdict
@@ -20,7 +21,7 @@ from slatemill.sources.exports import read_catalogue_file, read_interaction_file
 from slatemill.sources.landing import land_extract, read_landed
 from slatemill.sources.tables import SCHEMAS, frame_of
 from slatemill.sources.zones import Append, Upsert
-from tests.support import assert_same_rows, frame, rows_of, utc
+from tests.support import assert_same_rows, frame, limited, rows_of, utc
 
 
 @pytest.fixture
@@ -82,9 +83,10 @@ def test_landing_adds_only_what_is_missing_and_never_rewrites_a_file(spark, tmp_
     evening = (1, 2, 3.0, 5, "desk", utc("2025-12-01T23:00"))
     land_extract(extract(morning, morning), folder)
     first_files = set(Path(folder).glob("source=desk/dt=2025-12-01/*.parquet"))
-    for rows in ([evening], [morning, morning], [morning, morning, morning]):
-        land_extract(extract(*rows), folder)
-    assert_same_rows(read_landed(spark, folder).drop("dt"), extract(morning, morning, morning, evening))
+    with limited(spark, {ROWS_PER_TASK: 3}):
+        for rows in ([evening], [morning] * 2, [morning] * 3, [morning] * 10):
+            land_extract(extract(*rows), folder)
+    assert_same_rows(read_landed(spark, folder).drop("dt"), extract(*[morning] * 10, evening))
     assert set() < first_files < set(Path(folder).rglob("*.parquet"))
 
 
@@ -174,3 +176,18 @@ def test_publishing_and_rolling_back_are_safe_to_repeat(spark, lake):
     assert lake.journal("published/latest").latest()["withdrawn_batch_id"] == "b3"
     publish(("b5", 5, "ok"))
     assert [row.batch_id for row in published.live().collect()] == ["b5"]
+
+
+def test_a_stop_between_preview_and_manifest_can_be_made_good(spark, lake, monkeypatch):
+    def crash(*_):
+        raise OSError("planned crash")
+
+    published = PublishedSlates(lake)
+    staging = published.stage(frame(spark, SCHEMAS["served_slates"], [(1, 1, 5, 0.5, "swim", "m", "b1")]))
+    manifests = [{"batch_id": "b1", "n_recommendation_rows": 1}]
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="planned crash"):
+        patch.setattr("slatemill.plans.publishing.write_document", crash)
+        published.publish(staging, manifests)
+    assert published.live().isEmpty()
+    published.publish(staging, manifests)
+    assert published.live().count() == 1
