@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from slatemill.errors import GateBlocked, SlatemillError
@@ -54,6 +55,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     except SlatemillError as error:
         log.error("%s", error)
         return EXIT_BLOCKED if isinstance(error, GateBlocked) else EXIT_FAILED
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        log.error("%s does not exist", error.getMessageParameters()["path"])
+        return EXIT_FAILED
     print(json.dumps(outcome, indent=2))
     return 0
 

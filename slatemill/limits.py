@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Limit:
+    """A whole-number Spark setting with its default."""
+
     key: str
     default: int
 

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
+from pyspark.sql.functions import expr
 
 from slatemill.errors import NotEnoughData
 from slatemill.functions.arrays import SparseRows, confidence_rows, equal_length_blocks, from_matrix
@@ -24,7 +25,6 @@ from slatemill.models.factorization import factorize, sorted_item_ids
 from slatemill.operators.features import id_maps
 from slatemill.operators.joins import lookup_join
 from slatemill.operators.training_set import TrainingSet
-from slatemill.sources.scratch import materialize
 
 # MLlib starts from noise rather than from singular vectors, and needs this many more sweeps to catch up.
 EXTRA_SWEEPS_FROM_NOISE = 6
@@ -143,17 +143,18 @@ def _weighted_rows(batch: pa.RecordBatch, item_ids: np.ndarray, strength: float)
 
 
 def _fit_with_mllib(training: TrainingSet, parameters: AlsParameters) -> tuple[DataFrame, ItemTable]:
-    indexes = materialize(id_maps(training.train))
-    user_index = indexes.where("entity = 'user'").selectExpr("entity_id user_id", "CAST(dense_index AS INT) user")
-    item_index = indexes.where("entity = 'item'").selectExpr("entity_id item_id", "CAST(dense_index AS INT) item")
+    indexes = id_maps(training.train).withColumn("dense_index", expr("CAST(dense_index AS INT)"))
+    user_index, item_index = (
+        indexes.where(f"entity = '{side}'").selectExpr(f"entity_id AS {side}_id", f"dense_index AS {side}")
+        for side in ("user", "item")
+    )
+    # MLlib multiplies the penalty by each user's and each item's number of rows.
+    typical_rows = training.n_entries / (training.n_users * training.n_items) ** 0.5
     n_blocks = max(10, task_count(training.spark, training.n_entries))
     solver = ALS(
         rank=parameters.rank,
         maxIter=parameters.n_sweeps + EXTRA_SWEEPS_FROM_NOISE,
-        # MLlib multiplies the penalty by each user's and each item's number of rows.
-        regParam=parameters.penalty(training.n_entries)
-        * (training.n_users * training.n_items) ** 0.5
-        / training.n_entries,
+        regParam=parameters.penalty(training.n_entries) / typical_rows,
         implicitPrefs=True,
         alpha=parameters.strength,
         ratingCol="confidence",

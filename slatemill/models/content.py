@@ -42,7 +42,7 @@ def stated_interest_slates(newcomers: DataFrame, items: DataFrame, n: int) -> Da
         .groupBy("user_id")
         .agg(expr(f"slice(sort_array(flatten(collect_list(head))), 1, {n}).item_id AS matched"))
         .withColumn("overall", most_popular(items, n))
-        .selectExpr("user_id", "size(matched) n_matched", f"slice(array_union(matched, overall), 1, {n}) slate")
+        .selectExpr("user_id", "size(matched) AS n_matched", f"slice(array_union(matched, overall), 1, {n}) AS slate")
     )
     score = f"IF(slate_rank <= n_matched, {boosted}, IF(n_matched > 0, 0.5D, 1D) * popularity)"
     return slate_rows(slates, items, score, "n_matched > 0 AS personalised")

@@ -22,7 +22,9 @@ from slatemill.limits import MATRIX_BYTES, ROWS_PER_TASK
 from slatemill.operators.joins import lookup_join
 
 # Partial sums travel in stripes of this many numbers, so that many tasks can add them up.
-STRIPE_CELLS = 1 << 16
+STRIPE_CELLS = 1 << 15
+# A summing task takes at most this many times the usual rows per task.
+MAX_TASK_LOAD = 500
 _STRIPES = "start BIGINT, cells BINARY"
 
 
@@ -80,9 +82,12 @@ class ItemTable:
 
 
 def task_count(spark: SparkSession, n_entries: int) -> int:
-    """How many tasks should share ``n_entries`` when each of them returns a catalogue-sized array."""
-    slots = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return max(1, min(slots, math.ceil(n_entries / ROWS_PER_TASK.of(spark))))
+    """How many tasks should share ``n_entries`` when each of them returns a catalogue-sized array.
+
+    One per core keeps those arrays few. More are used only so that a lost task never costs much work.
+    """
+    wanted = n_entries / ROWS_PER_TASK.of(spark)
+    return max(1, math.ceil(min(wanted, spark.sparkContext.defaultParallelism)), math.ceil(wanted / MAX_TASK_LOAD))
 
 
 def sum_over_tasks(

@@ -17,6 +17,8 @@ from slatemill.sources.zones import Append, Lake
 
 
 class Registry:
+    """The model versions of one lake."""
+
     def __init__(self, lake: Lake):
         self.lake = lake
         self._index = lake.zone("registry/index")

@@ -23,6 +23,7 @@ from slatemill.functions.arrays import (
 )
 from slatemill.limits import ROWS_PER_TASK
 from slatemill.models.distributed import ItemTable, Shared
+from slatemill.operators.popularity import slate_entries
 
 # A slate entry's score, for slates that come from best_items.
 RETRIEVED_SCORE = "scores[slate_rank - 1]"
@@ -136,10 +137,10 @@ def best_items(
 
     n_shards = max(spark.sparkContext.defaultParallelism, math.ceil(users.count() / ROWS_PER_TASK.of(spark)))
     shards = users.selectExpr(
-        "*", f"pmod(hash(user_id), {n_shards}) AS shard", f"explode(sequence(0, {items.n_blocks - 1})) block"
+        "*", f"pmod(hash(user_id), {n_shards}) AS shard", f"explode(sequence(0, {items.n_blocks - 1})) AS block"
     )
     blocks = items.frame.selectExpr(
-        "*", f"explode(sequence(0, {n_shards - 1})) AS shard", f"pmod(hash(item_id), {items.n_blocks}) block"
+        "*", f"explode(sequence(0, {n_shards - 1})) AS shard", f"pmod(hash(item_id), {items.n_blocks}) AS block"
     )
     tiles = shards.groupBy("shard", "block").cogroup(blocks.groupBy("shard", "block"))
     entries = "zip_with(scores, slate, (score, item_id) -> struct(-score AS negated, item_id, score))"
@@ -149,3 +150,8 @@ def best_items(
         .agg(expr(f"slice(sort_array(flatten(collect_list({entries}))), 1, {n}) AS best"))
         .selectExpr(*keep, "best.item_id AS slate", "best.score AS scores")
     )
+
+
+def retrieved_rows(slates: DataFrame, *extras: str) -> DataFrame:
+    """The result of :func:`best_items` as user, rank, item, score and any ``extras`` that it kept."""
+    return slate_entries(slates).selectExpr("user_id", "slate_rank", "item_id", f"{RETRIEVED_SCORE} AS score", *extras)

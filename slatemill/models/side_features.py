@@ -40,7 +40,8 @@ def fit_side_feature_model(
         item_factors = factorize(training, settings.n_factors, settings.seed).item_factors
     except NotEnoughData:
         # Newcomers need slates from the first day on, when popularity is the only factor there is.
-        item_factors = ItemTable(training.items.selectExpr("item_id", "array(popularity) factors"), training.n_items, 1)
+        popularity = training.items.selectExpr("item_id", "array(popularity) AS factors")
+        item_factors = ItemTable(popularity, training.n_items, 1)
     rank = item_factors.width
 
     def placed_users() -> tuple[DataFrame, TraitMapping]:

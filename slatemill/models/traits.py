@@ -35,7 +35,7 @@ def with_profiles(trained: DataFrame, profiles: DataFrame) -> DataFrame:
     """Trained users together with merely registered ones, with ``known_user`` and ``traits``."""
     others = [name for name in trained.columns if name != "seen"]
     return trained.join(profiles, "user_id", "full").selectExpr(
-        *others, "seen IS NOT NULL AS known_user", f"coalesce(seen, {NO_ITEMS}) seen", traits_of(USER_ATTRIBUTES)
+        *others, "seen IS NOT NULL AS known_user", f"coalesce(seen, {NO_ITEMS}) AS seen", traits_of(USER_ATTRIBUTES)
     )
 
 

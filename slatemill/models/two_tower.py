@@ -4,8 +4,8 @@ The program tower reads a program's id and attributes. The user tower reads the
 of the programs in their history, so it needs no table of users and serves newcomers as well.
 
 Training predicts each train row from the rest of its user's history against the other rows of the minibatch
-(Yi et al., 2019), so its cost doesn't depend on the size of the catalogue. It is data-parallel: in each pass
-every task runs Adam over its shard of users, and the tasks' weights are averaged.
+(Yi et al., 2019), so its cost doesn't depend on the size of the catalogue. It is data-parallel: every task
+runs Adam over its share of a portion of the users, and after each portion the tasks' weights are averaged.
 """
 
 from __future__ import annotations
@@ -51,6 +51,8 @@ class TowerParameters:
     # Whole passes are made until each task has taken about this many steps, but at most max_passes.
     steps_wanted: int = 400
     max_passes: int = 5
+    # The tasks' copies of the network must not drift far apart before they are averaged.
+    steps_between_averages: int = 300
     seed: int = 42
 
 
@@ -70,13 +72,7 @@ def fit_two_towers(
         lambda: Vocabulary.fit(programs.where("demand > 0"), MAX_PROGRAM_TRAITS, "ceil(demand)"),
     )
     network = Network(dict(zip(_TOWERS, vocabularies)), parameters)
-
-    n_tasks = task_count(spark, training.n_entries)
-    stretches = materialize(_stretches(training, programs, profiles, parameters, n_tasks))
-    steps_per_pass = training.n_entries / n_tasks / parameters.rows_per_step
-    n_passes = min(parameters.max_passes, math.ceil(parameters.steps_wanted / steps_per_pass))
-    losses = [_averaged_pass(network, stretches, n_tasks) for _ in range(n_passes)]
-    log.info("two-tower loss per pass: %s", losses)
+    losses = _train(network, training, programs, profiles)
 
     n_programs = programs.count()
     embedded = materialize(_embed_programs(network, programs))
@@ -160,24 +156,33 @@ def _add_to_rows(table: np.ndarray, codes: np.ndarray, vectors: np.ndarray) -> N
     np.add.at(table.reshape(-1), cells.ravel(), np.repeat(vectors, codes.shape[1], axis=0).ravel())
 
 
-def _stretches(
-    training: TrainingSet, programs: DataFrame, profiles: DataFrame, parameters: TowerParameters, n_tasks: int
-) -> DataFrame:
-    """Training examples, dealt to tasks in a seeded order: a user's traits and those of a stretch's programs."""
+def _train(network: Network, training: TrainingSet, programs: DataFrame, profiles: DataFrame) -> list[float]:
+    """Pass over all train rows, one portion after another, and return the mean loss of each portion."""
+    parameters = network.parameters
+    n_tasks = task_count(training.spark, training.n_entries)
+    steps_per_pass = training.n_entries / n_tasks / parameters.rows_per_step
+    n_passes = min(parameters.max_passes, math.ceil(parameters.steps_wanted / steps_per_pass))
+    n_portions = math.ceil(steps_per_pass / parameters.steps_between_averages)
+
     described = training.histories.join(profiles, "user_id", "left")
     rows = described.selectExpr("user_id", traits_of(USER_ATTRIBUTES), "posexplode(seen) AS (place, item_id)")
     draw = f"xxhash64({parameters.seed}L, user_id, place div {parameters.stretch_length}) AS draw"
     dealt = rows.selectExpr("*", draw).repartition(n_tasks, "draw")
-    return (
+    stretches = materialize(
         lookup_join(dealt, programs.selectExpr("item_id", "traits AS program"), ["item_id"])
         .groupBy("draw", "traits")
         .agg(expr("sort_array(collect_list(struct(place, program))).program AS programs"))
-        .sortWithinPartitions("draw")
+        .selectExpr("*", f"pmod(draw, {n_portions}) AS portion")
+        .sortWithinPartitions("portion", "draw")
         .drop("draw")
     )
+    portions = [stretches.where(f"portion = {number}") for number in range(n_portions)]
+    losses = [_train_and_average(network, portion, n_tasks) for portion in portions * n_passes]
+    log.info("two-tower losses: %s", losses)
+    return losses
 
 
-def _averaged_pass(network: Network, stretches: DataFrame, n_tasks: int) -> float:
+def _train_and_average(network: Network, stretches: DataFrame, n_tasks: int) -> float:
     """Train a copy in every task, set the weights to the copies' row-weighted mean and return the mean loss."""
     shared = Shared(stretches.sparkSession, network)
 
@@ -233,7 +238,7 @@ def _embed_programs(network: Network, programs: DataFrame) -> DataFrame:
 
 
 def _embed_users(network: Network, training: TrainingSet, profiles: DataFrame, inputs: ItemTable) -> DataFrame:
-    rows = training.histories.selectExpr("user_id", "seen", "array_repeat(1 / n_history, size(seen)) confidence")
+    rows = training.histories.selectExpr("user_id", "seen", "array_repeat(1 / n_history, size(seen)) AS confidence")
     no_history = f"array_repeat(0D, {inputs.width})"
     described = with_profiles(project(rows, inputs, ["user_id", "seen"]), profiles).selectExpr(
         "user_id", "known_user", "seen", f"coalesce(factors, {no_history}) AS factors", "traits"

@@ -88,7 +88,7 @@ def position_corrected_clicks(feedback: DataFrame, min_propensity: float = 0.05)
         events.select("event_id", "item_id", "slate_rank", "event_kind")
         .distinct()
         .groupBy("item_id", "slate_rank")
-        .agg(expr("count_if(event_kind = 'impression') AS shown"), expr("count_if(event_kind = 'click') clicked"))
+        .agg(expr("count_if(event_kind = 'impression') AS shown"), expr("count_if(event_kind = 'click') AS clicked"))
     )
     rate = "try_divide(sum(clicked), sum(shown))"
     clipped = f"least(greatest(coalesce(try_divide(rate, top_rate), 1D), {double(min_propensity)}), 1D)"

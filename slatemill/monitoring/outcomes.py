@@ -41,7 +41,7 @@ def live_accuracy(served: DataFrame, clean: DataFrame, k: int, horizon_days: int
         .join(visits, ["user_id", "period"], "left")
         .groupBy(*SLATE)
         .agg(expr("first(slate) AS slate"), expr(f"collect_set(IF({in_time}, item_id, NULL)) AS truth"))
-        .selectExpr("batch_id", "size(truth) AS n_truth", f"{ranking.hit_ranks('slate', 'truth')} hit_ranks")
+        .selectExpr("batch_id", "size(truth) AS n_truth", f"{ranking.hit_ranks('slate', 'truth')} AS hit_ranks")
     )
     means = {name: f"avg(IF(n_truth > 0, {sql}, NULL))" for name, sql in ranking.per_user_metrics(k).items()}
     return judged.groupBy("batch_id").agg(

@@ -16,7 +16,7 @@ from slatemill.sources.scratch import materialize
 
 def popularity_bias(served: DataFrame, items: DataFrame, head_size: int = 20) -> DataFrame:
     """Per batch, how much of it is simply the ``head_size`` most popular programs."""
-    head = items.orderBy(desc("popularity"), "item_id").limit(head_size).selectExpr("item_id", "true in_head")
+    head = items.orderBy(desc("popularity"), "item_id").limit(head_size).selectExpr("item_id", "true AS in_head")
     entries = lookup_join(served_entries(served), items.select("item_id", "popularity"), ["item_id"], "left")
     per_user = (
         lookup_join(entries, head, ["item_id"], "left")

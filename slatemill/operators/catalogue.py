@@ -72,7 +72,7 @@ def with_attributes_as_of(
         *rows.columns,
         "edit.change_id",
         "edit.is_removal IS NOT TRUE AS listed",
-        *[f"CASE WHEN edit IS NULL THEN {a} WHEN NOT edit.is_removal THEN edit.{a} END {a}" for a in attributes],
+        *[f"CASE WHEN edit IS NULL THEN {a} WHEN NOT edit.is_removal THEN edit.{a} END AS {a}" for a in attributes],
     )
 
 

@@ -88,9 +88,8 @@ def variety(judged: DataFrame, items: DataFrame, k: int) -> DataFrame:
     Diversity is the share of a slate's item pairs that differ in category. It needs no pairs: a category
     with c of the slate's n items is the first in c * (n - c) of the n * (n - 1) ordered ones.
     """
-    shown = judged.selectExpr(
-        "model", "user_id", f"least(size(slate), {k}L) AS n", f"posexplode_outer(slice(slate, 1, {k})) (place, item_id)"
-    )
+    entries = f"posexplode_outer(slice(slate, 1, {k})) AS (place, item_id)"
+    shown = judged.selectExpr("model", "user_id", f"least(size(slate), {k}L) AS n", entries)
     reach = shown.groupBy("model").agg(
         expr("count(DISTINCT item_id) AS n_recommended"), expr("count_if(coalesce(place, 0) = 0) AS n_users")
     )
@@ -120,7 +119,7 @@ def metric_suite(slates: DataFrame, training: TrainingSet, settings: Settings) -
     measures = measures.join(variety(judged, training.items, settings.k), "model")
     headline = ["coverage", "diversity", *COLD_COLUMNS]
     return measures.selectExpr(
-        "model", "k", *OVERALL_COLUMNS, *[f"IF(k = {settings.k}, {name}, NULL) {name}" for name in headline]
+        "model", "k", *OVERALL_COLUMNS, *[f"IF(k = {settings.k}, {name}, NULL) AS {name}" for name in headline]
     )
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 import time
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from slatemill.errors import AlreadyStored, GateBlocked, NotStored
 from slatemill.models.hybrid import HybridModel
@@ -21,7 +21,7 @@ from slatemill.plans.preparation import store_features, store_standard, stored_t
 from slatemill.plans.publishing import PublishedSlates, manifest_of
 from slatemill.plans.training import evaluate_hybrid
 from slatemill.settings import DEFAULTS, Settings
-from slatemill.sources.files import Document
+from slatemill.sources.files import Document, absolute
 from slatemill.sources.zones import Lake, Snapshot
 
 log = logging.getLogger(__name__)
@@ -41,7 +41,7 @@ class BatchRun:
     """One batch, named by its run time. Each stage is the method of its name and returns its record."""
 
     def __init__(self, source: Source, lake: Lake, settings: Settings = DEFAULTS):
-        self.source = source
+        self.source = replace(source, folder=absolute(lake.spark, source.folder))
         self.lake = lake
         self.settings = settings
         self.registry = Registry(lake)
@@ -51,7 +51,7 @@ class BatchRun:
         self._attempt: int = stored["attempt"]
         self._input_blocked: bool = stored["input_blocked"]
         self.finished: dict[str, Document] = stored["finished"]
-        if self.finished and not self._input_blocked and (source, settings) != _described_by(stored):
+        if self.finished and not self._input_blocked and (self.source, settings) != _described_by(stored):
             raise AlreadyStored(f"batch {settings.batch_id} was begun with another source or other settings")
 
     @classmethod

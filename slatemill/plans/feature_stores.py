@@ -11,6 +11,8 @@ _RECORD = f"struct({', '.join(VALUES)})"
 
 
 class FeatureStores:
+    """The offline and the online store of one lake, always refreshed together."""
+
     def __init__(self, lake: Lake):
         self._offline = lake.zone("feature_store/offline")
         self._online = lake.zone("feature_store/online")

@@ -38,6 +38,8 @@ def manifest_of(report: Document, **lineage: object) -> Document:
 
 
 class PublishedSlates:
+    """A lake's published batches: written by the scoring jobs, read by consumers."""
+
     def __init__(self, lake: Lake):
         self.lake = lake
         self.spark = lake.spark
@@ -75,9 +77,8 @@ class PublishedSlates:
 
     def restore(self, batch_id: str) -> None:
         """Point consumers back at an earlier batch. The withdrawn one stays stored; the move is on record."""
-        self.manifest(batch_id)
-        pointer = self._pointer.latest()
-        self._pointer.append({**pointer, "batch_id": batch_id, "withdrawn_batch_id": pointer["batch_id"]})
+        manifest, pointer = self.manifest(batch_id), self._pointer.latest()
+        self._pointer.append({**pointer, "batch_id": manifest["batch_id"], "withdrawn_batch_id": pointer["batch_id"]})
         log.warning("batch %s is withdrawn and batch %s is live again", pointer["batch_id"], batch_id)
 
     def is_published(self, batch_id: str) -> bool:

@@ -1,10 +1,15 @@
 """Judging and promoting models, and the scheduled retrain."""
 
+from dataclasses import asdict
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from slatemill.errors import NotEnoughData
+from slatemill.models.factorization import factorize
 from slatemill.models.hybrid import HybridModel
 from slatemill.models.registry import Registry
+from slatemill.models.reranker import ClickModel, area_under_roc
 from slatemill.operators.evaluation import metric_suite
 from slatemill.operators.features import id_maps
 from slatemill.operators.lineage import promotion_decisions, promotion_verdict
@@ -120,3 +125,21 @@ def retrain(interactions: DataFrame, programs: DataFrame, lake: Lake, settings:
     if decision["promote"]:
         registry.promote(model.version, decision["reason"])
     return decision
+
+
+def refit(earlier_version: str, training: TrainingSet, lake: Lake, settings: Settings) -> HybridModel:
+    """Fit the run's model starting from a stored version's item factors, and save it beside that version."""
+    registry = Registry(lake)
+    start = registry.load(earlier_version).item_factors.frame
+    refined = factorize(training, settings.n_factors, settings.seed, start)
+    return registry.save(HybridModel.fit(training, settings, refined), settings.batch_id)
+
+
+def train_reranker(earlier: DataFrame, later: DataFrame, lake: Lake) -> ClickModel:
+    """Fit and save a click model on ``earlier`` examples, and report how it fares on ``later`` ones."""
+    model = ClickModel.fit(earlier)
+    lake.journal("models/reranker").append(asdict(model))
+    scores = ("click_score", "served_score")
+    areas = side_by_side(lake.spark, *[partial(area_under_roc, model.score(later), score) for score in scores])
+    lake.report("evaluation_reranker").append({"area_under_roc": dict(zip(scores, areas))})
+    return model

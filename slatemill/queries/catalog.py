@@ -1,39 +1,33 @@
 """All ready-made queries and their SQL statements, by name."""
 
 import inspect
+import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-Query = Callable[[SparkSession, str], DataFrame]
+from slatemill import queries
 
-AREAS = (
-    "runs",
-    "ingestion",
-    "preparation",
-    "features",
-    "slates",
-    "models",
-    "evaluation",
-    "governance",
-    "monitoring",
-    "streams",
-)
+Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
-    """The public functions of the query modules."""
+    """The public functions of this package that take a session and a folder of input tables."""
     return {
         name: function
-        for module in (import_module(f"slatemill.queries.{area}") for area in AREAS)
+        for module in _modules()
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
+        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 
 
 def all_statements() -> dict[str, str]:
     """The DuckDB statement of each query that has one: the constant of the query's name in capitals."""
-    modules = [import_module(f"slatemill.queries.{area}_sql") for area in AREAS]
-    constants = {name: value for module in modules for name, value in vars(module).items()}
+    constants = {name: value for module in _modules() for name, value in vars(module).items()}
     return {name: constants[name.upper()] for name in all_queries() if name.upper() in constants}
+
+
+def _modules() -> list[ModuleType]:
+    return [import_module(f"{queries.__name__}.{found.name}") for found in pkgutil.iter_modules(queries.__path__)]

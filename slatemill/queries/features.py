@@ -33,7 +33,7 @@ def data_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size and fingerprint of the training matrix as it was a week ago and as it is now."""
 
     def fingerprint(snapshot: str, inputs: Inputs) -> DataFrame:
-        sizes = "count(DISTINCT user_id) AS n_users", "count(DISTINCT item_id) AS n_items", "count(*) n_entries"
+        sizes = "count(DISTINCT user_id) AS n_users", "count(DISTINCT item_id) AS n_items", "count(*) AS n_entries"
         return features.matrix_fingerprint(inputs.matrix(), (), f"'{snapshot}' AS snapshot", *sizes)
 
     now = Inputs(spark, data_dir)

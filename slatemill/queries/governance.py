@@ -32,23 +32,20 @@ def publish_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = publish_passing(served, inputs.programs, inputs.n_pilot_users(), lake, DEFAULTS)
 
     published = PublishedSlates(lake)
-    live = published.live_batch_id()
-    batches = frame_of(
-        spark,
-        [
-            {**report, "published": published.is_published(report["batch_id"]), "is_latest": report["batch_id"] == live}
-            for report in reports
-        ],
-        "batch_id STRING, model_version STRING, published BOOLEAN, is_latest BOOLEAN",
-    )
-    sizes = published.all_batches().groupBy("batch_id").agg(expr("count(DISTINCT user_id) n_users"), expr("count(*) n"))
-    return batches.join(sizes, "batch_id", "left").selectExpr(
-        "batch_id",
-        "model_version",
-        "published",
-        "coalesce(n_users, 0) AS n_users_scored",
-        "coalesce(n, 0) AS n_recommendation_rows",
-        "is_latest",
+    batches = frame_of(spark, reports, "batch_id STRING, model_version STRING")
+    per_batch = published.all_batches().groupBy("batch_id")
+    sizes = per_batch.agg(expr("count(DISTINCT user_id) AS n_users"), expr("count(*) AS n_rows"))
+    return (
+        batches.join(sizes, "batch_id", "left")
+        .withColumn("live_batch_id", lit(published.live_batch_id()))
+        .selectExpr(
+            "batch_id",
+            "model_version",
+            "n_rows IS NOT NULL AS published",
+            "coalesce(n_users, 0) AS n_users_scored",
+            "coalesce(n_rows, 0) AS n_recommendation_rows",
+            "batch_id <=> live_batch_id AS is_latest",
+        )
     )
 
 

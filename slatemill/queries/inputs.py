@@ -30,6 +30,8 @@ TODAY = "2026-01-01"
 
 @dataclass(frozen=True)
 class Inputs:
+    """The tables in ``folder``, and what follows from them under ``settings``."""
+
     spark: SparkSession
     folder: str
     settings: Settings = DEFAULTS

@@ -1,30 +1,19 @@
-"""Fitting, judging, registering and using the hybrid model and its alternatives."""
-
-from dataclasses import asdict
-from functools import partial
+"""Fitting, judging, registering and using the hybrid model."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.functions import lit
+from pyspark.sql.functions import expr
 
 from slatemill.errors import NotEnoughData
 from slatemill.functions.clock import instant
 from slatemill.functions.numeric import rounded
-from slatemill.models.als import AlsParameters, fit_als
 from slatemill.models.approximate import approximate_slates
-from slatemill.models.embeddings import EmbeddingModel
 from slatemill.models.explanations import audience_reasons, explained_slates, inspection_sheet
 from slatemill.models.factorization import cumulative_variance_ratios, factorize
-from slatemill.models.hybrid import HybridModel
 from slatemill.models.registry import Registry
-from slatemill.models.reranker import ClickModel, area_under_roc, entry_examples
-from slatemill.models.retrieval import RETRIEVED_SCORE, best_items
-from slatemill.models.side_features import fit_side_feature_model
-from slatemill.models.two_tower import TowerParameters, fit_two_towers
-from slatemill.operators.popularity import slate_entries
-from slatemill.operators.training_set import TrainingSet
+from slatemill.models.retrieval import best_items, retrieved_rows
 from slatemill.plans.gates import report_scored_batches
 from slatemill.plans.serving import answer_requests
-from slatemill.plans.training import evaluate_beside_baseline, evaluate_hybrid, fit_version
+from slatemill.plans.training import evaluate_hybrid, fit_version, refit
 from slatemill.queries.evaluation import review_personas
 from slatemill.queries.inputs import LAST_WEEK, Inputs
 from slatemill.session import side_by_side
@@ -33,9 +22,6 @@ from slatemill.sources.scratch import materialize
 from slatemill.sources.tables import frame_of
 from slatemill.sources.zones import Lake
 
-_RANKED = ("user_id", "slate_rank", "item_id")
-_ROUNDED_SCORE = f"{rounded(RETRIEVED_SCORE)} AS score"
-
 
 def train_hybrid_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved hybrid model: factors and popularity of each program, factors and history size of each user."""
@@ -138,10 +124,10 @@ def warm_start_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item factors for today's data, refined from last week's stored ones and saved as a new version."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark, "refit")
     earlier, training = side_by_side(spark, lambda: inputs.as_of(LAST_WEEK).saved_model(lake), inputs.training_set)
-    refined = factorize(training, DEFAULTS.n_factors, DEFAULTS.seed, start=earlier.item_factors.frame)
-    model = Registry(lake).save(HybridModel.fit(training, DEFAULTS, refined), DEFAULTS.batch_id)
-    return model.items.join(earlier.items.selectExpr("item_id", "true AS was_known"), "item_id", "left").selectExpr(
-        "item_id", "was_known IS NULL AS is_new", "factors", f"{refined.n_refinements} AS n_rounds"
+    model = refit(earlier.version, training, lake, DEFAULTS)
+    known = earlier.items.selectExpr("item_id", "true AS was_known")
+    return model.items.join(known, "item_id", "left").selectExpr(
+        "item_id", "was_known IS NULL AS is_new", "factors", f"{model.facts['n_refinements']} AS n_rounds"
     )
 
 
@@ -152,55 +138,11 @@ def fold_in_slates(spark: SparkSession, data_dir: str) -> DataFrame:
     active = inputs.valid_rows().where(f"landed_at >= {instant(LAST_WEEK)}").select("user_id").distinct()
     users = model.fold_in(inputs.pairs().join(active, "user_id"))
     slates = best_items(users, model.item_factors, DEFAULTS.top_n, keep=("user_id", "n_history"))
-    return slate_entries(slates).selectExpr(*_RANKED, _ROUNDED_SCORE, "n_history")
+    return retrieved_rows(slates, "n_history").withColumn("score", expr(rounded("score")))
 
 
 def approx_slate_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collaborative users' slates through an index that scores only a part of the catalogue for each."""
     model = Inputs(spark, data_dir).saved_model(Lake.scratch(spark, "approximate"))
     slates = approximate_slates(model, DEFAULTS.top_n, DEFAULTS.seed)
-    return slate_entries(slates).selectExpr(*_RANKED, _ROUNDED_SCORE)
-
-
-def implicit_als_slates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trained user's slate from a confidence-weighted least-squares factorisation."""
-    training, lake = Inputs(spark, data_dir).training_set(), Lake.scratch(spark, "als")
-    model = fit_als(training, AlsParameters()).save(lake.zone("models/als"))
-    return _reported_slates("als", model, training, lake).drop("known_user")
-
-
-def side_feature_slates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Slates over all programs for all trained or registered users, from factors and attributes together."""
-    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark, "side-features")
-    training, zone = inputs.training_set(), lake.zone("models/side_features")
-    model = fit_side_feature_model(training, inputs.table("user_profiles"), DEFAULTS, zone)
-    return _reported_slates("side_features", model, training, lake)
-
-
-def two_tower_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candidates for all trained or registered users, retrieved by the embeddings of two neural encoders."""
-    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark, "two-tower")
-    training, zone = inputs.training_set(), lake.zone("models/two_tower")
-    model = fit_two_towers(training, inputs.table("user_profiles"), TowerParameters(), zone)
-    return _reported_slates("two_tower", model, training, lake)
-
-
-def learned_reranker(spark: SparkSession, data_dir: str, first_later_batch: str = "20251215") -> DataFrame:
-    """The later served batches re-ranked by a click model that has seen the earlier ones only."""
-    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark, "reranker")
-    served, feedback = inputs.table("served_slates"), inputs.table("slate_feedback")
-    examples = materialize(entry_examples(served, feedback, inputs.valid_rows(), inputs.programs))
-    is_later = examples.batch_id >= lit(first_later_batch)
-    model = ClickModel.fit(examples.where(~is_later))
-    lake.journal("models/reranker").append(asdict(model))
-
-    scores, scored = ("click_score", "served_score"), model.score(examples.where(is_later))
-    areas = side_by_side(spark, *[partial(area_under_roc, scored, score) for score in scores])
-    lake.report("evaluation_reranker").append({"area_under_roc": dict(zip(scores, areas))})
-    return model.rerank(examples.where(is_later))
-
-
-def _reported_slates(name: str, model: EmbeddingModel, training: TrainingSet, lake: Lake) -> DataFrame:
-    slates = materialize(model.slates(DEFAULTS.top_n))
-    evaluate_beside_baseline(name, slates, training, lake, DEFAULTS)
-    return slate_entries(slates).selectExpr(*_RANKED, f"{RETRIEVED_SCORE} AS score", "known_user")
+    return retrieved_rows(slates).withColumn("score", expr(rounded("score")))

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from slatemill.errors import NotStored
 from slatemill.session import side_by_side
-from slatemill.sources.files import Document, Journal
+from slatemill.sources.files import Document, Journal, absolute
 from slatemill.sources.scratch import scratch_folder
 
 # Options under which each format gives back exactly the values it was given.
@@ -144,12 +144,12 @@ def _newest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.selectExpr("*", age).where("_age = 1").drop("_age")
 
 
-@dataclass(frozen=True)
 class Lake:
     """The root folder under which jobs keep their zones, reports, models and published slates."""
 
-    spark: SparkSession
-    root: str
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = absolute(spark, root)
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> Lake:

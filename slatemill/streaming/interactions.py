@@ -32,6 +32,7 @@ def validate_landing(stream: DataFrame, programs: DataFrame, zone: Zone, setting
     def changes_for(batch: DataFrame, stored: Snapshot) -> Changes:
         flagged = quality.with_flags(batch, programs, settings)
         valid = flagged.where("is_valid")
+        # In each group of copies, ``kept`` is the arrival that is passed on: none if an earlier batch had one.
         groups = valid.groupBy(*EVENT).agg(expr(f"min({arrival}) AS kept"), expr("count(*) AS n_copies"))
         groups = materialize(groups, zone.spark)
         if "clean" in stored:

@@ -12,8 +12,8 @@ from slatemill.models.als import AlsParameters, fit_als, solve_users
 from slatemill.models.traits import Vocabulary
 from slatemill.models.two_tower import Network, TowerParameters
 from slatemill.plans.tuning import Floors, most_promising
+from slatemill.queries.alternatives import learned_reranker
 from slatemill.queries.inputs import Inputs
-from slatemill.queries.models import learned_reranker
 from tests.awkward import awkward_tables
 from tests.brute_force import DenseModel, item_lists, slates_in
 from tests.support import assert_same_rows, limited, run_queries, write_tables

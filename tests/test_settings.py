@@ -7,10 +7,11 @@ from pathlib import Path
 
 import pytest
 
-from slatemill.cli import main
+from slatemill.cli import EXIT_FAILED, main
 from slatemill.settings import DEFAULTS
 from slatemill.sources.landing import read_landed
 from slatemill.sources.tables import read_table, table_path
+from slatemill.sources.zones import Lake
 
 
 def test_overrides_are_parsed_by_the_type_of_the_setting():
@@ -52,3 +53,12 @@ def test_land_stream_and_query_commands(spark, lake, awkward_dir, capsys):
     streamed = command("stream", "popularity", "--input", awkward_dir, "--landing", lake.path("arrivals"))
     assert streamed["micro_batch"] == 0
     assert spark.read.parquet(*command("query", "ab_test_lift", "--input", awkward_dir)["result"]).count() == 2
+
+
+def test_a_missing_input_fails_without_a_traceback(lake, tmp_path, caplog):
+    assert main(["run", "--input", str(tmp_path / "nowhere"), "--lake", lake.root]) == EXIT_FAILED
+    assert "interactions.parquet does not exist" in caplog.text
+
+
+def test_a_relative_lake_is_put_on_record_with_its_full_path(spark):
+    assert Lake(spark, "out/lake").path("models").endswith(f"{Path.cwd()}/out/lake/models")
