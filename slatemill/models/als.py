@@ -9,6 +9,7 @@ their terms to those equations, with no shuffle. A catalogue too large for that
 """
 
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -21,7 +22,7 @@ from slatemill.errors import NotEnoughData
 from slatemill.functions.arrays import SparseRows, confidence_rows, equal_length_blocks, from_matrix
 from slatemill.models.distributed import ItemTable, Shared, fits_in_memory, sum_over_tasks, task_count
 from slatemill.models.embeddings import EmbeddingModel
-from slatemill.models.factorization import factorize, sorted_item_ids
+from slatemill.models.factorization import factorize
 from slatemill.operators.features import id_maps
 from slatemill.operators.joins import lookup_join
 from slatemill.operators.training_set import TrainingSet
@@ -50,20 +51,29 @@ def fit_als(training: TrainingSet, parameters: AlsParameters) -> EmbeddingModel:
 
 
 def solve_users(rows: SparseRows, item_factors: np.ndarray, penalty: float) -> np.ndarray:
-    """Each row's best factors for fixed ``item_factors``; the rows' weights are their weights beyond 1."""
-    rank = item_factors.shape[1]
-    common = item_factors.T @ item_factors + penalty * np.eye(rank)
-    whitened = np.linalg.solve(common, item_factors.T).T.copy()
-    solved = np.zeros((len(rows.offsets) - 1, rank))
-    for block, positions in equal_length_blocks(rows.offsets, rank):
-        seen, extra = item_factors[rows.columns[positions]], rows.weights[positions][:, :, None]
-        if positions.shape[1] < rank:
+    """Each row's best factors for fixed ``item_factors``; the rows' weights are their weights beyond 1.
+
+    Every user's last factor is held at 1. An item's last factor thereby becomes its appeal to everyone, which
+    is what users with little history fall back on.
+    """
+    free, appeal = item_factors[:, :-1].copy(), item_factors[:, -1]
+    n_free = free.shape[1]
+    common = free.T @ free + penalty * np.eye(n_free)
+    whitened = np.linalg.solve(common, free.T).T.copy()
+
+    # Start from the solution for an empty history, and add what each user's own rows change about it.
+    solved = np.tile(np.append(-appeal @ whitened, 1), (len(rows.offsets) - 1, 1))
+    shortfall = 1 - item_factors @ solved[0]
+    for block, positions in equal_length_blocks(rows.offsets, n_free):
+        columns, extra = rows.columns[positions], rows.weights[positions][:, :, None]
+        seen, pull = free[columns], 1 + extra * shortfall[columns, None]
+        if columns.shape[1] < n_free:
             # The Woodbury identity shrinks the system from the rank to the length of the history.
-            mapped = whitened[rows.columns[positions]].mT
-            factors = mapped @ np.linalg.solve(np.eye(positions.shape[1]) + extra * (seen @ mapped), 1 + extra)
+            mapped = whitened[columns].mT
+            change = mapped @ np.linalg.solve(np.eye(columns.shape[1]) + extra * (seen @ mapped), pull)
         else:
-            factors = np.linalg.solve(common + seen.mT @ (extra * seen), seen.mT @ (1 + extra))
-        solved[block] = factors[:, :, 0]
+            change = np.linalg.solve(common + seen.mT @ (extra * seen), seen.mT @ pull)
+        solved[block, :-1] += change[:, :, 0]
     return solved
 
 
@@ -73,11 +83,17 @@ def _packed_size(rank: int) -> int:
 
 
 def _fit_by_summed_equations(training: TrainingSet, parameters: AlsParameters) -> tuple[DataFrame, ItemTable]:
-    item_ids, item_factors = _starting_factors(training, parameters)
-    for _ in range(parameters.n_sweeps):
-        item_factors = _sweep(training, item_ids, item_factors, parameters)
+    items = training.items.select("item_id", "confidence_sum").toArrow().sort_by("item_id")
+    item_ids, demand = items["item_id"].to_numpy(), items["confidence_sum"].to_numpy()
+    penalty = parameters.penalty(training.n_entries)
+    # Popular programs are held back harder, or each would claim a factor just to recognise its own audience.
+    item_penalties = penalty * np.sqrt(demand * len(demand) / demand.sum())
 
-    shared, penalty = Shared(training.spark, (item_ids, item_factors)), parameters.penalty(training.n_entries)
+    item_factors = _starting_factors(training, demand, parameters)
+    for _ in range(parameters.n_sweeps):
+        equations = _item_equations(training, item_ids, item_factors, parameters)
+        item_factors = _solve_items(equations, item_penalties, parameters.rank)
+    shared = Shared(training.spark, (item_ids, item_factors))
 
     def add_factors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, factors = shared.load()
@@ -90,22 +106,21 @@ def _fit_by_summed_equations(training: TrainingSet, parameters: AlsParameters) -
     return users, ItemTable.from_arrays(training.spark, item_ids, item_factors)
 
 
-def _starting_factors(training: TrainingSet, parameters: AlsParameters) -> tuple[np.ndarray, np.ndarray]:
-    """The solution of the unweighted problem, which one pass gives, plus noise to fill the rank."""
-    factors = 0.01 * np.random.default_rng(parameters.seed).standard_normal((training.n_items, parameters.rank))
-    try:
-        unweighted = factorize(training, parameters.rank, parameters.seed)
-    except NotEnoughData:
-        return sorted_item_ids(training), 100 * factors
-    item_ids, vectors = unweighted.item_factors.arrays()
-    factors[:, : vectors.shape[1]] += vectors * np.sqrt(unweighted.singular_values)
-    return item_ids, factors
+def _starting_factors(training: TrainingSet, demand: np.ndarray, parameters: AlsParameters) -> np.ndarray:
+    """The unweighted solution, which one pass gives, with noise to fill the rank, and each item's mean target."""
+    factors = 0.01 * np.random.default_rng(parameters.seed).standard_normal((len(demand), parameters.rank))
+    factors[:, -1] = 1 / (1 + training.n_users / (parameters.strength * demand))
+    with suppress(NotEnoughData):
+        unweighted = factorize(training, parameters.rank - 1, parameters.seed)
+        _, vectors = unweighted.item_factors.arrays()
+        factors[:, : vectors.shape[1]] += vectors * np.sqrt(unweighted.singular_values)
+    return factors
 
 
-def _sweep(
+def _item_equations(
     training: TrainingSet, item_ids: np.ndarray, item_factors: np.ndarray, parameters: AlsParameters
 ) -> np.ndarray:
-    """One alternation: solve all users in their tasks, sum the items' equations, solve the items."""
+    """Solve all users in their tasks and sum up each item's packed equations; the last row is common to all."""
     rank, penalty = parameters.rank, parameters.penalty(training.n_entries)
     shape = (len(item_ids) + 1, _packed_size(rank))
     triangle = np.tri(rank, dtype=bool)
@@ -128,13 +143,16 @@ def _sweep(
     rows = training.matrix_rows.select("seen", "confidence")
     n_tasks = task_count(training.spark, training.n_entries)
     with shared:
-        equations = sum_over_tasks(rows, partial_equations, shape[0] * shape[1], n_tasks).reshape(shape)
+        return sum_over_tasks(rows, partial_equations, shape[0] * shape[1], n_tasks).reshape(shape)
 
-    cell = np.zeros((rank, rank), int)
+
+def _solve_items(equations: np.ndarray, penalties: np.ndarray, rank: int) -> np.ndarray:
+    triangle, cell = np.tri(rank, dtype=bool), np.zeros((rank, rank), int)
     cell[triangle] = cell.T[triangle] = np.arange(triangle.sum())
-    everyone = equations[-1, cell] + penalty * np.eye(rank)
-    chunks = np.array_split(equations[:-1], len(item_ids) // 256 + 1)
-    return np.vstack([np.linalg.solve(own[:, cell] + everyone, own[:, -rank:, None])[:, :, 0] for own in chunks])
+    solved = np.zeros((len(penalties), rank))
+    for item, (own, penalty) in enumerate(zip(equations, penalties)):
+        solved[item] = np.linalg.solve((own + equations[-1])[cell] + penalty * np.eye(rank), own[-rank:])
+    return solved
 
 
 def _weighted_rows(batch: pa.RecordBatch, item_ids: np.ndarray, strength: float) -> SparseRows:

@@ -86,20 +86,19 @@ def _closest_by_broadcast(slates: DataFrame, model: HybridModel) -> DataFrame:
             padded = np.zeros((len(batch), places.max(initial=0) + 1), int)
             padded[users, places] = np.searchsorted(ids, recommended)
 
-            closest = np.zeros_like(padded)
-            for rows, positions in equal_length_blocks(seen_offsets, 4 * directions.shape[1]):
-                cosines = directions[padded[rows]] @ directions[seen[positions]].mT
-                closest[rows] = np.take_along_axis(seen[positions], cosines.argmax(axis=2), axis=1)
-            because = closest[users, places]
-            # Computed again pair by pair, so that two items get the same value wherever they meet.
-            cosines = (directions[padded[users, places]] * directions[because]).sum(axis=1)
+            closest, cosines = np.zeros_like(padded), np.zeros(padded.shape)
+            for rows, positions in equal_length_blocks(seen_offsets, 8 * directions.shape[1]):
+                shown, history = directions[padded[rows]], seen[positions]
+                closest[rows] = np.take_along_axis(history, (shown @ directions[history].mT).argmax(axis=2), axis=1)
+                # Computed again pair by pair, so that two items get the same value wherever they meet.
+                cosines[rows] = (shown * directions[closest[rows]]).sum(axis=2)
             yield pa.record_batch(
                 {
                     "user_id": batch["user_id"].take(users),
                     "slate_rank": pa.array(places + 1, pa.int32()),
                     "item_id": recommended,
-                    "because_item_id": ids[because],
-                    "similarity": np.clip(cosines, -1, 1),
+                    "because_item_id": ids[closest[users, places]],
+                    "similarity": np.clip(cosines[users, places], -1, 1),
                 }
             )
 

@@ -55,11 +55,11 @@ def sketched_profile(interactions: DataFrame) -> DataFrame:
     per id anyway, so the numbers of users and items come out exact at no further cost.
     """
     per_source = _rows_per_id(interactions, ["source_system"])
-    per_scope = (
-        per_source.selectExpr("*", "explode(array('all', concat('source:', source_system))) AS scope")
-        .groupBy("scope", "is_user", "id")
-        .agg(expr("sum(n_rows) AS n_rows"), expr("sum(n_with_item) AS n_with_item"))
+    overall = per_source.groupBy("is_user", "id").agg(
+        expr("'all' AS scope"), expr("sum(n_rows) AS n_rows"), expr("sum(n_with_item) AS n_with_item")
     )
+    per_source = per_source.selectExpr("*", "concat('source:', source_system) AS scope")
+    per_scope = overall.unionByName(per_source.drop("source_system"))
     even_if_empty = frame_of(interactions.sparkSession, [{"scope": "all"}], "scope STRING")
     summary = (
         per_scope.unionByName(even_if_empty, allowMissingColumns=True)

@@ -39,13 +39,13 @@ def stream_slate_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, lambda: materialize(served_lists(inputs.table("served_slates"))), inputs.popularity
     )
     job = partial(requests.answer_from_published, slates=slates, items=items, settings=DEFAULTS)
-    return _backfill(inputs, "slate_requests", job).read("answers")
+    return _over_requests(inputs, job).read("answers")
 
 
 def stream_service_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly volume, errors and latency of the lookup service, from the stream of its log."""
     job = partial(requests.track_service_health, settings=DEFAULTS)
-    return _backfill(Inputs(spark, data_dir), "slate_requests", job).read("hours")
+    return _over_requests(Inputs(spark, data_dir), job).read("hours")
 
 
 def stream_click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +58,16 @@ def _over_interactions(spark: SparkSession, data_dir: str, job: Callable[..., No
     return _backfill(inputs, "interactions", partial(job, programs=inputs.programs, settings=DEFAULTS))
 
 
-def _backfill(inputs: Inputs, table: str, job: Callable[..., None]) -> Snapshot:
+def _over_requests(inputs: Inputs, job: Callable[..., None]) -> Snapshot:
+    return _backfill(inputs, "slate_requests", job, expected_rows=inputs.table("slate_requests").count())
+
+
+def _backfill(inputs: Inputs, table: str, job: Callable[..., None], expected_rows: int | None = None) -> Snapshot:
     lake = Lake.scratch(inputs.spark, "stream")
     landing, zone = lake.path("landing"), lake.zone("output")
 
     def catch_up() -> None:
-        job(landing_stream(inputs.spark, landing, table), zone=zone)
+        job(landing_stream(inputs.spark, landing, table, expected_rows), zone=zone)
 
     replay(inputs.table(table), _ARRIVAL_TIME[table], landing, catch_up)
     return zone.latest()

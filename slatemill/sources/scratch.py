@@ -3,6 +3,9 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,7 @@ from slatemill.sources.files import hadoop_path
 
 # Scratch tables hold mostly ids and times and are read a few times only, so they are written for speed.
 _SHORT_LIVED = {"parquet.enable.dictionary": False, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -22,16 +26,32 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     """Compute ``frame`` once into a scratch table and read it back, optionally in another session.
 
     Unlike a cache, the table outlives executors, lets readers skip columns and tells the optimizer its
-    true size. The folder made for it here is dropped when the application ends.
+    true size. The folder made for it here is dropped when the application, or a :func:`scratch_scope`, ends.
     """
     spark = spark or frame.sparkSession
     folder = scratch_folder(spark, "intermediate")
     frame.write.options(**_SHORT_LIVED).parquet(folder, mode="errorifexists")
     file_system, location = hadoop_path(spark, folder)
     file_system.deleteOnExit(location)
+    _made_in_scope.get([]).append(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Drop the tables that this thread materializes within the block, for work that repeats without end."""
+    made_here: list[str] = []
+    token = _made_in_scope.set(made_here)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made_here:
+            file_system, location = hadoop_path(spark, folder)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

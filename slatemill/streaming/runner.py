@@ -1,19 +1,34 @@
 """Running a stream into a zone exactly once, and replaying a table as a stream."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slatemill.sources.scratch import materialize
+from slatemill.limits import ROWS_PER_TASK
+from slatemill.sources.scratch import materialize, scratch_scope
 from slatemill.sources.tables import SCHEMAS
 from slatemill.sources.zones import Changes, Snapshot, Zone
 
 # A backlog is worked off in micro-batches of at most this much input.
 MAX_BYTES_PER_BATCH = 64 << 30
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 
-def landing_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """The Parquet files that land in ``folder``, as a stream with the declared schema of ``table``."""
+def landing_stream(spark: SparkSession, folder: str, table: str, expected_rows: int | None = None) -> DataFrame:
+    """The Parquet files that land in ``folder``, as a stream with the declared schema of ``table``.
+
+    A stream's state has one store per shuffle partition for life, and every batch commits them all. If the
+    stream will only ever see about ``expected_rows``, it gets no more partitions than those need.
+    """
+    if expected_rows is not None:
+        needed = max(spark.sparkContext.defaultParallelism, math.ceil(expected_rows / ROWS_PER_TASK.of(spark)))
+        if needed < int(spark.conf.get(_SHUFFLE_PARTITIONS)):
+            provider = spark.conf.get(_STATE_STORE)
+            spark = spark.newSession()
+            spark.conf.set(_SHUFFLE_PARTITIONS, needed)
+            spark.conf.set(_STATE_STORE, provider)
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     return reader.parquet(folder)
 
@@ -34,11 +49,12 @@ def drain_into(
     """
 
     def commit(batch: DataFrame, number: int) -> None:
-        if stateful_mode:
-            batch = materialize(batch, zone.spark)
-        stored = zone.latest()
-        if number > stored.facts.get("micro_batch", -1):
-            zone.commit(changes_for(batch, stored), {"micro_batch": number})
+        with scratch_scope(zone.spark):
+            if stateful_mode:
+                batch = materialize(batch, zone.spark)
+            stored = zone.latest()
+            if number > stored.facts.get("micro_batch", -1):
+                zone.commit(changes_for(batch, stored), {"micro_batch": number})
 
     writer = stream.writeStream.foreachBatch(commit).outputMode(stateful_mode or "append")
     writer = writer.option("checkpointLocation", f"{zone.path}/_checkpoint")

@@ -80,7 +80,8 @@ def test_user_solver_equals_dense_weighted_least_squares():
     solved = solve_users(SparseRows(np.searchsorted(rows, np.arange(6)), columns, extra[rows, columns]), items, 0.7)
     for weights, factors in zip(extra, solved):
         gradient = items.T @ ((1 + weights) * (items @ factors - (weights > 0))) + 0.7 * factors
-        np.testing.assert_allclose(gradient, 0, atol=1e-9)
+        assert factors[-1] == 1
+        np.testing.assert_allclose(gradient[:-1], 0, atol=1e-9)
 
 
 def test_least_squares_for_a_catalogue_beyond_memory_learns_too(spark, awkward_dir, awkward):

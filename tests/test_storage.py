@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -19,6 +20,7 @@ from slatemill.settings import DEFAULTS
 from slatemill.sources import zones
 from slatemill.sources.exports import read_catalogue_file, read_interaction_files
 from slatemill.sources.landing import land_extract, read_landed
+from slatemill.sources.scratch import materialize, scratch_scope
 from slatemill.sources.tables import SCHEMAS, frame_of
 from slatemill.sources.zones import Append, Upsert
 from tests.support import assert_same_rows, frame, limited, rows_of, utc
@@ -66,6 +68,17 @@ def test_csv_tables_give_text_back_unchanged(lake, table):
     assert_same_rows(lake.zone("zone").commit({"text": rows}, file_format="csv").read("text"), rows)
 
 
+def test_a_scratch_scope_drops_only_the_tables_made_within_it(spark, table):
+    def files_exist(stored):
+        return {Path(urlparse(file).path).exists() for file in stored.inputFiles()}
+
+    before = materialize(table((1, "a")))
+    with scratch_scope(spark):
+        within = materialize(before)
+        assert rows_of(within) == [(1, "a")]
+    assert (files_exist(before), files_exist(within), files_exist(materialize(before))) == ({True}, {False}, {True})
+
+
 def test_two_writers_cannot_take_the_same_journal_number(lake):
     journal = lake.journal("journal")
     assert journal.latest() is None and journal.append({"first": "é"}) == 1

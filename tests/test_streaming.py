@@ -13,7 +13,7 @@ from slatemill.streaming.feedback import attribute_clicks
 from slatemill.streaming.interactions import track_popularity, track_user_features, validate_landing
 from slatemill.streaming.requests import track_service_health
 from slatemill.streaming.runner import landing_stream
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, configured, run_sql
 
 
 class DiesBeforeCommit(Zone):
@@ -55,3 +55,11 @@ def test_disorder_and_crashes_lose_and_double_nothing(spark, lake, awkward_dir,
     expected = run_sql(all_statements()[statement], awkward_dir)
     assert zone.latest().version == 3
     assert_same_rows(zone.latest().read(table).select(expected.column_names), expected)
+
+
+def test_a_small_stream_gets_few_state_partitions_without_changing_the_session(spark, tmp_path):
+    key = "spark.sql.shuffle.partitions"
+    with configured(spark, {key: 5000}):
+        small, large = (landing_stream(spark, str(tmp_path), "slate_requests", rows) for rows in (10, 10**12))
+        assert int(small.sparkSession.conf.get(key)) == spark.sparkContext.defaultParallelism
+        assert large.sparkSession.conf.get(key) == spark.conf.get(key) == "5000"
