@@ -157,13 +157,21 @@ def _iterate_on_arrays(
 
     progress = _Progress(k, tolerance)
     while not progress.is_done:
-        basis = np.linalg.qr(image).Q
+        basis = _orthonormal_array(image)
         image = times_gram(basis)
         progress.record(basis.T @ image)
     factors = ItemTable.from_arrays(training.spark, item_ids, basis @ progress.rotation)
     return Factorization(factors, np.sqrt(progress.eigenvalues), progress.n_refinements)
 
 
+def _orthonormal_array(matrix: np.ndarray) -> np.ndarray:
+    """Orthonormal columns that span the given ones; the far slower QR is kept for nearly dependent columns."""
+    values, vectors = np.linalg.eigh(matrix.T @ matrix)
+    if values[0] <= 1e-5 * values[-1]:
+        return np.linalg.qr(matrix).Q
+    return matrix @ (vectors / np.sqrt(values))
+
+
 def _gram_by_passes(training: TrainingSet, item_ids: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
     rows = training.matrix_rows.select("seen", "confidence")
     n_tasks = task_count(training.spark, training.n_entries)
@@ -203,7 +211,7 @@ def _iterate_on_tables(
 
     progress = _Progress(k, TOLERANCE_PER_PASS)
     while not progress.is_done:
-        basis = _orthonormal(image, width, n_tasks)
+        basis = _orthonormal_table(image, width, n_tasks)
         per_user = materialize(weighted_sums(entries, basis, "item_id", "user_id", width))
         product = weighted_sums(entries, per_user, "user_id", "item_id", width)
         image = materialize(
@@ -216,7 +224,7 @@ def _iterate_on_tables(
     return Factorization(factors, np.sqrt(progress.eigenvalues), progress.n_refinements)
 
 
-def _orthonormal(vectors: DataFrame, width: int, n_tasks: int) -> DataFrame:
+def _orthonormal_table(vectors: DataFrame, width: int, n_tasks: int) -> DataFrame:
     """Orthonormal columns that span those of ``factors``: Cholesky QR, done twice for accuracy."""
     for _ in range(2):
         triangle = np.linalg.cholesky(_inner_products(vectors, "factors", "factors", width, n_tasks))

@@ -78,6 +78,12 @@ _BLEND_TRIALS = [
                       + 0.5 * pow(0.5, (max(event_ts) OVER () - event_ts) / 86400 / {days})) AS confidence
             FROM train
         """,
+        baselines="""
+            SELECT 'blend' AS model, user_id, item_id, category, slate_rank
+            FROM (SELECT user_id, unnest(best) AS item_id, generate_subscripts(best, 1) AS slate_rank
+                  FROM (SELECT user_id, min_by(item_id, (-blend, item_id), 10) AS best FROM unseen GROUP BY ALL))
+            JOIN programs USING (item_id)
+        """,
         **_VARIETY,
     )
     for alpha in (0.5, 1, 4)
