@@ -9,7 +9,7 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from slatemill.llm.kernels import text_slices
 
@@ -35,6 +35,11 @@ def compressed(documents: DataFrame) -> DataFrame:
     return binary.mapInArrow(compress, binary.schema.toNullable())
 
 
+def by_block(rows: DataFrame) -> GroupedData:
+    """Group by ``block``. Renaming gives the columns new identities, so that a frame can meet its own descendants."""
+    return rows.toDF(*rows.columns).groupBy("block")
+
+
 def texts_of(block: pa.Table) -> list[bytes]:
     """The texts of a block of :func:`compressed` rows."""
     return list(map(zstandard.ZstdDecompressor().decompress, block["text"].to_pylist()))

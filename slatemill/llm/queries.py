@@ -5,8 +5,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import col, expr, lit
 
+from slatemill.llm.decontamination import find_leaks
+from slatemill.llm.embeddings import near_duplicate_vectors
 from slatemill.llm.licenses import scan_licenses
+from slatemill.llm.minhash import Resemblance, near_duplicates
 from slatemill.llm.mixing import Curriculum, Schedule, plan_mix
+from slatemill.llm.quality import judge_quality, trusted_ids
 from slatemill.llm.sharding import assign_shards, shard_of
 from slatemill.llm.substrings import remove_repeats
 from slatemill.llm.tables import read_corpus_table
@@ -75,6 +79,19 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     ).orderBy(col("first_position").asc_nulls_last(), "doc_id")
 
 
+def perplexity_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of the well-labelled ones, and whether it is good enough to keep."""
+    documents, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return judge_quality(documents, trusted_ids(labels))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, verbatim or reworded, with the evidence for the fullest one."""
+    documents, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    leaks = find_leaks(documents, benchmark).selectExpr("*", "size(leaks) AS n_items", "get(leaks, 0) AS fullest")
+    return leaks.select("doc_id", "contaminated", "n_items", "fullest.*")
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats 13 or more words of an earlier one, and a digest of what is left."""
     cleaned = remove_repeats(read_corpus_table(spark, data_dir, "documents"), window=13)
@@ -83,6 +100,11 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near duplicates, by four-word shingles, and whether it is the one to keep."""
+    return near_duplicates(read_corpus_table(spark, data_dir, "documents"), Resemblance(shingle_words=4))
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's length in tokens, whether it exceeds the context, and how many characters would fit."""
     model = _tokenizer_file(tokenizer_dir, "piece_bpe_32k.model")
@@ -103,5 +125,10 @@ def token_planes(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return stored.selectExpr("doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32")
 
 
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links to nearly parallel vectors of its label, its group, and whether it is the one to keep."""
+    return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"), min_cosine=0.93)
+
+
 def _tokenizer_file(folder: str | None, name: str) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

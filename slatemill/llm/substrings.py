@@ -17,11 +17,11 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 
 from slatemill.functions.arrays import from_ragged, offsets_of, row_of_each_value, to_ragged
 from slatemill.limits import Limit
-from slatemill.llm.blocks import ROW_BYTES, block_number, compressed, texts_of
+from slatemill.llm.blocks import ROW_BYTES, block_number, by_block, compressed, texts_of
 from slatemill.llm.kernels import MIX_FIRST, among, distinct, ranges, run_starts
 from slatemill.llm.words import VERBATIM, Words, window_hashes
 
@@ -70,10 +70,6 @@ def remove_repeats(documents: DataFrame, window: int = 13) -> DataFrame:
         extension = _Extension(block, _found(replies.filter(is_hit)))
         return block.without(extension.repeated(_found(replies.filter(~is_hit))))
 
-    def by_block(frame: DataFrame) -> GroupedData:
-        # Renaming gives the columns new identities, which a frame needs in order to meet its own descendants.
-        return frame.toDF(*frame.columns).groupBy("block")
-
     cells = by_block(blocks).applyInArrow(anchor_cells, _ANCHOR_CELLS)
     hits = cells.groupBy("shard").applyInArrow(_probe_anchors, _REPLIES)
     cells = by_block(blocks).cogroup(by_block(hits)).applyInArrow(window_cells, _WINDOW_CELLS)
