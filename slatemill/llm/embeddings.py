@@ -18,7 +18,8 @@ from slatemill.functions.arrays import equal_length_blocks, from_matrix, to_matr
 from slatemill.limits import Limit
 from slatemill.llm.components import connected_components, local_roots, relabelled
 from slatemill.llm.rows import one_row_per_id
-from slatemill.llm.tiles import gathered, tiled, whole_tiles
+from slatemill.llm.tiles import tiled
+from slatemill.operators.groups import gathered, whole_groups
 from slatemill.operators.joins import lookup_join
 from slatemill.sources.scratch import materialize
 
@@ -136,7 +137,7 @@ def _links_between_clans(coded: DataFrame, min_cosine: float) -> DataFrame:
     """Per tile and linked vector, its ``n_links`` there and a ``root`` that those lead to."""
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, tiles in whole_tiles(batches):
+        for batch, tiles in whole_groups(batches):
             ids, clans, copies, tables, is_low, is_high = (
                 batch[name].to_numpy(zero_copy_only=False)
                 for name in ("id", "clan", "n_copies", "table", "is_low", "is_high")
@@ -158,7 +159,7 @@ def _links_between_clans(coded: DataFrame, min_cosine: float) -> DataFrame:
     members = tiled(_in_buckets(coded).withColumn("weight", expr("1")), _BUCKET, CHUNK_VECTORS.of(coded.sparkSession))
     members = gathered(members, [*_BUCKET, "low", "high"])
     sides = ("chunk = low AS is_low", "chunk = high AS is_high")
-    members = members.selectExpr("tile", "id", "clan", "n_copies", "table", "codes", "vector", *sides)
+    members = members.selectExpr("group", "id", "clan", "n_copies", "table", "codes", "vector", *sides)
     return members.mapInArrow(compare, "id BIGINT, n_links BIGINT, root BIGINT")
 
 

@@ -24,7 +24,8 @@ from slatemill.limits import Limit
 from slatemill.llm.components import connected_components, local_roots, relabelled
 from slatemill.llm.kernels import GOLDEN, offsets_from, ranges, run_starts, scrambled, text_slices
 from slatemill.llm.rows import one_row_per_id, without
-from slatemill.llm.tiles import gathered, tiled, whole_tiles
+from slatemill.llm.tiles import tiled
+from slatemill.operators.groups import gathered, whole_groups
 from slatemill.llm.words import LOWER_CASE, Words, window_hashes
 from slatemill.operators.joins import lookup_join
 from slatemill.sources.scratch import materialize
@@ -213,7 +214,7 @@ def _confirmed(members: DataFrame, tile: Sequence[str], texts: DataFrame, rule:
     """Links, at most one per member, that connect whatever resembles each other within a tile."""
 
     def confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, tiles in whole_tiles(batches):
+        for batch, tiles in whole_groups(batches):
             ids = batch["id"].to_numpy()
             roots = np.concatenate([ids[rows][_resembling(batch["text"][rows], rule)] for rows in tiles])
             yield pa.record_batch({"id": ids, "root": roots}).filter(ids != roots)

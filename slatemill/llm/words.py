@@ -9,15 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from slatemill.functions.arrays import row_of_each_value
-from slatemill.llm.kernels import (
-    GOLDEN,
-    binary_column,
-    binary_values,
-    eight_bytes_from,
-    offsets_from,
-    ranges,
-    scrambled,
-)
+from slatemill.llm.kernels import GOLDEN, binary_column, binary_values, eight_bytes_from, ranges, scrambled
 
 _SPACE = ord(" ")
 _BYTES = [bytes([value]) for value in range(256)]

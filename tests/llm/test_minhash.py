@@ -31,7 +31,7 @@ def by_brute_force(rows, width):
         doc_id: {tuple(words[first : first + width]) for first in range(max(len(words) - width + 1, bool(words)))}
         for doc_id, words in split.items()
     }
-    links = [(a, b) for a, b in combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) > 0]
+    links = [(a, b) for a, b in combinations(sets, 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]) > 0]
     return sorted((i, len(sets[i]), first, i == first) for i, first in components_of(sets, links).items())
 
 

@@ -38,7 +38,8 @@ def assert_on_target(plan, rows):
 def test_odd_sources_and_rows_meet_their_targets_whatever_the_partitioning(spark):
     sources = ["hot"] * 6 + ["", "Z", "a", "é", "￿", "🙂", None]
     rows = [(n, "word " * (n % 17), "en", sources[n % 13]) for n in range(400)]
-    rows += [(*row, None, "odd") for row in odd_rows(500)] + [(None, "a b", None, "hot")] * 3 + [(7, None, None, "void")]
+    rows += [(*row, None, "odd") for row in odd_rows(500)]
+    rows += [(None, "a b", None, "hot")] * 3 + [(7, None, None, "void")]
     plan = plan_mix(documents(spark, rows), CURRICULUM)
     taken = plan.selectExpr("source", "size", "source_size", "target", "size * size(positions)").collect()
     assert_on_target(taken, [(row[3], row[1]) for row in rows])

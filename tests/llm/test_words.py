@@ -1,7 +1,7 @@
 """The array kernels under the corpus operators, against plain Python."""
 
 import re
-from itertools import groupby, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from slatemill.llm.components import connected_components, local_roots
-from slatemill.llm.tiles import tiled, whole_tiles
+from slatemill.llm.tiles import tiled
 from slatemill.llm.words import ALPHANUMERIC, VERBATIM, Words
 from tests.llm.corpus import components_of
 from tests.support import frame
@@ -37,15 +37,6 @@ def test_local_roots_are_the_smallest_nodes_reached(links):
     assert dict(enumerate(roots)) == components_of(range(30), links)
 
 
-@quick
-@given(st.lists(st.integers(0, 5)), st.lists(st.integers(0, 20)))
-def test_tiles_come_out_whole_wherever_batches_end(keys, cuts):
-    rows = pa.record_batch({"tile": pa.array(sorted(keys), pa.int64())})
-    batches = [rows[first:beyond] for first, beyond in pairwise([0, *sorted(cuts), 1000])]
-    tiles = [batch["tile"][own].to_pylist() for batch, tiles in whole_tiles(batches) for own in tiles]
-    assert tiles == [list(group) for _, group in groupby(sorted(keys))]
-
-
 def test_members_of_different_clans_meet_exactly_once_and_a_huge_clan_costs_linear_work(spark):
     clans = {member: 0 if member < 400 else member // 2 for member in range(430)}
     rows = [(1, member, clan, 1) for member, clan in clans.items()] + [(2, member, 0, 1) for member in range(400)]
