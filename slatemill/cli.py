@@ -12,14 +12,19 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from slatemill.errors import GateBlocked, SlatemillError
+from slatemill.functions.text import folder_name_of
 from slatemill.models.registry import Registry
+from slatemill.monitoring.incidents import Watch, record_alarms
 from slatemill.operators.served import served_lists
 from slatemill.plans.batch import STAGES, BatchRun
 from slatemill.plans.ingestion import Source
-from slatemill.plans.publishing import PublishedSlates, roll_back
+from slatemill.plans.publishing import PublishedSlates
+from slatemill.plans.recovery import reproduce, withdraw_batch, withdraw_model
 from slatemill.plans.serving import answer_requests, score_nightly
-from slatemill.plans.training import approve, retrain
+from slatemill.plans.training import request_promotion, retrain
 from slatemill.queries.catalog import all_queries
+from slatemill.queries.inputs import Inputs
+from slatemill.queries.monitoring import alarms_of
 from slatemill.session import build_session
 from slatemill.settings import DEFAULTS, Settings
 from slatemill.sources.files import Document
@@ -82,8 +87,8 @@ def _retrain(args: argparse.Namespace, lake: Lake, settings: Settings) -> Docume
 
 
 def _approve(args: argparse.Namespace, lake: Lake, settings: Settings) -> Document:
-    """Approve the model of a batch, and let it serve if it clears the floor and the incumbent."""
-    return approve(args.model, lake, settings)
+    """Approve a stored model for the environment, where it serves if it clears the floor and the incumbent."""
+    return request_promotion(args.model, True, lake, settings)
 
 
 def _score(args: argparse.Namespace, lake: Lake, settings: Settings) -> Document:
@@ -93,7 +98,7 @@ def _score(args: argparse.Namespace, lake: Lake, settings: Settings) -> Document
 
 
 def _lookup(args: argparse.Namespace, lake: Lake, settings: Settings) -> Document:
-    """Answer the table of slate requests from the latest model."""
+    """Answer the table of slate requests from the serving model."""
     answers = answer_requests(_table(args, lake, "slate_requests"), lake, settings, args.model)
     return {"answers": lake.zone("lookups").commit({"answers": answers}).folders("answers")}
 
@@ -103,10 +108,25 @@ def _describe(args: argparse.Namespace, lake: Lake, _: Settings) -> Document:
     return Registry(lake).metadata(args.model)
 
 
-def _rollback(args: argparse.Namespace, lake: Lake, _: Settings) -> Document:
-    """Withdraw the live batch in favour of the last good batch of an approved model."""
-    restored = roll_back(args.batch, Registry(lake).entries(), lake)
-    return {"restored_batch_id": restored, "live_batch_id": PublishedSlates(lake).live_batch_id()}
+def _rollback(args: argparse.Namespace, lake: Lake, settings: Settings) -> Document:
+    """Withdraw the live batch, and the model behind it, in favour of the last good batch of an approved model."""
+    return withdraw_batch(args.batch, lake, settings.env)
+
+
+def _withdraw(args: argparse.Namespace, lake: Lake, settings: Settings) -> Document:
+    """Withdraw a model with all its batches, and let the last approved model before it serve again."""
+    return withdraw_model(args.model, lake, settings.env)
+
+
+def _reproduce(args: argparse.Namespace, lake: Lake, _: Settings) -> Document:
+    """Rebuild a published batch from its recorded input and settings, and compare the two."""
+    return reproduce(args.batch, lake)
+
+
+def _watch(args: argparse.Namespace, lake: Lake, settings: Settings) -> Document:
+    """Add the alarms of some days to the incident log."""
+    record_alarms(alarms_of(Inputs(lake.spark, args.input, settings), Watch(*args.days)), lake)
+    return {"incident_log": lake.zone("incidents").latest().folders("alarms")}
 
 
 def _land(args: argparse.Namespace, lake: Lake, _: Settings) -> Document:
@@ -117,7 +137,7 @@ def _land(args: argparse.Namespace, lake: Lake, _: Settings) -> Document:
 
 def _stream(args: argparse.Namespace, lake: Lake, settings: Settings) -> Document:
     """Let a streaming job catch up with the files in its landing folder."""
-    zone = lake.zone(f"streams/{args.job}")
+    zone = lake.zone(f"streams/{folder_name_of(settings.env)}/{args.job}")
 
     def stream_of(table: str) -> DataFrame:
         return landing_stream(lake.spark, args.landing, table)
@@ -125,7 +145,8 @@ def _stream(args: argparse.Namespace, lake: Lake, settings: Settings) -> Documen
     if args.job in _INTERACTION_STREAMS:
         _INTERACTION_STREAMS[args.job](stream_of("interactions"), _table(args, lake, "programs"), zone, settings)
     elif args.job == "lookup":
-        slates, items = served_lists(PublishedSlates(lake).all_batches()), Registry(lake).load().items
+        slates = served_lists(PublishedSlates(lake, settings.env).servable_batches())
+        items = Registry(lake).load_for(settings.env).items
         requests.answer_from_published(stream_of("slate_requests"), slates, items, zone, settings)
     elif args.job == "service-health":
         requests.track_service_health(stream_of("slate_requests"), zone, settings)
@@ -174,7 +195,11 @@ def _parser() -> argparse.ArgumentParser:
         add("describe", _describe),
     ):
         sub.add_argument("--model", help="use this model version instead")
-    add("rollback", _rollback).add_argument("batch", help="id of the batch to withdraw")
+    add("rollback", _rollback, has_settings=True).add_argument("batch", help="id of the batch to withdraw")
+    add("withdraw", _withdraw, has_settings=True).add_argument("model", help="the model version to withdraw")
+    add("reproduce", _reproduce).add_argument("batch", help="id of a published batch")
+    watch = add("watch", _watch, reads_input=True, has_settings=True)
+    watch.add_argument("days", nargs=2, metavar="day", help="the first and the last UTC day, as YYYY-MM-DD")
     add("land", _land).add_argument("extract", help="Parquet file or folder of interactions")
     stream = add("stream", _stream, reads_input=True, has_settings=True)
     stream.add_argument("job", choices=[*_INTERACTION_STREAMS, "lookup", "service-health", "clicks"])

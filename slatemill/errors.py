@@ -20,6 +20,10 @@ class NotEnoughData(SlatemillError):
     """The input is too small to fit or to judge a model."""
 
 
+class NotSettled(SlatemillError):
+    """An iterative fit did not converge."""
+
+
 class NotStored(SlatemillError):
     """A model, table, batch or earlier stage that the job needs is not in storage."""
 

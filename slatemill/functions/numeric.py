@@ -24,3 +24,13 @@ def stable_sum(value: str) -> str:
 def dot_product(left: str, right: str) -> str:
     """The dot product of two arrays of doubles."""
     return f"aggregate(zip_with({left}, {right}, (l, r) -> l * r), 0D, (total, term) -> total + term)"
+
+
+def vector_sum(vector: str, width: int) -> str:
+    """The aggregate that adds up arrays of ``width`` numbers. ``vector`` may begin with a factor, as in "w * v"."""
+    return f"array({', '.join(f'sum({vector}[{i}])' for i in range(width))})"
+
+
+def noise(seed: int, key: str, width: int, size: float = 1.0) -> str:
+    """An array of ``width`` numbers, spread evenly between ``-size`` and ``size``, that the seed and key decide."""
+    return f"transform(sequence(0, {width - 1}), place -> xxhash64({seed}L, {key}, place) * {double(size / 2**63)})"

@@ -26,3 +26,5 @@ BROADCAST_ROWS = Limit("spark.slatemill.broadcastRows", 1_000_000)
 MATRIX_BYTES = Limit("spark.slatemill.matrixBytes", 128 << 20)
 # Rows that justify a task of their own. A join key with more rows than this is spread over several tasks.
 ROWS_PER_TASK = Limit("spark.slatemill.rowsPerTask", 100_000)
+# Longest history that the shared head of a ranking serves. Users with longer ones are joined to the ranking.
+HEAD_HISTORY = Limit("spark.slatemill.headHistory", 2048)

@@ -1,11 +1,11 @@
 """Confidence-weighted least squares for implicit feedback (Hu, Koren and Volinsky, 2008).
 
 Every user-item combination is fitted: train rows towards 1 with weight 1 + strength * confidence, all others
-towards 0 with weight 1.
+towards 0 with weight 1. Item factors are regularised towards 0, and user factors towards (0, ..., 0, 1). An item's
+last factor thereby becomes its appeal to everyone, which is what users with little history fall back on.
 
-MLlib's solver gathers all users of an item in one task, which a small catalogue with a hugely popular program
-cannot afford. So while the items' normal equations fit in memory, each task solves its own users and adds
-their terms to those equations, with no shuffle. A catalogue too large for that goes to MLlib.
+An item's audience is never gathered. Tasks work out parts of its normal equations, a shuffle brings the parts
+together, and the executors solve them. Size decides only how factors reach the rows, by broadcast or by a join.
 """
 
 from collections.abc import Iterable, Iterator
@@ -14,21 +14,30 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql.functions import expr, lit
 
 from slatemill.errors import NotEnoughData
-from slatemill.functions.arrays import SparseRows, confidence_rows, equal_length_blocks, from_matrix
-from slatemill.models.distributed import ItemTable, Shared, fits_in_memory, sum_over_tasks, task_count
+from slatemill.functions.arrays import (
+    CHUNK_CELLS,
+    SparseRows,
+    confidence_rows,
+    equal_length_blocks,
+    from_matrix,
+    to_matrix,
+)
+from slatemill.functions.numeric import double, noise
+from slatemill.limits import ROWS_PER_TASK
+from slatemill.models.distributed import ItemTable, Shared, fits_in_memory, inner_products, task_count
 from slatemill.models.embeddings import EmbeddingModel
 from slatemill.models.factorization import factorize
-from slatemill.operators.features import id_maps
+from slatemill.operators.groups import gathered, whole_groups
 from slatemill.operators.joins import lookup_join
 from slatemill.operators.training_set import TrainingSet
+from slatemill.sources.scratch import materialize
 
-# MLlib starts from noise rather than from singular vectors, and needs this many more sweeps to catch up.
-EXTRA_SWEEPS_FROM_NOISE = 6
+# A part of one vector's equations: a triangle of the matrix, then the right-hand side.
+_EQUATIONS = "id BIGINT, equations ARRAY<DOUBLE>"
 
 
 @dataclass(frozen=True)
@@ -45,55 +54,69 @@ class AlsParameters:
 
 
 def fit_als(training: TrainingSet, parameters: AlsParameters) -> EmbeddingModel:
-    equations_fit = fits_in_memory(training.spark, (training.n_items + 1) * _packed_size(parameters.rank))
-    users, items = (_fit_by_summed_equations if equations_fit else _fit_with_mllib)(training, parameters)
+    """Fit ``rank`` factors for every train user and train item."""
+    # Popular programs are held back harder, or each would claim a factor just to recognise its own audience.
+    mean_demand = training.items.selectExpr("avg(confidence_sum)").scalar()
+    penalty = f"{double(parameters.penalty(training.n_entries))} * sqrt(confidence_sum / mean_demand) AS penalty"
+    ridges = training.items.withColumn("mean_demand", mean_demand).selectExpr("item_id AS id", penalty)
+
+    items = _starting_factors(training, parameters)
+    by_broadcast = fits_in_memory(training.spark, training.n_items * _packed_size(parameters.rank))
+    item_equations = _item_equations_in_place if by_broadcast else _item_equations_by_join
+    for _ in range(parameters.n_sweeps):
+        parts, common = item_equations(training, items, parameters)
+        solved = _solved(parts, ridges, common, np.zeros(parameters.rank)).toDF("item_id", "factors")
+        items = ItemTable(materialize(solved), training.n_items, parameters.rank)
+    users = _user_factors(training, items, parameters)
     return EmbeddingModel(users.selectExpr("*", "true AS known_user"), items, asdict(parameters))
 
 
 def solve_users(rows: SparseRows, item_factors: np.ndarray, penalty: float) -> np.ndarray:
-    """Each row's best factors for fixed ``item_factors``; the rows' weights are their weights beyond 1.
-
-    Every user's last factor is held at 1. An item's last factor thereby becomes its appeal to everyone, which
-    is what users with little history fall back on.
-    """
-    free, appeal = item_factors[:, :-1].copy(), item_factors[:, -1]
-    n_free = free.shape[1]
-    common = free.T @ free + penalty * np.eye(n_free)
-    whitened = np.linalg.solve(common, free.T).T.copy()
+    """Each row's best factors for fixed ``item_factors``; the rows' weights are their weights beyond 1."""
+    rank = item_factors.shape[1]
+    common = item_factors.T @ item_factors + penalty * np.eye(rank)
+    whitened = np.linalg.solve(common, item_factors.T).T.copy()
 
     # Start from the solution for an empty history, and add what each user's own rows change about it.
-    solved = np.tile(np.append(-appeal @ whitened, 1), (len(rows.offsets) - 1, 1))
-    shortfall = 1 - item_factors @ solved[0]
-    for block, positions in equal_length_blocks(rows.offsets, n_free):
+    newcomer = np.linalg.solve(common, penalty * np.eye(rank)[-1])
+    solved, shortfall = np.tile(newcomer, (len(rows.offsets) - 1, 1)), 1 - item_factors @ newcomer
+    for block, positions in equal_length_blocks(rows.offsets, rank):
         columns, extra = rows.columns[positions], rows.weights[positions][:, :, None]
-        seen, pull = free[columns], 1 + extra * shortfall[columns, None]
-        if columns.shape[1] < n_free:
+        seen, pull = item_factors[columns], 1 + extra * shortfall[columns, None]
+        if columns.shape[1] < rank:
             # The Woodbury identity shrinks the system from the rank to the length of the history.
             mapped = whitened[columns].mT
             change = mapped @ np.linalg.solve(np.eye(columns.shape[1]) + extra * (seen @ mapped), pull)
         else:
             change = np.linalg.solve(common + seen.mT @ (extra * seen), seen.mT @ pull)
-        solved[block, :-1] += change[:, :, 0]
+        solved[block] += change[:, :, 0]
     return solved
 
 
-def _packed_size(rank: int) -> int:
-    """Numbers in one item's equations: a triangle of the matrix, then the right-hand side."""
-    return rank * (rank + 1) // 2 + rank
-
-
-def _fit_by_summed_equations(training: TrainingSet, parameters: AlsParameters) -> tuple[DataFrame, ItemTable]:
-    items = training.items.select("item_id", "confidence_sum").toArrow().sort_by("item_id")
-    item_ids, demand = items["item_id"].to_numpy(), items["confidence_sum"].to_numpy()
-    penalty = parameters.penalty(training.n_entries)
-    # Popular programs are held back harder, or each would claim a factor just to recognise its own audience.
-    item_penalties = penalty * np.sqrt(demand * len(demand) / demand.sum())
-
-    item_factors = _starting_factors(training, demand, parameters)
-    for _ in range(parameters.n_sweeps):
-        equations = _item_equations(training, item_ids, item_factors, parameters)
-        item_factors = _solve_items(equations, item_penalties, parameters.rank)
-    shared = Shared(training.spark, (item_ids, item_factors))
+def _starting_factors(training: TrainingSet, parameters: AlsParameters) -> ItemTable:
+    """The unweighted solution, noise where that has too few factors, and last each item's mean target."""
+    items, unweighted = training.items, "CAST(array() AS ARRAY<DOUBLE>)"
+    with suppress(NotEnoughData):
+        fitted = factorize(training, parameters.rank - 1, parameters.seed)
+        items = items.join(fitted.item_factors.frame, "item_id").withColumn("sizes", lit(fitted.singular_values))
+        unweighted = "zip_with(factors, sizes, (factor, size) -> factor * sqrt(size))"
+    filled = f"concat({unweighted}, {noise(parameters.seed, 'item_id', parameters.rank, 0.01)})"
+    appeal = f"1 / (1 + {training.n_users} / ({double(parameters.strength)} * confidence_sum))"
+    factors = f"array_append(slice({filled}, 1, {parameters.rank - 1}), {appeal}) AS factors"
+    return ItemTable(materialize(items.selectExpr("item_id", factors)), training.n_items, parameters.rank)
+
+
+def _user_factors(training: TrainingSet, items: ItemTable, parameters: AlsParameters) -> DataFrame:
+    """Each user with ``seen`` and their best ``factors`` for these items."""
+    penalty, rank = parameters.penalty(training.n_entries), parameters.rank
+    if items.n_blocks > 1:
+        entries = lookup_join(training.matrix, items.frame, ["item_id"]).selectExpr("*", "user_id AS id", "0 AS part")
+        common = inner_products(items.frame, "factors", "factors", rank, task_count(training.spark, items.n_items))
+        ridges = training.histories.selectExpr("user_id AS id", f"{double(penalty)} AS penalty")
+        solved = _solved(_parts(entries, parameters), ridges, common, np.eye(rank)[-1]).toDF("user_id", "factors")
+        return training.histories.select("user_id", "seen").join(solved, "user_id")
+
+    shared = Shared(training.spark, items.arrays())
 
     def add_factors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, factors = shared.load()
@@ -102,91 +125,89 @@ def _fit_by_summed_equations(training: TrainingSet, parameters: AlsParameters) -
             yield batch.set_column(2, "factors", from_matrix(solved))
 
     rows = training.matrix_rows.select("user_id", "seen", "confidence")
-    users = rows.mapInArrow(add_factors, "user_id BIGINT, seen ARRAY<BIGINT>, factors ARRAY<DOUBLE>")
-    return users, ItemTable.from_arrays(training.spark, item_ids, item_factors)
-
-
-def _starting_factors(training: TrainingSet, demand: np.ndarray, parameters: AlsParameters) -> np.ndarray:
-    """The unweighted solution, which one pass gives, with noise to fill the rank, and each item's mean target."""
-    factors = 0.01 * np.random.default_rng(parameters.seed).standard_normal((len(demand), parameters.rank))
-    factors[:, -1] = 1 / (1 + training.n_users / (parameters.strength * demand))
-    with suppress(NotEnoughData):
-        unweighted = factorize(training, parameters.rank - 1, parameters.seed)
-        _, vectors = unweighted.item_factors.arrays()
-        factors[:, : vectors.shape[1]] += vectors * np.sqrt(unweighted.singular_values)
-    return factors
+    return rows.mapInArrow(add_factors, "user_id BIGINT, seen ARRAY<BIGINT>, factors ARRAY<DOUBLE>")
 
 
-def _item_equations(
-    training: TrainingSet, item_ids: np.ndarray, item_factors: np.ndarray, parameters: AlsParameters
-) -> np.ndarray:
-    """Solve all users in their tasks and sum up each item's packed equations; the last row is common to all."""
+def _item_equations_in_place(
+    training: TrainingSet, items: ItemTable, parameters: AlsParameters
+) -> tuple[DataFrame, np.ndarray]:
+    """Each task solves its users and emits their whole part of every item's equations, so no rows are shuffled."""
     rank, penalty = parameters.rank, parameters.penalty(training.n_entries)
-    shape = (len(item_ids) + 1, _packed_size(rank))
-    triangle = np.tri(rank, dtype=bool)
-    shared = Shared(training.spark, (item_ids, item_factors))
+    shared = Shared(training.spark, items.arrays())
 
-    def partial_equations(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+    def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, factors = shared.load()
-        total = np.zeros(shape)
+        total = np.zeros((len(ids), _packed_size(rank)))
         for batch in batches:
             rows = _weighted_rows(batch, ids, parameters.strength)
-            users = solve_users(rows, factors, penalty)
-            total[-1, :-rank] += (users.T @ users)[triangle]
-            by_item = rows.transposed(len(ids))
-            for items, positions in equal_length_blocks(by_item.offsets, 4 * rank):
-                audience, extra = users[by_item.columns[positions]], by_item.weights[positions][:, :, None]
-                total[items, :-rank] += (audience.mT @ (extra * audience))[:, triangle]
-                total[items, -rank:] += (audience.mT @ (1 + extra))[:, :, 0]
-        return total
-
-    rows = training.matrix_rows.select("seen", "confidence")
-    n_tasks = task_count(training.spark, training.n_entries)
-    with shared:
-        return sum_over_tasks(rows, partial_equations, shape[0] * shape[1], n_tasks).reshape(shape)
-
-
-def _solve_items(equations: np.ndarray, penalties: np.ndarray, rank: int) -> np.ndarray:
-    triangle, cell = np.tri(rank, dtype=bool), np.zeros((rank, rank), int)
-    cell[triangle] = cell.T[triangle] = np.arange(triangle.sum())
-    solved = np.zeros((len(penalties), rank))
-    for item, (own, penalty) in enumerate(zip(equations, penalties)):
-        solved[item] = np.linalg.solve((own + equations[-1])[cell] + penalty * np.eye(rank), own[-rank:])
-    return solved
+            users, by_item = solve_users(rows, factors, penalty), rows.transposed(len(ids))
+            total[:, :-rank] += (users.T @ users)[np.tri(rank, dtype=bool)]
+            for own, positions in equal_length_blocks(by_item.offsets, 4 * rank):
+                total[own] += _packed(users[by_item.columns[positions]], by_item.weights[positions])
+        yield pa.record_batch({"id": ids, "equations": from_matrix(total)})
+
+    rows = training.matrix_rows.select("seen", "confidence").coalesce(task_count(training.spark, training.n_entries))
+    return rows.mapInArrow(parts, _EQUATIONS), np.zeros((rank, rank))
+
+
+def _item_equations_by_join(
+    training: TrainingSet, items: ItemTable, parameters: AlsParameters
+) -> tuple[DataFrame, np.ndarray]:
+    """The parts that the train rows add, a large audience being split by user, and the part common to all items."""
+    users = materialize(_user_factors(training, items, parameters).drop("seen"))
+    ways = f"ceil(confidence_sum / {ROWS_PER_TASK.of(training.spark)}) AS n_parts"
+    entries = training.matrix_rows.join(users, "user_id").selectExpr(
+        "user_id", "factors", "inline(arrays_zip(seen, confidence)) AS (id, confidence)"
+    )
+    entries = lookup_join(entries, training.items.selectExpr("item_id AS id", ways), ["id"])
+    common = inner_products(users, "factors", "factors", parameters.rank, task_count(training.spark, training.n_users))
+    return _parts(entries.withColumn("part", expr("pmod(hash(user_id), n_parts)")), parameters), common
+
+
+def _parts(entries: DataFrame, parameters: AlsParameters) -> DataFrame:
+    """The equations of each ``id`` and ``part``, from its entries' ``confidence`` and the other side's ``factors``."""
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = max(1, CHUNK_CELLS // _packed_size(parameters.rank))
+        for batch, groups in whole_groups(batches):
+            factors, extra = to_matrix(batch["factors"]), parameters.strength * batch["confidence"].to_numpy()
+            for some in (groups[first : first + step] for first in range(0, len(groups), step)):
+                equations = from_matrix(np.array([_packed(factors[rows], extra[rows]) for rows in some]))
+                yield pa.record_batch({"id": batch["id"].take([rows.start for rows in some]), "equations": equations})
+
+    return gathered(entries.select("id", "part", "confidence", "factors"), ["id", "part"]).mapInArrow(pack, _EQUATIONS)
+
+
+def _solved(parts: DataFrame, ridges: DataFrame, common: np.ndarray, prior: np.ndarray) -> DataFrame:
+    """For each ``id``, the solution of its summed ``parts``, the ``common`` matrix and a pull towards the ``prior``."""
+    rank = len(prior)
+    triangle, cells = np.tri(rank, dtype=bool), np.zeros((rank, rank), int)
+    cells[triangle] = cells.T[triangle] = np.arange(triangle.sum())
+
+    def solution(own: pa.RecordBatch) -> np.ndarray:
+        total, penalty = to_matrix(own["equations"].drop_null()).sum(axis=0), own["penalty"].sum().as_py()
+        return np.linalg.solve(total[cells] + common + penalty * np.eye(rank), total[-rank:] + penalty * prior)
+
+    def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, groups in whole_groups(batches):
+            factors = from_matrix(np.array([solution(batch[rows]) for rows in groups]))
+            yield pa.record_batch({"id": batch["id"].take([rows.start for rows in groups]), "factors": factors})
+
+    terms = parts.unionByName(ridges, allowMissingColumns=True)
+    return gathered(terms, ["id"]).mapInArrow(solve, "id BIGINT, factors ARRAY<DOUBLE>")
+
+
+def _packed_size(rank: int) -> int:
+    return rank * (rank + 1) // 2 + rank
+
+
+def _packed(vectors: np.ndarray, extra: np.ndarray) -> np.ndarray:
+    """What rows of these vectors and weights beyond 1 add to a set of equations, or to a stack of sets."""
+    weighted = extra[..., None] * vectors
+    matrix = (vectors.mT @ weighted)[..., np.tri(vectors.shape[-1], dtype=bool)]
+    return np.concatenate([matrix, (vectors + weighted).sum(axis=-2)], axis=-1)
 
 
 def _weighted_rows(batch: pa.RecordBatch, item_ids: np.ndarray, strength: float) -> SparseRows:
     rows = confidence_rows(batch, item_ids)
     return rows._replace(weights=strength * rows.weights)
-
-
-def _fit_with_mllib(training: TrainingSet, parameters: AlsParameters) -> tuple[DataFrame, ItemTable]:
-    indexes = id_maps(training.train).withColumn("dense_index", expr("CAST(dense_index AS INT)"))
-    user_index, item_index = (
-        indexes.where(f"entity = '{side}'").selectExpr(f"entity_id AS {side}_id", f"dense_index AS {side}")
-        for side in ("user", "item")
-    )
-    # MLlib multiplies the penalty by each user's and each item's number of rows.
-    typical_rows = training.n_entries / (training.n_users * training.n_items) ** 0.5
-    n_blocks = max(10, task_count(training.spark, training.n_entries))
-    solver = ALS(
-        rank=parameters.rank,
-        maxIter=parameters.n_sweeps + EXTRA_SWEEPS_FROM_NOISE,
-        regParam=parameters.penalty(training.n_entries) / typical_rows,
-        implicitPrefs=True,
-        alpha=parameters.strength,
-        ratingCol="confidence",
-        numUserBlocks=n_blocks,
-        numItemBlocks=n_blocks,
-        checkpointInterval=4,
-        seed=parameters.seed,
-    )
-    fitted = solver.fit(lookup_join(training.matrix, item_index, ["item_id"]).join(user_index, "user_id"))
-
-    factors = "CAST(features AS ARRAY<DOUBLE>) AS factors"
-    users = fitted.userFactors.selectExpr("id AS user", factors).join(user_index, "user")
-    items = fitted.itemFactors.selectExpr("id AS item", factors).join(item_index, "item")
-    return (
-        training.histories.join(users, "user_id").select("user_id", "seen", "factors"),
-        ItemTable(items.select("item_id", "factors"), training.n_items, parameters.rank),
-    )

@@ -1,11 +1,16 @@
 """Approximate retrieval through an inverted index over item factors.
 
-The longest item vectors are in most slates, so they are scored for everyone. All others are clustered by
-direction, and a user visits only the most promising clusters. Scores stay exact; only the choice of items is
-approximate, and the number of clusters to visit is calibrated against exact slates.
+The longest item vectors are in most slates, so this head is scored for everyone. Its n-th best score is a bar that
+any other item must clear. The rest of the catalogue is clustered, and a user visits just those clusters whose mean
+and spread put that bar within reach. Scores stay exact; only the choice of items is approximate. Each user stops
+on their own bound, and the index is the same however many blocks the catalogue is scored in.
 """
 
+from __future__ import annotations
+
 import math
+from collections.abc import Iterable
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -13,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from slatemill.functions.arrays import CHUNK_CELLS, to_matrix, unit_rows
-from slatemill.models.hybrid import HybridModel
+from slatemill.functions.arrays import CHUNK_CELLS, to_matrix
+from slatemill.functions.numeric import dot_product, rounded
+from slatemill.models.distributed import ItemTable, sum_over_tasks, task_count
 from slatemill.models.retrieval import (
     EXCLUDED,
     Candidates,
@@ -25,96 +31,99 @@ from slatemill.models.retrieval import (
     seen_cells,
 )
 
-HEAD_SHARE = 0.05
-CLUSTERING_STEPS = 8
-CALIBRATION_USERS = 1000
+CLUSTERING_STEPS = 4
+# A cluster is visited if the bar lies at most this many of its standard deviations above its mean score.
+REACH = 4.0
+
+
+def approximate_slates(
+    users: DataFrame, items: ItemTable, n: int, seed: int, keep: tuple[str, ...] = ("user_id",), reach: float = REACH
+) -> DataFrame:
+    """Like :func:`best_items`, through the index. More ``reach`` gives more recall for more work."""
+    make_ranker = partial(ClusteredRanker, index=build_index(items, n, seed), reach=reach)
+    return best_items(users, items, n, keep, make_ranker)
+
+
+@dataclass(frozen=True)
+class ClusterIndex:
+    """The ``head`` items, and for each cluster of the others its centre and its members' mean and variance.
+
+    There are about as many of each as the square root of the catalogue's size.
+    """
+
+    head: pa.Table
+    centres: np.ndarray
+    means: np.ndarray
+    variances: np.ndarray
 
 
-def approximate_slates(model: HybridModel, n: int, seed: int, target_recall: float = 0.96) -> DataFrame:
-    """Slates of the collaborative users that hold about ``target_recall`` of their exact ``n`` best."""
-    users = model.warm_users
-    sample = users.orderBy(expr(f"xxhash64({seed}L, user_id)")).limit(CALIBRATION_USERS).toArrow()
-    make_ranker = partial(ClusteredRanker, sample=sample, n=n, target_recall=target_recall, seed=seed)
-    return best_items(users, model.item_factors, n, make_ranker=make_ranker)
+def build_index(items: ItemTable, n: int, seed: int) -> ClusterIndex:
+    """Index a catalogue of any size for slates of length ``n``, by k-means with sums that the tasks work out."""
+    root, spark = math.isqrt(items.n_items), items.frame.sparkSession
+    longest_first = expr(rounded(dot_product("factors", "factors"), 9)).desc(), "item_id"
+    head = items.frame.orderBy(*longest_first).limit(4 * max(n, root)).toArrow().sort_by("item_id")
+    tail = items.frame.where(~items.frame.item_id.isin(head["item_id"].to_pylist()))
+    seeds = tail.orderBy(expr(f"xxhash64({seed}L, item_id)")).limit(root).toArrow()
+    means = to_matrix(seeds["factors"]).reshape(len(seeds), items.width)
+    index = ClusterIndex(head, means, means, means)
+    for _ in range(CLUSTERING_STEPS if len(seeds) else 0):
+        kernel = partial(_moments, centres=index.means)
+        moments = sum_over_tasks(tail, kernel, 3 * means.size, task_count(spark, items.n_items))
+        counts, sums, squares = moments.reshape(3, *means.shape)
+        means = sums / np.maximum(counts, 1)
+        index = ClusterIndex(head, index.means, means, np.maximum(squares / np.maximum(counts, 1) - means**2, 0))
+    return index
 
 
 class ClusteredRanker(DotProductRanker):
-    """Ranks by dot product within a user's first ``n_probes`` groups: the head, then clusters by promise."""
+    """Ranks those of its items that are in the head or in a cluster that the user visits."""
 
-    def __init__(self, items: pa.Table, sample: pa.Table, n: int, target_recall: float, seed: int):
+    def __init__(self, items: pa.Table, index: ClusterIndex, reach: float):
         super().__init__(items)
-        lengths = np.linalg.norm(self.factors, axis=1)
-        longest_first = np.argsort(-lengths, kind="stable")
-        head, tail = np.split(longest_first, [max(4 * n, math.ceil(HEAD_SHARE * len(items)))])
-        tail = np.sort(tail)
-        self.groups = [head, *(tail[members] for members in _cluster_directions(self.factors[tail], seed))]
-        self.sizes = np.array([len(members) for members in self.groups])
-
-        self.group_of, self.place_in_group = np.zeros((2, len(items)), int)
-        for number, members in enumerate(self.groups):
-            self.group_of[members], self.place_in_group[members] = number, np.arange(len(members))
-        directions = unit_rows(np.array([self.factors[members].sum(axis=0) for members in self.groups]))
-        self.beacons = directions * [[lengths[members].max(initial=0)] for members in self.groups]
-
-        self.n_probes = self._probes_needed(sample, n, target_recall) if len(tail) else 1
-        self.users_per_chunk *= math.isqrt(len(self.groups) // self.n_probes)
+        self.index, self.reach, self.head = index, reach, DotProductRanker(index.head)
+        # Group 0 is the head, and the clusters follow.
+        self.group_of = np.zeros(len(items), int)
+        if len(tail := np.flatnonzero(~np.isin(self.item_ids, self.head.item_ids))):
+            self.group_of[tail] = 1 + _nearest(self.factors[tail], index.centres)
+        self.groups = _members(self.group_of, 1 + len(index.centres))
+        self.users_per_chunk = max(1, CHUNK_CELLS // max(len(index.head), *map(len, self.groups), 1))
+
+    def visits(self, users: pa.RecordBatch, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each user's bar and the groups they visit. With fewer than ``n`` unseen items in the head, that is all."""
+        vectors, scores = to_matrix(users["factors"]), self.head.scores(users)
+        scores[seen_cells(users, self.head.item_ids)] = EXCLUDED
+        bars = nth_best(scores, n)
+        bounds = vectors @ self.index.means.T + self.reach * np.sqrt(vectors**2 @ self.index.variances.T)
+        return bars, np.column_stack([np.ones(len(users), bool), bounds >= bars[:, None]])
 
     def candidates(self, users: pa.RecordBatch, n: int) -> Candidates:
-        vectors = to_matrix(users["factors"])
-        turns = self._turns(vectors)
+        vectors, (bars, visits), found = to_matrix(users["factors"]), self.visits(users, n), []
         seen_rows, seen_columns = seen_cells(users, self.item_ids)
-        seen_groups = seen_rows, self.group_of[seen_columns]
-        sizes = np.tile(self.sizes, (len(users), 1))
-        starts = _met_before(sizes, turns)
-        # Users keep visiting until they have met n unseen items, so no slate comes up short.
-        np.subtract.at(sizes, seen_groups, 1)
-        visits = (turns < self.n_probes) | (_met_before(sizes, turns) < n)
-
-        scores = np.full((len(users), (visits * self.sizes).sum(axis=1).max()), EXCLUDED)
-        columns = np.empty(scores.shape, np.int32)
-        for group, members in enumerate(self.groups):
-            visitors = np.flatnonzero(visits[:, group])
-            cells = (visitors * scores.shape[1] + starts[visitors, group])[:, None] + np.arange(len(members))
-            scores.ravel()[cells], columns.ravel()[cells] = vectors[visitors] @ self.factors[members].T, members
-
-        seen_slots, was_scored = starts[seen_groups] + self.place_in_group[seen_columns], visits[seen_groups]
-        scores[seen_rows[was_scored], seen_slots[was_scored]] = EXCLUDED
-        found = at_least(scores, nth_best(scores, n))
-        return found._replace(columns=columns[found.rows, found.columns])
-
-    def _turns(self, vectors: np.ndarray) -> np.ndarray:
-        """For each user and group, how many groups the user would visit before it."""
-        promise = vectors @ self.beacons.T
-        promise[:, 0] = np.inf
-        return np.argsort(np.argsort(-promise, axis=1), axis=1)
-
-    def _probes_needed(self, sample: pa.Table, n: int, target_recall: float) -> int:
-        """The fewest probes with which the sampled users reach ``target_recall`` of their exact slates."""
-        reached = np.zeros(len(self.groups))
-        for users in filter(len, sample.to_batches(self.users_per_chunk)):
-            rows, columns, _ = super().candidates(users, n)
-            turns = self._turns(to_matrix(users["factors"]))
-            reached += np.bincount(turns[rows, self.group_of[columns]], 1 / np.bincount(rows)[rows], len(reached))
-        return min(int(np.searchsorted(np.cumsum(reached), target_recall * reached.sum())) + 1, len(reached))
-
-
-def _met_before(counts: np.ndarray, turns: np.ndarray) -> np.ndarray:
-    """For each user and group, the sum of ``counts`` over the groups with an earlier turn."""
-    in_turn = np.empty_like(counts)
-    np.put_along_axis(in_turn, turns, counts, axis=1)
-    return np.take_along_axis(np.cumsum(in_turn, axis=1), turns, axis=1) - counts
-
-
-def _cluster_directions(vectors: np.ndarray, seed: int) -> list[np.ndarray]:
-    """Spherical k-means into about the square root of the number of vectors; returns the members' rows."""
-    if not len(vectors):
-        return []
-    n_clusters = math.isqrt(len(vectors))
-    centres = vectors[np.random.default_rng(seed).choice(len(vectors), n_clusters, replace=False)]
-    chunks = np.array_split(vectors, math.ceil(len(vectors) * n_clusters / CHUNK_CELLS))
-    for _ in range(CLUSTERING_STEPS):
-        directions = unit_rows(centres)
-        nearest = np.concatenate([(chunk @ directions.T).argmax(axis=1) for chunk in chunks])
-        centres = np.zeros_like(centres)
-        np.add.at(centres, nearest, vectors)
-    return [np.flatnonzero(nearest == cluster) for cluster in np.unique(nearest)]
+        for group, seen in enumerate(_members(self.group_of[seen_columns], len(self.groups))):
+            visitors, members = np.flatnonzero(visits[:, group]), self.groups[group]
+            scores, seen = vectors[visitors] @ self.factors[members].T, seen[visits[seen_rows[seen], group]]
+            scores[np.searchsorted(visitors, seen_rows[seen]), np.searchsorted(members, seen_columns[seen])] = EXCLUDED
+            rows, columns, values = at_least(scores, np.maximum(bars[visitors], nth_best(scores, n)))
+            found.append((visitors[rows], members[columns], values))
+        return Candidates(*map(np.concatenate, zip(*found)))
+
+
+def _members(groups: np.ndarray, n_groups: int) -> list[np.ndarray]:
+    """For each group, the ascending positions that belong to it."""
+    return np.split(np.argsort(groups, kind="stable"), np.cumsum(np.bincount(groups, minlength=n_groups))[:-1])
+
+
+def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    chunks = np.array_split(vectors, math.ceil(len(vectors) * len(centres) / CHUNK_CELLS))
+    return np.concatenate([(chunk @ centres.T - (centres**2).sum(axis=1) / 2).argmax(axis=1) for chunk in chunks])
+
+
+def _moments(batches: Iterable[pa.RecordBatch], centres: np.ndarray) -> np.ndarray:
+    """Per centre and factor, the number, the sum and the sum of squares of the vectors nearest to it."""
+    totals = np.zeros((3, *centres.shape))
+    for batch in filter(len, batches):
+        vectors = to_matrix(batch["factors"])
+        nearest = _nearest(vectors, centres)
+        for power, total in enumerate(totals):
+            np.add.at(total, nearest, vectors**power)
+    return totals

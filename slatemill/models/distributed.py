@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.functions import expr
 
 from slatemill.functions.arrays import from_matrix, to_matrix
+from slatemill.functions.numeric import vector_sum
 from slatemill.limits import MATRIX_BYTES, ROWS_PER_TASK
 from slatemill.operators.joins import lookup_join
 
@@ -118,8 +119,19 @@ def sum_over_tasks(
 
 def weighted_sums(entries: DataFrame, vectors: DataFrame, on: str, per: str, width: int) -> DataFrame:
     """Sparse times dense, by a join: for each ``per``, the sum of ``confidence`` times ``on``'s factors."""
-    sums = ", ".join(f"sum(confidence * factors[{i}])" for i in range(width))
-    return lookup_join(entries, vectors, [on]).groupBy(per).agg(expr(f"array({sums}) AS factors"))
+    sums = vector_sum("confidence * factors", width)
+    return lookup_join(entries, vectors, [on]).groupBy(per).agg(expr(f"{sums} AS factors"))
+
+
+def inner_products(vectors: DataFrame, left: str, right: str, width: int, n_tasks: int) -> np.ndarray:
+    """L'R, for the matrices whose rows are the array columns ``left`` and ``right``."""
+
+    def partial_products(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+        products = (to_matrix(batch["l"]).T @ to_matrix(batch["r"]) for batch in batches)
+        return sum(products, np.zeros((width, width)))
+
+    sides = vectors.selectExpr(f"{left} AS l", f"{right} AS r")
+    return sum_over_tasks(sides, partial_products, width * width, n_tasks).reshape(width, width)
 
 
 def _stripe(start: int, cells: np.ndarray) -> pa.RecordBatch:

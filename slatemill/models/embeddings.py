@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from slatemill.models.approximate import approximate_slates
 from slatemill.models.distributed import ItemTable
 from slatemill.models.retrieval import best_items
 from slatemill.sources.files import Document
@@ -34,3 +35,7 @@ class EmbeddingModel:
     def slates(self, n: int) -> DataFrame:
         """One row per user with the ``slate`` of their ``n`` best unseen items and its ``scores``."""
         return best_items(self.users, self.items, n, keep=("user_id", "known_user"))
+
+    def slates_through_index(self, n: int) -> DataFrame:
+        """Nearly the same slates, without scoring the whole catalogue for everyone."""
+        return approximate_slates(self.users, self.items, n, self.facts["seed"], keep=("user_id", "known_user"))

@@ -2,25 +2,34 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
-from slatemill.functions.arrays import equal_length_blocks, locate, row_of_each_value, to_ragged, unit_rows
+from slatemill.functions.arrays import equal_length_blocks, locate, offsets_of, row_of_each_value, to_ragged, unit_rows
 from slatemill.functions.clock import MICROS_PER_SECOND, micros_of_seconds
 from slatemill.functions.numeric import dot_product
-from slatemill.models.distributed import Shared, fits_in_memory
+from slatemill.limits import MATRIX_BYTES
+from slatemill.models.distributed import Shared, fits_in_memory, task_count
 from slatemill.models.factorization import item_gram, sorted_item_ids
 from slatemill.models.hybrid import HybridModel
 from slatemill.models.retrieval import best_items
 from slatemill.operators.joins import lookup_join
 from slatemill.operators.popularity import most_popular, slate_entries
+from slatemill.operators.running import number_rows
 from slatemill.operators.served import ENTRY, SLATE, served_entries
 from slatemill.operators.training_set import TrainingSet
 from slatemill.sources.scratch import materialize
+from slatemill.sources.tables import frame_of
 
+# An item pair in question takes this much memory, and a block of them is worth a pass from this many on.
+_BYTES_PER_QUESTION = 32
+_FEWEST_QUESTIONS = 512
+
+_PAIR_COUNTS = "low BIGINT, high BIGINT, n_shared BIGINT"
 _FACTOR_REASONS = "user_id BIGINT, slate_rank INT, item_id BIGINT, because_item_id BIGINT, similarity DOUBLE"
 _AUDIENCE_REASONS = (
     "batch_id STRING, user_id BIGINT, item_id BIGINT, because_item_id BIGINT, n_shared BIGINT, "
@@ -68,7 +77,7 @@ def audience_reasons(served: DataFrame, training: TrainingSet) -> DataFrame:
     entries = served_entries(served).selectExpr(*ENTRY, "unix_micros(first_generated_at) AS served_at")
     if training.n_items and fits_in_memory(training.spark, training.n_items**2):
         return _overlap_by_broadcast(entries, training)
-    return _overlap_by_joins(entries, training.train)
+    return _overlap_in_blocks(entries, training)
 
 
 def _closest_by_broadcast(slates: DataFrame, model: HybridModel) -> DataFrame:
@@ -168,30 +177,69 @@ def _overlap_by_broadcast(entries: DataFrame, training: TrainingSet) -> DataFram
     return with_history.mapInArrow(explain, _AUDIENCE_REASONS)
 
 
-def _overlap_by_joins(entries: DataFrame, train: DataFrame) -> DataFrame:
-    """Counts shared audiences only for the item pairs in question, walking the smaller audience of each."""
-    members = materialize(train.select("user_id", "item_id"))
-    audiences = materialize(members.groupBy("item_id").agg(expr("count(*) AS audience")))
+def shared_audiences(questions: DataFrame, training: TrainingSet) -> DataFrame:
+    """``n_shared``, where it isn't 0, for distinct pairs of a ``low`` and a higher ``high`` item id.
+
+    Counting goes by user, never by item, so a program's audience is spread over all tasks however large it is.
+    The pairs are broadcast one bounded block at a time, and each task adds up what its own users contribute.
+    """
+    spark = training.spark
+    questions = number_rows(questions, ["low", "high"], "number")
+    block_size = max(MATRIX_BYTES.of(spark) // _BYTES_PER_QUESTION, _FEWEST_QUESTIONS)
+    histories = training.histories.select("seen").coalesce(task_count(spark, training.n_entries))
+
+    def answered(first: int) -> DataFrame:
+        block = questions.where(f"number >= {first} AND number < {first + block_size}").drop("number").toArrow()
+        with Shared(spark, _PairCounter(block["low"].to_numpy(), block["high"].to_numpy())) as shared:
+            counts = histories.mapInArrow(lambda batches: shared.load().count(batches), _PAIR_COUNTS)
+            return materialize(counts.groupBy("low", "high").agg(expr("sum(n_shared) AS n_shared")))
+
+    blocks = map(answered, range(0, questions.count(), block_size))
+    return reduce(DataFrame.union, blocks, frame_of(spark, [], _PAIR_COUNTS))
+
+
+class _PairCounter:
+    """Counts the histories that hold both items of given pairs. Only pairs that start at a low item are tried."""
+
+    def __init__(self, lows: np.ndarray, highs: np.ndarray):
+        self.item_ids = np.unique(np.append(lows, highs))
+        lows, highs = np.searchsorted(self.item_ids, lows), np.searchsorted(self.item_ids, highs)
+        self.pairs = np.sort(lows * len(self.item_ids) + highs)
+        self.is_low = np.bincount(lows, minlength=len(self.item_ids)) > 0
+
+    def count(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_items, counts = len(self.item_ids), np.zeros(len(self.pairs), np.int64)
+        for batch in batches:
+            offsets, seen = to_ragged(batch["seen"])
+            columns, is_asked = locate(self.item_ids, seen)
+            rows, columns = np.divmod(np.sort((row_of_each_value(offsets) * n_items + columns)[is_asked]), n_items)
+            ends = offsets_of(rows, len(batch))[rows + 1]
+            # Each entry meets its next, second next, ... neighbour in turn, so no history is squared at once.
+            lows, distance = np.flatnonzero(self.is_low[columns]), 1
+            while len(lows := lows[lows + distance < ends[lows]]):
+                places, found = locate(self.pairs, np.sort(columns[lows] * n_items + columns[lows + distance]))
+                np.add.at(counts, places[found], 1)
+                distance += 1
+        lows, highs = self.item_ids[np.array(np.divmod(self.pairs[counts > 0], n_items))]
+        yield pa.record_batch({"low": lows, "high": highs, "n_shared": counts[counts > 0]})
+
+
+def _overlap_in_blocks(entries: DataFrame, training: TrainingSet) -> DataFrame:
+    """Counts shared audiences only for the item pairs in question."""
+    entries, train = materialize(entries), training.train
     history = train.selectExpr("user_id", "item_id AS other", f"{micros_of_seconds('event_ts')} AS seen_at")
     candidates = entries.join(history, "user_id").where("other <> item_id AND seen_at < served_at")
-    candidates = lookup_join(materialize(candidates.select(*ENTRY, "other")), audiences, ["item_id"])
-    candidates = lookup_join(candidates, audiences.toDF("other", "other_audience"), ["other"])
-    is_rarer = "audience < other_audience OR audience = other_audience AND item_id < other"
-    candidates = materialize(
-        candidates.selectExpr(
-            "*", f"IF({is_rarer}, item_id, other) AS rare", f"IF({is_rarer}, other, item_id) AS common"
-        )
-    )
+    candidates = candidates.selectExpr(*ENTRY, "other", "least(item_id, other) low", "greatest(item_id, other) high")
 
-    questions = materialize(candidates.select("rare", "common").distinct())
-    walked = members.toDF("user_id", "rare").join(questions, "rare")
-    in_both = walked.join(members.toDF("user_id", "common"), ["user_id", "common"], "left_semi")
-    answers = materialize(in_both.groupBy("rare", "common").agg(expr("count(*) AS n_shared")))
+    answers = shared_audiences(materialize(candidates.select("low", "high").distinct()), training)
+    audiences = materialize(train.groupBy("item_id").count())
+    answers = lookup_join(answers, audiences.toDF("low", "audience"), ["low"])
+    answers = materialize(lookup_join(answers, audiences.toDF("high", "other_audience"), ["high"]))
 
     similarity = "floor(n_shared * 1e6 / sqrt(CAST(audience AS DOUBLE) * other_audience) + 0.5D) / 1e6"
     reason = f"struct(other AS because_item_id, n_shared, {similarity} AS similarity)"
     best = (
-        lookup_join(candidates, answers, ["rare", "common"])
+        lookup_join(candidates, answers, ["low", "high"])
         .groupBy(*ENTRY)
         .agg(expr(f"min_by({reason}, struct(-({similarity}), other)) AS best"))
     )

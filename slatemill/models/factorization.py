@@ -5,25 +5,28 @@ The size of the catalogue decides how Spark applies X'X:
 * If the item-by-item matrix X'X fits a task, one pass over the users builds it and iterating costs no more.
 * If only the basis fits, every iteration is one shuffle-free pass with the basis broadcast.
 * Otherwise the basis is a table as well, and every iteration is two joins.
+
+All three begin from the same seeded vectors, take the same steps and stop by the same rule, so they give the same
+model up to rounding.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
 
-from slatemill.errors import NotEnoughData
+from slatemill.errors import NotEnoughData, NotSettled
 from slatemill.functions.arrays import confidence_rows, equal_length_blocks, from_matrix, to_matrix
+from slatemill.functions.numeric import double, noise, vector_sum
 from slatemill.models.distributed import (
     ItemTable,
     Shared,
     fits_in_memory,
+    inner_products,
     sum_over_tasks,
     task_count,
     weighted_sums,
@@ -31,15 +34,13 @@ from slatemill.models.distributed import (
 from slatemill.operators.training_set import TrainingSet
 from slatemill.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 # The basis has this many columns beyond the wanted ones, which makes the leading ones settle quickly.
 OVERSAMPLING = 64
 MAX_REFINEMENTS = 60
-# The factors have settled once no wanted eigenvalue of X'X moves by more than this share. The looser bound
-# applies where each refinement costs a pass over the data.
-TOLERANCE_IN_MEMORY = 1e-3
-TOLERANCE_PER_PASS = 1e-2
+# The factors have settled once no wanted eigenvalue of X'X moves by more than this share.
+TOLERANCE = 1e-3
+# Adding this share of its trace to the diagonal of X'X keeps the basis at full rank even if X has a lower one.
+_SHIFT = 1e-6
 
 
 @dataclass(frozen=True)
@@ -64,15 +65,24 @@ def factorize(
     """The leading right singular vectors of the training matrix, uncentred.
 
     The rank is ``n_factors`` or the matrix's shorter side minus 1. ``start`` may hold the item factors of an
-    earlier model to begin from; items that it lacks begin at zero.
+    earlier model to begin from; items that it lacks begin near zero. Raises NotSettled rather than return
+    factors that are still moving.
     """
     k = min(n_factors, min(training.n_users, training.n_items) - 1)
     if k < 2:
         raise NotEnoughData("a factorisation needs at least 3 users, 3 items and 2 factors")
     width = min(k + OVERSAMPLING, training.n_items)
+    image = training.items.selectExpr("item_id", f"{noise(seed, 'item_id', width)} AS factors")
+    if start is not None:
+        earlier = f"transform(factors, (x, i) -> coalesce(get(earlier, i), 0D) + x / {100 * training.n_items})"
+        image = image.join(start.toDF("item_id", "earlier"), "item_id", "left")
+        image = image.selectExpr("item_id", f"{earlier} AS factors")
+    progress = _Progress(k, _SHIFT * training.matrix_summary["square_sum"])
     if fits_in_memory(training.spark, training.n_items * width):
-        return _iterate_on_arrays(training, k, width, seed, start)
-    return _iterate_on_tables(training, k, width, seed, start)
+        factors = _iterate_on_arrays(training, image, progress)
+    else:
+        factors = _iterate_on_tables(training, image, width, progress)
+    return Factorization(factors, np.sqrt(progress.eigenvalues), progress.n_refinements)
 
 
 def project(rows: DataFrame, item_factors: ItemTable, keep: Sequence[str]) -> DataFrame:
@@ -96,13 +106,12 @@ def project(rows: DataFrame, item_factors: ItemTable, keep: Sequence[str]) -> Da
 
 def cumulative_variance_ratios(factorization: Factorization, training: TrainingSet) -> list[float] | None:
     """The share of X's total column variance that the first 1, 2, ... components explain, if X has any."""
-    components = training.items.join(factorization.item_factors.frame, "item_id").selectExpr(
-        f"confidence_sum / {training.n_users} AS mean", "posexplode(factors) AS (component, loading)"
-    )
-    moments = components.groupBy("component").agg(expr("sum(mean * loading)"), expr("sum(mean * mean)"))
-    _, projected_means, squared_mean = np.array(sorted(moments.collect())).T
-    mean_square = training.matrix_summary.square_sum / training.n_users
-    total = mean_square - squared_mean[0]
+    means = training.items.selectExpr("item_id", f"confidence_sum / {training.n_users} AS mean")
+    sums = vector_sum("mean * factors", factorization.item_factors.width), "sum(mean * mean)"
+    loadings = means.join(factorization.item_factors.frame, "item_id")
+    projected_means, squared_mean = map(np.array, loadings.selectExpr(*sums).first())
+    mean_square = training.matrix_summary["square_sum"] / training.n_users
+    total = mean_square - squared_mean
     if total <= 1e-12 * mean_square:
         return None
     explained = np.maximum(factorization.singular_values**2 / training.n_users - projected_means**2, 0)
@@ -138,30 +147,19 @@ def item_gram(rows: DataFrame, item_ids: np.ndarray, n_entries: int) -> np.ndarr
     return gram
 
 
-def _iterate_on_arrays(
-    training: TrainingSet, k: int, width: int, seed: int, start: DataFrame | None
-) -> Factorization:
-    item_ids = sorted_item_ids(training)
+def _iterate_on_arrays(training: TrainingSet, start: DataFrame, progress: _Progress) -> ItemTable:
+    start = start.toArrow().sort_by("item_id")
+    item_ids, image = start["item_id"].to_numpy(), to_matrix(start["factors"])
     if fits_in_memory(training.spark, len(item_ids) ** 2):
         times_gram = item_gram(training.matrix_rows, item_ids, training.n_entries).dot
-        tolerance = TOLERANCE_IN_MEMORY
     else:
-        times_gram, tolerance = _gram_by_passes(training, item_ids), TOLERANCE_PER_PASS
-
-    image = np.random.default_rng(seed).standard_normal((len(item_ids), width))
-    if start is not None:
-        known = start.join(training.items, "item_id", "left_semi").toArrow()
-        earlier = to_matrix(known["factors"])[:, :k]
-        image[:, : earlier.shape[1]] = 0
-        image[np.searchsorted(item_ids, known["item_id"].to_numpy()), : earlier.shape[1]] = earlier
+        times_gram = _gram_by_passes(training, item_ids)
 
-    progress = _Progress(k, tolerance)
-    while not progress.is_done:
+    while not progress.has_settled:
         basis = _orthonormal_array(image)
-        image = times_gram(basis)
+        image = times_gram(basis) + progress.shift * basis
         progress.record(basis.T @ image)
-    factors = ItemTable.from_arrays(training.spark, item_ids, basis @ progress.rotation)
-    return Factorization(factors, np.sqrt(progress.eigenvalues), progress.n_refinements)
+    return ItemTable.from_arrays(training.spark, item_ids, basis @ progress.rotation)
 
 
 def _orthonormal_array(matrix: np.ndarray) -> np.ndarray:
@@ -193,54 +191,28 @@ def _gram_by_passes(training: TrainingSet, item_ids: np.ndarray) -> Callable[[np
     return times_gram
 
 
-def _iterate_on_tables(
-    training: TrainingSet, k: int, width: int, seed: int, start: DataFrame | None
-) -> Factorization:
+def _iterate_on_tables(training: TrainingSet, start: DataFrame, width: int, progress: _Progress) -> ItemTable:
     entries = training.matrix.select("user_id", "item_id", "confidence")
-    n_tasks = task_count(training.spark, training.n_items)
-    # Iterating on X'X plus a little of the identity keeps the basis at full rank even if X has a lower one.
-    shift = 1e-6 * training.matrix_summary.square_sum
-
-    noise = f"xxhash64({seed}L, item_id, i) / pow(2, 63)"
-    image = training.items.select("item_id")
-    if start is not None:
-        image = image.join(start, "item_id", "left")
-        noise = f"coalesce(get(factors, i), 0D) + {noise} / {100 * training.n_items}"
-    columns = f"transform(sequence(0, {width - 1}), i -> {noise}) AS factors"
-    image = materialize(image.selectExpr("item_id", columns))
-
-    progress = _Progress(k, TOLERANCE_PER_PASS)
-    while not progress.is_done:
+    image, n_tasks = materialize(start), task_count(training.spark, training.n_items)
+    shifted = f"zip_with(factors, basis, (p, b) -> p + {double(progress.shift)} * b) AS factors"
+    while not progress.has_settled:
         basis = _orthonormal_table(image, width, n_tasks)
         per_user = materialize(weighted_sums(entries, basis, "item_id", "user_id", width))
         product = weighted_sums(entries, per_user, "user_id", "item_id", width)
-        image = materialize(
-            product.join(basis.withColumnRenamed("factors", "basis"), "item_id").selectExpr(
-                "item_id", "basis", f"zip_with(factors, basis, (p, b) -> p + {shift!r}D * b) AS factors"
-            )
-        )
-        progress.record(_inner_products(image, "basis", "factors", width, n_tasks) - shift * np.eye(width))
-    factors = ItemTable(materialize(_times(basis, progress.rotation)), training.n_items, k)
-    return Factorization(factors, np.sqrt(progress.eigenvalues), progress.n_refinements)
+        product = product.join(basis.withColumnRenamed("factors", "basis"), "item_id")
+        image = materialize(product.selectExpr("item_id", "basis", shifted))
+        progress.record(inner_products(image, "basis", "factors", width, n_tasks))
+    return ItemTable(materialize(_times(basis, progress.rotation)), training.n_items, progress.k)
 
 
 def _orthonormal_table(vectors: DataFrame, width: int, n_tasks: int) -> DataFrame:
     """Orthonormal columns that span those of ``factors``: Cholesky QR, done twice for accuracy."""
     for _ in range(2):
-        triangle = np.linalg.cholesky(_inner_products(vectors, "factors", "factors", width, n_tasks))
+        triangle = np.linalg.cholesky(inner_products(vectors, "factors", "factors", width, n_tasks))
         vectors = materialize(_times(vectors, np.linalg.inv(triangle).T))
     return vectors
 
 
-def _inner_products(vectors: DataFrame, left: str, right: str, width: int, n_tasks: int) -> np.ndarray:
-    def partial_products(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-        products = (to_matrix(batch["l"]).T @ to_matrix(batch["r"]) for batch in batches)
-        return sum(products, np.zeros((width, width)))
-
-    sides = vectors.selectExpr(f"{left} AS l", f"{right} AS r")
-    return sum_over_tasks(sides, partial_products, width * width, n_tasks).reshape(width, width)
-
-
 def _times(vectors: DataFrame, matrix: np.ndarray) -> DataFrame:
     def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -252,20 +224,19 @@ def _times(vectors: DataFrame, matrix: np.ndarray) -> DataFrame:
 class _Progress:
     """The leading eigenpairs of X'X within the current basis, and whether they have settled."""
 
-    def __init__(self, k: int, tolerance: float):
+    def __init__(self, k: int, shift: float):
         self.k = k
-        self.tolerance = tolerance
+        self.shift = shift
         self.eigenvalues = np.zeros(k)
         self.rotation = np.eye(k)
         self.n_refinements = 0
-        self.is_done = False
+        self.has_settled = False
 
-    def record(self, projected_gram: np.ndarray) -> None:
-        values, vectors = np.linalg.eigh(projected_gram)
-        leading = np.maximum(values[::-1][: self.k], 0)
-        settled = np.allclose(self.eigenvalues, leading, rtol=self.tolerance, atol=1e-12 * leading[0])
+    def record(self, shifted_gram: np.ndarray) -> None:
+        values, vectors = np.linalg.eigh(shifted_gram)
+        leading = np.maximum(values[::-1][: self.k] - self.shift, 0)
+        self.has_settled = np.allclose(self.eigenvalues, leading, rtol=TOLERANCE, atol=1e-12 * leading[0])
         self.eigenvalues, self.rotation = leading, vectors[:, ::-1][:, : self.k].copy()
         self.n_refinements += 1
-        self.is_done = settled or self.n_refinements == MAX_REFINEMENTS
-        if self.is_done and not settled:
-            log.warning("the factors were still moving after %d refinements", MAX_REFINEMENTS)
+        if self.n_refinements == MAX_REFINEMENTS and not self.has_settled:
+            raise NotSettled(f"the factors were still moving after {MAX_REFINEMENTS} refinements")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 
@@ -17,8 +18,7 @@ from slatemill.models.retrieval import RETRIEVED_SCORE, best_items
 from slatemill.operators.features import ConfidenceScale
 from slatemill.operators.joins import lookup_join
 from slatemill.operators.popularity import BLEND_SCORE, NO_ITEMS, slate_rows, with_blend_slate
-from slatemill.operators.training_set import TrainingSet
-from slatemill.session import side_by_side
+from slatemill.operators.training_set import HOLDOUT, TrainingSet
 from slatemill.settings import Settings
 from slatemill.sources.files import Document
 from slatemill.sources.zones import Snapshot, Zone
@@ -33,9 +33,9 @@ MODEL_PARAMETERS = ("n_factors", "seed", "cold_start_min", "alpha", "half_life_d
 class HybridModel:
     """A fitted model as two tables.
 
-    ``users`` has user_id, n_history, preferred_category, seen and factors; ``items`` has item_id, category,
-    popularity, preferred_score and factors. ``facts`` holds parameters, sizes and lineage. ``path`` is set
-    once the model is stored.
+    ``users`` has user_id, n_history, preferred_category, seen, factors and, only for judging the model, held_out;
+    ``items`` has item_id, category, popularity, preferred_score and factors. ``facts`` holds parameters, sizes and
+    lineage. ``path`` is set once the model is stored.
     """
 
     users: DataFrame
@@ -48,16 +48,12 @@ class HybridModel:
         cls, training: TrainingSet, settings: Settings, factorization: Factorization | None = None
     ) -> HybridModel:
         """Fit on ``training``, or complete a ``factorization`` that was already made of it."""
-        factorization, summary = side_by_side(
-            training.spark,
-            lambda: factorization or factorize(training, settings.n_factors, settings.seed),
-            lambda: training.matrix_summary,
-        )
+        factorization = factorization or factorize(training, settings.n_factors, settings.seed)
         item_factors = factorization.item_factors
         variance_ratios = cumulative_variance_ratios(factorization, training)
         facts = {
             "parameters": {name: getattr(settings, name) for name in MODEL_PARAMETERS},
-            "data_fingerprint": summary.fingerprint,
+            "data_fingerprint": training.matrix_summary["fingerprint"],
             "scale": asdict(training.scale),
             "n_users": training.n_users,
             "n_items": training.n_items,
@@ -66,7 +62,7 @@ class HybridModel:
             "explained_variance_ratio": variance_ratios and variance_ratios[-1],
         }
         log.info("fitted the hybrid model: %s", facts)
-        about_user = ["user_id", "n_history", "preferred_category", "seen"]
+        about_user = ["user_id", "preferred_category", "seen", *HOLDOUT]
         items = training.items.drop("confidence_sum").join(item_factors.frame, "item_id")
         return cls(project(training.matrix_rows, item_factors, about_user), items, facts)
 
@@ -87,7 +83,7 @@ class HybridModel:
         A stored model never changes: saving the same fit again does nothing, and another fit is refused.
         """
         if not zone.exists():
-            tables = {"users": self.users, "items": self.items.hint("rebalance"), **attachments}
+            tables = {"users": self.users, "items": self.items.coalesce(self.item_factors.n_blocks), **attachments}
             return self._from_snapshot(zone.commit(tables, self.facts))
         stored = self.load(zone)
         if any(stored.facts[name] != self.facts[name] for name in ("parameters", "data_fingerprint")):
@@ -114,31 +110,36 @@ class HybridModel:
         """The same model, but free to recommend what a user has engaged with."""
         return replace(self, users=self.users.withColumn("seen", expr(NO_ITEMS)))
 
-    def cold_slates(self, n: int) -> DataFrame:
+    def cold_slates(self, n: int, carried: Sequence[str] = ()) -> DataFrame:
         """The blend ``slate`` of each user with too little history for factors."""
         cold = self.users.where(f"n_history < {self.cold_start_min}")
-        cold = cold.select("user_id", "preferred_category", "seen")
+        cold = cold.select("user_id", "preferred_category", "seen", *carried)
         return with_blend_slate(cold, self.items, n, self.cold_start_min).drop("seen")
 
-    def slates(self, n: int) -> DataFrame:
-        """One row per user with the ``slate`` of their ``n`` best unseen items."""
-        collaborative = best_items(self.warm_users, self.item_factors, n)
-        return collaborative.unionByName(self.cold_slates(n), allowMissingColumns=True)
+    def slates(self, n: int, carried: Sequence[str] = ()) -> DataFrame:
+        """One row per user with the ``slate`` of their ``n`` best unseen items and any ``carried`` columns."""
+        warm = self.users.where(f"n_history >= {self.cold_start_min}").select("user_id", "seen", "factors", *carried)
+        collaborative = best_items(warm, self.item_factors, n, keep=("user_id", *carried))
+        return collaborative.unionByName(self.cold_slates(n, carried), allowMissingColumns=True)
 
     def rows_of(self, slates: DataFrame, *extras: str) -> DataFrame:
         """Spell out :meth:`slates`. Those of users the model doesn't know are scored by popularity."""
         score = f"coalesce({RETRIEVED_SCORE}, IF(preferred_category IS NULL, popularity, {BLEND_SCORE}))"
         return slate_rows(slates, self.items.drop("factors"), score, *extras)
 
-    def recommend(self, settings: Settings) -> DataFrame:
-        """Every user's slate in the published layout, traceable to this model and the run."""
-        model = self if settings.exclude_seen else self.including_seen()
+    def recommend(self, settings: Settings, scored: DataFrame | None = None) -> DataFrame:
+        """Every user's slate in the published layout, traceable to this model and the run.
+
+        ``scored`` may hold everyone's :meth:`slates`, at least ``top_n`` long, so that nobody is scored again.
+        """
+        if scored is None or not settings.exclude_seen:
+            scored = (self if settings.exclude_seen else self.including_seen()).slates(settings.top_n)
         lineage = {
             "model_path": lit(self.path).cast("string"),
             "batch_id": lit(settings.batch_id),
             "generated_at": expr(instant(settings.run_time)),
         }
-        return model.rows_of(model.slates(settings.top_n)).withColumns(lineage)
+        return self.rows_of(scored.withColumn("slate", expr(f"slice(slate, 1, {settings.top_n})"))).withColumns(lineage)
 
     def fold_in(self, pairs: DataFrame) -> DataFrame:
         """Fresh user factors from ``pairs`` and the stored item factors and scale, without refitting.

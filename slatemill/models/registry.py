@@ -1,6 +1,7 @@
-"""The model registry: immutable versions in folders, an append-only index, and two pointers.
+"""The model registry: immutable versions in folders, an append-only index, and pointers.
 
-``latest`` is the version registered last, promoted or not. ``serving`` moves only on promotion.
+``latest`` is the version registered last, promoted or not. Each environment has a ``serving`` pointer of its own,
+which moves only on a promotion or a rollback in that environment and remembers the versions withdrawn there.
 """
 
 from datetime import UTC, datetime
@@ -9,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import desc, lit
 
 from slatemill.errors import NotStored
+from slatemill.functions.text import folder_name_of
 from slatemill.models.hybrid import HybridModel
 from slatemill.settings import Settings
-from slatemill.sources.files import Document, exists, read_document, write_document
+from slatemill.sources.files import Document, Journal, exists, read_document, write_document
 from slatemill.sources.tables import SCHEMAS, frame_of
 from slatemill.sources.zones import Append, Lake
 
@@ -22,7 +24,6 @@ class Registry:
     def __init__(self, lake: Lake):
         self.lake = lake
         self._index = lake.zone("registry/index")
-        self._serving = lake.journal("registry/serving")
 
     def adopt(self, entries: DataFrame) -> None:
         """Start the index from the entries of an earlier registry."""
@@ -39,9 +40,17 @@ class Registry:
         return model.save(self.lake.zone(f"models/{version}"), **attachments)
 
     def register(
-        self, model: HybridModel, metrics: Document | None, settings: Settings, approval: str = "pending"
+        self,
+        model: HybridModel,
+        metrics: Document | None,
+        settings: Settings,
+        approval: str = "pending",
+        **evidence: object,
     ) -> None:
-        """Write a saved model's metadata, list it in the index and make it the latest. Safe to repeat."""
+        """Write a saved model's metadata with any further ``evidence``, list it and make it the latest.
+
+        It is safe to repeat.
+        """
         created_at = datetime.fromtimestamp(settings.run_ts, UTC)
         lineage = {
             "model_version": model.version,
@@ -51,7 +60,7 @@ class Registry:
             "metrics": metrics,
         }
         if not exists(self.lake.spark, self._metadata_path(model.version)):
-            metadata = {**lineage, "created_at": created_at.isoformat(), **model.facts}
+            metadata = {**lineage, "created_at": created_at.isoformat(), **model.facts, **evidence}
             write_document(self.lake.spark, self._metadata_path(model.version), metadata)
 
         index = self._index.latest().facts
@@ -72,24 +81,43 @@ class Registry:
         pointer = {"last_entry_no": entry["entry_no"], "latest": model.version, "latest_path": model.path}
         self._index.commit({"entries": Append(self._as_entries([entry]))}, pointer)
 
-    def set_approval(self, version: str, approval: str) -> None:
-        """Enter a listed version again with another approval; its earlier entries stay."""
+    def set_approval(self, version: str, approval: str, env: str) -> None:
+        """Enter a listed version again, with its approval for ``env``; its earlier entries stay."""
         entries = self.entries()
         last = entries.where(entries.model_version == version).orderBy(desc("entry_no")).limit(1)
         if last.isEmpty():
             raise NotStored(f"version {version} is not registered in {self.lake.root}")
         entry_no = self._index.latest().facts["last_entry_no"] + 1
-        entry = last.withColumns({"entry_no": lit(entry_no).cast("bigint"), "approval": lit(approval)})
+        entry = last.withColumns({"entry_no": lit(entry_no).cast("bigint"), "approval": lit(approval), "env": lit(env)})
         self._index.commit({"entries": Append(entry)}, {"last_entry_no": entry_no})
 
-    def promote(self, version: str, reason: str) -> None:
-        self._serving.append({"model_version": version, "reason": reason})
+    def promote(self, version: str, env: str, reason: str, withdrawn: str | None = None) -> None:
+        """Let ``version`` serve in ``env``. A ``withdrawn`` version is put on record in the same step."""
+        withdrawals = {**self.withdrawals(env), **({withdrawn: version} if withdrawn else {})}
+        self._serving(env).append({"model_version": version, "reason": reason, "withdrawals": withdrawals})
 
     def latest_version(self) -> str | None:
         return self._index.latest().facts.get("latest")
 
-    def serving_version(self) -> str | None:
-        return (self._serving.latest() or {}).get("model_version")
+    def serving_version(self, env: str) -> str | None:
+        return (self._serving(env).latest() or {}).get("model_version")
+
+    def withdrawals(self, env: str) -> dict[str, str]:
+        """The versions withdrawn in ``env``, each with the one that served next."""
+        return (self._serving(env).latest() or {}).get("withdrawals", {})
+
+    def is_stored(self, version: str) -> bool:
+        """Whether the model itself is here; versions adopted from an earlier registry are only listed."""
+        return exists(self.lake.spark, self._metadata_path(version))
+
+    def load_for(self, env: str, version: str | None = None) -> HybridModel:
+        """The model that serves in ``env``, or else that of ``version`` unless it was withdrawn there."""
+        version = version or self.serving_version(env)
+        if version is None:
+            raise NotStored(f"no model serves in {env}; retrain, approve a version or name one")
+        if version in self.withdrawals(env):
+            raise NotStored(f"version {version} has been withdrawn in {env}")
+        return self.load(version)
 
     def load(self, version: str | None = None) -> HybridModel:
         """The model of ``version``, or else the latest, from storage alone."""
@@ -102,6 +130,9 @@ class Registry:
             raise NotStored(f"no metadata is stored at {path}")
         return read_document(self.lake.spark, path)
 
+    def _serving(self, env: str) -> Journal:
+        return self.lake.journal(f"registry/serving/{folder_name_of(env)}")
+
     def _resolve(self, version: str | None) -> str:
         version = version or self.latest_version()
         if version is None:

@@ -5,29 +5,26 @@ factors on its traits, and pull every vector towards what its traits predict. Th
 program has, the more the prediction counts; without any, it is all there is.
 """
 
-from __future__ import annotations
+from collections.abc import Mapping
+from functools import reduce
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.functions import expr
 
 from slatemill.errors import NotEnoughData
-from slatemill.functions.arrays import SparseRows, from_matrix, to_matrix
-from slatemill.models.distributed import ItemTable, Shared, sum_over_tasks, task_count
+from slatemill.functions.numeric import double, vector_sum
+from slatemill.models.distributed import ItemTable
 from slatemill.models.embeddings import EmbeddingModel
 from slatemill.models.factorization import factorize, project
-from slatemill.models.traits import PROGRAM_ATTRIBUTES, Vocabulary, traits_of, with_profiles
+from slatemill.models.traits import PROGRAM_ATTRIBUTES, USER_ATTRIBUTES, traits_of, with_profiles, with_trait_sum
 from slatemill.operators.training_set import TrainingSet
 from slatemill.session import side_by_side
 from slatemill.settings import Settings
 from slatemill.sources.scratch import materialize
 from slatemill.sources.zones import Zone
 
-MAX_TRAITS = 1023
 RIDGE_PENALTY = 5.0
+BACKFITTING_SWEEPS = 2
 # The prediction from traits weighs as much as this much history.
 PRIOR_EVIDENCE = 2.0
 
@@ -44,73 +41,49 @@ def fit_side_feature_model(
         item_factors = ItemTable(popularity, training.n_items, 1)
     rank = item_factors.width
 
-    def placed_users() -> tuple[DataFrame, TraitMapping]:
+    def placed_users() -> tuple[DataFrame, DataFrame]:
         # Factors per unit of history, so that users of any activity can be averaged.
         per_row = "transform(confidence, c -> c / n_history) AS confidence"
         rows = training.matrix_rows.selectExpr("user_id", "seen", "n_history AS evidence", per_row)
-        return _place(with_profiles(project(rows, item_factors, ["user_id", "seen", "evidence"]), profiles), rank)
+        described = with_profiles(project(rows, item_factors, ["user_id", "seen", "evidence"]), profiles)
+        return _place(described, USER_ATTRIBUTES, rank)
 
-    def placed_items() -> tuple[DataFrame, TraitMapping]:
-        trained = training.items.selectExpr("item_id", "confidence_sum AS evidence")
+    def placed_items() -> tuple[DataFrame, DataFrame]:
+        trained = training.items.selectExpr("item_id", "confidence_sum AS evidence").join(item_factors.frame, "item_id")
         described = training.programs.selectExpr("item_id", traits_of(PROGRAM_ATTRIBUTES))
-        return _place(described.join(trained.join(item_factors.frame, "item_id"), "item_id", "left"), rank)
+        return _place(described.join(trained, "item_id", "left"), PROGRAM_ATTRIBUTES, rank)
 
-    (users, user_mapping), (items, item_mapping), n_programs = side_by_side(
+    (users, user_traits), (items, item_traits), n_programs = side_by_side(
         training.spark, placed_users, placed_items, training.programs.count
     )
     facts = {"seed": settings.seed, "ridge_penalty": RIDGE_PENALTY, "prior_evidence": PRIOR_EVIDENCE}
-    return EmbeddingModel(users, ItemTable(items, n_programs, rank), facts).save(
-        zone,
-        user_traits=user_mapping.vocabulary.table(training.spark, user_mapping.vectors),
-        item_traits=item_mapping.vocabulary.table(training.spark, item_mapping.vectors),
-    )
-
-
-@dataclass(frozen=True)
-class TraitMapping:
-    """One vector per trait. Their sum over a row's traits is the least-squares guess at its factors."""
-
-    vocabulary: Vocabulary
-    vectors: np.ndarray
-
-    @classmethod
-    def fit(cls, trained: DataFrame, rank: int) -> TraitMapping:
-        vocabulary = Vocabulary.fit(trained, MAX_TRAITS)
-        size = vocabulary.size
-
-        def normal_equations(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-            total = np.zeros((size, size + rank))
-            for batch in batches:
-                codes = vocabulary.encode(batch["traits"])
-                np.add.at(total, (codes[:, :, None], codes[:, None, :]), 1.0)
-                design = SparseRows(np.arange(len(codes) + 1) * codes.shape[1], codes.ravel(), np.ones(codes.size))
-                total[:, size:] += design.transposed(size).times(to_matrix(batch["factors"]))
-            return total
-
-        rows, n_tasks = trained.select("traits", "factors"), task_count(trained.sparkSession, trained.count())
-        equations = sum_over_tasks(rows, normal_equations, size * (size + rank), n_tasks).reshape(size, -1)
-        vectors = np.linalg.solve(equations[:, :size] + RIDGE_PENALTY * np.eye(size), equations[:, size:])
-        return cls(vocabulary, vectors)
-
-    def blend(self, described: DataFrame) -> DataFrame:
-        """Replace traits, evidence and own factors by the evidence-weighted mean of own and guessed factors."""
-        result = described.drop("traits", "evidence")
-        names, shared = result.columns, Shared(described.sparkSession, self)
-
-        def blended(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            mapping = shared.load()
-            for batch in batches:
-                guess = mapping.vectors[mapping.vocabulary.encode(batch["traits"])].sum(axis=1)
-                evidence = batch["evidence"].fill_null(0).to_numpy()[:, None]
-                own = np.zeros_like(guess)
-                own[evidence[:, 0] > 0] = batch["factors"].flatten().to_numpy().reshape(-1, guess.shape[1])
-                mean = (evidence * own + PRIOR_EVIDENCE * guess) / (evidence + PRIOR_EVIDENCE)
-                yield batch.select(names).set_column(names.index("factors"), "factors", from_matrix(mean))
-
-        return described.mapInArrow(blended, result.schema)
-
-
-def _place(described: DataFrame, rank: int) -> tuple[DataFrame, TraitMapping]:
-    described = materialize(described)
-    mapping = TraitMapping.fit(described.where("evidence > 0"), rank)
-    return mapping.blend(described), mapping
+    model = EmbeddingModel(users, ItemTable(items, n_programs, rank), facts)
+    return model.save(zone, user_traits=user_traits, item_traits=item_traits)
+
+
+def fit_trait_vectors(trained: DataFrame, n_attributes: int, rank: int) -> DataFrame:
+    """The ``factors`` of every ``trait``, however rare, whose sum over a row's ``traits`` guesses its factors.
+
+    This is ridge regression by backfitting: each attribute in turn gets the shrunken mean, per value, of what the
+    other attributes leave unexplained.
+    """
+    totals = expr("count(*) AS n"), expr(f"{vector_sum('factors', rank)} AS total")
+    kinds, vectors = materialize(trained.groupBy("traits").agg(*totals)), {}
+    for place in [*range(n_attributes)] * BACKFITTING_SWEEPS:
+        others = {other: table for other, table in vectors.items() if other != place}
+        rests = with_trait_sum(kinds, others, rank).selectExpr(
+            f"traits[{place}] AS trait", "n", "zip_with(total, trait_sum, (own, guess) -> own - n * guess) AS rest"
+        )
+        mean = f"transform({vector_sum('rest', rank)}, total -> total / (sum(n) + {double(RIDGE_PENALTY)}))"
+        vectors[place] = materialize(rests.groupBy("trait").agg(expr(f"{mean} AS factors")))
+    return materialize(reduce(DataFrame.union, vectors.values()))
+
+
+def _place(described: DataFrame, attributes: Mapping[str, str], rank: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with the evidence-weighted mean of their own and their guessed factors, and the traits' vectors."""
+    described, prior = materialize(described), double(PRIOR_EVIDENCE)
+    vectors = fit_trait_vectors(described.where("evidence > 0"), len(attributes), rank)
+    mean = f"zip_with(factors, trait_sum, (own, guess) -> (evidence * own + {prior} * guess) / (evidence + {prior}))"
+    guessed = with_trait_sum(described, dict.fromkeys(range(len(attributes)), vectors), rank)
+    placed = guessed.withColumn("factors", expr(f"coalesce({mean}, trait_sum)"))
+    return placed.drop("traits", "evidence", "trait_sum"), vectors

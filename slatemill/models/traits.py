@@ -1,17 +1,10 @@
-"""Attributes of users and programs as lists of ``name=value`` traits, and their numbering."""
-
-from __future__ import annotations
+"""Attributes of users and programs as lists of ``name=value`` traits, and the vectors that stand for them."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.functions import desc, expr
+from pyspark.sql import DataFrame
 
-from slatemill.functions.arrays import from_matrix
+from slatemill.operators.joins import lookup_join
 from slatemill.operators.popularity import NO_ITEMS
 
 USER_ATTRIBUTES = {"district": "district", "age_band": "age_band"}
@@ -31,37 +24,24 @@ def traits_of(attributes: Mapping[str, str]) -> str:
     return f"array({', '.join(traits)}) AS traits"
 
 
-def with_profiles(trained: DataFrame, profiles: DataFrame) -> DataFrame:
+def with_profiles(
+    trained: DataFrame, profiles: DataFrame, attributes: Mapping[str, str] = USER_ATTRIBUTES
+) -> DataFrame:
     """Trained users together with merely registered ones, with ``known_user`` and ``traits``."""
     others = [name for name in trained.columns if name != "seen"]
     return trained.join(profiles, "user_id", "full").selectExpr(
-        *others, "seen IS NOT NULL AS known_user", f"coalesce(seen, {NO_ITEMS}) AS seen", traits_of(USER_ATTRIBUTES)
+        *others, "seen IS NOT NULL AS known_user", f"coalesce(seen, {NO_ITEMS}) AS seen", traits_of(attributes)
     )
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """Numbers the most common traits from 0. All others share the last number, which bounds a model's size."""
-
-    traits: pa.Array
-
-    @classmethod
-    def fit(cls, described: DataFrame, max_traits: int, weight: str = "1") -> Vocabulary:
-        mentions = described.selectExpr("explode(traits) AS trait", f"{weight} AS weight")
-        counts = mentions.groupBy("trait").agg(expr("sum(weight) AS total"))
-        common = counts.orderBy(desc("total"), "trait").limit(max_traits)
-        return cls(common.toArrow().sort_by("trait")["trait"].combine_chunks())
-
-    @property
-    def size(self) -> int:
-        return len(self.traits) + 1
-
-    def encode(self, traits: pa.ListArray) -> np.ndarray:
-        """The numbers of a non-empty column of equally long trait lists, one row per list."""
-        codes = pc.index_in(traits.flatten(), self.traits).fill_null(len(self.traits))
-        return codes.to_numpy().reshape(len(traits), -1)
+def with_trait_sum(rows: DataFrame, vectors: Mapping[int, DataFrame], width: int) -> DataFrame:
+    """Add ``trait_sum``: over the places of ``traits`` that ``vectors`` names, the sum of that trait's ``factors``.
 
-    def table(self, spark: SparkSession, vectors: np.ndarray) -> DataFrame:
-        """Each trait with its row of ``vectors``; the trait is null for the shared last row."""
-        rows = pa.table({"trait": [*self.traits.to_pylist(), None], "factors": from_matrix(vectors.astype(float))})
-        return spark.createDataFrame(rows, "trait STRING, factors ARRAY<DOUBLE>").hint("rebalance")
+    A trait without a vector adds nothing.
+    """
+    joined, total = rows, f"array_repeat(0D, {width})"
+    for place, table in vectors.items():
+        joined = joined.withColumn("trait", joined["traits"][place])
+        joined = lookup_join(joined, table.selectExpr("trait", f"factors AS vector_{place}"), ["trait"], "left")
+        total = f"zip_with({total}, coalesce(vector_{place}, array()), (total, term) -> total + coalesce(term, 0))"
+    return joined.selectExpr(*rows.columns, f"{total} AS trait_sum")

@@ -4,55 +4,56 @@ The program tower reads a program's id and attributes. The user tower reads the
 of the programs in their history, so it needs no table of users and serves newcomers as well.
 
 Training predicts each train row from the rest of its user's history against the other rows of the minibatch
-(Yi et al., 2019), so its cost doesn't depend on the size of the catalogue. It is data-parallel: every task
-runs Adam over its share of a portion of the users, and after each portion the tasks' weights are averaged.
+(Yi et al., 2019). The weights are a table keyed by trait, so every trained program has an embedding of its own.
+Histories are dealt by hash into portions and shards. A shard is joined to the weights that it touches and runs Adam
+on those, and after each portion the shards' results are averaged. None of this depends on the number of tasks.
 """
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import asdict, dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from slatemill.errors import NotEnoughData
 from slatemill.functions.arrays import from_matrix, row_of_each_value, to_matrix
-from slatemill.models.distributed import ItemTable, Shared, sum_over_tasks, task_count
+from slatemill.functions.numeric import noise, vector_sum
+from slatemill.models.distributed import ItemTable
 from slatemill.models.embeddings import EmbeddingModel
 from slatemill.models.factorization import project
-from slatemill.models.traits import PROGRAM_ATTRIBUTES, USER_ATTRIBUTES, Vocabulary, traits_of, with_profiles
+from slatemill.models.traits import PROGRAM_ATTRIBUTES, USER_ATTRIBUTES, traits_of, with_profiles, with_trait_sum
 from slatemill.operators.joins import lookup_join
 from slatemill.operators.training_set import TrainingSet
-from slatemill.session import side_by_side
 from slatemill.sources.scratch import materialize
-from slatemill.sources.tables import frame_of
 from slatemill.sources.zones import Zone
 
-log = logging.getLogger(__name__)
-
-# The vocabularies bound the network. Programs too rare for an id of their own are known by their attributes.
-MAX_PROGRAM_TRAITS = 50_000
-MAX_USER_TRAITS = 5_000
-_TOWERS = ("user", "program")
+_PROGRAM_TRAITS = {"id": "item_id", **PROGRAM_ATTRIBUTES}
+_USER_TRAITS = {f"user_{name}": sql for name, sql in USER_ATTRIBUTES.items()}
+_USER, _PROGRAM = range(2)
+# The rows of each tower's two dense layers are kept in the table of weights too, under numbered traits.
+_LAYER_TRAIT = "layer="
+_N_LAYERS = 4
 
 
 @dataclass(frozen=True)
 class TowerParameters:
     width: int = 48
-    learning_rate: float = 0.01
-    rows_per_step: int = 384
+    learning_rate: float = 0.02
+    rows_per_step: int = 256
     # Long histories are cut into consecutive stretches of this many rows; every row is still trained on.
     stretch_length: int = 64
-    # Whole passes are made until each task has taken about this many steps, but at most max_passes.
-    steps_wanted: int = 400
-    max_passes: int = 5
-    # The tasks' copies of the network must not drift far apart before they are averaged.
-    steps_between_averages: int = 300
+    n_passes: int = 3
+    # Copies of the network that train side by side. A large log needs more, to keep the cluster busy.
+    n_shards: int = 4
+    # The copies must not drift far apart before they are averaged.
+    steps_between_averages: int = 500
     seed: int = 42
 
 
@@ -62,195 +63,166 @@ def fit_two_towers(
     """Train the encoders, embed all trained or registered users and all programs, and store it all."""
     if not training.n_entries:
         raise NotEnoughData("there are no train rows to fit")
-    spark = training.spark
     programs = training.programs.join(training.items.select("item_id", "confidence_sum"), "item_id", "left")
-    identity = traits_of({"id": "item_id", **PROGRAM_ATTRIBUTES})
-    programs = materialize(programs.selectExpr("item_id", identity, "coalesce(confidence_sum, 0D) AS demand"))
-    vocabularies = side_by_side(
-        spark,
-        lambda: Vocabulary.fit(profiles.selectExpr(traits_of(USER_ATTRIBUTES)), MAX_USER_TRAITS),
-        lambda: Vocabulary.fit(programs.where("demand > 0"), MAX_PROGRAM_TRAITS, "ceil(demand)"),
-    )
-    network = Network(dict(zip(_TOWERS, vocabularies)), parameters)
-    losses = _train(network, training, programs, profiles)
-
-    n_programs = programs.count()
-    embedded = materialize(_embed_programs(network, programs))
-    inputs = ItemTable(embedded.selectExpr("item_id", "tower_input AS factors"), n_programs, parameters.width)
-    items = ItemTable(embedded.select("item_id", "factors"), n_programs, parameters.width + 1)
-    weights = network.layers(network.weights)
-    dense = [{"layer": name, "weights": w.ravel().tolist()} for name, w in weights.items() if "traits" not in name]
-    users = _embed_users(network, training, profiles, inputs)
-    return EmbeddingModel(users, items, {**asdict(parameters), "losses": losses}).save(
-        zone,
-        layers=frame_of(spark, dense, "layer STRING, weights ARRAY<DOUBLE>"),
-        **{f"{t}_traits": network.vocabularies[t].table(spark, weights[f"{t}_traits"]) for t in _TOWERS},
+    programs = materialize(programs.selectExpr("item_id", traits_of(_PROGRAM_TRAITS), "confidence_sum AS demand"))
+    weights, width, n_programs = _train(training, programs, profiles, parameters), parameters.width, programs.count()
+    network = Network(weights.where(weights.trait.startswith(_LAYER_TRAIT)).toArrow())
+
+    def with_inputs(rows: DataFrame, attributes: dict[str, str]) -> DataFrame:
+        return with_trait_sum(rows, dict.fromkeys(range(len(attributes)), weights), width)
+
+    # Minibatches offer programs as often as they are in demand, so the towers learn appeal relative to demand.
+    # The last factor, which every user weighs by 1, puts the demand back.
+    programs = with_inputs(programs, _PROGRAM_TRAITS)
+    programs = materialize(programs.selectExpr("item_id", "trait_sum AS factors", "log1p(coalesce(demand, 0)) AS last"))
+    histories = training.histories.selectExpr("*", "array_repeat(1 / n_history, size(seen)) AS confidence")
+    means = project(histories, ItemTable(programs.drop("last"), n_programs, width), ["user_id", "seen"])
+    users = with_inputs(with_profiles(means, profiles, _USER_TRAITS), _USER_TRAITS).selectExpr(
+        "user_id", "known_user", "seen", "coalesce(zip_with(factors, trait_sum, (a, b) -> a + b), trait_sum) AS factors"
     )
+    items = ItemTable(_encoded(programs, network, _PROGRAM), n_programs, width + 1)
+    model = EmbeddingModel(_encoded(users.withColumn("last", expr("1D")), network, _USER), items, asdict(parameters))
+    return model.save(zone, weights=weights)
 
 
 class Network:
-    """Both towers: summed trait embeddings followed by one residual tanh layer. Weights are one vector."""
-
-    def __init__(self, vocabularies: dict[str, Vocabulary], parameters: TowerParameters):
-        self.vocabularies = vocabularies
-        self.parameters = parameters
-        self.heights = {}
-        for tower in _TOWERS:
-            self.heights[f"{tower}_traits"] = vocabularies[tower].size
-            self.heights[f"{tower}_hidden"] = self.heights[f"{tower}_output"] = parameters.width
-        n_weights = sum(self.heights.values()) * parameters.width
-        self.weights = 0.05 * np.random.default_rng(parameters.seed).standard_normal(n_weights, np.float32)
-
-    def layers(self, vector: np.ndarray) -> dict[str, np.ndarray]:
-        """Views of a vector of weights, or of gradients, as named matrices."""
-        ends = np.cumsum(list(self.heights.values()))
-        return dict(zip(self.heights, np.split(vector.reshape(-1, self.parameters.width), ends[:-1])))
-
-    def embed(self, tower: str, codes: np.ndarray) -> np.ndarray:
-        return self.layers(self.weights)[f"{tower}_traits"][codes].sum(axis=1)
-
-    def encode(self, tower: str, inputs: np.ndarray) -> tuple[np.ndarray, Callable]:
-        """A tower's outputs, and the function that takes their gradient back to the inputs."""
-        layers = self.layers(self.weights)
-        to_hidden, to_output = layers[f"{tower}_hidden"], layers[f"{tower}_output"]
+    """Some rows of the weights. Each tower sums trait embeddings and then applies one residual tanh layer."""
+
+    def __init__(self, rows: pa.Table):
+        rows = rows.sort_by("trait")
+        self.traits, self.weights = rows["trait"].combine_chunks(), to_matrix(rows["factors"]).copy()
+        self._layer_rows = np.flatnonzero(pc.starts_with(self.traits, _LAYER_TRAIT))
+
+    def codes(self, traits: pa.ListArray) -> np.ndarray:
+        """The rows of the weights that a non-empty column of equally long trait lists names."""
+        return pc.index_in(traits.flatten(), self.traits).to_numpy().reshape(len(traits), -1)
+
+    def encode(self, tower: int, inputs: np.ndarray) -> tuple[np.ndarray, Callable]:
+        """A tower's outputs, and the function that takes their gradient back to the inputs and the layers."""
+        to_hidden, to_output = self.weights[self._layer_rows.reshape(2, 2, -1)[tower]]
         hidden = np.tanh(inputs @ to_hidden)
 
-        def backward(d_outputs: np.ndarray, gradients: dict[str, np.ndarray]) -> np.ndarray:
+        def backward(d_outputs: np.ndarray) -> tuple[np.ndarray, ...]:
             d_hidden = (d_outputs @ to_output.T) * (1 - hidden**2)
-            gradients[f"{tower}_output"] += hidden.T @ d_outputs
-            gradients[f"{tower}_hidden"] += inputs.T @ d_hidden
-            return d_outputs + d_hidden @ to_hidden.T
+            return d_outputs + d_hidden @ to_hidden.T, inputs.T @ d_hidden, hidden.T @ d_outputs
 
         return inputs + hidden @ to_output, backward
 
     def loss_and_gradient(
         self, offsets: np.ndarray, program_codes: np.ndarray, user_codes: np.ndarray
-    ) -> tuple[float, np.ndarray]:
-        """The summed softmax loss of picking each row's program, given the other rows of its stretch."""
+    ) -> tuple[float, np.ndarray, np.ndarray]:
+        """The summed softmax loss of picking each row's program, given the other rows of its stretch, with the
+        rows of the weights that it depends on and its gradient in those.
+        """
         stretch = row_of_each_value(offsets)
-        together = stretch[:, None] == stretch
-        np.fill_diagonal(together, False)
+        others = ~np.eye(len(stretch), dtype=bool)
+        together = (stretch[:, None] == stretch) & others
         mean_of_others = together / np.maximum(np.diff(offsets) - 1, 1).astype(self.weights.dtype)[stretch, None]
+        # No program of a row's own stretch counts against it, whoever else brings that program into the minibatch.
+        in_stretch = np.logical_or.reduceat(program_codes[:, :1] == program_codes[:, 0], offsets[:-1])
 
-        programs = self.embed("program", program_codes)
-        users, user_backward = self.encode("user", mean_of_others @ programs + self.embed("user", user_codes)[stretch])
-        targets, program_backward = self.encode("program", programs)
-        logits = np.where(together, -np.inf, users @ targets.T)
+        programs, own = self.weights[program_codes].sum(axis=1), self.weights[user_codes].sum(axis=1)
+        users, user_backward = self.encode(_USER, mean_of_others @ programs + own[stretch])
+        targets, program_backward = self.encode(_PROGRAM, programs)
+        logits = np.where(in_stretch[stretch] & others, -np.inf, users @ targets.T)
         chances = np.exp(logits - logits.max(axis=1, keepdims=True))
         chances /= chances.sum(axis=1, keepdims=True)
         loss = -np.log(chances.diagonal() + 1e-30).sum()
 
-        d_logits = chances - np.eye(len(chances), dtype=chances.dtype)
-        gradient = np.zeros_like(self.weights)
-        layers = self.layers(gradient)
-        d_users = user_backward(d_logits @ targets, layers)
-        d_programs = program_backward(d_logits.T @ users, layers) + mean_of_others.T @ d_users
-        _add_to_rows(layers["user_traits"], user_codes[stretch], d_users)
-        _add_to_rows(layers["program_traits"], program_codes, d_programs)
-        return float(loss), gradient
-
-
-def _add_to_rows(table: np.ndarray, codes: np.ndarray, vectors: np.ndarray) -> None:
-    """Add each of ``vectors`` to all rows of ``table`` that its row of ``codes`` names."""
-    cells = codes[:, :, None].astype(np.int64) * table.shape[1] + np.arange(table.shape[1])
-    np.add.at(table.reshape(-1), cells.ravel(), np.repeat(vectors, codes.shape[1], axis=0).ravel())
-
-
-def _train(network: Network, training: TrainingSet, programs: DataFrame, profiles: DataFrame) -> list[float]:
-    """Pass over all train rows, one portion after another, and return the mean loss of each portion."""
-    parameters = network.parameters
-    n_tasks = task_count(training.spark, training.n_entries)
-    steps_per_pass = training.n_entries / n_tasks / parameters.rows_per_step
-    n_passes = min(parameters.max_passes, math.ceil(parameters.steps_wanted / steps_per_pass))
-    n_portions = math.ceil(steps_per_pass / parameters.steps_between_averages)
-
+        d_logits = chances - ~others
+        d_users, *d_user_layers = user_backward(d_logits @ targets)
+        d_programs, *d_program_layers = program_backward(d_logits.T @ users)
+        terms = [
+            np.repeat(np.add.reduceat(d_users, offsets[:-1]), user_codes.shape[1], axis=0),
+            np.repeat(d_programs + mean_of_others.T @ d_users, program_codes.shape[1], axis=0),
+        ]
+        rows = np.concatenate([user_codes.ravel(), program_codes.ravel(), self._layer_rows])
+        return float(loss), *_summed_by_row(rows, np.concatenate([*terms, *d_user_layers, *d_program_layers]))
+
+    def train(self, stretches: pa.Table, parameters: TowerParameters) -> None:
+        """One pass of Adam over the stretches. A step changes only the rows that its minibatch names."""
+        programs = stretches["programs"].combine_chunks()
+        offsets = programs.offsets.to_numpy()
+        program_codes, user_codes = self.codes(programs.flatten()), self.codes(stretches["traits"].combine_chunks())
+        cuts = np.unique([*np.searchsorted(offsets, range(0, offsets[-1], parameters.rows_per_step)), len(stretches)])
+
+        momentum, energy = np.zeros_like(self.weights), np.zeros_like(self.weights)
+        for step, (first, end) in enumerate(pairwise(cuts), start=1):
+            own = offsets[first : end + 1]
+            minibatch = own - own[0], program_codes[own[0] : own[-1]], user_codes[first:end]
+            _, rows, gradient = self.loss_and_gradient(*minibatch)
+            momentum[rows] += 0.1 * (gradient - momentum[rows])
+            energy[rows] += 0.001 * (gradient**2 - energy[rows])
+            rate = parameters.learning_rate * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+            self.weights[rows] -= rate * momentum[rows] / (np.sqrt(energy[rows]) + 1e-4)
+
+
+def _summed_by_row(rows: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows``, and for each the sum of its ``vectors``."""
+    distinct, places = np.unique(rows, return_inverse=True)
+    sums = np.zeros((len(distinct), vectors.shape[1]), vectors.dtype)
+    np.add.at(sums.reshape(-1), (places[:, None] * sums.shape[1] + np.arange(sums.shape[1])).ravel(), vectors.ravel())
+    return distinct, sums
+
+
+def _train(training: TrainingSet, programs: DataFrame, profiles: DataFrame, parameters: TowerParameters) -> DataFrame:
+    """The ``factors`` of every ``trait`` after all passes over the train rows."""
+    rows_per_portion = parameters.n_shards * parameters.steps_between_averages * parameters.rows_per_step
+    n_portions = math.ceil(training.n_entries / rows_per_portion)
+    stretches = _stretches(training, programs, profiles, parameters).selectExpr(
+        "*", f"pmod(hash(draw), {parameters.n_shards}) AS shard", f"pmod(draw, {n_portions}) AS portion"
+    )
+    stretches = materialize(stretches.hint("rebalance", "portion", "shard"), partition_by="portion")
+
+    def train_shard(own: pa.Table, touched: pa.Table) -> pa.Table:
+        network = Network(touched)
+        network.train(own.sort_by("draw"), parameters)
+        n_uses = touched.sort_by("trait")["count"]
+        return pa.table({"trait": network.traits, "n_uses": n_uses, "factors": from_matrix(network.weights)})
+
+    numbers = f"sequence(1, {_N_LAYERS * parameters.width})"
+    layer_traits = f"explode(transform({numbers}, n -> format_string('{_LAYER_TRAIT}%06d', n))) AS trait"
+
+    def uses(some: DataFrame) -> DataFrame:
+        mentions = some.selectExpr("shard", "explode(concat(traits, flatten(programs))) AS trait")
+        return mentions.union(some.select("shard").distinct().selectExpr("shard", layer_traits))
+
+    start = f"CAST({noise(parameters.seed, 'trait', parameters.width, 0.08)} AS ARRAY<FLOAT>) AS factors"
+    weights = materialize(uses(stretches).select("trait").distinct().selectExpr("trait", start))
+    mean = f"transform({vector_sum('n_uses * factors', parameters.width)}, total -> float(total / sum(n_uses)))"
+    for number in [*range(n_portions)] * parameters.n_passes:
+        portion = stretches.where(f"portion = {number}")
+        touched = uses(portion).groupBy("shard", "trait").count().join(weights, "trait")
+        shards = portion.groupBy("shard").cogroup(touched.withColumnRenamed("shard", "asker").groupBy("asker"))
+        trained = shards.applyInArrow(train_shard, "trait STRING, n_uses BIGINT, factors ARRAY<FLOAT>")
+        averaged = trained.withColumn("n_uses", expr("double(n_uses)")).groupBy("trait").agg(expr(f"{mean} AS mean"))
+        weights = weights.join(averaged, "trait", "left").selectExpr("trait", "coalesce(mean, factors) AS factors")
+        weights = materialize(weights)
+    return weights
+
+
+def _stretches(
+    training: TrainingSet, programs: DataFrame, profiles: DataFrame, parameters: TowerParameters
+) -> DataFrame:
+    """Each stretch of a history with a seeded ``draw``, the user's ``traits`` and those of its ``programs``."""
     described = training.histories.join(profiles, "user_id", "left")
-    rows = described.selectExpr("user_id", traits_of(USER_ATTRIBUTES), "posexplode(seen) AS (place, item_id)")
+    rows = described.selectExpr("user_id", traits_of(_USER_TRAITS), "posexplode(seen) AS (place, item_id)")
     draw = f"xxhash64({parameters.seed}L, user_id, place div {parameters.stretch_length}) AS draw"
-    dealt = rows.selectExpr("*", draw).repartition(n_tasks, "draw")
-    stretches = materialize(
-        lookup_join(dealt, programs.selectExpr("item_id", "traits AS program"), ["item_id"])
+    return (
+        lookup_join(rows.selectExpr("*", draw), programs.selectExpr("item_id", "traits AS program"), ["item_id"])
         .groupBy("draw", "traits")
         .agg(expr("sort_array(collect_list(struct(place, program))).program AS programs"))
-        .selectExpr("*", f"pmod(draw, {n_portions}) AS portion")
-        .sortWithinPartitions("portion", "draw")
-        .drop("draw")
     )
-    portions = [stretches.where(f"portion = {number}") for number in range(n_portions)]
-    losses = [_train_and_average(network, portion, n_tasks) for portion in portions * n_passes]
-    log.info("two-tower losses: %s", losses)
-    return losses
-
-
-def _train_and_average(network: Network, stretches: DataFrame, n_tasks: int) -> float:
-    """Train a copy in every task, set the weights to the copies' row-weighted mean and return the mean loss."""
-    shared = Shared(stretches.sparkSession, network)
-
-    def train_shard(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-        local = shared.load()
-        momentum, energy = np.zeros_like(local.weights), np.zeros_like(local.weights)
-        n_rows, total_loss = 0, 0.0
-        for step, minibatch in enumerate(_minibatches(batches, local), start=1):
-            loss, gradient = local.loss_and_gradient(*minibatch)
-            momentum += 0.1 * (gradient - momentum)
-            energy += 0.001 * (gradient**2 - energy)
-            rate = local.parameters.learning_rate * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-            local.weights -= rate * momentum / (np.sqrt(energy) + 1e-4)
-            n_rows, total_loss = n_rows + len(minibatch[1]), total_loss + loss
-        return np.concatenate([[n_rows, total_loss], n_rows * local.weights.astype(float)])
-
-    with shared:
-        sums = sum_over_tasks(stretches, train_shard, network.weights.size + 2, n_tasks)
-    network.weights = (sums[2:] / sums[0]).astype(np.float32)
-    return float(sums[1] / sums[0])
-
-
-def _minibatches(batches: Iterable[pa.RecordBatch], network: Network) -> Iterator[tuple[np.ndarray, ...]]:
-    for batch in batches:
-        offsets = batch["programs"].offsets.to_numpy()
-        offsets = offsets - offsets[0]
-        program_codes = network.vocabularies["program"].encode(batch["programs"].flatten())
-        user_codes = network.vocabularies["user"].encode(batch["traits"])
-        starts = np.searchsorted(offsets, np.arange(0, offsets[-1], network.parameters.rows_per_step))
-        cuts = np.unique([*starts, len(batch)])
-        for first, end in zip(cuts, cuts[1:]):
-            rows = slice(offsets[first], offsets[end])
-            yield offsets[first : end + 1] - offsets[first], program_codes[rows], user_codes[first:end]
-
-
-def _embed_programs(network: Network, programs: DataFrame) -> DataFrame:
-    """Each program's ``tower_input`` and final ``factors``.
-
-    Minibatches offer programs as often as they are in demand, so the towers learn appeal relative to demand.
-    The last factor, which every user weighs by 1, puts the demand back.
-    """
-    shared = Shared(programs.sparkSession, network)
-
-    def embed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        local = shared.load()
-        for batch in batches:
-            inputs = local.embed("program", local.vocabularies["program"].encode(batch["traits"]))
-            factors = np.column_stack([local.encode("program", inputs)[0], np.log1p(batch["demand"])])
-            vectors = {"tower_input": from_matrix(inputs.astype(float)), "factors": from_matrix(factors)}
-            yield pa.record_batch({"item_id": batch["item_id"], **vectors})
-
-    return programs.mapInArrow(embed, "item_id BIGINT, tower_input ARRAY<DOUBLE>, factors ARRAY<DOUBLE>")
 
 
-def _embed_users(network: Network, training: TrainingSet, profiles: DataFrame, inputs: ItemTable) -> DataFrame:
-    rows = training.histories.selectExpr("user_id", "seen", "array_repeat(1 / n_history, size(seen)) AS confidence")
-    no_history = f"array_repeat(0D, {inputs.width})"
-    described = with_profiles(project(rows, inputs, ["user_id", "seen"]), profiles).selectExpr(
-        "user_id", "known_user", "seen", f"coalesce(factors, {no_history}) AS factors", "traits"
-    )
-    shared = Shared(training.spark, network)
+def _encoded(rows: DataFrame, network: Network, tower: int) -> DataFrame:
+    """Replace the inputs in ``factors`` by the tower's outputs, followed by the value of ``last``."""
+    result = rows.drop("last")
+    names = result.columns
 
-    def embed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        local = shared.load()
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = local.embed("user", local.vocabularies["user"].encode(batch["traits"]))
-            encoded = local.encode("user", to_matrix(batch["factors"]) + own)[0]
-            factors = from_matrix(np.column_stack([encoded, np.ones(len(batch))]))
-            yield batch.drop_columns("traits").set_column(3, "factors", factors)
+            factors = np.column_stack([network.encode(tower, to_matrix(batch["factors"]))[0], batch["last"]])
+            yield batch.select(names).set_column(names.index("factors"), "factors", from_matrix(factors))
 
-    return described.mapInArrow(embed, described.drop("traits").schema)
+    return rows.mapInArrow(encode, result.schema.toNullable())

@@ -9,6 +9,7 @@ from slatemill.operators.joins import lookup_join
 from slatemill.sources.scratch import materialize
 
 ARMS = ("control", "treatment")
+TEAMS = ("incumbent", "challenger")
 
 
 def arm_lift(feedback: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -109,3 +110,39 @@ def position_corrected_clicks(feedback: DataFrame, min_propensity: float = 0.05)
             expr("try_divide(sum(clicked / propensity), sum(shown)) AS corrected_rate"),
         )
     )
+
+
+def interleaving_winners(lists: DataFrame, feedback: DataFrame, z_needed: float = 1.96) -> DataFrame:
+    """Per interleaving trial: each team's credits and wins, and the winner by a sign test over the users.
+
+    An entry earns its team one credit if it was clicked at all once served, and a user is won by the team with
+    more credits. So neither endless clicking nor one busy user can decide a trial.
+    """
+    entry = ["trial_id", "user_id", "item_id"]
+    entries = lists.groupBy(entry).agg(expr("min_by(struct(team, served_at), slate_rank) AS first"))
+    entries = materialize(entries.select(*entry, "first.*"))
+    clicks = feedback.where("event_kind = 'click'").select("event_id", *entry, "occurred_at").distinct()
+    credited = f"IF(team IN {TEAMS} AND served_at <= occurred_at, team, 'nobody') AS credited"
+    outcomes = lookup_join(clicks, entries, entry, "left").selectExpr(*entry, credited)
+    per_user = (
+        outcomes.union(entries.selectExpr(*entry, "NULL"))
+        .groupBy(*entry, "credited")
+        .count()
+        .groupBy("trial_id", "user_id")
+        .agg(
+            expr("bool_or(credited IS NULL) AS is_listed"),
+            expr("sum(IF(credited = 'nobody', count, 0)) AS n_uncredited"),
+            *[expr(f"count_if(credited = '{team}') AS {team}") for team in TEAMS],
+        )
+    )
+    trials = per_user.groupBy("trial_id").agg(
+        expr("count_if(is_listed) AS n_users"),
+        expr("sum(n_uncredited) AS n_uncredited"),
+        *[expr(f"sum({team}) AS {team}_credits") for team in TEAMS],
+        expr("count_if(incumbent > challenger) AS incumbent_wins"),
+        expr("count_if(challenger > incumbent) AS challenger_wins"),
+        expr("count_if(incumbent = challenger AND incumbent > 0) AS n_ties"),
+    )
+    z_score = "try_divide(challenger_wins - incumbent_wins, sqrt(challenger_wins + incumbent_wins)) AS z_score"
+    winner = f"IF(abs(z_score) >= {double(z_needed)}, IF(z_score > 0, 'challenger', 'incumbent'), 'undecided')"
+    return trials.where("n_users > 0").selectExpr("*", z_score).selectExpr("*", f"{winner} AS winner")

@@ -24,8 +24,10 @@ from slatemill.operators.served import SLATE, served_lists
 from slatemill.session import side_by_side
 from slatemill.sources.scratch import materialize
 
+HORIZON_DAYS = 7
 
-def live_accuracy(served: DataFrame, clean: DataFrame, k: int, horizon_days: int = 7) -> DataFrame:
+
+def live_accuracy(served: DataFrame, clean: DataFrame, k: int, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Per batch, mean ranking metrics at ``k`` against what each user engaged with within the horizon."""
     horizon = horizon_days * MICROS_PER_DAY
     period = period_number("at", horizon)
@@ -51,7 +53,7 @@ def live_accuracy(served: DataFrame, clean: DataFrame, k: int, horizon_days: int
     )
 
 
-def prompted_share(served: DataFrame, clean: DataFrame, horizon_days: int = 7) -> DataFrame:
+def prompted_share(served: DataFrame, clean: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Per UTC day: the interactions of recently served users, and the share that follows a recommendation."""
     horizon = horizon_days * MICROS_PER_DAY
     rows = _around_serving(clean, served, horizon_days)

@@ -5,18 +5,23 @@ from pyspark.sql.functions import expr
 
 from slatemill.functions.clock import SECONDS_PER_DAY, utc_day_of_seconds
 from slatemill.monitoring.drift import DRIFT_THRESHOLD, stability_index
+from slatemill.monitoring.outcomes import HORIZON_DAYS, live_accuracy
+from slatemill.operators.catalogue import ATTRIBUTES, apply_changes, initial_records, listed_programs
 from slatemill.operators.features import with_category
 from slatemill.settings import Settings
 from slatemill.sources.tables import frame_of
 
-# The value at which each trigger fires: days for the schedule, shares of the catalogue, and stability indexes.
+# The value at which each trigger fires: days, shares of the catalogue, stability indexes, and a share of quality.
 THRESHOLDS = {
     "schedule": 7.0,
     "catalogue_update": 0.1,
     "season_launch": 0.1,
     "rating_drift": DRIFT_THRESHOLD,
     "category_drift": DRIFT_THRESHOLD,
+    "quality_drop": 0.2,
 }
+# A drop in quality counts once it has lasted for this many batches.
+SUSTAINED_BATCHES = 2
 
 
 def last_training_ts(registry: DataFrame, settings: Settings) -> int:
@@ -26,20 +31,53 @@ def last_training_ts(registry: DataFrame, settings: Settings) -> int:
     return first_entered.selectExpr("coalesce(max(ts), 0)").first()[0]
 
 
+def catalogue_turnover(programs: DataFrame, changes: DataFrame, since_ts: int, now_ts: int) -> DataFrame:
+    """How the catalogue at ``now_ts`` differs from that before ``since_ts``; later edits play no part.
+
+    ``catalogue_update`` is the share of the programs in either that were added, removed or altered, and
+    ``season_launch`` the share of today's programs that have opened since.
+    """
+
+    def catalogue(condition: str, name: str) -> DataFrame:
+        records = apply_changes(initial_records(programs), changes.where(condition))
+        return listed_programs(records).selectExpr("item_id", f"struct({', '.join(ATTRIBUTES)}) AS {name}")
+
+    before = catalogue(f"changed_at < timestamp_seconds({since_ts})", "before")
+    today = catalogue(f"changed_at <= timestamp_seconds({now_ts})", "today")
+    since, now = utc_day_of_seconds(f"{since_ts}L"), utc_day_of_seconds(f"{now_ts}L")
+    n_opened = f"count_if(today.valid_from > {since} AND today.valid_from <= {now})"
+    return before.join(today, "item_id", "full").selectExpr(
+        "avg(IF(before <=> today, 0, 1)) AS catalogue_update", f"try_divide({n_opened}, count(today)) AS season_launch"
+    )
+
+
+def quality_drop(served: DataFrame, clean: DataFrame, settings: Settings) -> DataFrame:
+    """The share of the earlier batches' mean live NDCG that even the best of the latest batches falls short by.
+
+    Only batches whose users have had the whole horizon to respond are judged; with too few, it is null.
+    """
+    ages = served.groupBy("batch_id").agg(expr("max(generated_at) AS generated_at"))
+    ripe = ages.where(f"generated_at <= timestamp_seconds({settings.run_ts - HORIZON_DAYS * SECONDS_PER_DAY})")
+    judged = live_accuracy(served, clean, settings.k).where("ndcg IS NOT NULL").join(ripe, "batch_id")
+    newest_first = "sort_array(collect_list(struct(generated_at, batch_id, ndcg)), false).ndcg"
+    parted = judged.selectExpr(
+        f"array_max(slice({newest_first}, 1, {SUSTAINED_BATCHES})) AS latest",
+        f"slice({newest_first}, {SUSTAINED_BATCHES + 1}, int(count(*))) AS earlier",
+    )
+    usual = "try_divide(aggregate(earlier, 0D, (total, ndcg) -> total + ndcg), size(earlier))"
+    return parted.selectExpr(f"1 - try_divide(latest, {usual}) AS quality_drop")
+
+
 def triggers_since(
-    trained_ts: int, clean: DataFrame, programs: DataFrame, changes: DataFrame, settings: Settings
+    trained_ts: int, clean: DataFrame, programs: DataFrame, changes: DataFrame, served: DataFrame, settings: Settings
 ) -> DataFrame:
     """One row per trigger: what was ``observed`` since the last training, and whether that has ``fired`` it."""
-    since, now = utc_day_of_seconds(f"{trained_ts}L"), utc_day_of_seconds(f"{settings.run_ts}L")
-    edits = changes.where(f"unix_seconds(changed_at) >= {trained_ts}").selectExpr("item_id", "true AS is_edited")
-    of_catalogue = programs.join(edits.distinct(), "item_id", "left").selectExpr(
-        f"{settings.run_ts - trained_ts} / {SECONDS_PER_DAY} AS schedule",
-        "avg(IF(is_edited, 1, 0)) AS catalogue_update",
-        f"avg(IF(valid_from > {since} AND valid_from <= {now}, 1, 0)) AS season_launch",
-    )
+    schedule = f"{settings.run_ts - trained_ts} / {SECONDS_PER_DAY} AS schedule"
+    of_catalogue = catalogue_turnover(programs, changes, trained_ts, settings.run_ts).selectExpr("*", schedule)
     periods = with_category(clean, programs).selectExpr("*", f"nullif(event_ts >= {trained_ts}, false) AS is_recent")
     of_drift = stability_index(periods, ["rating", "category"], "is_recent").selectExpr("feature || '_drift'", "psi")
-    observed = of_catalogue.unpivot([], None, "trigger_name", "observed").union(of_drift)
+    of_quality = quality_drop(served, clean, settings).selectExpr("'quality_drop'", "quality_drop")
+    observed = of_catalogue.unpivot([], None, "trigger_name", "observed").union(of_drift).union(of_quality)
 
     thresholds = [{"trigger_name": name, "threshold": value} for name, value in THRESHOLDS.items()]
     return (

@@ -8,7 +8,7 @@ from slatemill.operators.features import with_category
 from slatemill.operators.joins import lookup_join
 from slatemill.operators.pairs import PAIR
 from slatemill.operators.quality import EVENT
-from slatemill.operators.rules import is_on_offer
+from slatemill.operators.rules import is_on_offer, served_while_suppressed
 from slatemill.operators.running import totals_as_of
 from slatemill.operators.served import ENTRY, SLATE, served_entries, served_lists
 from slatemill.sources.scratch import materialize
@@ -119,24 +119,34 @@ def already_engaged(served: DataFrame, valid: DataFrame) -> DataFrame:
     )
 
 
-def guardrail_breaches(served: DataFrame, valid: DataFrame, programs: DataFrame, per_category: int = 3) -> DataFrame:
-    """Per batch, how many slates break each acceptance rule, and how many keep them all."""
+def guardrail_breaches(
+    served: DataFrame, valid: DataFrame, programs: DataFrame, suppressions: DataFrame, per_category: int = 3
+) -> DataFrame:
+    """Per batch, how many slates break each acceptance rule, and how many keep them all.
+
+    As at the post-scoring gate, a slate is repeating if an item has two rows in it, even identical ones.
+    """
     terms = programs.selectExpr("item_id", "banned", "valid_from", "valid_to", "true AS is_listed")
     is_eligible = f"is_listed AND {is_on_offer(utc_day('generated_at'))}"
     per_category_of_slate = (
         lookup_join(served_entries(served), terms, ["item_id"], "left")
         .groupBy(*SLATE, "category")
         .agg(
-            expr("bool_or(last_rank > served_rank) AS repeating"),
+            expr("bool_or(n_rows > 1) AS repeating"),
             expr(f"bool_or(({is_eligible}) IS NOT TRUE) AS ineligible"),
             expr(f"count(*) > {per_category} AS one_sided"),
         )
     )
-    findings = per_category_of_slate.unionByName(
-        already_engaged(served, valid).selectExpr(*SLATE, "was_known AS already_engaged"), allowMissingColumns=True
-    ).unionByName(staleness(served).select(*SLATE, "stale"), allowMissingColumns=True)
-
-    rules = ("repeating", "ineligible", "one_sided", "already_engaged", "stale")
+    barred = served_while_suppressed(served.select(*SLATE, "generated_at"), suppressions)
+    findings = per_category_of_slate
+    for more in (
+        already_engaged(served, valid).selectExpr(*SLATE, "was_known AS already_engaged"),
+        staleness(served).select(*SLATE, "stale"),
+        barred.selectExpr(*SLATE, "true AS suppressed"),
+    ):
+        findings = findings.unionByName(more, allowMissingColumns=True)
+
+    rules = ("repeating", "ineligible", "one_sided", "already_engaged", "stale", "suppressed")
     per_slate = findings.groupBy(*SLATE).agg(*[expr(f"bool_or({rule}) IS TRUE AS {rule}") for rule in rules])
     return per_slate.groupBy("batch_id").agg(
         expr("count(*) AS n_slates"),

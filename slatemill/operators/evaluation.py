@@ -21,20 +21,29 @@ OVERALL_COLUMNS = ["n_eval_users", "precision", "recall", "map", "ndcg"]
 COLD_COLUMNS = ["cold_threshold", "n_cold_users", "cold_precision", "cold_recall", "cold_ndcg"]
 
 
-def judge(slates: DataFrame, truth: DataFrame) -> DataFrame:
-    """The slates of evaluated users, with ``hit_ranks``, ``n_truth`` and ``n_history``."""
-    return (
-        slates.select("model", "user_id", "slate")
-        .join(truth, "user_id")
-        .selectExpr(
-            "model",
-            "user_id",
-            "slate",
-            "n_history",
-            "CAST(size(truth) AS BIGINT) AS n_truth",
-            f"{ranking.hit_ranks('slate', 'truth')} AS hit_ranks",
+def judge(slates: DataFrame, items: DataFrame, k: int) -> DataFrame:
+    """Per slate of an evaluated user: ``n_history``, ``n_truth``, ``hit_ranks``, and of ranks 1 to ``k`` the items
+    ``shown`` and their ``diversity``. A user's truth is those of their ``held_out`` items that are among ``items``.
+
+    Diversity is the share of a slate's item pairs that differ in category.
+    """
+    mention = "struct(i AS item_id, array_contains(held_out, i) AS is_held_out, array_position(slate, i) AS place)"
+    mentions = f"inline_outer(transform(array_union(held_out, slice(slate, 1, {k})), i -> {mention}))"
+    mentioned = slates.where("size(held_out) > 0").selectExpr("model", "user_id", "n_history", mentions)
+    is_truth, is_shown = "is_held_out AND category IS NOT NULL", f"place BETWEEN 1 AND {k}"
+    judged = (
+        lookup_join(mentioned, items.select("item_id", "category"), ["item_id"], "left")
+        .groupBy("user_id", "model", "n_history")
+        .agg(
+            expr(f"count_if({is_truth}) AS n_truth"),
+            expr(f"sort_array(collect_list(IF({is_truth} AND place > 0, place, NULL))) AS hit_ranks"),
+            expr(f"collect_list(IF({is_shown}, item_id, NULL)) AS shown"),
+            expr(f"collect_list(IF({is_shown}, xxhash64(category), NULL)) AS kinds"),
         )
     )
+    n_unlike = "aggregate(kinds, 0, (total, kind) -> total + size(array_remove(kinds, kind)))"
+    diversity = f"coalesce(try_divide({n_unlike}, size(kinds) * (size(kinds) - 1)), 0D)"
+    return judged.where("n_truth > 0").withColumn("diversity", expr(diversity)).drop("kinds")
 
 
 def user_metrics(judged: DataFrame, k: int) -> DataFrame:
@@ -82,41 +91,20 @@ def accuracy(judged: DataFrame, ks: Sequence[int]) -> DataFrame:
     )
 
 
-def variety(judged: DataFrame, items: DataFrame, k: int) -> DataFrame:
-    """Per model, over ranks 1 to ``k``: the items reached, their share of ``items``, and mean diversity.
-
-    Diversity is the share of a slate's item pairs that differ in category. It needs no pairs: a category
-    with c of the slate's n items is the first in c * (n - c) of the n * (n - 1) ordered ones.
-    """
-    entries = f"posexplode_outer(slice(slate, 1, {k})) AS (place, item_id)"
-    shown = judged.selectExpr("model", "user_id", f"least(size(slate), {k}L) AS n", entries)
-    reach = shown.groupBy("model").agg(
-        expr("count(DISTINCT item_id) AS n_recommended"), expr("count_if(coalesce(place, 0) = 0) AS n_users")
-    )
-    unlike = (
-        lookup_join(shown, items.select("item_id", "category"), ["item_id"], "left")
-        .groupBy("model", "user_id", "n", "category")
-        .agg(expr("count(*) AS c"))
-        .groupBy("model")
-        .agg(expr("sum(IF(n < 2, 0D, c * (n - c) / (n * (n - 1)))) AS diversity_sum"))
-    )
-    return (
-        reach.join(unlike, "model")
-        .withColumn("n_items", items.selectExpr("count(*)").scalar())
-        .selectExpr(
-            "model",
-            "n_recommended",
-            f"{rounded('n_recommended / n_items')} AS coverage",
-            f"{rounded('diversity_sum / n_users')} AS diversity",
-        )
+def variety(judged: DataFrame, n_items: int) -> DataFrame:
+    """Per model: the items that judged slates reach, their share of all ``n_items``, and mean diversity."""
+    shown = judged.selectExpr("model", "diversity", "posexplode_outer(shown) AS (place, item_id)")
+    return shown.groupBy("model").agg(
+        expr("count(DISTINCT item_id) AS n_recommended"),
+        expr(f"{rounded(f'count(DISTINCT item_id) / {max(n_items, 1)}')} AS coverage"),
+        expr(f"{rounded('avg(IF(place > 0, NULL, diversity))')} AS diversity"),
     )
 
 
 def metric_suite(slates: DataFrame, training: TrainingSet, settings: Settings) -> DataFrame:
     """All metrics per model and k. Variety and the cold slice are given at the headline k only."""
-    judged = materialize(judge(slates, training.truth))
-    measures = accuracy(judged, settings.evaluated_ks)
-    measures = measures.join(variety(judged, training.items, settings.k), "model")
+    judged = materialize(judge(training.with_holdout(slates), training.items, settings.k))
+    measures = accuracy(judged, settings.evaluated_ks).join(variety(judged, training.n_items), "model")
     headline = ["coverage", "diversity", *COLD_COLUMNS]
     return measures.selectExpr(
         "model", "k", *OVERALL_COLUMNS, *[f"IF(k = {settings.k}, {name}, NULL) AS {name}" for name in headline]

@@ -5,8 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql import Column, DataFrame
+from pyspark.sql.functions import expr, lit
 
 from slatemill.functions.clock import SECONDS_PER_DAY
 from slatemill.functions.numeric import double, rounded
@@ -15,6 +15,9 @@ from slatemill.operators.pairs import holdout_order, train_size
 from slatemill.operators.running import number_rows
 from slatemill.settings import Settings
 
+# Matrix entries are hashed with their confidence at 4 decimals and combined by XOR, which needs no order.
+ENTRIES_DIGEST = f"bit_xor(xxhash64(user_id, item_id, {rounded('confidence', 4)}))"
+
 
 @dataclass(frozen=True)
 class ConfidenceScale:
@@ -141,28 +144,31 @@ def category_vocabulary(programs: DataFrame) -> DataFrame:
 def item_content_table(trained: DataFrame, programs: DataFrame) -> DataFrame:
     """The category of each program that occurs in ``trained``, one-hot over the whole vocabulary."""
     items = programs.join(trained.select("item_id").distinct(), "item_id", "left_semi")
-    indexed = items.withColumn("vocabulary", category_vocabulary(programs).scalar()).selectExpr(
+    return one_hot_content(items, category_vocabulary(programs).scalar())
+
+
+def one_hot_content(items: DataFrame, vocabulary: Column) -> DataFrame:
+    """Each item's ``category`` with its place in the array ``vocabulary``, and as a one-hot ``content`` vector."""
+    indexed = items.withColumn("vocabulary", vocabulary).selectExpr(
         "*", "CAST(array_position(vocabulary, category) - 1 AS INT) AS category_index"
     )
     one_hot = "transform(vocabulary, entry -> IF(entry = category, 1D, 0D)) AS content"
     return indexed.selectExpr("item_id", "category", "category_index", one_hot)
 
 
-def id_maps(train: DataFrame) -> DataFrame:
-    """Number the users and the items of ``train`` from 0 in id order: the rows and columns of the matrix."""
-    ids = train.selectExpr("stack(2, 'item', item_id, 'user', user_id) AS (entity, entity_id)").distinct()
-    numbered = number_rows(ids, ["entity", "entity_id"], "position")
-    n_items = numbered.where("entity = 'item'").selectExpr("count(*)").scalar()
-    return numbered.withColumn("n_items", n_items).selectExpr(
-        "entity", "entity_id", "position - IF(entity = 'user', n_items, 0) AS dense_index"
+def id_maps(users: DataFrame, items: DataFrame, n_items: int) -> DataFrame:
+    """Number distinct users and distinct items from 0 in id order: the rows and columns of the matrix."""
+    ids = items.selectExpr("'item' AS entity", "item_id AS entity_id").union(users.select(lit("user"), "user_id"))
+    return number_rows(ids, ["entity", "entity_id"], "position").selectExpr(
+        "entity", "entity_id", f"position - IF(entity = 'user', {n_items}, 0) AS dense_index"
     )
 
 
-def matrix_fingerprint(matrix: DataFrame, within: Sequence[str] = (), *extras: str) -> DataFrame:
-    """``fingerprint``, 16 hex digits that identify a set of matrix entries, and any ``extras`` aggregates.
+def fingerprint(digest: str, n_entries: str) -> str:
+    """SQL for 16 hex digits that identify a set of matrix entries, from their digest and their number."""
+    return f"lower(lpad(hex(xxhash64({digest}, {n_entries})), 16, '0')) AS fingerprint"
 
-    Entries are hashed with their confidence at 4 decimals and combined by XOR, which needs no order.
-    """
-    combined = f"bit_xor(xxhash64(user_id, item_id, {rounded('confidence', 4)}))"
-    fingerprint = f"lower(lpad(hex(xxhash64({combined}, count(*))), 16, '0')) AS fingerprint"
-    return matrix.groupBy(*within).agg(*map(expr, (*extras, fingerprint)))
+
+def matrix_fingerprint(matrix: DataFrame, within: Sequence[str] = (), *extras: str) -> DataFrame:
+    """The ``fingerprint`` of the matrix, or of each one ``within``, and any ``extras`` aggregates."""
+    return matrix.groupBy(*within).agg(*map(expr, (*extras, fingerprint(ENTRIES_DIGEST, "count(*)"))))

@@ -49,18 +49,23 @@ def promotion_decisions(registry: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def promotion_verdict(metrics: Document, settings: Settings, incumbent_value: float | None = None) -> Document:
-    """Whether one freshly judged model may be promoted, and why. A refusal is a verdict, not an error."""
+def promotion_verdict(
+    metrics: Document, settings: Settings, incumbent_value: float | None = None, is_approved: bool = True
+) -> Document:
+    """Whether one judged model may be promoted, and why. A refusal is a verdict, not an error."""
     value, floor = metrics.get(f"{settings.promote_metric}_at_k"), settings.promote_floor
     if value is None:
-        promote, reason = False, "the metric is missing"
+        decision, reason = "no_metric", "the metric is missing"
     elif value < floor:
-        promote, reason = False, f"{value} is below the floor of {floor}"
+        decision, reason = "below_floor", f"{value} is below the floor of {floor}"
     elif incumbent_value is not None and value < incumbent_value:
-        promote, reason = False, f"{value} is below the incumbent's {incumbent_value}"
+        decision, reason = "below_incumbent", f"{value} is below the incumbent's {incumbent_value}"
+    elif not is_approved:
+        decision, reason = "not_approved", "nobody has approved it"
     else:
-        promote, reason = True, f"{value} clears the floor of {floor} and no incumbent is better"
-    return {"promote": promote, "metric": settings.promote_metric, "value": value, "floor": floor, "reason": reason}
+        decision, reason = "promoted", f"{value} clears the floor of {floor} and no incumbent is better"
+    gate = {"metric": settings.promote_metric, "value": value, "floor": floor}
+    return {"promote": decision == "promoted", "decision": decision, **gate, "reason": reason}
 
 
 def trace_batches(served: DataFrame, registry: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 No user is ever paired with the whole catalogue. A user who has seen h programs finds their n best unseen ones
 among the first n + h of a ranking, so only the head of each ranking is built and each user reads that far.
+That head has a fixed greatest depth; the few users who need more are joined to their own stretch of the ranking.
 
 Slates are kept as one row per user, whose ``slate`` lists item ids from best to worst, until
 :func:`slate_rows` spells them out.
@@ -13,14 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.functions import desc, expr
 
 from slatemill.functions.numeric import double, rounded, stable_sum
+from slatemill.limits import HEAD_HISTORY
 from slatemill.operators.features import with_category
 from slatemill.operators.joins import lookup_join
 from slatemill.operators.running import number_rows
-from slatemill.sources.scratch import materialize
+from slatemill.sources.files import Document
+from slatemill.sources.scratch import materialize, stored_with_totals
 
 # The blend is half popularity and half affinity, which is 1 within the user's preferred category.
 BLEND_SCORE = "IF(category = preferred_category, preferred_score, 0.5D * popularity)"
 NO_ITEMS = "CAST(array() AS ARRAY<BIGINT>)"
+_SCALES = ("coalesce(max(confidence_sum), 1D) AS top_sum", "IF(min(category) < max(category), 1D, 0D) AS affinity")
 
 
 def item_popularity(matrix: DataFrame, programs: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -29,16 +33,27 @@ def item_popularity(matrix: DataFrame, programs: DataFrame, within: Sequence[str
     ``preferred_score`` is the item's blend score for users who prefer its category. If all items share one
     category, affinity tells nothing and counts as 0. Each value of ``within`` is a separate matrix.
     """
-    sums = matrix.groupBy(*within, "item_id").agg(expr(f"{stable_sum('confidence')} AS confidence_sum"))
-    sums = materialize(with_category(sums, programs))
-    overall = sums.groupBy(*within).agg(
-        expr("coalesce(max(confidence_sum), 1D) AS top_sum"),
-        expr("IF(min(category) < max(category), 1D, 0D) AS affinity"),
-    )
-    if within:
-        sums, (top_sum, affinity) = lookup_join(sums, overall, within), ("top_sum", "affinity")
-    else:
-        top_sum, affinity = map(double, overall.first())
+    if not within:
+        return popularity_with_totals(matrix, programs)[0]
+    sums = materialize(_confidence_sums(matrix, programs, within))
+    scales = sums.groupBy(*within).agg(*map(expr, _SCALES))
+    return _scaled(lookup_join(sums, scales, within), "top_sum", "affinity", within)
+
+
+def popularity_with_totals(
+    matrix: DataFrame, programs: DataFrame, per_item: Sequence[str] = (), totals: Sequence[str] = ()
+) -> tuple[DataFrame, Document]:
+    """:func:`item_popularity` of one matrix and, from the same pass, ``totals`` over ``per_item`` aggregates."""
+    sums, found = stored_with_totals(_confidence_sums(matrix, programs, (), *per_item), *_SCALES, *totals)
+    return _scaled(sums, double(found.pop("top_sum")), double(found.pop("affinity"))), found
+
+
+def _confidence_sums(matrix: DataFrame, programs: DataFrame, within: Sequence[str], *extras: str) -> DataFrame:
+    sums = map(expr, (f"{stable_sum('confidence')} AS confidence_sum", *extras))
+    return with_category(matrix.groupBy(*within, "item_id").agg(*sums), programs)
+
+
+def _scaled(sums: DataFrame, top_sum: str, affinity: str, within: Sequence[str] = ()) -> DataFrame:
     return sums.selectExpr(
         *within,
         "item_id",
@@ -72,7 +87,7 @@ def with_popular_slate(
     users: DataFrame, items: DataFrame, n: int, longest_history: int, name: str = "slate"
 ) -> DataFrame:
     """Add each user's ``n`` most popular items outside ``seen``, a list of at most ``longest_history``."""
-    ranked = users.withColumn("overall", most_popular(items, n + longest_history))
+    ranked = _with_ranking(users, items, "popularity", (), n, longest_history, "overall")
     return ranked.selectExpr(*users.columns, f"{_first_unseen(n, 'overall')} AS {name}")
 
 
@@ -88,16 +103,9 @@ def with_blend_slate(
 
     Affinity outweighs any popularity, so the ranking is the preferred category followed by everything else.
     """
-    depth = n + longest_history
-    by_category = ranking_heads(items, "preferred_score", depth, [*within, "category"]).selectExpr(
-        *within, "category AS preferred_category", "head.item_id AS preferred"
-    )
-    ranked = lookup_join(users, by_category, [*within, "preferred_category"], "left")
-    if within:
-        overall = ranking_heads(items, "popularity", depth, within)
-        ranked = lookup_join(ranked, overall.selectExpr(*within, "head.item_id AS overall"), within)
-    else:
-        ranked = ranked.withColumn("overall", most_popular(items, depth))
+    by_category, own = items.withColumnRenamed("category", "preferred_category"), [*within, "preferred_category"]
+    ranked = _with_ranking(users, by_category, "preferred_score", own, n, longest_history, "preferred")
+    ranked = _with_ranking(ranked, items, "popularity", within, n, longest_history, "overall")
     slate = _first_unseen(n, f"coalesce(preferred, {NO_ITEMS})", "overall")
     return ranked.selectExpr(*users.columns, f"{slate} AS {name}")
 
@@ -119,6 +127,30 @@ def slate_rows(slates: DataFrame, items: DataFrame, score: str, *extras: str) ->
     )
 
 
+def _with_ranking(
+    users: DataFrame, items: DataFrame, score: str, within: Sequence[str], n: int, longest_history: int, name: str
+) -> DataFrame:
+    """Add the list ``name``: the best items by ``score`` in the user's ``within``, ``n`` more than they have seen."""
+    served = min(longest_history, HEAD_HISTORY.of(users.sparkSession))
+    if within:
+        heads = ranking_heads(items, score, n + served, within).selectExpr(*within, f"head.item_id AS {name}")
+        ranked = lookup_join(users, heads, within, "left")
+    else:
+        ranked = users.withColumn(name, most_popular(items, n + served))
+    if served == longest_history:
+        return ranked
+
+    places = number_rows(items.select(*within, score, "item_id"), [*within, desc(score), "item_id"], "place")
+    avid = users.where(f"size(seen) > {served}").selectExpr("user_id", *within, f"{n} + size(seen) AS depth")
+    if within:
+        avid = lookup_join(avid, materialize(places.groupBy(*within).agg(expr("min(place) AS first"))), within)
+    first = "first" if within else "0L"
+    wanted = avid.selectExpr("user_id", *within, f"explode(sequence({first}, {first} + depth - 1)) AS place")
+    own = lookup_join(wanted, places, [*within, "place"]).groupBy("user_id", *within)
+    own = materialize(own.agg(expr(f"{_in_order(score)}.item_id AS own")))
+    return ranked.join(own, ["user_id", *within], "left").withColumn(name, expr(f"coalesce(own, {name})")).drop("own")
+
+
 def _in_order(score: str) -> str:
     return f"sort_array(collect_list(struct(-{score} AS negated_score, item_id)))"
 

@@ -24,27 +24,31 @@ def batch_reports(
 
     All rows count, repeats included. ``expected_batches`` are judged even if they have no rows at all.
     """
-    per_user = slates.groupBy("batch_id", "user_id").agg(
-        expr("count(*) AS n"), expr("size(collect_set(item_id)) AS n_distinct")
+    listed = lookup_join(slates, programs.selectExpr("item_id", "true AS is_listed"), ["item_id"], "left")
+    per_user = listed.groupBy("user_id", "batch_id").agg(
+        expr("count(*) AS n"),
+        expr("count_if(is_listed IS NULL) AS unlisted"),
+        expr("collect_set(item_id) AS items"),
+        expr("max(model_path) AS model_path"),
     )
-    of_users = per_user.groupBy("batch_id").agg(
-        expr("count(*) AS n_users"),
-        expr("sum(n) AS n_rows"),
-        expr("sum(n - n_distinct) AS n_repeats"),
-        expr(f"count_if(n < {settings.top_n}) AS n_short"),
-    )
-    per_item = slates.groupBy("batch_id", "model_path", "item_id").agg(expr("count(*) AS n"))
-    per_item = lookup_join(per_item, programs.selectExpr("item_id", "true AS is_listed"), ["item_id"], "left")
     expected = frame_of(slates.sparkSession, [{"batch_id": b} for b in expected_batches], "batch_id STRING")
+    # One pass serves both levels: a slate is spelled out again by item, and its own figures count at the first.
+    of_slates = {
+        "n_users": "1",
+        "n_rows": "n",
+        "n_unlisted": "unlisted",
+        "n_repeats": "n - n_distinct",
+        "n_short": f"int(n < {settings.top_n})",
+    }
     totals = (
-        per_item.unionByName(of_users, allowMissingColumns=True)
+        per_user.selectExpr("*", "size(items) AS n_distinct")
+        .selectExpr("*", "posexplode_outer(items) AS (place, item_id)")
         .unionByName(expected, allowMissingColumns=True)
         .groupBy("batch_id")
         .agg(
-            expr(f"{last_path_segment('max(model_path)')} AS model_version"),
-            expr("count(DISTINCT item_id) AS n_items"),
-            expr("coalesce(sum(IF(is_listed, 0, n)), 0) AS n_unlisted"),
-            *[expr(f"coalesce(sum({name}), 0) AS {name}") for name in of_users.columns[1:]],
+            expr(f"{last_path_segment('array_max(collect_set(IF(place > 0, NULL, model_path)))')} AS model_version"),
+            expr("size(collect_set(item_id)) + 0L AS n_items"),
+            *[expr(f"sum(IF(place > 0 OR n IS NULL, 0, {figure})) AS {name}") for name, figure in of_slates.items()],
         )
     )
 

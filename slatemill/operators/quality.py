@@ -31,6 +31,12 @@ ROW_CHECKS = (
     "reference_integrity",
 )
 DUPLICATES = "duplicate_records"
+VIOLATION_COUNTS = (
+    "coalesce(sum(n_copies), 0) AS n_rows",
+    "count_if(is_valid) AS n_clean",
+    *(f"coalesce(sum(IF({check}, n_copies, 0)), 0) AS {check}" for check in ROW_CHECKS),
+    f"coalesce(sum(n_copies - 1), 0) AS {DUPLICATES}",
+)
 
 
 @dataclass(frozen=True)
@@ -126,12 +132,7 @@ def drop_reasons(is_duplicate: str) -> str:
 
 def count_violations(graded: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """``n_rows``, ``n_clean`` and, under each check's name, the number of rows that violate it."""
-    return graded.groupBy(*within).agg(
-        expr("coalesce(sum(n_copies), 0) AS n_rows"),
-        expr("count_if(is_valid) AS n_clean"),
-        *[expr(f"coalesce(sum(IF({check}, n_copies, 0)), 0) AS {check}") for check in ROW_CHECKS],
-        expr(f"coalesce(sum(n_copies - 1), 0) AS {DUPLICATES}"),
-    )
+    return graded.groupBy(*within).agg(*map(expr, VIOLATION_COUNTS))
 
 
 def schema_check(unusable: Sequence[str]) -> Check:

@@ -12,17 +12,30 @@ _NEVER_ENDS = 2**63 - 1
 _CLOSED_UP_RANK = "row_number() OVER (PARTITION BY batch_id, user_id ORDER BY served_rank) AS slate_rank"
 
 
+def is_in_force(moment: str) -> str:
+    """SQL for whether the period from ``starts_at`` to before ``ends_at``, if any, holds the timestamp ``moment``."""
+    return f"starts_at <= {moment} AND (ends_at IS NULL OR ends_at > {moment})"
+
+
 def suppressed_users(suppressions: DataFrame, moment: str) -> DataFrame:
     """The distinct users with a suppression in force at the timestamp expression ``moment``."""
-    in_force = f"starts_at <= {moment} AND (ends_at IS NULL OR ends_at > {moment})"
-    return suppressions.where(in_force).select("user_id").distinct()
+    return suppressions.where(is_in_force(moment)).select("user_id").distinct()
 
 
 def without_suppressed(served: DataFrame, suppressions: DataFrame) -> DataFrame:
-    """The distinct slate rows whose user was not suppressed when the row was generated.
+    """The distinct slate rows whose user was not suppressed when the row was generated."""
+    return _against_suppressions(served, suppressions, "left_anti")
+
+
+def served_while_suppressed(served: DataFrame, suppressions: DataFrame) -> DataFrame:
+    """The distinct slate rows that :func:`without_suppressed` removes."""
+    return _against_suppressions(served, suppressions, "left_semi")
+
+
+def _against_suppressions(served: DataFrame, suppressions: DataFrame, how: str) -> DataFrame:
+    """A user is suppressed if the periods begun so far reach beyond the row's moment.
 
-    A user is suppressed if the periods begun so far reach beyond that moment. Taking that running maximum,
-    instead of matching rows with periods, keeps the work linear however many periods overlap.
+    Taking that running maximum, instead of matching rows with periods, keeps the work linear however many overlap.
     """
     periods = suppressions.groupBy("user_id", expr("unix_micros(starts_at) AS at")).agg(
         expr(f"max(coalesce(unix_micros(ends_at), {_NEVER_ENDS}L)) AS until")
@@ -30,7 +43,7 @@ def without_suppressed(served: DataFrame, suppressions: DataFrame) -> DataFrame:
     timed = served.selectExpr("*", "unix_micros(generated_at) AS at")
     moments = timed.select("user_id", "at").distinct()
     blocked = totals_as_of(moments, periods, ["user_id"], {"until": "max"}, MICROS_PER_DAY).where("until > at")
-    return timed.distinct().join(blocked, ["user_id", "at"], "left_anti").select(served.columns)
+    return timed.distinct().join(blocked, ["user_id", "at"], how).select(served.columns)
 
 
 def is_on_offer(day: str) -> str:

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.functions import expr
+from pyspark.sql import DataFrame, SparkSession
 
-from slatemill.operators.features import ConfidenceScale, matrix_fingerprint, user_histories
+from slatemill.operators.features import ENTRIES_DIGEST, ConfidenceScale, fingerprint, id_maps, user_histories
 from slatemill.operators.joins import lookup_join
-from slatemill.operators.popularity import item_popularity, with_blend_slate, with_popular_slate
+from slatemill.operators.popularity import popularity_with_totals, with_blend_slate, with_popular_slate
 from slatemill.settings import Settings
-from slatemill.sources.scratch import materialize
+from slatemill.sources.files import Document
+from slatemill.sources.scratch import materialize, stored_with_totals
+
+# What a user's slate is judged by. Scorers carry these columns along, which saves joining them back.
+HOLDOUT = ("n_history", "held_out")
 
 
 @dataclass(frozen=True)
@@ -25,26 +29,33 @@ class TrainingSet:
     n_users: int
     n_entries: int
     longest_history: int
-    stored_items: DataFrame | None = None
+    stored_popularity: tuple[DataFrame, Document] | None = None
 
     @classmethod
-    def from_pairs(cls, pairs: DataFrame, programs: DataFrame, settings: Settings) -> TrainingSet:
-        """Split ``pairs`` and group them by user, in a single shuffle."""
-        histories = materialize(user_histories(pairs, programs, settings))
-        reference_ts, max_rating, n_users, n_entries, longest_history = histories.selectExpr(
-            "max(array_max(times))",
-            "max(array_max(ratings))",
-            "count(*)",
-            "coalesce(sum(n_history), 0)",
-            "coalesce(max(n_history), 0)",
-        ).first()
-        scale = ConfidenceScale(reference_ts, max_rating, settings.alpha, settings.half_life_days)
-        return cls(histories, programs, scale, n_users, n_entries, longest_history)
+    def from_pairs(
+        cls,
+        pairs: DataFrame,
+        programs: DataFrame,
+        settings: Settings,
+        store: Callable[[DataFrame], DataFrame] = materialize,
+    ) -> TrainingSet:
+        """Split ``pairs`` and group them by user, in a single shuffle, and keep the result through ``store``."""
+        histories, sizes = stored_with_totals(
+            user_histories(pairs, programs, settings),
+            "max(array_max(times)) AS newest",
+            "max(array_max(ratings)) AS max_rating",
+            "count(*) AS n_users",
+            "coalesce(sum(n_history), 0) AS n_entries",
+            "coalesce(max(n_history), 0) AS longest_history",
+            store=store,
+        )
+        scale = ConfidenceScale(sizes.pop("newest"), sizes.pop("max_rating"), settings.alpha, settings.half_life_days)
+        return cls(histories, programs, scale, **sizes)
 
     def reweighted(self, alpha: float, half_life_days: int) -> TrainingSet:
         """The same split under other confidence parameters."""
         scale = replace(self.scale, alpha=alpha, half_life_days=half_life_days)
-        return self if scale == self.scale else replace(self, scale=scale, stored_items=None)
+        return self if scale == self.scale else replace(self, scale=scale, stored_popularity=None)
 
     @property
     def spark(self) -> SparkSession:
@@ -68,18 +79,27 @@ class TrainingSet:
         return self.histories.selectExpr("*", confidence)
 
     @cached_property
+    def _popularity(self) -> tuple[DataFrame, Document]:
+        per_item = f"{ENTRIES_DIGEST} AS digest", "count(*) AS n", "sum(confidence * confidence) AS squares"
+        totals = fingerprint("bit_xor(digest)", "coalesce(sum(n), 0)"), "sum(squares) square_sum", "count(*) n_items"
+        return self.stored_popularity or popularity_with_totals(self.matrix, self.programs, per_item, totals)
+
+    @property
     def items(self) -> DataFrame:
         """The train items with their category and popularity."""
-        return item_popularity(self.matrix, self.programs) if self.stored_items is None else self.stored_items
+        return self._popularity[0]
 
-    @cached_property
+    @property
+    def matrix_summary(self) -> Document:
+        """The matrix's ``fingerprint``, the ``square_sum`` of its entries and its ``n_items``."""
+        return self._popularity[1]
+
+    @property
     def n_items(self) -> int:
-        return self.items.count()
+        return self.matrix_summary["n_items"]
 
-    @cached_property
-    def matrix_summary(self) -> Row:
-        """The matrix's ``fingerprint`` and the ``square_sum`` of its entries."""
-        return matrix_fingerprint(self.matrix, (), "sum(confidence * confidence) AS square_sum").first()
+    def id_maps(self) -> DataFrame:
+        return id_maps(self.histories, self.items, self.n_items)
 
     @property
     def truth_rows(self) -> DataFrame:
@@ -87,13 +107,14 @@ class TrainingSet:
         held_out = self.histories.selectExpr("user_id", "explode(held_out) AS item_id", "n_history")
         return lookup_join(held_out, self.items.select("item_id"), ["item_id"], "left_semi").select(held_out.columns)
 
-    @property
-    def truth(self) -> DataFrame:
-        """The evaluated users with ``n_history`` and the list of their ``truth`` items."""
-        return self.truth_rows.groupBy("user_id", "n_history").agg(expr("collect_list(item_id) AS truth"))
+    def with_holdout(self, users: DataFrame) -> DataFrame:
+        """Rows of train users with their ``n_history`` and ``held_out`` items, unless they carry these already."""
+        if "held_out" in users.columns:
+            return users
+        return users.join(self.histories.select("user_id", *HOLDOUT), "user_id")
 
     def baseline_slates(self, n: int) -> DataFrame:
         """Every user's ``n`` best unseen items under both baselines, as lists ``popularity`` and ``blend``."""
-        users = self.histories.select("user_id", "seen", "preferred_category")
+        users = self.histories.select("user_id", "seen", "preferred_category", *HOLDOUT)
         users = with_popular_slate(users, self.items, n, self.longest_history, "popularity")
         return with_blend_slate(users, self.items, n, self.longest_history, "blend")

@@ -14,12 +14,12 @@ from slatemill.errors import AlreadyStored, GateBlocked, NotStored
 from slatemill.models.hybrid import HybridModel
 from slatemill.models.registry import Registry
 from slatemill.operators.lineage import promotion_verdict
-from slatemill.operators.training_set import TrainingSet
-from slatemill.plans.gates import INPUT_GATE, pass_input_gate, pass_post_scoring_gate
+from slatemill.operators.training_set import HOLDOUT, TrainingSet
+from slatemill.plans.gates import INPUT_GATE, input_evidence, pass_input_gate, pass_post_scoring_gate
 from slatemill.plans.ingestion import Source, load_raw
 from slatemill.plans.preparation import store_features, store_standard, stored_training_set
-from slatemill.plans.publishing import PublishedSlates, manifest_of
-from slatemill.plans.training import evaluate_hybrid
+from slatemill.plans.publishing import PublishedSlates, audit_manifest
+from slatemill.plans.training import evaluate_hybrid, register_judged
 from slatemill.settings import DEFAULTS, Settings
 from slatemill.sources.files import Document, absolute
 from slatemill.sources.zones import Lake, Snapshot
@@ -45,7 +45,7 @@ class BatchRun:
         self.lake = lake
         self.settings = settings
         self.registry = Registry(lake)
-        self.published = PublishedSlates(lake)
+        self.published = PublishedSlates(lake, settings.env)
         self._progress = lake.journal(f"runs/{settings.batch_id}")
         stored = self._progress.latest() or {"attempt": 0, "finished": {}, "input_blocked": False}
         self._attempt: int = stored["attempt"]
@@ -90,45 +90,39 @@ class BatchRun:
         programs = raw.read("programs")
         clean = pass_input_gate(raw.read("interactions"), programs, self.lake, self.settings)
         standard = store_standard(clean, programs, self.lake, self.settings)
-        report = self.lake.report(INPUT_GATE).latest()
-        return {"standard": standard.version, "rows_in": report["rows_in"], "rows_clean": report["rows_out"]}
+        return {"standard": standard.version, "input": input_evidence(self.lake)}
 
     def generate_features(self) -> Document:
         standard = self.stored("standard")
-        training = TrainingSet.from_pairs(standard.read("pairs"), standard.read("programs"), self.settings)
-        return {"features": store_features(training, self.lake, self.settings).version}
+        stored = store_features(standard.read("pairs"), standard.read("programs"), self.lake, self.settings)
+        return {"features": stored.version}
 
     def train_model(self) -> Document:
-        fitted = HybridModel.fit(self._training_set(), self.settings)
-        id_maps = self.stored("features").read("id_maps")
-        model = self.registry.save(fitted, self.settings.batch_id, id_maps=id_maps)
+        model = self.registry.save(HybridModel.fit(self._training_set(), self.settings), self.settings.batch_id)
         return {"model_path": model.path, "data_fingerprint": model.facts["data_fingerprint"]}
 
     def evaluate_model(self) -> Document:
+        """Everyone is scored once, here, and the next stage spells the stored lists out."""
         model = self.registry.load(self.settings.batch_id)
-        report = evaluate_hybrid(model, self._training_set(), self.lake, self.settings)
-        self.registry.register(model, report["metrics"], self.settings)
+        lists = model.slates(max(self.settings.top_n, *self.settings.evaluated_ks), HOLDOUT)
+        scored = self.lake.zone("scored").commit({"lists": lists})
+        report = evaluate_hybrid(model, self._training_set(), self.lake, self.settings, scored.read("lists"))
         decision = promotion_verdict(report["metrics"], self.settings)
-        self.lake.report("promotion").append({"model_version": model.version, **decision})
-        return {"metrics": report["metrics"], "metrics_by_k": report["by_k"], "promotion_decision": decision}
+        evidence = {**self.facts()["input"], "id_maps": self.stored("features").folders("id_maps")}
+        register_judged(model, report, decision, self.lake, self.settings, **evidence)
+        return {"scored": scored.version, "metrics": report["metrics"], "promotion_decision": decision}
 
     def generate_recommendations(self) -> Document:
         model = self.registry.load(self.settings.batch_id)
-        staging = self.published.stage(model.recommend(self.settings))
+        staging = self.published.stage(model.recommend(self.settings, self.stored("scored").read("lists")))
         slates, programs = self.published.staged(staging), self.stored("standard").read("programs")
         report = pass_post_scoring_gate(slates, programs, model.facts["n_users"], self.lake, self.settings)
         return {"staging": staging, "post_scoring_report": report}
 
     def publish_results(self) -> Document:
-        facts = self.facts()
-        carried = ("rows_in", "rows_clean", "model_path", "data_fingerprint", "metrics", "metrics_by_k")
-        manifest = manifest_of(
-            facts["post_scoring_report"],
-            input_quality_passed=True,
-            promotion_decision=facts["promotion_decision"],
-            settings=asdict(self.settings),
-            **{name: facts[name] for name in carried},
-        )
+        facts, metadata = self.facts(), self.registry.metadata(self.settings.batch_id)
+        seconds = {stage: record["seconds"] for stage, record in self.finished.items()}
+        manifest = audit_manifest(facts["post_scoring_report"], facts["model_path"], metadata, self.settings, **seconds)
         self.published.publish(facts["staging"], [manifest])
         return {"manifest": self.published.manifest(self.settings.batch_id)}
 
@@ -153,12 +147,13 @@ class BatchRun:
         for stage in stages:
             began = time.monotonic()
             try:
-                self.finished[stage] = {**getattr(self, stage)(), "attempt": self._attempt}
+                record = getattr(self, stage)()
             except GateBlocked as blocked:
                 self._record_progress(input_blocked=blocked.gate == INPUT_GATE)
                 raise
+            self.finished[stage] = {**record, "attempt": self._attempt, "seconds": time.monotonic() - began}
             self._record_progress()
-            log.info("batch %s: %s took %.1f s", self.settings.batch_id, stage, time.monotonic() - began)
+            log.info("batch %s: %s took %.1f s", self.settings.batch_id, stage, self.finished[stage]["seconds"])
 
     def _record_progress(self, input_blocked: bool = False) -> None:
         self._input_blocked = input_blocked

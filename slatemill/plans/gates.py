@@ -10,10 +10,9 @@ from slatemill.errors import GateBlocked
 from slatemill.functions.text import folder_name_of
 from slatemill.operators import quality
 from slatemill.operators.post_scoring import batch_reports
-from slatemill.session import side_by_side
 from slatemill.settings import Settings
 from slatemill.sources.files import Document
-from slatemill.sources.scratch import materialize
+from slatemill.sources.scratch import stored_with_totals
 from slatemill.sources.zones import Lake
 
 log = logging.getLogger(__name__)
@@ -35,17 +34,21 @@ def pass_input_gate(
 
     graded = quality.grade(quality.conform(delivered), programs, settings)
     if quarantine:
-        graded = materialize(graded)
-    counts, _ = side_by_side(
-        lake.spark,
-        quality.count_violations(graded).first,
-        lambda: store_quarantine(graded, lake) if quarantine else None,
-    )
-    checks += quality.content_checks(counts.asDict(), settings)
-    _conclude_input_gate(checks, counts.n_rows, counts.n_clean, lake, settings)
+        graded, counts = stored_with_totals(graded, *quality.VIOLATION_COUNTS)
+        store_quarantine(graded, lake)
+    else:
+        counts = quality.count_violations(graded).first().asDict()
+    checks += quality.content_checks(counts, settings)
+    _conclude_input_gate(checks, counts["n_rows"], counts["n_clean"], lake, settings)
     return quality.kept_rows(graded)
 
 
+def input_evidence(lake: Lake) -> Document:
+    """What a model's lineage keeps of the input gate's last report."""
+    report = lake.report(INPUT_GATE).latest()
+    return {"rows_in": report["rows_in"], "rows_clean": report["rows_out"], "input_quality_passed": report["passed"]}
+
+
 def store_quarantine(graded: DataFrame, lake: Lake) -> DataFrame:
     """Store the rows that cleaning drops, with their reasons, and return them as stored."""
     return lake.zone("quarantine").commit({"interactions": quality.dropped_rows(graded)}).read("interactions")

@@ -10,8 +10,8 @@ from slatemill.operators.quality import conform, delivery_verdicts, unusable_col
 from slatemill.session import side_by_side
 from slatemill.settings import Settings
 from slatemill.sources.exports import read_catalogue_file, read_interaction_files
-from slatemill.sources.tables import read_as_delivered, read_table
-from slatemill.sources.zones import Lake, Snapshot
+from slatemill.sources.tables import read_as_delivered, read_table, table_path
+from slatemill.sources.zones import Lake, Pinned, Snapshot
 
 _EXPORT_READERS = {"interactions": read_interaction_files, "programs": read_catalogue_file}
 
@@ -25,16 +25,20 @@ class Source:
 
 
 def load_raw(source: Source, lake: Lake) -> Snapshot:
-    """Freeze the source's ``interactions`` and ``programs`` in the Raw zone, and report their profile."""
+    """Freeze the source's ``interactions`` and ``programs`` in the Raw zone, and report their profile.
+
+    The catalogue, which is replaced in place, is copied. The log only ever gains files, so those are pinned.
+    """
     if source.is_export:
         raw = load_export(source.folder, lake)
         _report_profile(raw.read("interactions"), raw.read("programs"), lake)
         return raw
     interactions = read_as_delivered(lake.spark, source.folder, "interactions")
     programs = read_table(lake.spark, source.folder, "programs")
+    log = Pinned(interactions, table_path(source.folder, "interactions"))
     return side_by_side(
         lake.spark,
-        lambda: lake.zone("raw").commit({"interactions": interactions, "programs": programs}),
+        lambda: lake.zone("raw").commit({"interactions": log, "programs": programs}),
         lambda: _report_profile(interactions, programs, lake),
     )[0]
 

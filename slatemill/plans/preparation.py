@@ -1,9 +1,10 @@
 """The Standard and Features zones: rebuilding them in full, and keeping them current from increments."""
 
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import expr
+from pyspark.sql.functions import expr, lit
 
 from slatemill.operators import features
 from slatemill.operators.catalogue import apply_changes, initial_records, listed_programs
@@ -13,8 +14,8 @@ from slatemill.operators.quality import EVENT, valid_rows, with_whole_ratings
 from slatemill.operators.training_set import TrainingSet
 from slatemill.session import side_by_side
 from slatemill.settings import Settings
-from slatemill.sources.scratch import materialize
-from slatemill.sources.zones import Append, Lake, Snapshot, Upsert, Zone
+from slatemill.sources.scratch import materialize, stored_with_totals
+from slatemill.sources.zones import Append, Draft, Lake, Snapshot, Upsert, Zone
 
 _SIZES = ("n_users", "n_entries", "longest_history")
 
@@ -25,26 +26,31 @@ def store_standard(clean: DataFrame, programs: DataFrame, lake: Lake, settings:
     return lake.zone("standard").commit({"pairs": pairs, "programs": programs})
 
 
-def store_features(training: TrainingSet, lake: Lake, settings: Settings) -> Snapshot:
-    """Replace the Features zone by all features of one training set and the transforms fitted on it."""
-    items, id_maps, vocabulary = side_by_side(
+def store_features(pairs: DataFrame, programs: DataFrame, lake: Lake, settings: Settings) -> Snapshot:
+    """Replace the Features zone by the split of ``pairs``, all its features and the transforms fitted on it."""
+    draft = Draft(lake.zone("features"))
+    training = TrainingSet.from_pairs(pairs, programs, settings, partial(draft.write, "histories"))
+
+    def describe_catalogue() -> list[str]:
+        described = features.item_feature_table(training.train, programs, settings)
+        vocabulary = "sort_array(collect_set(category)) AS categories"
+        return stored_with_totals(described, vocabulary, store=partial(draft.write, "item_features"))[1]["categories"]
+
+    items, categories, *_ = side_by_side(
         lake.spark,
         lambda: training.items,
-        lambda: features.id_maps(training.train),
-        features.category_vocabulary(training.programs).first,
+        describe_catalogue,
+        lambda: draft.write("user_features", features.user_feature_table(training.histories, training.scale)),
+    )
+    side_by_side(
+        lake.spark,
+        lambda: draft.write("id_maps", training.id_maps()),
+        lambda: draft.write("matrix", training.matrix),
+        lambda: draft.write("item_content", features.one_hot_content(items, lit(categories).cast("array<string>"))),
+        lambda: draft.write("popularity", items),
     )
-    tables = {
-        "matrix": training.matrix,
-        "histories": training.histories,
-        "user_features": features.user_feature_table(training.histories, training.scale),
-        "item_features": features.item_feature_table(training.train, training.programs, settings),
-        "item_content": features.item_content_table(items, training.programs),
-        "popularity": items,
-        "id_maps": id_maps,
-    }
-    sizes = {name: getattr(training, name) for name in _SIZES}
-    facts = {"scale": asdict(training.scale), "categories": vocabulary.categories, **sizes}
-    return lake.zone("features").commit(tables, facts)
+    facts = {"scale": asdict(training.scale), "categories": categories, "matrix": training.matrix_summary}
+    return draft.commit({}, {**facts, **{name: getattr(training, name) for name in _SIZES}})
 
 
 def stored_training_set(stored: Snapshot, programs: DataFrame) -> TrainingSet:
@@ -54,7 +60,7 @@ def stored_training_set(stored: Snapshot, programs: DataFrame) -> TrainingSet:
         programs,
         features.ConfidenceScale(**stored.facts["scale"]),
         *(stored.facts[name] for name in _SIZES),
-        stored_items=stored.read("popularity"),
+        stored_popularity=(stored.read("popularity"), stored.facts["matrix"]),
     )
 
 
@@ -77,8 +83,9 @@ def merge_increment(
     pairs = collapse_to_pairs(with_whole_ratings(fresh)).drop("event_date")
     pairs = pairs.selectExpr("*", f"{number} AS inserted_in", f"{number} AS updated_in")
     if "pairs" in stored:
+        pairs = materialize(pairs)
         pairs = (
-            pairs.unionByName(stored.read("pairs", matching=fresh.select(*PAIR).distinct()))
+            pairs.unionByName(stored.read("pairs", matching=pairs.select(*PAIR)))
             .groupBy(*PAIR)
             .agg(
                 expr("max(rating) AS rating"),
@@ -88,7 +95,7 @@ def merge_increment(
                 expr("max(updated_in) AS updated_in"),
             )
         )
-    return zone.commit({"pairs": Upsert(pairs, PAIR), "counted_rows": Append(fresh)})
+    return zone.commit({"pairs": Upsert(pairs, PAIR), "counted_rows": Append(fresh, "event_ts")})
 
 
 def store_catalogue(programs: DataFrame, zone: Zone) -> None:

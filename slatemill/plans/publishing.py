@@ -2,11 +2,15 @@
 
 Slates are first staged where no consumer looks. A batch becomes part of the table when its manifest is
 written, and goes live when the latest pointer moves to it, so readers only ever meet whole batches.
+Each environment has its own table and pointer.
 """
 
 import logging
+import time
 import uuid
 from collections.abc import Sequence
+from dataclasses import asdict
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
@@ -15,14 +19,32 @@ from slatemill.functions.text import folder_name, folder_name_of
 from slatemill.operators.lineage import trace_batches
 from slatemill.operators.post_scoring import batch_reports
 from slatemill.plans.gates import report_scored_batches
-from slatemill.settings import Settings
-from slatemill.sources.files import Document, count_matches, exists, read_document, write_document
+from slatemill.settings import DEFAULTS, Settings
+from slatemill.sources.files import Document, Journal, count_matches, exists, read_document, write_document
 from slatemill.sources.tables import SCHEMAS, frame_of
 from slatemill.sources.zones import FORMAT_OPTIONS, Lake
 
 log = logging.getLogger(__name__)
 
 SLATE_SCHEMA = SCHEMAS["served_slates"]
+# What a manifest repeats of its model's metadata in the registry.
+_LINEAGE = (
+    "model_version",
+    "git_sha",
+    "data_fingerprint",
+    "rows_in",
+    "rows_clean",
+    "input_quality_passed",
+    "metrics",
+    "metrics_by_k",
+    "promotion_decision",
+)
+_MANIFEST_SCHEMA = (
+    "batch_id STRING, published_at TIMESTAMP, env STRING, model_version STRING, git_sha STRING, "
+    "data_fingerprint STRING, model_path STRING, n_users_scored BIGINT, n_recommendation_rows BIGINT, "
+    "metrics STRUCT<ndcg_at_k: DOUBLE>, promotion_decision STRUCT<promote: BOOLEAN>, input_quality_passed BOOLEAN, "
+    "post_scoring_quality_passed BOOLEAN, timings ARRAY<STRUCT<stage: STRING, seconds: DOUBLE>>, slates STRING"
+)
 
 
 def manifest_of(report: Document, **lineage: object) -> Document:
@@ -37,13 +59,22 @@ def manifest_of(report: Document, **lineage: object) -> Document:
     }
 
 
+def audit_manifest(
+    report: Document, model_path: str, metadata: Document, settings: Settings, **seconds: float
+) -> Document:
+    """The manifest of a batch that was scored here, with its model's lineage and the ``seconds`` of each stage."""
+    timings = [{"stage": stage, "seconds": round(taken, 3)} for stage, taken in seconds.items()]
+    own = {"env": settings.env, "generated_at": settings.run_time, "settings": asdict(settings), "timings": timings}
+    return manifest_of(report, model_path=model_path, **{name: metadata.get(name) for name in _LINEAGE}, **own)
+
+
 class PublishedSlates:
-    """A lake's published batches: written by the scoring jobs, read by consumers."""
+    """One environment's published batches: written by the scoring jobs, read by consumers."""
 
-    def __init__(self, lake: Lake):
-        self.lake = lake
+    def __init__(self, lake: Lake, env: str = DEFAULTS.env):
         self.spark = lake.spark
-        self._pointer = lake.journal("published/latest")
+        self.folder = lake.path(f"published/{folder_name_of(env)}")
+        self._pointer = Journal(self.spark, f"{self.folder}/latest")
 
     def stage(self, slates: DataFrame) -> str:
         """Write slates as Parquet by batch into a folder of their own, and return that staging's name."""
@@ -61,41 +92,52 @@ class PublishedSlates:
         A batch that has a manifest stays as it is. The pointer only moves on to a greater batch id than it
         has ever named, so neither a backfill nor a withdrawn batch displaces the live one.
         """
+        began = time.monotonic()
         new = [m for m in manifests if not self.is_published(m["batch_id"])]
         written = {"slates": self._slates_folder(staging)}
         if new and preview:
             written["previews"] = self._write_previews(staging)
         for manifest in new:
             folders = {kind: f"{root}/batch={folder_name_of(manifest['batch_id'])}" for kind, root in written.items()}
-            write_document(self.spark, self._manifest_path(manifest["batch_id"]), {**manifest, **folders})
+            complete = {**manifest, **folders, **_closing_times(manifest, time.monotonic() - began)}
+            write_document(self.spark, self._manifest_path(manifest["batch_id"]), complete)
 
         newest = max((manifest["batch_id"] for manifest in manifests), default=None)
         pointer = self._pointer.latest()
         if newest is not None and (pointer is None or newest > pointer["newest_batch_id"]):
-            self._pointer.append({"batch_id": newest, "newest_batch_id": newest})
+            self._pointer.append({"batch_id": newest, "newest_batch_id": newest, "withdrawn": self.withdrawn()})
             log.info("batch %s is live", newest)
 
-    def restore(self, batch_id: str) -> None:
-        """Point consumers back at an earlier batch. The withdrawn one stays stored; the move is on record."""
-        manifest, pointer = self.manifest(batch_id), self._pointer.latest()
-        self._pointer.append({**pointer, "batch_id": manifest["batch_id"], "withdrawn_batch_id": pointer["batch_id"]})
-        log.warning("batch %s is withdrawn and batch %s is live again", pointer["batch_id"], batch_id)
+    def withdraw(self, batch_ids: Sequence[str], live: str | None) -> None:
+        """Take batches out of service and point consumers at ``live``. They stay stored; the move is on record."""
+        pointer = self._pointer.latest()
+        displaced = pointer["batch_id"] if pointer["batch_id"] in batch_ids else None
+        withdrawn = sorted({*pointer["withdrawn"], *batch_ids})
+        self._pointer.append({**pointer, "batch_id": live, "withdrawn_batch_id": displaced, "withdrawn": withdrawn})
+        log.warning("withdrew %s; the live batch is %s", ", ".join(batch_ids), live)
+
+    def withdrawn(self) -> list[str]:
+        return (self._pointer.latest() or {}).get("withdrawn", [])
 
     def is_published(self, batch_id: str) -> bool:
         return exists(self.spark, self._manifest_path(batch_id))
 
     def manifest(self, batch_id: str) -> Document:
         if not self.is_published(batch_id):
-            raise NotStored(f"batch {batch_id} is not published in {self.lake.root}")
+            raise NotStored(f"batch {batch_id} is not published in {self.folder}")
         return read_document(self.spark, self._manifest_path(batch_id))
 
     def manifests(self) -> DataFrame:
-        """One row per published batch: its id, size and verdict, and the folder of its ``slates``."""
-        schema = "batch_id STRING, n_recommendation_rows BIGINT, post_scoring_quality_passed BOOLEAN, slates STRING"
-        folder = self.lake.path("published/manifests")
-        if not count_matches(self.spark, f"{folder}/*.json"):
-            return frame_of(self.spark, [], schema)
-        return self.spark.read.json(folder, schema, multiLine=True, pathGlobFilter="*.json")
+        """One row per published batch: its lineage, size, verdicts and timings, and the folder of its ``slates``."""
+        if not count_matches(self.spark, f"{self.folder}/manifests/*.json"):
+            return frame_of(self.spark, [], _MANIFEST_SCHEMA)
+        options = {"multiLine": True, "pathGlobFilter": "*.json"}
+        return self.spark.read.json(f"{self.folder}/manifests", _MANIFEST_SCHEMA, **options)
+
+    def in_service(self) -> DataFrame:
+        """The manifests of the batches that passed their gate and have not been withdrawn."""
+        manifests = self.manifests().where("post_scoring_quality_passed")
+        return manifests.where(~manifests.batch_id.isin(self.withdrawn()))
 
     def live_batch_id(self) -> str | None:
         return (self._pointer.latest() or {}).get("batch_id")
@@ -111,6 +153,10 @@ class PublishedSlates:
     def all_batches(self) -> DataFrame:
         return self._read(self.manifests().collect())
 
+    def servable_batches(self) -> DataFrame:
+        """The slates that requests may be answered from: those of the batches :meth:`in_service`."""
+        return self._read(self.in_service().collect())
+
     def _read(self, manifests: Sequence[Document]) -> DataFrame:
         folders = [manifest["slates"] for manifest in manifests if manifest["n_recommendation_rows"]]
         if not folders:
@@ -118,16 +164,16 @@ class PublishedSlates:
         return self.spark.read.schema(SLATE_SCHEMA).parquet(*folders)
 
     def _write_previews(self, staging: str) -> str:
-        folder = self.lake.path(f"published/previews/{uuid.uuid4().hex[:12]}")
+        folder = f"{self.folder}/previews/{uuid.uuid4().hex[:12]}"
         in_order = self.staged(staging).orderBy("batch", "user_id", "slate_rank")
         in_order.write.partitionBy("batch").options(**FORMAT_OPTIONS["csv"]).csv(folder)
         return folder
 
     def _slates_folder(self, staging: str) -> str:
-        return self.lake.path(f"published/slates/{staging}")
+        return f"{self.folder}/slates/{staging}"
 
     def _manifest_path(self, batch_id: str) -> str:
-        return self.lake.path(f"published/manifests/{folder_name_of(batch_id)}.json")
+        return f"{self.folder}/manifests/{folder_name_of(batch_id)}.json"
 
 
 def publish_passing(
@@ -136,7 +182,7 @@ def publish_passing(
     """Gate any number of scored batches, publish those that pass, and return the reports of all."""
     reports = report_scored_batches(slates, programs, n_eligible_users, lake, settings)
     manifests = [manifest_of(report) for report in reports if report["batch_passed"]]
-    published = PublishedSlates(lake)
+    published = PublishedSlates(lake, settings.env)
     missing = [m["batch_id"] for m in manifests if not published.is_published(m["batch_id"])]
     published.publish(published.stage(slates.where(slates.batch_id.isin(missing))), manifests)
     return reports
@@ -146,24 +192,29 @@ def adopt_history(
     slates: DataFrame, programs: DataFrame, n_eligible_users: int, lake: Lake, settings: Settings
 ) -> None:
     """Take over batches that already went out elsewhere, good or bad; each manifest records which."""
-    published = PublishedSlates(lake)
+    published = PublishedSlates(lake, settings.env)
     reports = batch_reports(slates, programs, n_eligible_users, settings).collect()
     published.publish(published.stage(slates), [manifest_of(report) for report in reports], preview=False)
 
 
-def roll_back(batch_id: str, registry_entries: DataFrame, lake: Lake) -> str | None:
-    """Withdraw a live batch for the last earlier one that passed its gate and has only approved models.
+def roll_back(batch_id: str, registry_entries: DataFrame, published: PublishedSlates) -> str | None:
+    """Withdraw a live batch for the last earlier one that is in service and has only approved models.
 
     Returns the restored batch's id. If none qualifies, or ``batch_id`` isn't live, nothing changes.
     """
-    published = PublishedSlates(lake)
     if published.live_batch_id() != batch_id:
         return None
-    manifests = published.manifests()
-    earlier = manifests.where("post_scoring_quality_passed").where(manifests.batch_id < batch_id)
-    models = trace_batches(published.all_batches(), registry_entries)
-    good = earlier.join(models.where("approval IS DISTINCT FROM 'approved'"), "batch_id", "left_anti")
-    (restored,) = good.selectExpr("max(batch_id)").first()
+    manifests = published.in_service()
+    models = trace_batches(published.servable_batches(), registry_entries)
+    good = manifests.join(models.where("approval IS DISTINCT FROM 'approved'"), "batch_id", "left_anti")
+    (restored,) = good.where(good.batch_id < batch_id).selectExpr("max(batch_id)").first()
     if restored is not None:
-        published.restore(restored)
+        published.withdraw([batch_id], restored)
     return restored
+
+
+def _closing_times(manifest: Document, seconds: float) -> Document:
+    """The time of publishing, and the manifest's timings completed by the ``seconds`` that publishing took."""
+    timings = [*manifest.get("timings", []), {"stage": "publish_results", "seconds": round(seconds, 3)}]
+    total = round(sum(timing["seconds"] for timing in timings), 3)
+    return {"published_at": datetime.now(UTC).isoformat(), "timings": timings, "total_seconds": total}

@@ -1,11 +1,11 @@
 """Using a registered model without refitting: the nightly batch, and answers to many requests at once."""
 
+import time
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import lit
 
-from slatemill.errors import NotStored
 from slatemill.functions.clock import instant, utc_day
 from slatemill.models.registry import Registry
 from slatemill.operators.audience import COLD_START_BLEND, COLD_START_POPULARITY, COLLABORATIVE
@@ -14,7 +14,7 @@ from slatemill.operators.popularity import most_popular
 from slatemill.operators.requests import screen_requests
 from slatemill.operators.rules import is_on_offer, suppressed_users
 from slatemill.plans.gates import pass_post_scoring_gate
-from slatemill.plans.publishing import PublishedSlates, manifest_of
+from slatemill.plans.publishing import PublishedSlates, audit_manifest
 from slatemill.session import side_by_side
 from slatemill.settings import Settings
 from slatemill.sources.files import Document
@@ -30,11 +30,8 @@ def score_nightly(
     Suppressed users get nothing. Programs that are not on offer are removed before slates are cut to length,
     so slates stay full. Raises GateBlocked, leaving the previous batch live, if the result fails its checks.
     """
-    registry, published = Registry(lake), PublishedSlates(lake)
-    version = version or registry.serving_version()
-    if version is None:
-        raise NotStored(f"no model has been promoted in {lake.root}; retrain, approve a version or name one")
-    model = registry.load(version)
+    began, registry, published = time.monotonic(), Registry(lake), PublishedSlates(lake, settings.env)
+    model = registry.load_for(settings.env, version)
 
     now = instant(settings.run_time)
     model = replace(
@@ -46,23 +43,25 @@ def score_nightly(
         lake.spark, lambda: published.stage(model.recommend(settings)), model.users.count
     )
     report = pass_post_scoring_gate(published.staged(staging), programs, n_eligible, lake, settings)
-    lineage = {"model_version": version, "data_fingerprint": model.facts["data_fingerprint"]}
-    published.publish(staging, [manifest_of(report, generated_at=settings.run_time, **lineage)])
+    # A model that was saved but never registered has no more lineage than its own facts.
+    known = registry.metadata(model.version) if registry.is_stored(model.version) else model.facts
+    metadata, seconds = {**known, "model_version": model.version}, time.monotonic() - began
+    manifest = audit_manifest(report, model.path, metadata, settings, generate_recommendations=seconds)
+    published.publish(staging, [manifest])
     return published.manifest(settings.batch_id)
 
 
 def answer_requests(
     requests: DataFrame, lake: Lake, settings: Settings, version: str | None = None, exclude_seen: bool = False
 ) -> DataFrame:
-    """Answer each request once from the registered model, the latest unless ``version`` names another.
+    """Answer each request once from the environment's serving model, unless ``version`` names another.
 
     Every user is scored once, however often they ask, and unknown users get the most popular programs.
     Rejected requests are stored with their reason.
     """
-    model = Registry(lake).load(version)
-    valid, rejected = screen_requests(requests.distinct(), settings)
-    askers = requests.select("user_id").distinct()
-    model = replace(model, users=model.users.join(askers, "user_id", "left_semi"))
+    model = Registry(lake).load_for(settings.env, version)
+    valid, rejected = screen_requests(materialize(requests.distinct()), settings)
+    model = replace(model, users=model.users.join(valid.select("user_id").distinct(), "user_id", "left_semi"))
     model = model if exclude_seen else model.including_seen()
     longest, _ = side_by_side(
         lake.spark,

@@ -1,6 +1,6 @@
 """Judging and promoting models, and the scheduled retrain."""
 
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,14 +11,13 @@ from slatemill.models.hybrid import HybridModel
 from slatemill.models.registry import Registry
 from slatemill.models.reranker import ClickModel, area_under_roc
 from slatemill.operators.evaluation import metric_suite
-from slatemill.operators.features import id_maps
 from slatemill.operators.lineage import promotion_decisions, promotion_verdict
 from slatemill.operators.pairs import collapse_to_pairs, within_history_window
 from slatemill.operators.popularity import with_popular_slate
-from slatemill.operators.training_set import TrainingSet
-from slatemill.plans.gates import pass_input_gate
+from slatemill.operators.training_set import HOLDOUT, TrainingSet
+from slatemill.plans.gates import input_evidence, pass_input_gate
 from slatemill.session import side_by_side
-from slatemill.settings import RANKING_METRICS, Settings
+from slatemill.settings import ENVIRONMENTS, RANKING_METRICS, Settings
 from slatemill.sources.files import Document
 from slatemill.sources.zones import Lake
 
@@ -41,10 +40,17 @@ def evaluate_models(slates: DataFrame, training: TrainingSet, settings: Settings
     return reports
 
 
-def evaluate_hybrid(model: HybridModel, training: TrainingSet, lake: Lake, settings: Settings) -> Document:
-    """Judge a model on the holdout of the training set it was fitted on; store and return the report."""
-    slates = model.slates(max(settings.evaluated_ks)).selectExpr("*", "'hybrid' AS model")
-    reports = evaluate_models(slates, training, settings)
+def evaluate_hybrid(
+    model: HybridModel, training: TrainingSet, lake: Lake, settings: Settings, scored: DataFrame | None = None
+) -> Document:
+    """Judge a model on the holdout of the training set it was fitted on; store and return the report.
+
+    Unless the model's slates are given as ``scored``, only the users with a holdout are scored.
+    """
+    if scored is None:
+        tested = replace(model, users=model.users.where("size(held_out) > 0"))
+        scored = tested.slates(max(settings.evaluated_ks), HOLDOUT)
+    reports = evaluate_models(scored.selectExpr("*", "'hybrid' AS model"), training, settings)
     if not reports:
         raise NotEnoughData("no user has a test item that occurs in the train rows")
     report = {"model_version": model.version, **reports["hybrid"]}
@@ -68,15 +74,28 @@ def evaluate_beside_baseline(
 
 def fit_version(training: TrainingSet, registry: Registry, settings: Settings) -> tuple[HybridModel, HybridModel]:
     """Fit the run's model and save it with its id maps. Returns it as fitted and as stored."""
-    fitted, maps = side_by_side(
-        training.spark, lambda: HybridModel.fit(training, settings), lambda: id_maps(training.train)
-    )
-    return fitted, registry.save(fitted, settings.batch_id, id_maps=maps)
+    fitted = HybridModel.fit(training, settings)
+    return fitted, registry.save(fitted, settings.batch_id, id_maps=training.id_maps())
+
+
+def register_judged(
+    model: HybridModel, report: Document, decision: Document, lake: Lake, settings: Settings, **more: object
+) -> None:
+    """Register a model with its evaluation ``report`` and its promotion ``decision``, which is also reported."""
+    judgement = {"metrics_by_k": report["by_k"], "promotion_decision": decision}
+    Registry(lake).register(model, report["metrics"], settings, **judgement, **more)
+    lake.report("promotion").append({"model_version": model.version, "env": settings.env, **decision})
+
 
+def find_incumbent(registry: Registry, settings: Settings) -> Document:
+    """The version that serves in the run's environment and its gating metric; None where there is none.
 
-def find_incumbent(entries: DataFrame, settings: Settings) -> Document:
-    """The version promoted last in the run's environment and its gating metric; None where there is none."""
-    decisions = promotion_decisions(entries, settings).where("decision = 'promoted'")
+    Until a model has been promoted here, the incumbent is the one that the adopted entries would have promoted last.
+    """
+    if version := registry.serving_version(settings.env):
+        metrics = registry.metadata(version)["metrics"] or {}
+        return {"incumbent_version": version, "incumbent_value": metrics.get(f"{settings.promote_metric}_at_k")}
+    decisions = promotion_decisions(registry.entries(), settings).where("decision = 'promoted'")
     last = decisions.where(decisions.env == settings.env).selectExpr(
         "max_by(model_version, entry_no) AS incumbent_version",
         f"max_by({settings.promote_metric}, entry_no) AS incumbent_value",
@@ -84,15 +103,26 @@ def find_incumbent(entries: DataFrame, settings: Settings) -> Document:
     return last.first().asDict()
 
 
-def approve(version: str, lake: Lake, settings: Settings) -> Document:
-    """Record a person's approval of a registered version, and let it serve if the promotion gate agrees."""
+def request_promotion(version: str, is_approved: bool, lake: Lake, settings: Settings) -> Document:
+    """Let a stored version serve in the run's environment if it may; store and return the decision either way.
+
+    It must clear the floor and the incumbent there, and have approval. A version that was fitted elsewhere must
+    also be serving in the environment just before. No other environment's pointer moves.
+    """
     registry = Registry(lake)
-    registry.set_approval(version, "approved")
-    decisions = promotion_decisions(registry.entries(), settings)
-    decision = decisions.where(decisions.model_version == version).first().asDict()
+    metadata, incumbent = registry.metadata(version), find_incumbent(registry, settings)
+    verdict = promotion_verdict(metadata["metrics"] or {}, settings, incumbent["incumbent_value"], is_approved)
+    before = dict(zip(ENVIRONMENTS[1:], ENVIRONMENTS)).get(settings.env)
+    if before and metadata["env"] != settings.env and registry.serving_version(before) != version:
+        verdict |= {"promote": False, "decision": "out_of_order", "reason": f"it is not serving in {before}"}
+    elif version in registry.withdrawals(settings.env):
+        verdict |= {"promote": False, "decision": "withdrawn", "reason": f"it was withdrawn in {settings.env}"}
+
+    decision = {"model_version": version, "env": settings.env, **incumbent, **verdict}
     lake.report("promotion").append(decision)
-    if decision["decision"] == "promoted":
-        registry.promote(version, "approved, above the floor and no worse than the incumbent")
+    if decision["promote"]:
+        registry.set_approval(version, "approved", settings.env)
+        registry.promote(version, settings.env, decision["reason"])
     return decision
 
 
@@ -108,23 +138,15 @@ def retrain(interactions: DataFrame, programs: DataFrame, lake: Lake, settings:
     training, incumbent = side_by_side(
         lake.spark,
         lambda: TrainingSet.from_pairs(pairs, programs, settings),
-        lambda: find_incumbent(registry.entries(), settings),
+        lambda: find_incumbent(registry, settings),
     )
     _, model = fit_version(training, registry, settings)
-    metrics = evaluate_hybrid(model, training, lake, settings)["metrics"]
-    registry.register(model, metrics, settings, approval="approved")
-
-    decision = {
-        "model_version": model.version,
-        "n_users": training.n_users,
-        "n_items": training.n_items,
-        **incumbent,
-        **promotion_verdict(metrics, settings, incumbent["incumbent_value"]),
-    }
-    lake.report("promotion").append(decision)
+    report = evaluate_hybrid(model, training, lake, settings)
+    decision = {**incumbent, **promotion_verdict(report["metrics"], settings, incumbent["incumbent_value"])}
+    register_judged(model, report, decision, lake, settings, approval="approved", **input_evidence(lake))
     if decision["promote"]:
-        registry.promote(model.version, decision["reason"])
-    return decision
+        registry.promote(model.version, settings.env, decision["reason"])
+    return {"model_version": model.version, "n_users": training.n_users, "n_items": training.n_items, **decision}
 
 
 def refit(earlier_version: str, training: TrainingSet, lake: Lake, settings: Settings) -> HybridModel:

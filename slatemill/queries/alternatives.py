@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from slatemill.models.als import AlsParameters, fit_als
-from slatemill.models.embeddings import EmbeddingModel
 from slatemill.models.reranker import entry_examples
 from slatemill.models.retrieval import retrieved_rows
 from slatemill.models.side_features import fit_side_feature_model
@@ -20,7 +19,7 @@ def implicit_als_slates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trained user's slate from a confidence-weighted least-squares factorisation."""
     training, lake = Inputs(spark, data_dir).training_set(), Lake.scratch(spark, "als")
     model = fit_als(training, AlsParameters()).save(lake.zone("models/als"))
-    return _reported_slates("als", model, training, lake).drop("known_user")
+    return _reported_slates("als", model.slates(DEFAULTS.top_n), training, lake).drop("known_user")
 
 
 def side_feature_slates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,15 +27,15 @@ def side_feature_slates(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark, "side-features")
     training, zone = inputs.training_set(), lake.zone("models/side_features")
     model = fit_side_feature_model(training, inputs.table("user_profiles"), DEFAULTS, zone)
-    return _reported_slates("side_features", model, training, lake)
+    return _reported_slates("side_features", model.slates(DEFAULTS.top_n), training, lake)
 
 
 def two_tower_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candidates for all trained or registered users, retrieved by the embeddings of two neural encoders."""
+    """Candidates for all trained or registered users, from an index over the embeddings of two neural encoders."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark, "two-tower")
     training, zone = inputs.training_set(), lake.zone("models/two_tower")
     model = fit_two_towers(training, inputs.table("user_profiles"), TowerParameters(), zone)
-    return _reported_slates("two_tower", model, training, lake)
+    return _reported_slates("two_tower", model.slates_through_index(DEFAULTS.top_n), training, lake)
 
 
 def learned_reranker(spark: SparkSession, data_dir: str, first_later_batch: str = "20251215") -> DataFrame:
@@ -49,7 +48,7 @@ def learned_reranker(spark: SparkSession, data_dir: str, first_later_batch: str
     return train_reranker(examples.where(~is_later), later, lake).rerank(later)
 
 
-def _reported_slates(name: str, model: EmbeddingModel, training: TrainingSet, lake: Lake) -> DataFrame:
-    slates = materialize(model.slates(DEFAULTS.top_n))
+def _reported_slates(name: str, slates: DataFrame, training: TrainingSet, lake: Lake) -> DataFrame:
+    slates = materialize(slates)
     evaluate_beside_baseline(name, slates, training, lake, DEFAULTS)
     return retrieved_rows(slates, "known_user")

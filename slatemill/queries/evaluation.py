@@ -10,7 +10,6 @@ from slatemill.operators.training_set import TrainingSet
 from slatemill.plans.tuning import Floors, HybridExperiment, search_adaptively, sweep_blend
 from slatemill.queries.inputs import LAST_MONTH, Inputs
 from slatemill.settings import DEFAULTS
-from slatemill.sources.scratch import materialize
 from slatemill.sources.tables import frame_of, read_table
 from slatemill.sources.zones import Lake
 
@@ -45,7 +44,7 @@ def user_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, average precision and NDCG of the popularity baseline for each evaluated user."""
     training = Inputs(spark, data_dir).training_set()
     slates = with_popular_slate(training.histories, training.items, DEFAULTS.k, training.longest_history)
-    judged = evaluation.judge(slates.selectExpr("*", "'popularity' AS model"), training.truth)
+    judged = evaluation.judge(slates.selectExpr("*", "'popularity' AS model"), training.items, DEFAULTS.k)
     return evaluation.user_metrics(judged, DEFAULTS.k)
 
 
@@ -59,7 +58,7 @@ def ranking_metrics_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
 def coverage_and_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the trained catalogue each baseline reaches, and how varied its slates are."""
     training = Inputs(spark, data_dir).training_set()
-    return evaluation.variety(materialize(_judged_baselines(training, DEFAULTS.k)), training.items, DEFAULTS.k)
+    return evaluation.variety(_judged_baselines(training, DEFAULTS.k), training.n_items)
 
 
 def low_history_slice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,4 +107,4 @@ def _experiment(spark: SparkSession, data_dir: str, name: str) -> HybridExperime
 
 def _judged_baselines(training: TrainingSet, length: int) -> DataFrame:
     both = "stack(2, 'popularity', popularity, 'blend', blend) AS (model, slate)"
-    return evaluation.judge(training.baseline_slates(length).selectExpr("user_id", both), training.truth)
+    return evaluation.judge(training.baseline_slates(length).selectExpr("*", both), training.items, DEFAULTS.k)

@@ -45,7 +45,7 @@ def data_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dense_id_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trained users and programs, each numbered from 0 in id order."""
-    return features.id_maps(Inputs(spark, data_dir).train_rows())
+    return Inputs(spark, data_dir).training_set().id_maps()
 
 
 def item_content_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,8 @@ def popularity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_feature_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the Features zone and describe it in one row, from what is stored there."""
-    stored = store_features(Inputs(spark, data_dir).training_set(), Lake.scratch(spark, "features"), DEFAULTS)
+    inputs = Inputs(spark, data_dir)
+    stored = store_features(inputs.pairs(), inputs.programs, Lake.scratch(spark, "features"), DEFAULTS)
     id_maps, scale = stored.read("id_maps"), stored.facts["scale"]
     counted = {
         "n_users": id_maps.where("entity = 'user'"),

@@ -55,7 +55,7 @@ def rollback_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     adopt_history(inputs.table("served_slates"), inputs.programs, inputs.n_pilot_users(), lake, DEFAULTS)
     published = PublishedSlates(lake)
     withdrawn = published.live_batch_id()
-    restored = roll_back(withdrawn, inputs.table("model_versions"), lake)
+    restored = roll_back(withdrawn, inputs.table("model_versions"), published)
     live = published.live().withColumn("withdrawn_batch_id", lit(withdrawn).cast("string"))
     return live.where(lit(restored is not None))
 

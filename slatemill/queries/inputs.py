@@ -21,11 +21,12 @@ from slatemill.sources.scratch import materialize, scratch_folder
 from slatemill.sources.tables import read_table
 from slatemill.sources.zones import Lake
 
-# Cut-off days before the default run time, for queries that compare an earlier state of the log with today's.
+# Days around the default run time, for queries that compare an earlier state of the log with today's.
 LAST_MONTH = "2025-12-01"
 LAST_WEEK = "2025-12-25"
 YESTERDAY = "2025-12-31"
 TODAY = "2026-01-01"
+TOMORROW = "2026-01-02"
 
 
 @dataclass(frozen=True)

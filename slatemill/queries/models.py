@@ -95,8 +95,9 @@ def generate_slates(spark: SparkSession, data_dir: str) -> DataFrame:
 def bulk_slate_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """An answer to every valid request from the registered model; unknown users get what is popular."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark, "lookup")
-    Registry(lake).register(inputs.saved_model(lake), None, DEFAULTS)
-    return answer_requests(inputs.table("slate_requests"), lake, DEFAULTS)
+    registry = Registry(lake)
+    registry.register(inputs.saved_model(lake), None, DEFAULTS)
+    return answer_requests(inputs.table("slate_requests"), lake, DEFAULTS, registry.latest_version())
 
 
 def slate_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,5 +145,5 @@ def fold_in_slates(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_slate_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collaborative users' slates through an index that scores only a part of the catalogue for each."""
     model = Inputs(spark, data_dir).saved_model(Lake.scratch(spark, "approximate"))
-    slates = approximate_slates(model, DEFAULTS.top_n, DEFAULTS.seed)
+    slates = approximate_slates(model.warm_users, model.item_factors, DEFAULTS.top_n, DEFAULTS.seed)
     return retrieved_rows(slates).withColumn("score", expr(rounded("score")))

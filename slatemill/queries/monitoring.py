@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from slatemill.functions.clock import epoch_seconds
-from slatemill.monitoring import drift, experiments, outcomes, retraining, slates
+from slatemill.monitoring import drift, experiments, incidents, outcomes, retraining, slates
 from slatemill.operators.features import user_feature_table, with_category
-from slatemill.queries.inputs import LAST_MONTH, Inputs
+from slatemill.operators.post_scoring import batch_reports
+from slatemill.operators.quality import delivery_verdicts
+from slatemill.queries.inputs import LAST_MONTH, YESTERDAY, Inputs
 from slatemill.session import side_by_side
 from slatemill.settings import DEFAULTS
 from slatemill.sources.tables import read_table
+from slatemill.sources.zones import Lake
 
 DRIFT_FEATURES = ("n_interactions", "avg_rating", "category_breadth", "days_since_last")
+TRIAL_SO_FAR = incidents.Watch("2025-11-17", YESTERDAY)
 
 
 def interaction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,11 +33,24 @@ def user_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retrain_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the schedule, catalogue edits, a new season or drift call for a retrain."""
+    """Whether the schedule, catalogue edits, a new season, drift or a lasting drop in quality call for a retrain."""
     inputs = Inputs(spark, data_dir)
     trained_ts = retraining.last_training_ts(inputs.table("model_versions"), DEFAULTS)
-    changes = inputs.table("program_changes")
-    return retraining.triggers_since(trained_ts, inputs.clean_rows(), inputs.programs, changes, DEFAULTS)
+    changes, served = inputs.table("program_changes"), inputs.table("served_slates")
+    return retraining.triggers_since(trained_ts, inputs.clean_rows(), inputs.programs, changes, served, DEFAULTS)
+
+
+def incident_log(spark: SparkSession, data_dir: str, watch: incidents.Watch = TRIAL_SO_FAR) -> DataFrame:
+    """The stored alarms over deliveries, batches, drift and the lookup service, for each day of the trial."""
+    return incidents.record_alarms(alarms_of(Inputs(spark, data_dir), watch), Lake.scratch(spark, "incidents"))
+
+
+def alarms_of(inputs: Inputs, watch: incidents.Watch) -> DataFrame:
+    """Run the gates and the drift monitor over the input tables, and raise the alarms of the watched days."""
+    served, weeks = inputs.table("served_slates"), interaction_drift(inputs.spark, inputs.folder)
+    deliveries = delivery_verdicts(inputs.interactions, inputs.programs, inputs.settings)
+    reports = batch_reports(served, inputs.programs, inputs.n_pilot_users(), inputs.settings)
+    return incidents.find_alarms(deliveries, reports, served, inputs.table("slate_requests"), weeks, watch)
 
 
 def served_slate_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +85,8 @@ def already_engaged_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def slate_guardrail_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per served batch, the slates that break each business rule, for accepting or refusing a release."""
     inputs = Inputs(spark, data_dir)
-    return slates.guardrail_breaches(inputs.table("served_slates"), inputs.valid_rows(), inputs.programs)
+    served, suppressions = inputs.table("served_slates"), inputs.table("suppressions")
+    return slates.guardrail_breaches(served, inputs.valid_rows(), inputs.programs, suppressions)
 
 
 def slate_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +107,12 @@ def ab_test_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.arm_lift(inputs.table("slate_feedback"), inputs.table("user_profiles"))
 
 
+def interleaving_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per interleaving trial, the clicks credited to each ranker, the users each has won, and the winner."""
+    inputs = Inputs(spark, data_dir)
+    return experiments.interleaving_winners(inputs.table("interleaving_lists"), inputs.table("interleaving_feedback"))
+
+
 def session_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session length, session size and return rate of each arm of the trial."""
     inputs = Inputs(spark, data_dir)

@@ -1,7 +1,9 @@
 """SQL statements of the monitoring queries."""
 
+from slatemill.queries.governance_sql import POST_SCORING_GATE
+from slatemill.queries.ingestion_sql import EXTRACT_QUALITY_GATE
 from slatemill.queries.inputs_sql import landed_before, statement
-from slatemill.queries.slates_sql import CATEGORY_CAPPED_SLATES, DROP_INELIGIBLE_PROGRAMS
+from slatemill.queries.slates_sql import CATEGORY_CAPPED_SLATES, DROP_INELIGIBLE_PROGRAMS, SUPPRESS_OPTED_OUT
 
 _WEEK_US = 7 * 86_400_000_000
 
@@ -47,34 +49,6 @@ USER_FEATURE_DRIFT = statement(
     """,
 )
 
-RETRAIN_TRIGGERS = statement(
-    """
-    SELECT trigger_name, CAST(threshold AS DOUBLE) AS threshold, observed, (observed >= threshold) IS TRUE AS fired
-    FROM (VALUES
-        ('schedule', 7, (SELECT (1767225600 - ts) / 86400 FROM last_training)),
-        ('catalogue_update', 0.1, (SELECT avg(IF(item_id IN (FROM edited), 1, 0)) FROM programs)),
-        ('season_launch', 0.1, (SELECT avg(IF(epoch(valid_from) BETWEEN ts + 1 AND 1767225600, 1, 0))
-                                FROM programs, last_training)),
-        ('rating_drift', 0.2, (SELECT sum((c - b) * ln(c / b)) FROM shares WHERE feature = 'rating')),
-        ('category_drift', 0.2, (SELECT sum((c - b) * ln(c / b)) FROM shares WHERE feature = 'category'))
-    ) findings(trigger_name, threshold, observed)
-    """,
-    last_training="""
-        SELECT coalesce(max(ts), 0) AS ts
-        FROM (SELECT floor(epoch(min(created_at))) AS ts FROM model_versions WHERE env = 'prod' GROUP BY model_version)
-    """,
-    edited="SELECT item_id FROM program_changes, last_training WHERE epoch(changed_at) >= ts",
-    shares="""
-        SELECT feature, greatest(count_if(is_old) / sum(count_if(is_old)) OVER whole, 0.0001) AS b,
-               greatest(count_if(NOT is_old) / sum(count_if(NOT is_old)) OVER whole, 0.0001) AS c
-        FROM (SELECT event_ts < ts AS is_old, unnest(['rating', 'category']) AS feature,
-                     unnest([CAST(rating AS VARCHAR), category]) AS bin
-              FROM clean JOIN programs USING (item_id), last_training)
-        GROUP BY feature, bin WINDOW whole AS (PARTITION BY feature)
-        QUALIFY min(min(is_old)) OVER whole < max(max(is_old)) OVER whole
-    """,
-)
-
 SERVED_SLATE_METRICS = statement(
     """
     SELECT batch_id, count(*) AS n_slates, count(n) AS n_eval_users, round(avg(len(found) / 10), 6) AS "precision",
@@ -146,11 +120,16 @@ SLATE_GUARDRAIL_REPORT = f"""
     SELECT batch_id, count(*) AS n_slates, count(*) FILTER (n_ranks > n_items) AS n_repeating,
            count(*) FILTER (n_eligible < n_items) AS n_ineligible, count(*) FILTER (n_capped < n_items) AS n_one_sided,
            count(*) FILTER (n_known > 0) AS n_already_engaged, count(*) FILTER (stale) AS n_stale,
-           count(*) FILTER (least(n_eligible, n_capped) = n_ranks AND n_known = 0 AND NOT stale) AS n_acceptable
+           count(*) FILTER (n_barred > 0) AS n_suppressed,
+           count(*) FILTER (least(n_eligible, n_capped) = n_ranks AND n_known + n_barred = 0 AND NOT stale)
+               AS n_acceptable
     FROM ({SLATE_STALENESS})
     JOIN (SELECT batch_id, user_id, count_if(kind = 'rank') AS n_ranks, count_if(kind = 'eligible') AS n_eligible,
-                 count_if(kind = 'capped') AS n_capped, count_if(kind = 'known') AS n_known
-          FROM (SELECT batch_id, user_id, 'rank' AS kind FROM served_slates GROUP BY batch_id, user_id, slate_rank
+                 count_if(kind = 'capped') AS n_capped, count_if(kind = 'known') AS n_known,
+                 count_if(kind = 'barred') AS n_barred
+          FROM (SELECT batch_id, user_id, 'rank' AS kind FROM served_slates
+                UNION ALL SELECT batch_id, user_id, 'barred' FROM served_slates
+                          ANTI JOIN ({SUPPRESS_OPTED_OUT}) USING (batch_id, user_id, slate_rank)
                 UNION ALL SELECT batch_id, user_id, 'eligible' FROM ({DROP_INELIGIBLE_PROGRAMS})
                 UNION ALL SELECT batch_id, user_id, 'capped' FROM ({CATEGORY_CAPPED_SLATES})
                 UNION ALL SELECT batch_id, user_id, 'known' FROM ({ALREADY_ENGAGED_AUDIT}) WHERE was_known)
@@ -244,3 +223,101 @@ PROPENSITY_WEIGHTED_CLICKS = statement(
         FROM rates
     """,
 )
+
+
+def _listed(condition: str) -> str:
+    """The catalogue after the changes that meet ``condition``."""
+    return f"""
+        SELECT * EXCLUDE (change_id, changed_at, is_removal)
+        FROM (FROM programs UNION ALL BY NAME FROM program_changes WHERE {condition})
+        QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY changed_at DESC, change_id DESC) = 1
+            AND is_removal IS NOT TRUE
+    """
+
+
+RETRAIN_TRIGGERS = statement(
+    """
+    SELECT trigger_name, CAST(threshold AS DOUBLE) AS threshold, observed, (observed >= threshold) IS TRUE AS fired
+    FROM (VALUES
+        ('schedule', 7, (SELECT (1767225600 - ts) / 86400 FROM last_training)),
+        ('catalogue_update', 0.1, (SELECT 1 - (SELECT count(*) FROM (FROM listed_then INTERSECT FROM listed_now))
+                                              / nullif(count(DISTINCT item_id), 0)
+                                   FROM (FROM listed_then UNION ALL FROM listed_now))),
+        ('season_launch', 0.1, (SELECT avg(IF(epoch(valid_from) BETWEEN ts + 1 AND 1767225600, 1, 0))
+                                FROM listed_now, last_training)),
+        ('quality_drop', 0.2, (SELECT 1 - max(ndcg) FILTER (age <= 2) / nullif(avg(ndcg) FILTER (age > 2), 0)
+                               FROM ripe)),
+        ('rating_drift', 0.2, (SELECT sum((c - b) * ln(c / b)) FROM shares WHERE feature = 'rating')),
+        ('category_drift', 0.2, (SELECT sum((c - b) * ln(c / b)) FROM shares WHERE feature = 'category'))
+    ) findings(trigger_name, threshold, observed)
+    """,
+    last_training="""
+        SELECT coalesce(max(ts), 0) AS ts
+        FROM (SELECT floor(epoch(min(created_at))) AS ts FROM model_versions WHERE env = 'prod' GROUP BY model_version)
+    """,
+    listed_then=_listed("changed_at < (SELECT to_timestamp(ts) FROM last_training)"),
+    listed_now=_listed("changed_at <= to_timestamp(1767225600)"),
+    ripe=f"""
+        SELECT ndcg, row_number() OVER (ORDER BY made DESC, batch_id DESC) AS age
+        FROM ({SERVED_SLATE_METRICS})
+        JOIN (SELECT batch_id, max(generated_at) AS made FROM served_slates GROUP BY ALL) USING (batch_id)
+        WHERE ndcg IS NOT NULL AND made <= TIMESTAMPTZ '2025-12-25 00:00:00+00'
+    """,
+    shares="""
+        SELECT feature, greatest(count_if(is_old) / sum(count_if(is_old)) OVER whole, 0.0001) AS b,
+               greatest(count_if(NOT is_old) / sum(count_if(NOT is_old)) OVER whole, 0.0001) AS c
+        FROM (SELECT event_ts < ts AS is_old, unnest(['rating', 'category']) AS feature,
+                     unnest([CAST(rating AS VARCHAR), category]) AS bin
+              FROM clean JOIN programs USING (item_id), last_training)
+        GROUP BY feature, bin WINDOW whole AS (PARTITION BY feature)
+        QUALIFY min(min(is_old)) OVER whole < max(max(is_old)) OVER whole
+    """,
+)
+
+INCIDENT_LOG = f"""
+    WITH batches AS (
+        SELECT batch_id, batch_passed, made_us, CAST(make_timestamp(made_us) AS DATE) AS made_on,
+               bool_or(NOT passed OR check_name = 'slate_completeness' AND n_observed > 0) AS warned
+        FROM ({POST_SCORING_GATE})
+        JOIN (SELECT batch_id, max(epoch_us(generated_at)) AS made_us FROM served_slates GROUP BY ALL) USING (batch_id)
+        GROUP BY ALL
+    ), watched AS (
+        SELECT CAST(morning AS DATE) AS alarm_day, max(batch_id) AS live_batch_id,
+               (epoch_us(morning + INTERVAL 1 DAY) - max_by(made_us, batch_id)) / 3600000000 AS age_hours
+        FROM generate_series(TIMESTAMP '2025-11-17', TIMESTAMP '2025-12-31', INTERVAL 1 DAY) mornings(morning)
+        LEFT JOIN (FROM batches WHERE batch_passed) ON made_on <= morning GROUP BY morning
+    ), raised(alarm_day, alarm, severity, observed) AS (
+        SELECT alarm_day, 'freshness_breach', 1, age_hours FROM watched WHERE coalesce(age_hours > 24, true)
+        UNION ALL SELECT dt, 'input_blocked', 2, count(*) FROM ({EXTRACT_QUALITY_GATE}) WHERE blocked GROUP BY 1
+        UNION ALL SELECT made_on, 'scoring_blocked', 2, count(*) FROM batches WHERE NOT batch_passed GROUP BY 1
+        UNION ALL SELECT made_on, 'quality_warning', 3, count(*) FROM batches WHERE batch_passed AND warned GROUP BY 1
+        UNION ALL SELECT week_start, 'data_drift', 2, max(psi) FROM ({INTERACTION_DRIFT}) WHERE drifted GROUP BY 1
+        UNION ALL SELECT CAST(requested_at AT TIME ZONE 'UTC' AS DATE), 'service_degraded', 2, avg(server_error::INT)
+                  FROM (SELECT DISTINCT * FROM slate_requests) GROUP BY 1 HAVING 20 * count_if(server_error) > count(*)
+    )
+    SELECT raised.*, live_batch_id FROM raised JOIN watched USING (alarm_day)
+"""
+
+INTERLEAVING_OUTCOME = """
+    WITH listed AS (
+        FROM interleaving_lists
+        QUALIFY row_number() OVER (PARTITION BY trial_id, user_id, item_id ORDER BY slate_rank) = 1
+    ), clicks AS (
+        SELECT *, (team IN ('incumbent', 'challenger') AND served_at <= occurred_at) IS TRUE AS is_credited
+        FROM (SELECT DISTINCT * FROM interleaving_feedback WHERE event_kind = 'click')
+        LEFT JOIN listed USING (trial_id, user_id, item_id)
+    ), duels AS (
+        SELECT trial_id, count(DISTINCT item_id) FILTER (team = 'incumbent') AS i,
+               count(DISTINCT item_id) FILTER (team = 'challenger') AS c
+        FROM clicks WHERE is_credited GROUP BY trial_id, user_id
+    )
+    SELECT trial_id, n_users, coalesce(n_lost, 0) AS n_uncredited, coalesce(sum(i), 0)::BIGINT AS incumbent_credits,
+           coalesce(sum(c), 0)::BIGINT AS challenger_credits, count(*) FILTER (i > c) AS incumbent_wins,
+           count(*) FILTER (c > i) AS challenger_wins, count(*) FILTER (c = i) AS n_ties,
+           (challenger_wins - incumbent_wins) / nullif(sqrt(challenger_wins + incumbent_wins), 0) AS z_score,
+           CASE WHEN z_score >= 1.96 THEN 'challenger' WHEN z_score <= -1.96 THEN 'incumbent'
+                ELSE 'undecided' END AS winner
+    FROM (SELECT trial_id, count(DISTINCT user_id) AS n_users FROM listed GROUP BY ALL)
+    LEFT JOIN (SELECT trial_id, count(*) AS n_lost FROM clicks WHERE NOT is_credited GROUP BY ALL) USING (trial_id)
+    LEFT JOIN duels USING (trial_id) GROUP BY trial_id, n_users, n_lost
+"""

@@ -1,21 +1,28 @@
 """Whole jobs from end to end."""
 
 from contextlib import suppress
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import expr, lit
 
 from slatemill.errors import GateBlocked
+from slatemill.functions.text import last_path_segment
+from slatemill.models.hybrid import HybridModel
 from slatemill.models.registry import Registry
 from slatemill.operators.joins import lookup_join
 from slatemill.plans.batch import STAGES, BatchRun
 from slatemill.plans.drills import rehearse_restart, stored_record_counts
-from slatemill.plans.gates import INPUT_GATE
+from slatemill.plans.gates import input_evidence
 from slatemill.plans.ingestion import Source
 from slatemill.plans.publishing import PublishedSlates
+from slatemill.plans.recovery import withdraw_model
 from slatemill.plans.serving import score_nightly
-from slatemill.plans.training import find_incumbent, retrain
-from slatemill.queries.inputs import Inputs
-from slatemill.settings import DEFAULTS
+from slatemill.plans.training import evaluate_hybrid, find_incumbent, request_promotion, retrain
+from slatemill.queries.inputs import LAST_WEEK, TODAY, TOMORROW, YESTERDAY, Inputs
+from slatemill.session import side_by_side
+from slatemill.settings import DEFAULTS, ENVIRONMENTS, Settings
 from slatemill.sources.tables import frame_of, read_as_delivered
 from slatemill.sources.zones import Lake
 
@@ -27,14 +34,11 @@ def full_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         outcome = run.run()["manifest"]
     except GateBlocked as blocked:
-        report = lake.report(INPUT_GATE).latest()
         outcome = {
             **run.facts(),
             "batch_id": DEFAULTS.batch_id,
             "model_version": DEFAULTS.batch_id,
-            "rows_in": report["rows_in"],
-            "rows_clean": report["rows_out"],
-            "input_quality_passed": report["passed"],
+            **input_evidence(lake),
             f"{blocked.gate}_passed": False,
         }
     return frame_of(
@@ -94,13 +98,13 @@ def weekly_retrain_run(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         decision = retrain(read_as_delivered(spark, data_dir, "interactions"), inputs.programs, lake, DEFAULTS)
     except GateBlocked:
-        decision = {"promote": False, "value": None, **find_incumbent(registry.entries(), DEFAULTS)}
+        decision = {"promote": False, "value": None, **find_incumbent(registry, DEFAULTS)}
     outcome = {
         **decision,
         "model_version": DEFAULTS.batch_id,
         "ndcg_at_k": decision["value"],
         "incumbent_ndcg": decision["incumbent_value"],
-        "serving_version": registry.serving_version() or decision["incumbent_version"],
+        "serving_version": registry.serving_version(DEFAULTS.env) or decision["incumbent_version"],
     }
     return frame_of(
         spark,
@@ -119,6 +123,81 @@ def nightly_scoring_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return PublishedSlates(lake).live().drop("model_path", "generated_at")
 
 
+def model_rollback_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What consumers read on the day after today's model was withdrawn for the last approved one before it."""
+    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark, "model-rollback")
+    registry, suppressions = Registry(lake), inputs.table("suppressions")
+    last_week, current = side_by_side(
+        spark,
+        lambda: HybridModel.fit(inputs.as_of(LAST_WEEK).training_set(), DEFAULTS),
+        lambda: HybridModel.fit(inputs.training_set(), DEFAULTS),
+    )
+    history = (last_week, LAST_WEEK, "approved"), (current, YESTERDAY, "pending"), (current, TODAY, "approved")
+    for model, day, approval in history:
+        settings = replace(DEFAULTS, run_time=day)
+        registry.register(registry.save(model, settings.batch_id), None, settings, approval)
+    registry.promote(DEFAULTS.batch_id, DEFAULTS.env, "approved last")
+
+    with suppress(GateBlocked):
+        score_nightly(inputs.programs, suppressions, lake, DEFAULTS)
+    withdrawn = withdraw_model(DEFAULTS.batch_id, lake, DEFAULTS.env)["withdrawn_version"]
+    with suppress(GateBlocked):
+        score_nightly(inputs.programs, suppressions, lake, replace(DEFAULTS, run_time=TOMORROW))
+    versions = {"model_version": expr(last_path_segment("model_path")), "withdrawn_version": lit(withdrawn)}
+    return PublishedSlates(lake).live().withColumns(versions).drop("model_path", "generated_at")
+
+
+def environment_promotion_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A small model and then a full one ask their way from dev to prod: each decision, and what serves after it."""
+    lake, training = Lake.scratch(spark, "environments"), Inputs(spark, data_dir).training_set()
+    registry = Registry(lake)
+
+    def saved(settings: Settings) -> HybridModel:
+        return registry.save(HybridModel.fit(training, settings), settings.batch_id)
+
+    small, full = replace(DEFAULTS, env="dev", run_time=YESTERDAY, n_factors=16), replace(DEFAULTS, env="dev")
+    for settings, model in zip((small, full), side_by_side(spark, partial(saved, small), partial(saved, full))):
+        registry.register(model, evaluate_hybrid(model, training, lake, settings)["metrics"], settings)
+
+    # The full model first tries to skip an environment, and in the end it lacks approval.
+    requests = [(small, env, True) for env in ENVIRONMENTS]
+    requests += [(full, "dev", True), (full, "prod", True), (full, "test", True), (full, "prod", False)]
+    steps = []
+    for step_no, (asking, env, is_approved) in enumerate(requests, start=1):
+        decision = request_promotion(asking.batch_id, is_approved, lake, replace(DEFAULTS, env=env))
+        pointers = {f"{name}_version": registry.serving_version(name) for name in ENVIRONMENTS}
+        steps.append({"step_no": step_no, "ndcg": decision["value"], **decision, **pointers})
+    return frame_of(
+        spark,
+        steps,
+        "step_no INT, model_version STRING, env STRING, ndcg DOUBLE, decision STRING, dev_version STRING, "
+        "test_version STRING, prod_version STRING",
+    )
+
+
+def batch_audit_trail(spark: SparkSession, data_dir: str, git_sha: str = "a1b2c3d") -> DataFrame:
+    """The stored manifests of a full batch and of the nightly batch that its model scores on the next day."""
+    inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark, "audit")
+    run = BatchRun(Source(data_dir), lake, replace(DEFAULTS, git_sha=git_sha))
+    with suppress(GateBlocked):
+        run.run()
+    if "evaluate_model" in run.finished:
+        next_night = replace(DEFAULTS, run_time=TOMORROW)
+        with suppress(GateBlocked):
+            score_nightly(inputs.programs, inputs.table("suppressions"), lake, next_night, run.settings.batch_id)
+
+    manifests = run.published.manifests().withColumn("live_batch_id", lit(run.published.live_batch_id()))
+    return manifests.selectExpr(
+        *manifests.columns[: manifests.columns.index("metrics")],
+        "metrics.ndcg_at_k",
+        "promotion_decision.promote",
+        "input_quality_passed",
+        "post_scoring_quality_passed",
+        "timings.stage AS timed_stages",
+        "batch_id <=> live_batch_id AS is_latest",
+    )
+
+
 def _export_run(spark: SparkSession, data_dir: str) -> BatchRun:
     export = Source(Inputs(spark, data_dir).restored_export(), is_export=True)
     return BatchRun(export, Lake.scratch(spark, "export-batch"))

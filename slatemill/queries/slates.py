@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slatemill.functions.clock import instant
 from slatemill.models import content
+from slatemill.models.editorial import curated_slates
 from slatemill.operators import rules
 from slatemill.operators.audience import route_users
 from slatemill.operators.popularity import BLEND_SCORE, slate_rows, with_blend_slate, with_popular_slate
@@ -40,6 +42,16 @@ def stated_preference_slates(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.stated_interest_slates(newcomers, training.items, DEFAULTS.top_n)
 
 
+def curated_fallback_slates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For registered users without history who may be served: the editors' current picks, then popular programs."""
+    inputs = Inputs(spark, data_dir)
+    training = inputs.training_set()
+    barred = rules.suppressed_users(inputs.table("suppressions"), instant(DEFAULTS.run_time))
+    others = training.histories.select("user_id").union(barred)
+    newcomers = inputs.table("user_profiles").join(others, "user_id", "left_anti")
+    return curated_slates(newcomers, inputs.table("editorial_picks"), training.items, inputs.programs, DEFAULTS)
+
+
 def new_program_slates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Programs that nobody has engaged with yet, ranked per user by the attributes of their history."""
     inputs = Inputs(spark, data_dir)

@@ -38,6 +38,24 @@ STATED_PREFERENCE_SLATES = statement(
     """,
 )
 
+_IN_FORCE = "starts_at <= to_timestamp(1767225600) AND coalesce(ends_at > to_timestamp(1767225600), true)"
+CURATED_FALLBACK_SLATES = statement(
+    f"""
+    SELECT {_SLATE}, strategy FROM (FROM user_profiles ANTI JOIN train USING (user_id)), curated
+    WHERE slate_rank <= 20 AND user_id NOT IN (SELECT user_id FROM suppressions WHERE {_IN_FORCE})
+    """,
+    picked=f"SELECT item_id, min(pick_rank) AS pick_rank FROM editorial_picks WHERE {_IN_FORCE} GROUP BY ALL",
+    curated="""
+        SELECT item_id, programs.category, coalesce(popularity, 0) AS score,
+               IF(pick_rank IS NULL, 'cold_start_popularity', 'editorial') AS strategy,
+               CAST(row_number() OVER (ORDER BY pick_rank, IF(pick_rank IS NULL, popularity_rank, item_id)) AS INT)
+                   AS slate_rank
+        FROM programs LEFT JOIN picked USING (item_id) LEFT JOIN popular USING (item_id)
+        WHERE coalesce(pick_rank, popularity_rank) IS NOT NULL AND banned IS NOT TRUE
+          AND DATE '2026-01-01' BETWEEN coalesce(valid_from, DATE '-infinity') AND coalesce(valid_to, DATE 'infinity')
+    """,
+)
+
 NEW_PROGRAM_SLATES = statement(
     f"""
     SELECT user_id, {_BY_SCORE}, item_id, score, category, n_matches

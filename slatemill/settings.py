@@ -10,6 +10,8 @@ from typing import Any
 
 from slatemill.functions.clock import SECONDS_PER_DAY, epoch_seconds
 
+# The order in which a model advances.
+ENVIRONMENTS = ("dev", "test", "prod")
 SPLIT_STRATEGIES = ("temporal", "random")
 RANKING_METRICS = ("precision", "recall", "map", "ndcg")
 

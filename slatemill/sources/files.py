@@ -34,6 +34,21 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(file_system.globStatus(location) or ())
 
 
+def file_stamps(spark: SparkSession, path: str) -> dict[str, str]:
+    """The size and time of change of every file at or below ``path``, by its full name."""
+    file_system, location = hadoop_path(spark, path)
+    files, stamps = file_system.listFiles(location, True), {}
+    while files.hasNext():
+        status = files.next()
+        stamps[status.getPath().toString()] = f"{status.getLen()} bytes at {status.getModificationTime()}"
+    return stamps
+
+
+def subfolder_names(spark: SparkSession, path: str) -> list[str]:
+    file_system, location = hadoop_path(spark, path)
+    return [status.getPath().getName() for status in file_system.listStatus(location) if status.isDirectory()]
+
+
 def read_document(spark: SparkSession, path: str) -> Document:
     file_system, location = hadoop_path(spark, path)
     stream = file_system.open(location)
@@ -77,7 +92,11 @@ class Journal:
         return number
 
     def write(self, number: int, document: Document) -> None:
-        """Store ``document`` under the next ``number``; fails if someone else took that number first."""
+        """Store ``document`` under the next ``number``; fails if that number is taken already.
+
+        This catches a second writer that was started by mistake, but it is no lock: on a local disk or an object
+        store, two writers at the very same moment can both succeed.
+        """
         write_document(self.spark, self._path(number), document)
 
     def read(self, number: int) -> Document:

@@ -3,11 +3,14 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql.functions import expr
 
 from slatemill.errors import SlatemillError
 from slatemill.sources.files import hadoop_path
@@ -22,7 +25,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark).rstrip('/')}/slatemill/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(frame: DataFrame, spark: SparkSession | None = None, partition_by: str | None = None) -> DataFrame:
     """Compute ``frame`` once into a scratch table and read it back, optionally in another session.
 
     Unlike a cache, the table outlives executors, lets readers skip columns and tells the optimizer its
@@ -30,13 +33,22 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     """
     spark = spark or frame.sparkSession
     folder = scratch_folder(spark, "intermediate")
-    frame.write.options(**_SHORT_LIVED).parquet(folder, mode="errorifexists")
+    frame.write.options(**_SHORT_LIVED).parquet(folder, mode="errorifexists", partitionBy=partition_by)
     file_system, location = hadoop_path(spark, folder)
     file_system.deleteOnExit(location)
     _made_in_scope.get([]).append(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def stored_with_totals(
+    frame: DataFrame, *totals: str, store: Callable[[DataFrame], DataFrame] = materialize
+) -> tuple[DataFrame, dict[str, Any]]:
+    """``frame`` as read back from ``store``, and the named aggregates ``totals``, which writing it gives for free."""
+    observation = Observation()
+    stored = store(frame.observe(observation, *map(expr, totals)))
+    return stored, observation.get
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Drop the tables that this thread materializes within the block, for work that repeats without end."""
@@ -59,5 +71,10 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise SlatemillError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="slatemill-"))
-    return context.getCheckpointDir()
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    """On a local master, where every task runs on this machine, a temporary folder is shared enough."""
+    return tempfile.mkdtemp(prefix="slatemill-")

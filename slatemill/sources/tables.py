@@ -40,6 +40,13 @@ SCHEMAS = {
         "request_id BIGINT, user_id BIGINT, k INT, requested_at TIMESTAMP, latency_ms INT, "
         "server_error BOOLEAN"
     ),
+    "editorial_picks": "item_id BIGINT, pick_rank INT, starts_at TIMESTAMP, ends_at TIMESTAMP",
+    "interleaving_lists": (
+        "user_id BIGINT, item_id BIGINT, slate_rank INT, team STRING, trial_id STRING, served_at TIMESTAMP"
+    ),
+    "interleaving_feedback": (
+        "event_id BIGINT, user_id BIGINT, item_id BIGINT, trial_id STRING, event_kind STRING, occurred_at TIMESTAMP"
+    ),
     "model_versions": (
         "entry_no BIGINT, model_version STRING, created_at TIMESTAMP, env STRING, git_sha STRING, "
         "data_fingerprint STRING, approval STRING, "

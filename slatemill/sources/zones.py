@@ -2,21 +2,28 @@
 
 Nothing is overwritten or deleted. A change goes to new folders and then moves the zone's pointer, so readers
 see the tables from before it or after it, and whatever a stopped job left behind is never read.
+
+An increment costs what it changes. It is written as a folder of its own, and folders are merged only with others
+of their own generation, so a table has few folders and a row is rewritten once per generation. Keyed tables are
+split into buckets by their first key and sorted, and a lookup reads only the buckets that it asks about.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from slatemill.errors import NotStored
+from slatemill.limits import Limit
 from slatemill.session import side_by_side
-from slatemill.sources.files import Document, Journal, absolute
+from slatemill.sources.files import Document, Journal, absolute, file_stamps, subfolder_names
 from slatemill.sources.scratch import scratch_folder
 
 # Options under which each format gives back exactly the values it was given.
@@ -32,15 +39,18 @@ FORMAT_OPTIONS = {
     },
 }
 
-# A keyed table is rewritten as one folder once its upserts have piled up this high.
-MAX_UPSERT_FOLDERS = 16
+# This many folders of one generation are merged into one folder of the next.
+FOLDERS_PER_MERGE = 8
+# Buckets of a keyed table. A table keeps the number that it was created with.
+KEY_BUCKETS = Limit("spark.slatemill.keyBuckets", 16)
 
 
 @dataclass(frozen=True)
 class Append:
-    """Rows to add to a table."""
+    """Rows to add to a table. Files are sorted by the ``time`` column, so that reading a span skips most of them."""
 
     rows: DataFrame
+    time: str | None = None
 
 
 @dataclass(frozen=True)
@@ -51,8 +61,20 @@ class Upsert:
     keys: Sequence[str]
 
 
+@dataclass(frozen=True)
+class Pinned:
+    """Rows read from Parquet files at ``path``, outside the lake. The files are put on record instead of copied.
+
+    Files that are added there later stay out of the table, and reading it fails if a recorded one has changed.
+    """
+
+    rows: DataFrame
+    path: str
+
+
 # What to do with each named table. A plain DataFrame replaces it.
-Changes = Mapping[str, DataFrame | Append | Upsert]
+Change = DataFrame | Append | Upsert | Pinned
+Changes = Mapping[str, Change]
 
 
 @dataclass(frozen=True)
@@ -69,28 +91,29 @@ class Snapshot:
 
     def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
         """A table, or only its rows whose key columns agree with a row of ``matching``."""
-        rows = self.scan(name)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+        rows = self.scan(name, matching)
         keys = self.tables[name]["keys"]
-        if keys and len(self.tables[name]["folders"]) > 1:
+        if keys and len(self.tables[name]["parts"]) > 1:
             rows = _newest_per_key(rows, keys)
         return rows.drop("_version") if keys else rows
 
-    def scan(self, name: str) -> DataFrame:
-        """Everything written to a table, including rows that a later upsert has superseded."""
+    def scan(self, name: str, matching: DataFrame | None = None) -> DataFrame:
+        """Like :meth:`read`, but including rows that a later upsert has superseded."""
         if name not in self:
             raise NotStored(f"no table {name!r} in {self.zone.path}")
-        table = self.tables[name]
-        return self.zone.spark.read.load(
-            self.folders(name),
-            table["format"],
-            StructType.fromJson(table["schema"]),
-            **FORMAT_OPTIONS[table["format"]],
-        )
+        table, paths = self.tables[name], self.folders(name)
+        if "stamps" in table:
+            paths = _unchanged_files(self.zone.spark, table)
+        if matching is not None and table["keys"] and table["keys"][0] in matching.columns:
+            asked = {f"_bucket={row[0]}" for row in matching.selectExpr(_bucket_of(table)).distinct().collect()}
+            held = zip(paths, (part["buckets"] for part in table["parts"]))
+            paths = [f"{folder}/{bucket}" for folder, buckets in held for bucket in buckets if bucket in asked]
+        options = {**FORMAT_OPTIONS[table["format"]], "recursiveFileLookup": True}
+        rows = self.zone.spark.read.load(paths, table["format"], StructType.fromJson(table["schema"]), **options)
+        return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
     def folders(self, name: str) -> list[str]:
-        return [f"{self.zone.path}/{folder}" for folder in self.tables[name]["folders"]]
+        return [f"{self.zone.path}/{part['folder']}" for part in self.tables[name]["parts"]]
 
 
 class Zone:
@@ -99,44 +122,105 @@ class Zone:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._pointer = Journal(spark, f"{path}/_pointer")
+        self.pointer = Journal(spark, f"{path}/_pointer")
 
     def exists(self) -> bool:
-        return self._pointer.size() > 0
+        return self.pointer.size() > 0
 
     def latest(self) -> Snapshot:
-        return self.at(self._pointer.size())
+        return self.at(self.pointer.size())
 
     def at(self, version: int) -> Snapshot:
-        record = self._pointer.read(version) if version else {"tables": {}, "facts": {}}
+        record = self.pointer.read(version) if version else {"tables": {}, "facts": {}}
         return Snapshot(self, version, record["tables"], record["facts"])
 
     def commit(
         self, changes: Changes, facts: Document | None = None, file_format: str = "parquet"
     ) -> Snapshot:
         """Write all ``changes`` and then make them visible at once. Other tables and facts stay."""
-        base = self.latest()
-        writes = [partial(self._write, base, name, change, file_format) for name, change in changes.items()]
-        tables = {**base.tables, **dict(zip(changes, side_by_side(self.spark, *writes)))}
-        facts = {**base.facts, **(facts or {})}
-        self._pointer.write(base.version + 1, {"facts": facts, "tables": tables})
-        return Snapshot(self, base.version + 1, tables, facts)
-
-    def _write(
-        self, base: Snapshot, name: str, change: DataFrame | Append | Upsert, file_format: str
-    ) -> Document:
-        version = base.version + 1
-        rows, kept, keys = change, [], []
-        if not isinstance(change, DataFrame):
-            rows, kept = change.rows, base.tables[name]["folders"] if name in base else []
+        return Draft(self, file_format).commit(changes, facts)
+
+
+class Draft:
+    """A zone's next version while it is being written, for tables that are derived from one another."""
+
+    def __init__(self, zone: Zone, file_format: str = "parquet"):
+        self._base = zone.latest()
+        self._format = file_format
+        self._next = replace(self._base, version=self._base.version + 1, tables=dict(self._base.tables))
+
+    def write(self, name: str, change: Change) -> DataFrame:
+        """Write one table now and return it as stored. Others see it only after the commit."""
+        self._write(name, change)
+        return self._next.read(name)
+
+    def commit(self, changes: Changes, facts: Document | None = None) -> Snapshot:
+        """Write any further ``changes`` and then make the whole version visible at once."""
+        zone = self._base.zone
+        side_by_side(zone.spark, *[partial(self._write, *change) for change in changes.items()])
+        done = replace(self._next, facts={**self._base.facts, **(facts or {})})
+        zone.pointer.write(done.version, {"facts": done.facts, "tables": done.tables})
+        return done
+
+    def _write(self, name: str, change: Change) -> None:
+        rows = change if isinstance(change, DataFrame) else change.rows
+        earlier = self._base.tables.get(name, {}) if isinstance(change, Append | Upsert) else {}
+        table = {"format": self._format, "keys": [], "parts": earlier.get("parts", [])}
         if isinstance(change, Upsert):
-            rows, keys = rows.selectExpr("*", f"{version} AS _version"), list(change.keys)
-            if len(kept) >= MAX_UPSERT_FOLDERS:
-                rows, kept = _newest_per_key(rows.unionByName(base.scan(name)), keys), []
-        folder = f"{name}/{version:08d}-{uuid.uuid4().hex[:8]}"
-        rows.write.save(f"{self.path}/{folder}", file_format, **FORMAT_OPTIONS[file_format])
-        schema = rows.schema.jsonValue()
-        return {"folders": [*kept, folder], "format": file_format, "keys": keys, "schema": schema}
+            rows = rows.selectExpr("*", f"{self._next.version} AS _version")
+            n_buckets = earlier.get("n_buckets", KEY_BUCKETS.of(rows.sparkSession))
+            table |= {"keys": list(change.keys), "n_buckets": n_buckets}
+        table["schema"] = rows.schema.jsonValue()
+        if isinstance(change, Pinned):
+            table |= {"source": change.path, "stamps": _stamps_of(change)}
+        else:
+            table["parts"] = self._with_new_part(name, table, rows, change.time if isinstance(change, Append) else None)
+        self._next.tables[name] = table
+
+    def _with_new_part(self, name: str, table: Document, rows: DataFrame, time: str | None) -> list[Document]:
+        """Write ``rows`` as one folder, together with the folders that are due to be merged, and list the parts."""
+        kept, generation, keys = table["parts"], 0, table["keys"]
+        while sum(part["generation"] == generation for part in kept) >= FOLDERS_PER_MERGE - 1:
+            kept, generation = [part for part in kept if part["generation"] != generation], generation + 1
+        if generation:
+            due = {**table, "parts": [part for part in table["parts"] if part not in kept]}
+            rows = rows.unionByName(replace(self._base, tables={name: due}).scan(name))
+            rows = _newest_per_key(rows, keys) if keys else _in_large_files(rows, time)
+        if keys:
+            rows = rows.selectExpr("*", f"{_bucket_of(table)} AS _bucket").hint("rebalance", "_bucket")
+            rows = rows.sortWithinPartitions("_bucket", *keys)
+        elif time:
+            rows = rows.sortWithinPartitions(time)
+
+        zone, folder = self._base.zone, f"{name}/{self._next.version:08d}-{uuid.uuid4().hex[:8]}"
+        layout = {"partitionBy": "_bucket" if keys else None, **FORMAT_OPTIONS[self._format]}
+        rows.write.save(f"{zone.path}/{folder}", self._format, **layout)
+        buckets = subfolder_names(zone.spark, f"{zone.path}/{folder}") if keys else []
+        return [*kept, {"folder": folder, "generation": generation, "buckets": buckets}]
+
+
+def _in_large_files(rows: DataFrame, time: str | None) -> DataFrame:
+    return rows.repartitionByRange(time) if time else rows.hint("rebalance")
+
+
+def _bucket_of(table: Document) -> str:
+    """SQL for a row's bucket. The key is cast to its stored type, since a hash depends on the type."""
+    key = StructType.fromJson(table["schema"])[table["keys"][0]]
+    return f"pmod(xxhash64(CAST({key.name} AS {key.dataType.simpleString()})), {table['n_buckets']})"
+
+
+def _stamps_of(pinned: Pinned) -> dict[str, str]:
+    """The stamps of just those files that the rows are read from."""
+    in_use = {unquote(urlparse(file).path) for file in pinned.rows.inputFiles()}
+    stamps = file_stamps(pinned.rows.sparkSession, pinned.path)
+    return {file: stamp for file, stamp in stamps.items() if re.sub(r"^\w+:(//[^/]*)?", "", file) in in_use}
+
+
+def _unchanged_files(spark: SparkSession, table: Document) -> list[str]:
+    """A pinned table's files, with any wildcards in their names escaped."""
+    if changed := table["stamps"].items() - file_stamps(spark, table["source"]).items():
+        raise NotStored(f"{min(changed)[0]} has been changed or removed since it was loaded")
+    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", file) for file in table["stamps"]]
 
 
 def _newest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -41,7 +41,7 @@ def attribute_clicks(stream: DataFrame, zone: Zone, window_minutes: int = 30, ma
             nearby = events.unionByName(lookup_join(earlier, events.select(*_SHOWN).distinct(), _SHOWN, "left_semi"))
             clicks = nearby.where(f"is_click AND at >= {first}L").distinct()
         return {
-            "events": Append(events),
+            "events": Append(events, "at"),
             "clicks": Upsert(_with_impression(clicks, nearby.where("NOT is_click"), reach), ["event_id"]),
             "set_aside": Upsert(arrived.where("reason IS NOT NULL"), ["event_id"]),
         }

@@ -2,7 +2,7 @@
 
 An interaction may be delivered again, or a program revisited, any time later, so no watermark could bound
 what has to be remembered. That memory is kept in the zone's tables, where batch jobs can read it too, and
-each micro-batch writes only the rows it changes.
+each micro-batch reads only the buckets it touches and writes only the rows it changes.
 """
 
 from dataclasses import replace
@@ -48,7 +48,8 @@ def validate_landing(stream: DataFrame, programs: DataFrame, zone: Zone, setting
             .agg(expr(f"count(*) - max(IF(kept = {arrival}, 1, 0)) AS n_dropped"))
             .where("n_dropped > 0")
         )
-        return {"clean": Append(quality.with_whole_ratings(clean)), "quarantine": Append(dropped)}
+        clean = quality.with_whole_ratings(clean)
+        return {"clean": Append(clean, "event_ts"), "quarantine": Append(dropped, "landed_at")}
 
     drain_into(stream, zone, changes_for)
 
@@ -99,7 +100,7 @@ def track_user_features(stream: DataFrame, programs: DataFrame, zone: Zone, sett
         pairs = changed.rows
         if "pairs" in stored:
             # A pair's rating and time only ever rise, so its superseded rows cannot affect the maxima.
-            earlier = stored.scan("pairs").join(pairs.select("user_id"), "user_id", "left_semi")
+            earlier = stored.scan("pairs", matching=pairs.select("user_id"))
             pairs = collapse_to_pairs(pairs.union(earlier.select(pairs.columns)).repartition("user_id"))
         users = user_activity(user_histories(pairs, programs, replace(settings, test_fraction=0.0)))
         return {"pairs": changed, "users": Upsert(users, ["user_id"])}

@@ -43,7 +43,7 @@ def answer_from_published(
         answers = slate_entries(chosen).select(
             "request_id", "slate_rank", "user_id", "item_id", "strategy", "batch_id"
         )
-        return {"answers": Append(answers), "rejected": Append(rejected)}
+        return {"answers": Append(answers), "rejected": Append(rejected, "requested_at")}
 
     drain_into(stream.dropDuplicates(["request_id"]), zone, changes_for, stateful_mode="append")
 

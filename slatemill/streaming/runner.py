@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from slatemill.limits import ROWS_PER_TASK
+from slatemill.session import SESSION_OPTIONS
 from slatemill.sources.scratch import materialize, scratch_scope
 from slatemill.sources.tables import SCHEMAS
 from slatemill.sources.zones import Changes, Snapshot, Zone
@@ -14,23 +15,26 @@ from slatemill.sources.zones import Changes, Snapshot, Zone
 MAX_BYTES_PER_BATCH = 64 << 30
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_THE_HEAP = "HDFSBackedStateStoreProvider"
 
 
 def landing_stream(spark: SparkSession, folder: str, table: str, expected_rows: int | None = None) -> DataFrame:
     """The Parquet files that land in ``folder``, as a stream with the declared schema of ``table``.
 
     A stream's state has one store per shuffle partition for life, and every batch commits them all. If the
-    stream will only ever see about ``expected_rows``, it gets no more partitions than those need.
+    stream will only ever see about ``expected_rows``, it gets no more partitions than those need. State that
+    must outlast any lateness doesn't belong on the heap, so Spark's default store is replaced by RocksDB.
+    Both apply to a copy of the session that keeps all its other settings.
     """
+    own, options = spark.newSession(), spark.conf.getAll
+    if spark.conf.get(_STATE_STORE).endswith(_ON_THE_HEAP):
+        options[_STATE_STORE] = SESSION_OPTIONS[_STATE_STORE]
     if expected_rows is not None:
         needed = max(spark.sparkContext.defaultParallelism, math.ceil(expected_rows / ROWS_PER_TASK.of(spark)))
-        if needed < int(spark.conf.get(_SHUFFLE_PARTITIONS)):
-            provider = spark.conf.get(_STATE_STORE)
-            spark = spark.newSession()
-            spark.conf.set(_SHUFFLE_PARTITIONS, needed)
-            spark.conf.set(_STATE_STORE, provider)
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
-    return reader.parquet(folder)
+        options[_SHUFFLE_PARTITIONS] = str(min(needed, int(spark.conf.get(_SHUFFLE_PARTITIONS))))
+    for key, value in options.items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    return own.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH).parquet(folder)
 
 
 def drain_into(

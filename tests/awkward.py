@@ -53,6 +53,9 @@ def awkward_tables(seed: int) -> dict[str, Rows]:
         "slate_feedback": dice.with_copies(_slate_feedback(dice)),
         "slate_requests": dice.with_copies(_slate_requests(dice)),
         "model_versions": _model_versions(dice),
+        "editorial_picks": dice.with_copies(_editorial_picks(dice)),
+        "interleaving_lists": dice.with_copies(_interleaving_lists(dice)),
+        "interleaving_feedback": dice.with_copies(_interleaving_feedback(dice)),
     }
 
 
@@ -241,3 +244,39 @@ def _model_versions(dice: Dice) -> Rows:
             }
         )
     return [*rows, {**rows[0], "entry_no": 300, "model_version": "v3", "approval": "approved"}]
+
+
+def _editorial_picks(dice: Dice) -> Rows:
+    periods = [{name: period[name] for name in ("starts_at", "ends_at")} for period in _suppressions(dice)]
+    return [{"item_id": dice.choice([999, *ITEMS[60:]]), "pick_rank": dice.randint(-1, 5), **when} for when in periods]
+
+
+def _interleaving_lists(dice: Dice) -> Rows:
+    teams = {"even": ["incumbent", "challenger"], "Even": ["incumbent"], "": ["challenger"], "unclicked": []}
+    return [
+        {
+            "trial_id": trial,
+            "user_id": user,
+            "slate_rank": rank,
+            "item_id": dice.choice(ITEMS[:8]),
+            "team": dice.choice([*usual * 4, "Incumbent", None]),
+            "served_at": dice.moment("2025-12-01", timedelta(hours=1), 2),
+        }
+        for trial, usual in teams.items()
+        for user in PILOT_USERS
+        for rank in range(dice.randint(1, 9))
+    ]
+
+
+def _interleaving_feedback(dice: Dice) -> Rows:
+    return [
+        {
+            "event_id": event_id,
+            "user_id": dice.maybe(dice.user([404, *PILOT_USERS]), 0.05),
+            "item_id": dice.choice(ITEMS[:9]),
+            "trial_id": dice.choice(["even", "Even", "", "unknown"]),
+            "event_kind": dice.choice(["click"] * 4 + ["registration", "Click"]),
+            "occurred_at": dice.moment("2025-12-01", timedelta(hours=1), 3),
+        }
+        for event_id in range(1200)
+    ]

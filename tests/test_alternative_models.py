@@ -1,22 +1,23 @@
 """The models beyond the hybrid: held-out accuracy, well-formed slates and their numerical kernels."""
 
 import itertools
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from slatemill.functions.arrays import SparseRows
-from slatemill.limits import MATRIX_BYTES
+from slatemill.limits import ROWS_PER_TASK
 from slatemill.models.als import AlsParameters, fit_als, solve_users
-from slatemill.models.traits import Vocabulary
-from slatemill.models.two_tower import Network, TowerParameters
+from slatemill.models.side_features import RIDGE_PENALTY, fit_trait_vectors
+from slatemill.models.two_tower import Network, TowerParameters, fit_two_towers
 from slatemill.plans.tuning import Floors, most_promising
 from slatemill.queries.alternatives import learned_reranker
 from slatemill.queries.inputs import Inputs
 from tests.awkward import awkward_tables
 from tests.brute_force import DenseModel, item_lists, slates_in
-from tests.support import assert_same_rows, limited, run_queries, write_tables
+from tests.support import assert_same_rows, configured, limited, run_queries, write_tables
 
 RECOMMENDERS = ["two_tower_retrieval", "side_feature_slates", "implicit_als_slates"]
 
@@ -79,31 +80,59 @@ def test_user_solver_equals_dense_weighted_least_squares():
     rows, columns = np.nonzero(extra)
     solved = solve_users(SparseRows(np.searchsorted(rows, np.arange(6)), columns, extra[rows, columns]), items, 0.7)
     for weights, factors in zip(extra, solved):
-        gradient = items.T @ ((1 + weights) * (items @ factors - (weights > 0))) + 0.7 * factors
-        assert factors[-1] == 1
-        np.testing.assert_allclose(gradient[:-1], 0, atol=1e-9)
+        gradient = items.T @ ((1 + weights) * (items @ factors - (weights > 0))) + 0.7 * (factors - [0, 0, 0, 1])
+        np.testing.assert_allclose(gradient, 0, atol=1e-9)
 
 
-def test_least_squares_for_a_catalogue_beyond_memory_learns_too(spark, awkward_dir, awkward):
-    with limited(spark, {MATRIX_BYTES: 8_000}):
-        model = fit_als(Inputs(spark, awkward_dir).training_set(), AlsParameters(rank=6))
+def test_least_squares_of_a_low_rank_learns_planted_tastes(spark, awkward_dir, awkward):
+    model = fit_als(Inputs(spark, awkward_dir).training_set(), AlsParameters(rank=6))
     slates = dict(model.slates(10).select("user_id", "slate").collect())
     assert awkward.metrics(slates, 10)["ndcg"] > 2 * awkward.popularity_ndcg()
 
 
-def test_tower_gradients_match_finite_differences():
-    vocabulary = Vocabulary(pa.array(list("abcd")))
-    network = Network({"user": vocabulary, "program": vocabulary}, TowerParameters(width=3))
-    network.weights = 10 * network.weights.astype(float)
+def test_the_rarest_of_two_thousand_venues_is_learned(spark):
+    venues = spark.range(6000).selectExpr("IF(id < 2, id, 2 + id % 1998) AS venue")
+    trained = venues.selectExpr(
+        "array('venue=' || venue, 'season=winter') AS traits", "array(double(venue = 0), double(venue = 1)) AS factors"
+    )
+    vectors = dict(fit_trait_vectors(trained, n_attributes=2, rank=2).collect())
+    assert len(vectors) == 2001
+    np.testing.assert_allclose([vectors["venue=0"], vectors["venue=1"]], np.eye(2) / (1 + RIDGE_PENALTY), atol=1e-3)
+
+
+def test_two_towers_embed_every_trained_program_and_train_alike_on_any_number_of_tasks(spark, lake, awkward_dir):
+    inputs, parameters = Inputs(spark, awkward_dir), TowerParameters(8, n_passes=1, steps_between_averages=1)
+    training, models = inputs.training_set(), []
+    for n_tasks in (1, 4):
+        tasks = {"spark.sql.shuffle.partitions": n_tasks, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+        dealt = replace(training, histories=training.histories.repartition(n_tasks))
+        with configured(spark, tasks), limited(spark, {ROWS_PER_TASK: 2000 // n_tasks**2}):
+            models.append(fit_two_towers(dealt, inputs.table("user_profiles"), parameters, lake.zone(f"{n_tasks}")))
+    assert_same_rows(*(model.slates_through_index(20) for model in models), tolerance=1e-6)
+    own = lake.zone("4").latest().read("weights").where("trait LIKE 'id=%'")
+    assert own.select("factors").distinct().count() == training.n_items
+
+
+def test_tower_gradients_match_finite_differences_and_cover_only_the_rows_in_use():
     rng = np.random.default_rng(0)
+    traits = [*"abcdefg", *(f"layer={number:02d}" for number in range(12))]
+    network = Network(pa.table({"trait": traits, "factors": (0.5 * rng.standard_normal((19, 3))).tolist()}))
     minibatch = np.array([0, 1, 4, 6]), rng.integers(5, size=(6, 2)), rng.integers(5, size=(3, 2))
-    loss, gradient = network.loss_and_gradient(*minibatch)
-    for index, slope in enumerate(gradient):
+    gradient = np.zeros_like(network.weights)
+    loss, rows, gradient[rows] = network.loss_and_gradient(*minibatch)
+    assert loss > 0 and not {5, 6} & set(rows)
+    for index, slope in np.ndenumerate(gradient):
         network.weights[index] += 1e-7
         assert (network.loss_and_gradient(*minibatch)[0] - loss) / 1e-7 == pytest.approx(slope, abs=1e-4)
         network.weights[index] -= 1e-7
 
 
+def test_another_user_s_row_of_the_same_program_is_no_negative():
+    traits = ["id=1", "user", *(f"layer={number}" for number in range(4))]
+    network = Network(pa.table({"trait": traits, "factors": [[0.5]] * 6}))
+    assert network.loss_and_gradient(np.arange(3), np.zeros((2, 1), int), np.full((2, 1), 5))[0] == 0
+
+
 def test_reranker_separates_later_clicks_better_than_the_served_score(on_sample, sample):
     scores = {tuple(row.values())[:3]: row["click_score"] for row in on_sample["learned_reranker"].result().to_pylist()}
     shown = sample.select("""

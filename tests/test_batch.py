@@ -9,6 +9,7 @@ import pytest
 
 from slatemill.cli import EXIT_BLOCKED, EXIT_FAILED, main
 from slatemill.errors import AlreadyStored, GateBlocked, NotStored
+from slatemill.models.hybrid import HybridModel
 from slatemill.models.registry import Registry
 from slatemill.plans.batch import STAGES, BatchRun
 from slatemill.plans.drills import PlannedStop, StoppingRun
@@ -17,6 +18,7 @@ from slatemill.plans.publishing import PublishedSlates
 from slatemill.plans.serving import score_nightly
 from slatemill.queries.governance_sql import PROMOTION_GATE
 from slatemill.queries.inputs import Inputs
+from slatemill.queries.runs import full_batch_run
 from slatemill.queries.runs_sql import EXPORT_TO_FEATURES
 from slatemill.settings import DEFAULTS
 from tests.awkward import awkward_tables
@@ -65,6 +67,17 @@ def test_manifest_of_a_full_run(passing, exact):
     }
 
 
+def test_a_batch_scores_its_users_once_and_takes_a_bounded_number_of_jobs(spark, awkward_dir, monkeypatch):
+    calls, slates, context = [], HybridModel.slates, spark.sparkContext
+    monkeypatch.setattr(HybridModel, "slates", lambda *arguments: calls.append(arguments) or slates(*arguments))
+    context.setJobGroup("counted", "one whole batch")
+    try:
+        full_batch_run(spark, awkward_dir)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(calls) == 1 and 20 < len(context.statusTracker().getJobIdsForGroup("counted")) <= 75
+
+
 def test_a_restarted_batch_stores_what_an_undisturbed_one_does(passing, exact):
     n_slate_rows = sum(map(len, exact.slates(20).values()))
     counts = [len(exact.select(f"FROM {table}")) for table in ("interactions", "pairs", "train")]
@@ -154,9 +167,10 @@ def test_life_of_a_deployment(spark, lake, awkward_dir, capsys):
 
     assert job("score", 2) == EXIT_FAILED
     assert job("retrain", 2, "--set", "min_rows=1000000") == EXIT_BLOCKED
-    assert job("retrain", 2, "--set", "n_factors=6")["promote"]
+    # Without a day of grace this retrain sees the batch's own rows, so the two models are equally good.
+    assert job("retrain", 2, "--set", "n_factors=6", "--set", "future_grace_days=0")["promote"]
     assert "incumbent" in job("retrain", 3, "--set", "promote_floor=0")["reason"]
-    assert (registry.serving_version(), registry.latest_version()) == ("20260102-000000", "20260103-000000")
+    assert (registry.serving_version("prod"), registry.latest_version()) == ("20260102-000000", "20260103-000000")
 
     assert job("score", 4)["model_version"] == "20260102-000000"
     assert job("score", 5, "--model", BATCH)["batch_id"] == published.live_batch_id() == "20260105-000000"
@@ -171,8 +185,8 @@ def test_life_of_a_deployment(spark, lake, awkward_dir, capsys):
 
     assert command("approve", "unknown") == EXIT_FAILED
     assert command("approve", BATCH, "--set", "promote_floor=0.99")["decision"] == "below_floor"
-    assert registry.serving_version() == "20260102-000000"
-    assert command("approve", BATCH)["decision"] == "promoted" and registry.serving_version() == BATCH
+    assert registry.serving_version("prod") == "20260102-000000"
+    assert command("approve", BATCH)["decision"] == "promoted" and registry.serving_version("prod") == BATCH
 
     assert spark.read.parquet(*job("lookup", 7)["answers"]).count() > 0
     reasons = lake.zone("lookups").latest().read("rejected").select("reason").distinct()

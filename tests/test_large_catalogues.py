@@ -5,8 +5,9 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from slatemill.errors import NotEnoughData
+from slatemill.errors import NotEnoughData, NotSettled
 from slatemill.limits import BROADCAST_BYTES, MATRIX_BYTES, ROWS_PER_TASK
+from slatemill.models.als import AlsParameters, fit_als
 from slatemill.models.approximate import approximate_slates
 from slatemill.models.explanations import explained_slates
 from slatemill.models.factorization import cumulative_variance_ratios, factorize, project
@@ -57,6 +58,30 @@ def test_every_strategy_finds_the_leading_singular_vectors(spark, training, mode
     np.testing.assert_allclose(factors.T @ factors, np.eye(RANK), atol=1e-8)
     np.testing.assert_allclose(factorization.singular_values, exact.singular_values, rtol=5e-3)
     assert exact.captured_share(factors) > 0.999
+    usual = factor_matrix(factorize(training, RANK, seed=42, start=partial_start))
+    np.testing.assert_allclose(exact.matrix @ factors @ factors.T, exact.matrix @ usual @ usual.T, atol=1e-6, rtol=0)
+
+
+@pytest.mark.parametrize("limits", [ONLY_THE_BASIS_FITS, NOTHING_FITS], ids=["passes", "joins"])
+def test_every_strategy_gives_the_same_slates_and_scores(spark, training, model, limits):
+    with limited(spark, limits):
+        factorization = factorize(training, RANK, seed=42)
+    other = HybridModel.fit(training, replace(DEFAULTS, n_factors=RANK), factorization)
+    assert factorization.n_refinements == model.facts["n_refinements"]
+    assert_same_rows(other.slates(20), model.slates(20), tolerance=1e-6)
+
+
+def test_factors_that_have_not_settled_are_an_error(training, monkeypatch):
+    monkeypatch.setattr("slatemill.models.factorization.MAX_REFINEMENTS", 1)
+    with pytest.raises(NotSettled):
+        factorize(training, RANK, seed=42)
+
+
+def test_least_squares_gives_the_same_slates_by_joins_with_large_audiences_split(spark, training, lake):
+    usual = fit_als(training, AlsParameters(rank=6))
+    with limited(spark, {MATRIX_BYTES: 2_000, ROWS_PER_TASK: 10}):
+        by_joins = fit_als(training, AlsParameters(rank=6)).save(lake.zone("als"))
+    assert_same_rows(by_joins.slates(20), usual.slates(20), tolerance=1e-6)
 
 
 @pytest.mark.parametrize("limits", [{}, {MATRIX_BYTES: 8}], ids=["gram", "joins"])
@@ -97,10 +122,15 @@ def test_seen_items_may_be_recommended_on_request(spark, model, awkward_dir):
         exact.assert_is_best(slates[user], exact.scores(user), 7)
 
 
-def test_approximate_slates_from_item_blocks_are_full(spark, model):
+def test_approximate_slates_from_item_blocks_are_full_and_the_same(spark, model):
+    def hasty_slates():
+        return approximate_slates(model.warm_users, model.item_factors, 5, seed=42, reach=0)
+
     with limited(spark, NOTHING_FITS):
-        by_blocks = approximate_slates(model, 5, seed=42)
+        by_blocks = hasty_slates()
     assert by_blocks.where("size(slate) = 5").count() == model.warm_users.count()
+    assert_same_rows(by_blocks, hasty_slates())
+    assert not by_blocks.join(model.slates(5), ["user_id", "slate"], "left_anti").isEmpty()
 
 
 def test_explanations_by_joins(spark, model):

@@ -8,12 +8,19 @@ import pytest
 
 from slatemill.functions import ranking
 from slatemill.functions.numeric import stable_sum
-from slatemill.operators.evaluation import variety
+from slatemill.limits import HEAD_HISTORY
+from slatemill.operators.evaluation import judge, variety
 from slatemill.operators.pairs import holdout_split
-from slatemill.operators.popularity import BLEND_SCORE, item_popularity, slate_rows, with_blend_slate
+from slatemill.operators.popularity import (
+    BLEND_SCORE,
+    item_popularity,
+    slate_rows,
+    with_blend_slate,
+    with_popular_slate,
+)
 from slatemill.queries.inputs import Inputs
 from slatemill.settings import DEFAULTS, SPLIT_STRATEGIES
-from tests.support import frame, rows_of
+from tests.support import assert_same_rows, frame, limited, plan_of, rows_of
 
 
 @pytest.mark.parametrize(
@@ -38,8 +45,9 @@ def test_precision_recall_average_precision_and_ndcg(spark, slate, truth, k, exp
 def test_coverage_and_diversity_count_short_and_empty_slates(spark):
     items = frame(spark, "item_id BIGINT, category STRING", enumerate("aabcdefghi"))
     slates = [("m", 1, [0, 1, 2, 9]), ("m", 2, [0, 1]), ("m", 3, [2]), ("m", 4, [])]
-    judged = frame(spark, "model STRING, user_id BIGINT, slate ARRAY<BIGINT>", slates)
-    assert rows_of(variety(judged, items, k=3)) == [("m", 3, 0.3, 0.166667)]
+    slates = frame(spark, "model STRING, user_id BIGINT, slate ARRAY<BIGINT>", slates)
+    judged = judge(slates.selectExpr("*", "array(5L) AS held_out", "1 AS n_history"), items, k=3)
+    assert rows_of(variety(judged, n_items=10)) == [("m", 3, 0.3, 0.166667)]
 
 
 @pytest.mark.parametrize(
@@ -55,6 +63,15 @@ def test_blend_slates(spark, categories, expected):
     assert rows_of(slate_rows(with_blend_slate(users, items, 20, 3), items, BLEND_SCORE)) == expected
 
 
+@pytest.mark.parametrize("with_slate", [with_popular_slate, with_blend_slate])
+def test_a_user_who_has_seen_nearly_everything_does_not_deepen_the_shared_head(spark, awkward_dir, with_slate):
+    training = Inputs(spark, awkward_dir).training_set()
+    with limited(spark, {HEAD_HISTORY: 9}):
+        shallow = with_slate(training.histories, training.items, 20, training.longest_history)
+    assert training.longest_history > 60 and "Arguments: 29," in plan_of(shallow)
+    assert_same_rows(shallow, with_slate(training.histories, training.items, 20, training.longest_history))
+
+
 def test_holdout_sizes_and_ties(spark):
     rows = [(n_pairs, item, 100) for n_pairs in (1, 2, 3, 5, 6, 10) for item in range(n_pairs)]
     pairs = frame(spark, "user_id BIGINT, item_id BIGINT, event_ts BIGINT", rows)

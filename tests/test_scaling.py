@@ -1,13 +1,18 @@
 """The operators that deal with skew, and properties of query plans that matter on a cluster."""
 
 import random
+from itertools import groupby, pairwise
 
+import pyarrow as pa
 import pytest
 from pyspark.sql.functions import desc, spark_partition_id
 
 from slatemill.limits import BROADCAST_BYTES, ROWS_PER_TASK
+from slatemill.models.explanations import shared_audiences
+from slatemill.operators.groups import whole_groups
 from slatemill.operators.joins import lookup_join
 from slatemill.operators.running import number_rows, totals_as_of
+from slatemill.operators.training_set import TrainingSet
 from slatemill.queries.inputs import Inputs
 from slatemill.settings import DEFAULTS
 from tests.support import assert_same_rows, configured, frame, limited, plan_of, rows_of
@@ -77,3 +82,31 @@ def test_the_log_reaches_user_histories_in_two_shuffles_with_filters_at_the_scan
     assert plan.count("hashpartitioning(") == 2
     assert "GreaterThanOrEqual(event_ts,1751673600)" in plan and "LessThanOrEqual(rating,5.0)" in plan
     assert "source_system" not in plan and "item_name" not in plan
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_groups_come_out_whole_wherever_batches_end(seed):
+    dice = random.Random(seed)
+    keys, cuts = sorted(dice.choices(range(6), k=seed)), sorted(dice.choices(range(20), k=seed % 9))
+    rows = pa.record_batch({"group": pa.array(keys, pa.int64())})
+    batches = [rows[first:beyond] for first, beyond in pairwise([0, *cuts, 20])]
+    groups = [batch["group"][own].to_pylist() for batch, groups in whole_groups(batches) for own in groups]
+    assert groups == [list(group) for _, group in groupby(keys)]
+
+
+def test_the_audience_of_a_program_that_everyone_attends_is_counted_in_all_tasks(spark, monkeypatch):
+    histories = spark.range(8000, numPartitions=8).selectExpr("id AS user_id", "array(1 + id % 40, 0L) AS seen")
+    training = TrainingSet(histories, None, None, n_users=8000, n_entries=16_000, longest_history=2)
+    partial_counts, map_in_arrow = [], type(histories).mapInArrow
+
+    def recorded(*arguments):
+        partial_counts.append(map_in_arrow(*arguments))
+        per_task = [row[1] for row in partial_counts[-1].groupBy(spark_partition_id()).sum("n_shared").collect()]
+        assert max(per_task) <= 2 * sum(per_task) / min(8, spark.sparkContext.defaultParallelism)
+        return partial_counts[-1]
+
+    monkeypatch.setattr(type(histories), "mapInArrow", recorded)
+    with limited(spark, {ROWS_PER_TASK: 100}):
+        answers = shared_audiences(spark.range(1, 50).selectExpr("0L AS low", "id AS high"), training)
+    assert rows_of(answers) == [(0, item, 200) for item in range(1, 41)]
+    assert partial_counts and "Exchange" not in plan_of(partial_counts[0])

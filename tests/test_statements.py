@@ -2,19 +2,21 @@
 
 import pytest
 
-from slatemill.limits import BROADCAST_BYTES, MATRIX_BYTES, ROWS_PER_TASK
+from slatemill.limits import BROADCAST_BYTES, HEAD_HISTORY, MATRIX_BYTES, ROWS_PER_TASK
 from slatemill.queries.catalog import all_statements
 from tests.support import assert_same_rows, limited, run_queries, run_sql
 
 STATEMENTS = all_statements()
-NOTHING_FITS = {BROADCAST_BYTES: 0, MATRIX_BYTES: 200, ROWS_PER_TASK: 40}
+NOTHING_FITS = {BROADCAST_BYTES: 0, MATRIX_BYTES: 200, ROWS_PER_TASK: 40, HEAD_HISTORY: 9}
 # Queries that, between them, reach every strategy that takes over when a table is too large to broadcast.
 SIZE_SENSITIVE = [
     "already_engaged_audit",
+    "blend_parameter_sweep",
     "co_engagement_reasons",
     "cold_start_slates",
     "extract_quality_gate",
     "feedback_loop_share",
+    "interleaving_outcome",
     "new_program_slates",
     "point_in_time_catalogue",
     "quarantine_interactions",

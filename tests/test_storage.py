@@ -22,7 +22,7 @@ from slatemill.sources.exports import read_catalogue_file, read_interaction_file
 from slatemill.sources.landing import land_extract, read_landed
 from slatemill.sources.scratch import materialize, scratch_scope
 from slatemill.sources.tables import SCHEMAS, frame_of
-from slatemill.sources.zones import Append, Upsert
+from slatemill.sources.zones import Append, Pinned, Upsert
 from tests.support import assert_same_rows, frame, limited, rows_of, utc
 
 
@@ -55,12 +55,38 @@ def test_a_commit_that_fails_midway_changes_nothing(lake, table):
     assert rows_of(zone.latest().read("a")) == [(1, "old")]
 
 
-def test_piled_up_upserts_are_folded_into_one_folder(lake, table, monkeypatch):
-    monkeypatch.setattr(zones, "MAX_UPSERT_FOLDERS", 2)
-    for number in range(3):
-        stored = lake.zone("zone").commit({"keyed": Upsert(table((number, "own"), (9, str(number))), ["key"])})
-    assert len(stored.folders("keyed")) == 1
-    assert rows_of(stored.read("keyed")) == [(0, "own"), (1, "own"), (2, "own"), (9, "2")]
+def test_piled_up_increments_are_merged_by_generation_into_few_folders(lake, table, monkeypatch):
+    monkeypatch.setattr(zones, "FOLDERS_PER_MERGE", 2)
+    versions = []
+    for number in range(6):
+        rows = table((number, "own"), (9, str(number)))
+        versions.append(lake.zone("zone").commit({"keyed": Upsert(rows, ["key"]), "log": Append(rows, "key")}))
+    for name in ("keyed", "log"):
+        assert [len(stored.folders(name)) for stored in versions] == [1, 1, 2, 1, 2, 2]
+        assert versions[5].folders(name)[0] == versions[3].folders(name)[0]
+    assert rows_of(versions[5].read("keyed")) == [*((number, "own") for number in range(6)), (9, "5")]
+    assert versions[5].read("log").distinct().count() == versions[5].read("log").count() == 12
+
+
+def test_a_small_increment_reads_only_the_files_of_its_own_buckets(lake, table):
+    for value in ("old", "new"):
+        stored = lake.zone("zone").commit({"keyed": Upsert(table(*((key, value) for key in range(300))), ["key"])})
+    found = stored.read("keyed", matching=table((7,)).selectExpr("bigint(key) AS key"))
+    assert rows_of(found) == [(7, "new")]
+    assert (len(found.inputFiles()), len(stored.read("keyed").inputFiles())) == (2, 32)
+    assert stored.read("keyed", matching=table().select("key")).isEmpty()
+
+
+def test_a_pinned_table_ignores_later_files_and_notices_changed_ones(spark, lake, table, tmp_path):
+    folder = tmp_path / "the log é%41"
+    table((1, "a")).write.parquet(str(folder))
+    stored = lake.zone("zone").commit({"log": Pinned(spark.read.parquet(str(folder)), str(folder))})
+    pinned = next(folder.glob("*.parquet"))
+    table((2, "b")).write.parquet(str(folder), mode="append")
+    assert rows_of(stored.read("log")) == [(1, "a")] and not list(Path(lake.root).rglob("*.parquet"))
+    pinned.write_bytes(b"")
+    with pytest.raises(NotStored, match="changed"):
+        stored.read("log")
 
 
 def test_csv_tables_give_text_back_unchanged(lake, table):
@@ -183,10 +209,10 @@ def test_publishing_and_rolling_back_are_safe_to_repeat(spark, lake):
     publish(*batches)
     assert (published.live_batch_id(), published.all_batches().count()) == ("b3", 3)
 
-    assert [roll_back(batch, entries, lake) for batch in ("b3", "b3", "b1")] == ["b1", None, None]
+    assert [roll_back(batch, entries, published) for batch in ("b3", "b3", "b1")] == ["b1", None, None]
     publish(*batches)
     assert (published.live_batch_id(), published.all_batches().count()) == ("b1", 3)
-    assert lake.journal("published/latest").latest()["withdrawn_batch_id"] == "b3"
+    assert lake.journal("published/prod/latest").latest()["withdrawn_batch_id"] == "b3"
     publish(("b5", 5, "ok"))
     assert [row.batch_id for row in published.live().collect()] == ["b5"]
 

@@ -5,16 +5,31 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from slatemill.operators.served import served_lists
 from slatemill.queries.catalog import all_statements
 from slatemill.queries.inputs import Inputs
 from slatemill.settings import DEFAULTS
 from slatemill.sources.zones import Zone
 from slatemill.streaming.feedback import attribute_clicks
 from slatemill.streaming.interactions import track_popularity, track_user_features, validate_landing
-from slatemill.streaming.requests import track_service_health
+from slatemill.streaming.requests import answer_from_published, track_service_health
 from slatemill.streaming.runner import landing_stream
 from tests.support import assert_same_rows, configured, run_sql
 
+SIDE_TABLES = {
+    "rejected": """
+        SELECT DISTINCT request_id, IF(user_id IS NULL, 'missing_user', 'k_out_of_range') AS reason
+        FROM slate_requests WHERE user_id IS NULL OR k < 1 OR k > 50
+    """,
+    "set_aside": """
+        SELECT DISTINCT event_id,
+               CASE WHEN user_id IS NULL THEN 'signed_out'
+                    WHEN received_at < occurred_at THEN 'received_before_it_occurred'
+                    WHEN received_at > occurred_at + INTERVAL 24 HOUR THEN 'received_too_late' END AS reason
+        FROM slate_feedback WHERE reason IS NOT NULL
+    """,
+}
+
 
 class DiesBeforeCommit(Zone):
     def commit(self, changes, facts):
@@ -34,14 +49,18 @@ class DiesAfterCommit(Zone):
         (track_popularity, "interactions", "popularity", "stream_popularity"),
         (track_user_features, "interactions", "users", "stream_user_features"),
         (partial(track_service_health, settings=DEFAULTS), "slate_requests", "hours", "stream_service_health"),
+        (answer_from_published, "slate_requests", "answers", "stream_slate_lookup"),
         (attribute_clicks, "slate_feedback", "clicks", "stream_click_attribution"),
     ],
-    ids=["landing", "popularity", "user features", "service health", "clicks"],
+    ids=["landing", "popularity", "user features", "service health", "lookup", "clicks"],
 )
 def test_disorder_and_crashes_lose_and_double_nothing(spark, lake, awkward_dir, job, source, table, statement):
     inputs, landing, zone = Inputs(spark, awkward_dir), lake.path("landing"), lake.zone("output")
     if source == "interactions":
         job = partial(job, programs=inputs.programs, settings=DEFAULTS)
+    elif job is answer_from_published:
+        slates = served_lists(inputs.table("served_slates"))
+        job = partial(job, slates=slates, items=inputs.popularity(), settings=DEFAULTS)
 
     rows = inputs.table(source).toArrow()
     for number, crashing in enumerate([None, DiesAfterCommit, DiesBeforeCommit]):
@@ -55,6 +74,10 @@ def test_disorder_and_crashes_lose_and_double_nothing(spark, lake, awkward_dir,
     expected = run_sql(all_statements()[statement], awkward_dir)
     assert zone.latest().version == 3
     assert_same_rows(zone.latest().read(table).select(expected.column_names), expected)
+    for name in SIDE_TABLES.keys() & zone.latest().tables.keys():
+        expected = run_sql(SIDE_TABLES[name], awkward_dir)
+        assert len(expected) > 0
+        assert_same_rows(zone.latest().read(name).select(expected.column_names), expected)
 
 
 def test_a_small_stream_gets_few_state_partitions_without_changing_the_session(spark, tmp_path):
@@ -63,3 +86,12 @@ def test_a_small_stream_gets_few_state_partitions_without_changing_the_session(s
         small, large = (landing_stream(spark, str(tmp_path), "slate_requests", rows) for rows in (10, 10**12))
         assert int(small.sparkSession.conf.get(key)) == spark.sparkContext.defaultParallelism
         assert large.sparkSession.conf.get(key) == spark.conf.get(key) == "5000"
+
+
+def test_state_is_off_the_heap_in_a_default_session_whose_other_settings_carry_over(spark, tmp_path):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    with configured(spark, {key: default, "spark.slatemill.rowsPerTask": 7}):
+        own = landing_stream(spark, str(tmp_path), "slate_requests").sparkSession.conf
+        assert own.get(key).endswith("RocksDBStateStoreProvider") and spark.conf.get(key) == default
+        assert own.get("spark.slatemill.rowsPerTask") == "7"
