@@ -1,6 +1,6 @@
 """DuckDB statements that say in the plainest way what some corpus queries compute, for checking them.
 
-Each covers the columns that don't depend on the method, and is meant for small tables only.
+They are meant for small tables only. That of the license scan covers the columns that don't depend on its method.
 """
 
 BASE_LICENSE_NOTICES = r"""
@@ -33,8 +33,11 @@ REPEATED_WINDOWS_REMOVED = r"""
         FROM (SELECT *, is_full AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS is_repeat FROM windows)
     )
     SELECT doc_id, count(word) AS n_words, count(*) FILTER (is_removed) AS n_removed,
-           sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), '')) AS kept_sha256
-    FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
+           sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), '')) AS kept_sha256,
+           CAST(count(*) FILTER (is_removed AND follows_removed IS NOT TRUE) AS INT) AS n_repeats
+    FROM documents
+    LEFT JOIN (SELECT *, lag(is_removed) OVER (PARTITION BY doc_id ORDER BY place) AS follows_removed FROM judged)
+    USING (doc_id) GROUP BY doc_id
 """
 
 SHINGLE_COMPONENTS = r"""

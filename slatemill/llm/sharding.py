@@ -8,8 +8,9 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.functions import arrow_udf, col, lit, struct, xxhash64
+from pyspark.sql.functions import arrow_udf, col, length, lit, shiftright, struct, xxhash64
 
 from slatemill.operators.running import running_totals
 
@@ -17,6 +18,8 @@ from slatemill.operators.running import running_totals
 _STEP = np.uint64(2862933555777941757)
 # Slots are counted in 2 ** 12 sections of each shard, so that no task sees a whole shard.
 _SECTION_BITS = 12
+# In stored order, a section is a shard's share of 2 ** 16 consecutive rows of a file.
+_STORED_SECTION_BITS = 16
 
 
 def jump_hash(keys: np.ndarray, n_shards: int) -> np.ndarray:
@@ -44,22 +47,24 @@ def shard_of(key: Column | str, n_shards: int) -> Column:
     return jump(xxhash64(key))
 
 
-def assign_shards(rows: DataFrame, n_shards: int, key: str = "doc_id", ties: Sequence[str] = ()) -> DataFrame:
+def assign_shards(
+    rows: DataFrame, n_shards: int, key: str = "doc_id", ties: Sequence[str] = (), keep_order: bool = False
+) -> DataFrame:
     """Add ``shard`` and, counting its rows from 0 without gaps, ``slot``; columns of those names are replaced.
 
-    Slots follow a hash of the key and the ``ties`` columns, so a shard is shuffled, but alike in every run.
+    Slots follow a hash of the key and the ``ties`` columns, so a shard is shuffled, but alike in every run. With
+    ``keep_order``, rows that come straight from Parquet files keep the order in which they are stored instead.
+
     Rows that share a key, or have a null one, share a shard, and each gets a slot of its own; name ``ties``
     to tell them apart and to spread them over the shard. An empty table gives an empty result.
     """
-    own = rows.drop("shard", "slot")
-    placed = own.select(
-        struct("*").alias("row"),
-        shard_of(key, n_shards).alias("shard"),
-        xxhash64(lit("slot"), key, *ties).alias("draw"),
-        lit(1).alias("n_so_far"),
-    )
-    order = ["draw", *(f"row.`{name}`" for name in (key, *ties))]
-    counted = running_totals(placed, ["shard"], f"shiftright(draw, {64 - _SECTION_BITS})", order, {"n_so_far": "sum"})
+    place = _stored_place(rows) if keep_order else None
+    if place is None:
+        draw = xxhash64(lit("slot"), key, *ties)
+        place = struct(shiftright(draw, 64 - _SECTION_BITS).alias("section"), draw, key, *ties)
+    own = struct(*(f"`{name}`" for name in rows.drop("shard", "slot").columns))
+    placed = rows.select(own, shard_of(key, n_shards), place, lit(1)).toDF("row", "shard", "place", "n_so_far")
+    counted = running_totals(placed, ["shard"], "place.section", ["place"], {"n_so_far": "sum"})
     return counted.select("row.*", "shard", (col("n_so_far") - 1).alias("slot"))
 
 
@@ -72,3 +77,13 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     """Write a new folder with one subfolder per shard, whose files hold its rows in slot order."""
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder, mode="errorifexists")
+
+
+def _stored_place(rows: DataFrame) -> Column | None:
+    """What orders rows by their file and within it, with its ``section`` first; None unless they are stored rows."""
+    try:
+        name, index = (rows.metadataColumn("_metadata")[field] for field in ("file_path", "row_index"))
+        rows.select(name, index)
+    except AnalysisException:
+        return None
+    return struct(struct(length(name), name, shiftright(index, _STORED_SECTION_BITS)).alias("section"), index)

@@ -55,6 +55,16 @@ def test_odd_rows_get_gapless_slots_whatever_the_partitioning_and_keep_their_col
     assert slots == list(range(sum(row.shard == 2 for row in result)))
 
 
+def test_stored_rows_can_keep_their_order_within_each_shard(spark, tmp_path):
+    table = spark.range(500, numPartitions=7).selectExpr("id % 170 AS doc_id", "id AS place")
+    table.write.parquet(str(tmp_path / "ordered"))
+    stored = spark.read.parquet(str(tmp_path / "ordered")).select(table.columns)
+    rows = assign_shards(stored, 3, keep_order=True).collect()
+    assert_gapless(rows)
+    assert sorted(rows, key=lambda row: (row.shard, row.slot)) == sorted(rows, key=lambda row: (row.shard, row.place))
+    assert_same_rows(*(assign_shards(table, 3, ties=["place"], keep_order=wanted) for wanted in (True, False)))
+
+
 def test_the_query_describes_every_document(spark, sample_dir):
     rows = jump_shards(spark, sample_dir).collect()
     texts = {row["doc_id"]: row["text"].encode() for row in select("FROM documents", sample_dir).to_pylist()}
