@@ -1,4 +1,4 @@
-"""From raw documents to shuffled training shards: filter, deduplicate, decontaminate, mix and shard.
+"""From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
 A stage takes the session, all documents that the stage before it kept, and the folder of the other input tables.
 Each is stored before the next begins, so a lost executor never costs more than part of one stage. Columns beyond
@@ -38,8 +38,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's ``shard`` and ``slot``. The copies of a document share a shard, as do rows with a null id."""
-    return assign_shards(docs.select(*DOCUMENT_COLUMNS), N_SHARDS, ties=["n_chars"])
+    """Add ``shard`` and, in the order of the mix, ``slot``. Rows with one id, or with none, share a shard."""
+    return assign_shards(docs.select(*DOCUMENT_COLUMNS), N_SHARDS, ties=["text"], keep_order=True)
 
 
 STAGES = [
