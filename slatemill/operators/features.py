@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.functions import expr, lit
+from pyspark.sql.functions import desc, expr
 
 from slatemill.functions.clock import SECONDS_PER_DAY
 from slatemill.functions.numeric import double, rounded
@@ -15,6 +15,7 @@ from slatemill.operators.pairs import holdout_order, train_size
 from slatemill.operators.running import number_rows
 from slatemill.settings import Settings
 
+CATEGORIES = "sort_array(collect_set(category)) AS categories"
 # Matrix entries are hashed with their confidence at 4 decimals and combined by XOR, which needs no order.
 ENTRIES_DIGEST = f"bit_xor(xxhash64(user_id, item_id, {rounded('confidence', 4)}))"
 
@@ -138,7 +139,7 @@ def item_feature_table(train: DataFrame, programs: DataFrame, settings: Settings
 
 def category_vocabulary(programs: DataFrame) -> DataFrame:
     """One row whose ``categories`` lists the catalogue's categories in code point order."""
-    return programs.selectExpr("sort_array(collect_set(category)) AS categories")
+    return programs.selectExpr(CATEGORIES)
 
 
 def item_content_table(trained: DataFrame, programs: DataFrame) -> DataFrame:
@@ -156,11 +157,12 @@ def one_hot_content(items: DataFrame, vocabulary: Column) -> DataFrame:
     return indexed.selectExpr("item_id", "category", "category_index", one_hot)
 
 
-def id_maps(users: DataFrame, items: DataFrame, n_items: int) -> DataFrame:
-    """Number distinct users and distinct items from 0 in id order: the rows and columns of the matrix."""
-    ids = items.selectExpr("'item' AS entity", "item_id AS entity_id").union(users.select(lit("user"), "user_id"))
-    return number_rows(ids, ["entity", "entity_id"], "position").selectExpr(
-        "entity", "entity_id", f"position - IF(entity = 'user', {n_items}, 0) AS dense_index"
+def id_maps(histories: DataFrame, n_users: int) -> DataFrame:
+    """Number the ``n_users`` users and their train items from 0 in id order: the rows and columns of the matrix."""
+    items = histories.selectExpr("'item'", "explode(seen)").distinct()
+    ids = histories.selectExpr("'user' AS entity", "user_id AS entity_id").union(items)
+    return number_rows(ids, [desc("entity"), "entity_id"], "position").selectExpr(
+        "entity", "entity_id", f"position - IF(entity = 'item', {n_users}, 0) AS dense_index"
     )
 
 

@@ -43,12 +43,14 @@ def batch_reports(
     totals = (
         per_user.selectExpr("*", "size(items) AS n_distinct")
         .selectExpr("*", "posexplode_outer(items) AS (place, item_id)")
+        .groupBy("batch_id", "model_path", "item_id")
+        .agg(*[expr(f"sum(IF(place > 0, 0, {figure})) AS {name}") for name, figure in of_slates.items()])
         .unionByName(expected, allowMissingColumns=True)
         .groupBy("batch_id")
         .agg(
-            expr(f"{last_path_segment('array_max(collect_set(IF(place > 0, NULL, model_path)))')} AS model_version"),
-            expr("size(collect_set(item_id)) + 0L AS n_items"),
-            *[expr(f"sum(IF(place > 0 OR n IS NULL, 0, {figure})) AS {name}") for name, figure in of_slates.items()],
+            expr(f"{last_path_segment('max(model_path)')} AS model_version"),
+            expr("count(DISTINCT item_id) AS n_items"),
+            *[expr(f"coalesce(sum({name}), 0) AS {name}") for name in of_slates],
         )
     )
 

@@ -99,7 +99,7 @@ class TrainingSet:
         return self.matrix_summary["n_items"]
 
     def id_maps(self) -> DataFrame:
-        return id_maps(self.histories, self.items, self.n_items)
+        return id_maps(self.histories, self.n_users)
 
     @property
     def truth_rows(self) -> DataFrame:

@@ -9,17 +9,19 @@ from __future__ import annotations
 import logging
 import time
 from dataclasses import asdict, replace
+from functools import partial
 
 from slatemill.errors import AlreadyStored, GateBlocked, NotStored
 from slatemill.models.hybrid import HybridModel
 from slatemill.models.registry import Registry
 from slatemill.operators.lineage import promotion_verdict
 from slatemill.operators.training_set import HOLDOUT, TrainingSet
-from slatemill.plans.gates import INPUT_GATE, input_evidence, pass_input_gate, pass_post_scoring_gate
-from slatemill.plans.ingestion import Source, load_raw
+from slatemill.plans.gates import INPUT_GATE, input_evidence, pass_input_gate
+from slatemill.plans.ingestion import Source, load_raw, report_profile
 from slatemill.plans.preparation import store_features, store_standard, stored_training_set
-from slatemill.plans.publishing import PublishedSlates, audit_manifest
+from slatemill.plans.publishing import PublishedSlates, audit_manifest, stage_checked
 from slatemill.plans.training import evaluate_hybrid, register_judged
+from slatemill.session import side_by_side
 from slatemill.settings import DEFAULTS, Settings
 from slatemill.sources.files import Document, absolute
 from slatemill.sources.zones import Lake, Snapshot
@@ -87,9 +89,13 @@ class BatchRun:
 
     def validate_data(self) -> Document:
         raw = self.stored("raw")
-        programs = raw.read("programs")
-        clean = pass_input_gate(raw.read("interactions"), programs, self.lake, self.settings)
-        standard = store_standard(clean, programs, self.lake, self.settings)
+        interactions, programs = raw.read("interactions"), raw.read("programs")
+        standardize = partial(store_standard, programs=programs, lake=self.lake, settings=self.settings)
+        standard, _ = side_by_side(
+            self.lake.spark,
+            lambda: pass_input_gate(interactions, programs, self.lake, self.settings, then=standardize),
+            lambda: report_profile(interactions, programs, self.lake),
+        )
         return {"standard": standard.version, "input": input_evidence(self.lake)}
 
     def generate_features(self) -> Document:
@@ -114,16 +120,16 @@ class BatchRun:
 
     def generate_recommendations(self) -> Document:
         model = self.registry.load(self.settings.batch_id)
-        staging = self.published.stage(model.recommend(self.settings, self.stored("scored").read("lists")))
-        slates, programs = self.published.staged(staging), self.stored("standard").read("programs")
-        report = pass_post_scoring_gate(slates, programs, model.facts["n_users"], self.lake, self.settings)
-        return {"staging": staging, "post_scoring_report": report}
+        slates = model.recommend(self.settings, self.stored("scored").read("lists"))
+        programs = self.stored("standard").read("programs")
+        staging, previews, report = stage_checked(slates, programs, model.facts["n_users"], self.lake, self.settings)
+        return {"staging": staging, "previews": previews, "post_scoring_report": report}
 
     def publish_results(self) -> Document:
         facts, metadata = self.facts(), self.registry.metadata(self.settings.batch_id)
         seconds = {stage: record["seconds"] for stage, record in self.finished.items()}
         manifest = audit_manifest(facts["post_scoring_report"], facts["model_path"], metadata, self.settings, **seconds)
-        self.published.publish(facts["staging"], [manifest])
+        self.published.publish(facts["staging"], [manifest], facts["previews"])
         return {"manifest": self.published.manifest(self.settings.batch_id)}
 
     def facts(self) -> Document:

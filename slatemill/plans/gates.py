@@ -1,7 +1,7 @@
 """The two quality gates. Each stores its evidence first and only then stops the run."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from slatemill.errors import GateBlocked
 from slatemill.functions.text import folder_name_of
 from slatemill.operators import quality
 from slatemill.operators.post_scoring import batch_reports
+from slatemill.session import side_by_side
 from slatemill.settings import Settings
 from slatemill.sources.files import Document
 from slatemill.sources.scratch import stored_with_totals
@@ -21,12 +22,17 @@ INPUT_GATE = "input_quality"
 POST_SCORING_GATE = "post_scoring_quality"
 
 
-def pass_input_gate(
-    delivered: DataFrame, programs: DataFrame, lake: Lake, settings: Settings, quarantine: bool = True
-) -> DataFrame:
-    """Check the interactions, store the report and the quarantine, and hand on the clean rows.
+def pass_input_gate[T](
+    delivered: DataFrame,
+    programs: DataFrame,
+    lake: Lake,
+    settings: Settings,
+    quarantine: bool = True,
+    then: Callable[[DataFrame], T] = lambda clean: clean,
+) -> T:
+    """Check the interactions, store the report and the quarantine, and hand the clean rows on to ``then``.
 
-    Raises GateBlocked if a blocking check fails. After a schema failure no other check is run.
+    Raises GateBlocked, with nothing handed on, if a blocking check fails. After a schema failure no other check is run.
     """
     checks = [quality.schema_check(quality.unusable_columns(delivered))]
     if not checks[0].passed:
@@ -35,12 +41,15 @@ def pass_input_gate(
     graded = quality.grade(quality.conform(delivered), programs, settings)
     if quarantine:
         graded, counts = stored_with_totals(graded, *quality.VIOLATION_COUNTS)
-        store_quarantine(graded, lake)
     else:
         counts = quality.count_violations(graded).first().asDict()
     checks += quality.content_checks(counts, settings)
-    _conclude_input_gate(checks, counts["n_rows"], counts["n_clean"], lake, settings)
-    return quality.kept_rows(graded)
+
+    def conclude() -> T:
+        _conclude_input_gate(checks, counts["n_rows"], counts["n_clean"], lake, settings)
+        return then(quality.kept_rows(graded))
+
+    return side_by_side(lake.spark, conclude, lambda: quarantine and store_quarantine(graded, lake))[0]
 
 
 def input_evidence(lake: Lake) -> Document:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from slatemill.operators.joins import lookup_join
 from slatemill.operators.profile import exact_profile
 from slatemill.operators.quality import conform, delivery_verdicts, unusable_columns, with_delivery_day
-from slatemill.session import side_by_side
 from slatemill.settings import Settings
 from slatemill.sources.exports import read_catalogue_file, read_interaction_files
 from slatemill.sources.tables import read_as_delivered, read_table, table_path
@@ -25,22 +24,15 @@ class Source:
 
 
 def load_raw(source: Source, lake: Lake) -> Snapshot:
-    """Freeze the source's ``interactions`` and ``programs`` in the Raw zone, and report their profile.
+    """Freeze the source's ``interactions`` and ``programs`` in the Raw zone.
 
     The catalogue, which is replaced in place, is copied. The log only ever gains files, so those are pinned.
     """
     if source.is_export:
-        raw = load_export(source.folder, lake)
-        _report_profile(raw.read("interactions"), raw.read("programs"), lake)
-        return raw
-    interactions = read_as_delivered(lake.spark, source.folder, "interactions")
-    programs = read_table(lake.spark, source.folder, "programs")
-    log = Pinned(interactions, table_path(source.folder, "interactions"))
-    return side_by_side(
-        lake.spark,
-        lambda: lake.zone("raw").commit({"interactions": log, "programs": programs}),
-        lambda: _report_profile(interactions, programs, lake),
-    )[0]
+        return load_export(source.folder, lake)
+    delivered = read_as_delivered(lake.spark, source.folder, "interactions")
+    log = Pinned(delivered, table_path(source.folder, "interactions"))
+    return lake.zone("raw").commit({"interactions": log, "programs": read_table(lake.spark, source.folder, "programs")})
 
 
 def load_export(export_folder: str, lake: Lake, tables: tuple[str, ...] = tuple(_EXPORT_READERS)) -> Snapshot:
@@ -69,6 +61,7 @@ def screen_deliveries(interactions: DataFrame, programs: DataFrame, lake: Lake,
     return report
 
 
-def _report_profile(interactions: DataFrame, programs: DataFrame, lake: Lake) -> None:
+def report_profile(interactions: DataFrame, programs: DataFrame, lake: Lake) -> None:
+    """Store the raw log's size, sparsity and long tail, unless it lacks the columns for that."""
     if not unusable_columns(interactions):
         lake.report("profile").append(exact_profile(conform(interactions), programs).first().asDict())

@@ -33,21 +33,18 @@ def store_features(pairs: DataFrame, programs: DataFrame, lake: Lake, settings:
 
     def describe_catalogue() -> list[str]:
         described = features.item_feature_table(training.train, programs, settings)
-        vocabulary = "sort_array(collect_set(category)) AS categories"
-        return stored_with_totals(described, vocabulary, store=partial(draft.write, "item_features"))[1]["categories"]
+        stored, found = stored_with_totals(described, features.CATEGORIES, store=partial(draft.write, "item_features"))
+        vocabulary = lit(found["categories"]).cast("array<string>")
+        draft.write("item_content", features.one_hot_content(stored.where("n_interactions > 0"), vocabulary))
+        return found["categories"]
 
-    items, categories, *_ = side_by_side(
+    categories, *_ = side_by_side(
         lake.spark,
-        lambda: training.items,
         describe_catalogue,
-        lambda: draft.write("user_features", features.user_feature_table(training.histories, training.scale)),
-    )
-    side_by_side(
-        lake.spark,
+        lambda: draft.write("popularity", training.items),
         lambda: draft.write("id_maps", training.id_maps()),
         lambda: draft.write("matrix", training.matrix),
-        lambda: draft.write("item_content", features.one_hot_content(items, lit(categories).cast("array<string>"))),
-        lambda: draft.write("popularity", items),
+        lambda: draft.write("user_features", features.user_feature_table(training.histories, training.scale)),
     )
     facts = {"scale": asdict(training.scale), "categories": categories, "matrix": training.matrix_summary}
     return draft.commit({}, {**facts, **{name: getattr(training, name) for name in _SIZES}})

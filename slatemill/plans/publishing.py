@@ -18,7 +18,8 @@ from slatemill.errors import NotStored
 from slatemill.functions.text import folder_name, folder_name_of
 from slatemill.operators.lineage import trace_batches
 from slatemill.operators.post_scoring import batch_reports
-from slatemill.plans.gates import report_scored_batches
+from slatemill.plans.gates import pass_post_scoring_gate, report_scored_batches
+from slatemill.session import side_by_side
 from slatemill.settings import DEFAULTS, Settings
 from slatemill.sources.files import Document, Journal, count_matches, exists, read_document, write_document
 from slatemill.sources.tables import SCHEMAS, frame_of
@@ -86,17 +87,22 @@ class PublishedSlates:
     def staged(self, staging: str) -> DataFrame:
         return self.spark.read.schema(f"{SLATE_SCHEMA}, batch STRING").parquet(self._slates_folder(staging))
 
-    def publish(self, staging: str, manifests: Sequence[Document], preview: bool = True) -> None:
-        """Publish staged batches: their sorted CSV previews, then each one's manifest, then the pointer.
+    def stage_previews(self, staging: str) -> str:
+        """Write staged slates as CSV sorted by user and rank into a folder of their own, and return that folder."""
+        folder = f"{self.folder}/previews/{uuid.uuid4().hex[:12]}"
+        in_order = self.staged(staging).orderBy("batch", "user_id", "slate_rank")
+        in_order.write.partitionBy("batch").options(**FORMAT_OPTIONS["csv"]).csv(folder)
+        return folder
+
+    def publish(self, staging: str, manifests: Sequence[Document], previews: str | None = None) -> None:
+        """Publish staged batches: each one's manifest, which names any ``previews``, and then the pointer.
 
         A batch that has a manifest stays as it is. The pointer only moves on to a greater batch id than it
         has ever named, so neither a backfill nor a withdrawn batch displaces the live one.
         """
         began = time.monotonic()
         new = [m for m in manifests if not self.is_published(m["batch_id"])]
-        written = {"slates": self._slates_folder(staging)}
-        if new and preview:
-            written["previews"] = self._write_previews(staging)
+        written = {"slates": self._slates_folder(staging), **({"previews": previews} if previews else {})}
         for manifest in new:
             folders = {kind: f"{root}/batch={folder_name_of(manifest['batch_id'])}" for kind, root in written.items()}
             complete = {**manifest, **folders, **_closing_times(manifest, time.monotonic() - began)}
@@ -163,12 +169,6 @@ class PublishedSlates:
             return frame_of(self.spark, [], SLATE_SCHEMA)
         return self.spark.read.schema(SLATE_SCHEMA).parquet(*folders)
 
-    def _write_previews(self, staging: str) -> str:
-        folder = f"{self.folder}/previews/{uuid.uuid4().hex[:12]}"
-        in_order = self.staged(staging).orderBy("batch", "user_id", "slate_rank")
-        in_order.write.partitionBy("batch").options(**FORMAT_OPTIONS["csv"]).csv(folder)
-        return folder
-
     def _slates_folder(self, staging: str) -> str:
         return f"{self.folder}/slates/{staging}"
 
@@ -176,6 +176,20 @@ class PublishedSlates:
         return f"{self.folder}/manifests/{folder_name_of(batch_id)}.json"
 
 
+def stage_checked(
+    slates: DataFrame, programs: DataFrame, n_eligible_users: int, lake: Lake, settings: Settings
+) -> tuple[str, str, Document]:
+    """Stage the run's own batch and return its staging, its previews and its report. Raises GateBlocked."""
+    published = PublishedSlates(lake, settings.env)
+    staging = published.stage(slates)
+    previews, report = side_by_side(
+        lake.spark,
+        lambda: published.stage_previews(staging),
+        lambda: pass_post_scoring_gate(published.staged(staging), programs, n_eligible_users, lake, settings),
+    )
+    return staging, previews, report
+
+
 def publish_passing(
     slates: DataFrame, programs: DataFrame, n_eligible_users: int, lake: Lake, settings: Settings
 ) -> list[Document]:
@@ -184,7 +198,8 @@ def publish_passing(
     manifests = [manifest_of(report) for report in reports if report["batch_passed"]]
     published = PublishedSlates(lake, settings.env)
     missing = [m["batch_id"] for m in manifests if not published.is_published(m["batch_id"])]
-    published.publish(published.stage(slates.where(slates.batch_id.isin(missing))), manifests)
+    staging = published.stage(slates.where(slates.batch_id.isin(missing)))
+    published.publish(staging, manifests, published.stage_previews(staging))
     return reports
 
 
@@ -194,7 +209,7 @@ def adopt_history(
     """Take over batches that already went out elsewhere, good or bad; each manifest records which."""
     published = PublishedSlates(lake, settings.env)
     reports = batch_reports(slates, programs, n_eligible_users, settings).collect()
-    published.publish(published.stage(slates), [manifest_of(report) for report in reports], preview=False)
+    published.publish(published.stage(slates), [manifest_of(report) for report in reports])
 
 
 def roll_back(batch_id: str, registry_entries: DataFrame, published: PublishedSlates) -> str | None:

@@ -13,8 +13,7 @@ from slatemill.operators.joins import lookup_join
 from slatemill.operators.popularity import most_popular
 from slatemill.operators.requests import screen_requests
 from slatemill.operators.rules import is_on_offer, suppressed_users
-from slatemill.plans.gates import pass_post_scoring_gate
-from slatemill.plans.publishing import PublishedSlates, audit_manifest
+from slatemill.plans.publishing import PublishedSlates, audit_manifest, stage_checked
 from slatemill.session import side_by_side
 from slatemill.settings import Settings
 from slatemill.sources.files import Document
@@ -39,15 +38,12 @@ def score_nightly(
         users=model.users.join(suppressed_users(suppressions, now), "user_id", "left_anti"),
         items=materialize(model.items.join(programs.where(is_on_offer(utc_day(now))), "item_id", "left_semi")),
     )
-    staging, n_eligible = side_by_side(
-        lake.spark, lambda: published.stage(model.recommend(settings)), model.users.count
-    )
-    report = pass_post_scoring_gate(published.staged(staging), programs, n_eligible, lake, settings)
+    staging, previews, report = stage_checked(model.recommend(settings), programs, model.users.count(), lake, settings)
     # A model that was saved but never registered has no more lineage than its own facts.
     known = registry.metadata(model.version) if registry.is_stored(model.version) else model.facts
     metadata, seconds = {**known, "model_version": model.version}, time.monotonic() - began
     manifest = audit_manifest(report, model.path, metadata, settings, generate_recommendations=seconds)
-    published.publish(staging, [manifest])
+    published.publish(staging, [manifest], previews)
     return published.manifest(settings.batch_id)
 
 

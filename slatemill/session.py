@@ -32,7 +32,8 @@ def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that one's last tasks don't leave the cluster idle.
 
-    Results come back in order. The actions inherit the caller's job group and scheduler pool.
+    Results come back in order, and a failure is raised only once all actions have ended. The actions inherit the
+    caller's job group and scheduler pool.
     """
     if len(actions) == 1:
         return [actions[0]()]

@@ -226,7 +226,7 @@ def test_a_stop_between_preview_and_manifest_can_be_made_good(spark, lake, monke
     manifests = [{"batch_id": "b1", "n_recommendation_rows": 1}]
     with monkeypatch.context() as patch, pytest.raises(OSError, match="planned crash"):
         patch.setattr("slatemill.plans.publishing.write_document", crash)
-        published.publish(staging, manifests)
+        published.publish(staging, manifests, published.stage_previews(staging))
     assert published.live().isEmpty()
-    published.publish(staging, manifests)
+    published.publish(staging, manifests, published.stage_previews(staging))
     assert published.live().count() == 1
