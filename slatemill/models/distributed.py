@@ -92,28 +92,36 @@ def task_count(spark: SparkSession, n_entries: int) -> int:
 
 
 def sum_over_tasks(
-    rows: DataFrame, kernel: Callable[[Iterable[pa.RecordBatch]], np.ndarray], size: int, n_tasks: int
+    rows: DataFrame,
+    kernel: Callable[[Iterable[pa.RecordBatch]], np.ndarray],
+    size: int,
+    n_tasks: int,
+    dtype: np.typing.DTypeLike = np.float64,
+    always_shuffle: bool = False,
 ) -> np.ndarray:
     """Let each of at most ``n_tasks`` tasks reduce its rows to ``size`` numbers, and add those up.
 
-    When the partial results together exceed the matrix limit, a shuffle adds them up stripe by stripe.
+    When the partial results together exceed the matrix limit, or with ``always_shuffle``, a shuffle adds them up
+    stripe by stripe, so that the application receives one copy only.
     """
 
     def partial_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = kernel(batches).ravel()
         for start in range(0, size, STRIPE_CELLS):
-            yield _stripe(start, total[start : start + STRIPE_CELLS])
+            yield _stripe(start, total[start : start + STRIPE_CELLS].astype(dtype))
 
     def merged_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for start, cells in _add_stripes(batches).items():
-            yield _stripe(start, cells)
+        sums: dict[int, np.ndarray] = {}
+        for start, cells in _stripes_in(batches, dtype):
+            sums[start] = sums.get(start, 0.0) + cells.astype(np.float64)
+        return (_stripe(start, cells.astype(dtype)) for start, cells in sums.items())
 
     stripes = rows.coalesce(n_tasks).mapInArrow(partial_sums, _STRIPES)
-    if not fits_in_memory(rows.sparkSession, n_tasks * size):
+    if always_shuffle or not fits_in_memory(rows.sparkSession, n_tasks * size):
         stripes = stripes.repartition("start").mapInArrow(merged_sums, _STRIPES)
-    total = np.zeros(size)
-    for start, cells in _add_stripes(stripes.toArrow().to_batches()).items():
-        total[start : start + len(cells)] = cells
+    total = np.zeros(size, dtype)
+    for start, cells in _stripes_in(stripes.toArrow().to_batches(), dtype):
+        total[start : start + len(cells)] += cells
     return total
 
 
@@ -135,12 +143,10 @@ def inner_products(vectors: DataFrame, left: str, right: str, width: int, n_task
 
 
 def _stripe(start: int, cells: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"start": [start], "cells": [cells.astype(np.float64, copy=False).tobytes()]})
+    return pa.record_batch({"start": [start], "cells": [cells.tobytes()]})
 
 
-def _add_stripes(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
-    sums: dict[int, np.ndarray] = {}
+def _stripes_in(batches: Iterable[pa.RecordBatch], dtype: np.typing.DTypeLike) -> Iterator[tuple[int, np.ndarray]]:
     for batch in batches:
         for start, cells in zip(batch["start"].to_pylist(), batch["cells"]):
-            sums[start] = sums.get(start, 0.0) + np.frombuffer(cells.as_buffer())
-    return sums
+            yield start, np.frombuffer(cells.as_buffer(), dtype)

@@ -33,7 +33,11 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     """
     if fits_broadcast(lookup):
         return rows.join(broadcast(lookup), list(on), how)
+    return salted_join(rows, lookup, on, how)
 
+
+def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """:func:`lookup_join` without the broadcast, for a ``lookup`` that grows in step with ``rows``."""
     key_hash = expr(f"xxhash64({', '.join(on)})")
     hot_keys = broadcast(materialize(_hot_keys(rows.withColumn("_key", key_hash))))
 
