@@ -33,7 +33,7 @@ from slatemill.models.retrieval import (
 
 CLUSTERING_STEPS = 4
 # A cluster is visited if the bar lies at most this many of its standard deviations above its mean score.
-REACH = 4.0
+REACH = 2.5
 
 
 def approximate_slates(
@@ -48,7 +48,7 @@ def approximate_slates(
 class ClusterIndex:
     """The ``head`` items, and for each cluster of the others its centre and its members' mean and variance.
 
-    There are about as many of each as the square root of the catalogue's size.
+    The number of each grows as the square root of the catalogue's size.
     """
 
     head: pa.Table
@@ -63,7 +63,7 @@ def build_index(items: ItemTable, n: int, seed: int) -> ClusterIndex:
     longest_first = expr(rounded(dot_product("factors", "factors"), 9)).desc(), "item_id"
     head = items.frame.orderBy(*longest_first).limit(4 * max(n, root)).toArrow().sort_by("item_id")
     tail = items.frame.where(~items.frame.item_id.isin(head["item_id"].to_pylist()))
-    seeds = tail.orderBy(expr(f"xxhash64({seed}L, item_id)")).limit(root).toArrow()
+    seeds = tail.orderBy(expr(f"xxhash64({seed}L, item_id)")).limit(2 * root).toArrow()
     means = to_matrix(seeds["factors"]).reshape(len(seeds), items.width)
     index = ClusterIndex(head, means, means, means)
     for _ in range(CLUSTERING_STEPS if len(seeds) else 0):

@@ -21,7 +21,7 @@ from slatemill.functions.arrays import (
     to_matrix,
     to_ragged,
 )
-from slatemill.limits import ROWS_PER_TASK
+from slatemill.limits import MATRIX_BYTES, ROWS_PER_TASK
 from slatemill.models.distributed import ItemTable, Shared
 from slatemill.operators.popularity import slate_entries
 
@@ -135,7 +135,9 @@ def best_items(
         batch = pa.record_batch([column.combine_chunks() for column in shard.columns], schema=shard.schema)
         return pa.Table.from_batches(list(ranked(make_ranker(block.sort_by("item_id")), batch)))
 
-    n_shards = max(spark.sparkContext.defaultParallelism, math.ceil(users.count() / ROWS_PER_TASK.of(spark)))
+    # Each shard gets a copy of the catalogue, so shards are made as large as a block of items.
+    users_per_shard = max(ROWS_PER_TASK.of(spark), MATRIX_BYTES.of(spark) // (8 * items.width))
+    n_shards = max(spark.sparkContext.defaultParallelism, math.ceil(users.count() / users_per_shard))
     shards = users.selectExpr(
         "*", f"pmod(hash(user_id), {n_shards}) AS shard", f"explode(sequence(0, {items.n_blocks - 1})) AS block"
     )
