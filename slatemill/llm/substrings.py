@@ -1,7 +1,7 @@
 """Removing passages that an earlier document already holds, found through fixed-block anchors.
 
 Every document is cut into non-overlapping anchors of half a window, so any repeated window holds a whole anchor
-of the earlier document. The work is two round trips between blocks of documents and shards of hashes:
+of the earlier document. The work is two exchanges between blocks of documents and shards of hashes:
 
 1. Shards index the anchors and probe them with every rolling window of the same length.
 2. Blocks extend each hit, on both of its sides, to the full windows around it. Shards find each window's earliest
