@@ -6,6 +6,7 @@ times the rank, whatever the size of the corpus. Passages never leave the execut
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -95,7 +96,9 @@ def fit_latent_space(corpus: DataFrame, queries: DataFrame, rank: int, n_iterati
                     add(total, own, terms, np.where(is_query, query_weight, 1).astype(np.float32))
                 return total
 
-            return sum_over_tasks(stored, kernel, int(np.prod(shape)), task_count(spark, n_passages)).reshape(shape)
+            size, n_tasks = math.prod(shape), task_count(spark, n_passages)
+            total = sum_over_tasks(stored, kernel, size, n_tasks, np.float32, always_shuffle=size > N_TERMS)
+        return total.reshape(shape)
 
     idf = np.log1p(n_passages / (1 + summed(_add_presences, None, N_TERMS))).astype(np.float32)
     idf[0] = 0
@@ -148,6 +151,7 @@ def _add_covariance(total: np.ndarray, space: LatentSpace, terms: np.ndarray, we
 
 def _orthonormal(columns: np.ndarray) -> np.ndarray:
     """Orthonormal columns with the same span, filled up with zero columns if that has fewer dimensions."""
-    strengths, directions = np.linalg.eigh(columns.T @ columns)
+    chunks = (chunk.astype(np.float64) for chunk in np.array_split(columns, 32))
+    strengths, directions = np.linalg.eigh(sum(chunk.T @ chunk for chunk in chunks))
     is_spanned = strengths > 1e-10 * strengths[-1]
-    return (columns @ (directions * is_spanned / np.sqrt(np.where(is_spanned, strengths, 1)))).astype(np.float32)
+    return columns @ (directions * is_spanned / np.sqrt(np.where(is_spanned, strengths, 1))).astype(np.float32)
