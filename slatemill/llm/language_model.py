@@ -24,9 +24,9 @@ from slatemill.limits import Limit
 from slatemill.llm.blocks import ROW_BYTES, block_number, by_block, compressed, texts_of
 from slatemill.llm.kernels import distinct, eight_bytes_from, offsets_from, portions, text_slices
 from slatemill.operators.joins import lookup_join
-from slatemill.sources.scratch import materialize
+from slatemill.sources.scratch import materialize, stored_with_totals
 
-# Text that asks the model about its distinct n-grams together.
+# The most text that asks the model about its distinct n-grams together.
 BLOCK_BYTES = Limit("spark.slatemill.scoringBlockBytes", 32 << 20)
 MAX_ORDER = 7
 FOLD = "CAST(pmod(xxhash64(text), 2) AS INT)"
@@ -199,7 +199,10 @@ def _discounts(counts: DataFrame) -> DataFrame:
 def _in_blocks(documents: DataFrame) -> DataFrame:
     """The documents with their ``block`` and the ``fold`` whose counts score them."""
     rows = documents.selectExpr("doc_id", "text", "lang", "xxhash64(lang) AS language", f"{ROW_BYTES} AS weight")
-    per_fold = f"ceil(sum(weight) / {2 * BLOCK_BYTES.of(documents.sparkSession)}) AS n_blocks"
-    rows = lookup_join(rows, materialize(rows.groupBy("language").agg(expr(per_fold))), ["language"])
+    spark, sizes = documents.sparkSession, rows.groupBy("language").agg(expr("sum(weight) AS language_bytes"))
+    sizes, total = stored_with_totals(sizes, "coalesce(sum(language_bytes), 0) AS n_bytes")
+    two_per_core = max(total["n_bytes"] // (2 * spark.sparkContext.defaultParallelism), _SLICE_BYTES)
+    per_fold = f"ceil(language_bytes / {2 * min(two_per_core, BLOCK_BYTES.of(spark))}) AS n_blocks"
+    rows = lookup_join(rows, sizes.selectExpr("language", per_fold), ["language"])
     block = f"xxhash64(language, {FOLD}, {block_number('n_blocks')}) AS block"
     return rows.selectExpr(block, f"1 - {FOLD} AS fold", f"{IDENTITY} AS identity", "lang", "weight", "text")
