@@ -22,9 +22,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges, steps = _simple_edges(links.toDF("a", "b")), []
     for step in count():
-        order = "other" if step < _ORDERED_STEPS else f"xxhash64({step}, other)"
-        neighbours = edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (id, other)")
-        steps.append(materialize(neighbours.groupBy("id").agg(expr(f"min_by(other, {order}) AS component"))))
+        first = f"IF({_order('a', step)} < {_order('b', step)}, a, b) AS first"
+        ends = edges.selectExpr("explode(array(a, b)) AS id", first)
+        steps.append(materialize(ends.groupBy("id").agg(expr(f"min_by(first, {_order('first', step)}) AS component"))))
         edges = _simple_edges(relabelled(relabelled(edges, "a", steps[-1]), "b", steps[-1]))
         if edges.isEmpty():
             break
@@ -56,5 +56,9 @@ def local_roots(n_nodes: int, lefts: np.ndarray, rights: np.ndarray) -> np.ndarr
     return roots
 
 
+def _order(node: str, step: int) -> str:
+    return node if step < _ORDERED_STEPS else f"xxhash64({step}, {node})"
+
+
 def _simple_edges(links: DataFrame) -> DataFrame:
     return materialize(links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())

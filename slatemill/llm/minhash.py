@@ -27,7 +27,7 @@ from slatemill.llm.rows import one_row_per_id, without
 from slatemill.llm.tiles import tiled
 from slatemill.operators.groups import gathered, whole_groups
 from slatemill.llm.words import LOWER_CASE, Words, window_hashes
-from slatemill.operators.joins import lookup_join
+from slatemill.operators.joins import lookup_join, salted_join
 from slatemill.sources.scratch import materialize
 
 # Shingles in one chunk of a circle. A short document counts as 1,024, which bounds the number of documents too.
@@ -151,7 +151,7 @@ def _circles(sets: DataFrame, rule: Resemblance) -> DataFrame:
     # A table's key is shared only if both its halves are, and most documents share none. They need no keys at all.
     shared = materialize(halves.groupBy("half").count().where("count > 1").select("half"))
     collections = (
-        lookup_join(halves, shared, ["half"], "left_semi")
+        salted_join(halves, shared, ["half"], "left_semi")
         .groupBy("id", "weight")
         .agg(
             expr(f"collect_list(half) FILTER (WHERE place < {rule.n_halves}) AS lefts"),
@@ -166,7 +166,7 @@ def _circles(sets: DataFrame, rule: Resemblance) -> DataFrame:
     )
     buckets = members.groupBy("bucket").agg(expr("min(id) AS leader"), expr("count(*) AS n_members"))
     leaders = materialize(buckets.where("n_members > 1").select("bucket", "leader"))
-    return lookup_join(members, leaders, ["bucket"]).select("leader", "id", "weight").distinct()
+    return salted_join(members, leaders, ["bucket"]).select("leader", "id", "weight").distinct()
 
 
 def _link_circles(circles: DataFrame, texts: DataFrame, known_links: DataFrame, rule: Resemblance) -> DataFrame:
@@ -219,7 +219,8 @@ def _confirmed(members: DataFrame, tile: Sequence[str], texts: DataFrame, rule:
             roots = np.concatenate([ids[rows][_resembling(batch["text"][rows], rule)] for rows in tiles])
             yield pa.record_batch({"id": ids, "root": roots}).filter(ids != roots)
 
-    return gathered(lookup_join(members, texts, ["id"]), tile).mapInArrow(confirm, "id BIGINT, root BIGINT")
+    placed = lookup_join(texts, materialize(members), ["id"])
+    return gathered(placed, tile).mapInArrow(confirm, "id BIGINT, root BIGINT")
 
 
 def _resembling(texts: pa.Array, rule: Resemblance) -> np.ndarray:
