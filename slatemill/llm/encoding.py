@@ -12,6 +12,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from slatemill.llm.kernels import binary_column, binary_values, offsets_from, portions
@@ -74,13 +75,23 @@ class TextEncoder:
             return binary_values(_ids_column(texts.cast(pa.binary()).fill_null(b""), self._texts_ids), np.uint32)
         if len(self._words) > MAX_REMEMBERED_WORDS or self._words.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
             self._forget()
-        words, n_known = _simplified(Words.of(texts, VERBATIM)), len(self._words)
-        numbered = pa.concat_arrays([self._words, words.column()]).dictionary_encode()
-        self._ids = pa.concat_arrays([self._ids, _ids_column(numbered.dictionary[n_known:], self._words_ids)])
-        self._words = numbered.dictionary
-        word_offsets, ids = binary_values(self._ids.take(numbered.indices[n_known:]), np.uint32)
+        words = _simplified(Words.of(texts, VERBATIM))
+        numbered = words.column().dictionary_encode()
+        word_offsets, ids = binary_values(self._recalled(numbered.dictionary).take(numbered.indices), np.uint32)
         return word_offsets[words.offsets], ids
 
+    def _recalled(self, distinct_words: pa.Array) -> pa.Array:
+        """The ids of each word, new ones being encoded and remembered. Only the smaller side is hashed into a table."""
+        wanted_at = pc.index_in(self._words, distinct_words).fill_null(-1).to_numpy()
+        places = np.full(len(distinct_words), -1)
+        places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
+
+        new_words = distinct_words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new_words))
+        self._ids = pa.concat_arrays([self._ids, _ids_column(new_words, self._words_ids)])
+        self._words = pa.concat_arrays([self._words, new_words])
+        return self._ids.take(places)
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark already runs one task per core.

@@ -34,7 +34,7 @@ BLOCK_IDS = 1 << 16
 BLOCKS_PER_CHUNK = 8
 N_PLANES = 4
 
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 4 << 20
 _CHUNKS = (
     "part INT, offset BIGINT, n_tokens BIGINT, block_ids INT, doc_ids ARRAY<BIGINT>, lengths ARRAY<BIGINT>, "
     "frames ARRAY<BINARY>"
