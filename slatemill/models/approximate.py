@@ -23,6 +23,7 @@ from slatemill.functions.numeric import dot_product, rounded
 from slatemill.models.distributed import ItemTable, sum_over_tasks, task_count
 from slatemill.models.retrieval import (
     EXCLUDED,
+    SCORE_DECIMALS,
     Candidates,
     DotProductRanker,
     at_least,
@@ -94,7 +95,7 @@ class ClusteredRanker(DotProductRanker):
         scores[seen_cells(users, self.head.item_ids)] = EXCLUDED
         bars = nth_best(scores, n)
         bounds = vectors @ self.index.means.T + self.reach * np.sqrt(vectors**2 @ self.index.variances.T)
-        return bars, np.column_stack([np.ones(len(users), bool), bounds >= bars[:, None]])
+        return bars, np.column_stack([np.ones(len(users), bool), bounds + 10.0**-SCORE_DECIMALS >= bars[:, None]])
 
     def candidates(self, users: pa.RecordBatch, n: int) -> Candidates:
         vectors, (bars, visits), found = to_matrix(users["factors"]), self.visits(users, n), []
