@@ -64,10 +64,18 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``limit`` bytes of ``text``. A longer text stays whole."""
+    release_memory()
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for portion in portions(sizes + 1, limit):
             yield batch[portion]
+        release_memory()
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. A worker outlives its tasks and would keep the peak of each allocator."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def binary_column(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
