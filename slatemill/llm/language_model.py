@@ -29,6 +29,8 @@ from slatemill.sources.scratch import materialize, stored_with_totals
 # The most text that asks the model about its distinct n-grams together.
 BLOCK_BYTES = Limit("spark.slatemill.scoringBlockBytes", 32 << 20)
 MAX_ORDER = 7
+# The longest word or phrase, in bytes, whose repetition counts as a loop.
+LONGEST_LOOP = 32
 FOLD = "CAST(pmod(xxhash64(text), 2) AS INT)"
 # What tells a scored row from any other, even where ids are null or repeated.
 IDENTITY = "struct(CAST(doc_id AS BIGINT) AS doc_id, xxhash64(text, lang) AS digest)"
@@ -37,7 +39,7 @@ IDENTITY = "struct(CAST(doc_id AS BIGINT) AS doc_id, xxhash64(text, lang) AS dig
 _START, _END = b"\xfe", b"\xff"
 _SLICE_BYTES = 2 << 20
 _MOST_PENDING_COUNTS = 1 << 20
-_SCORES = "identity STRUCT<doc_id: BIGINT, digest: BIGINT>, lang STRING, n_bytes BIGINT, bits DOUBLE"
+_SCORES = "identity STRUCT<doc_id: BIGINT, digest: BIGINT>, lang STRING, n_bytes BIGINT, bits DOUBLE, n_looped BIGINT"
 
 
 @dataclass(frozen=True)
@@ -85,7 +87,8 @@ class LanguageModel:
         return cls(materialize(table), order)
 
     def surprise(self, documents: DataFrame) -> DataFrame:
-        """For every row: its ``identity``, ``lang``, ``n_bytes``, and the ``bits`` that its text and its end cost.
+        """For every row: its ``identity``, ``lang``, ``n_bytes``, the ``bits`` that its text and its end cost, and
+        as ``n_looped`` how many of its n-grams continue a loop: they also stand one and two equal, short steps back.
 
         The model is never gathered. Documents are dealt into blocks of one language and fold, each block's distinct
         n-grams are joined to the model's shards, and the rows that match return to the block. A null text is empty.
@@ -103,8 +106,8 @@ class LanguageModel:
 
         def scores(block: pa.Table, replies: pa.Table) -> pa.Table:
             known = _KnownGrams(replies, order)
-            n_bytes, bits = zip(*((list(map(len, texts)), known.bits(texts)) for texts in _slices(block)))
-            columns = {"n_bytes": np.concatenate(n_bytes), "bits": np.concatenate(bits)}
+            measures = map(np.concatenate, zip(*map(known.measures, _slices(block))))
+            columns = dict(zip(("n_bytes", "bits", "n_looped"), measures))
             return pa.table({"identity": block["identity"], "lang": block["lang"], **columns})
 
         blocks = compressed(_in_blocks(documents))
@@ -123,14 +126,16 @@ class _KnownGrams:
         self.shares = np.append(0.0, replies["share"].to_numpy())
         self.backoffs = np.append(1.0, replies["backoff"].to_numpy())
 
-    def bits(self, texts: Sequence[bytes]) -> np.ndarray:
+    def measures(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's bytes, bits and looped n-grams."""
         numbered = _grams(texts, self.order).dictionary_encode()
         chances = np.full(len(numbered.dictionary), 1 / 256)
         for n in range(1, self.order + 1):
             ends, which = np.unique(_last_bytes(numbered.dictionary.to_numpy(), n), return_inverse=True)
             chances = self.shares[self._rows(ends)][which] + self.backoffs[self._rows(ends >> 8)][which] * chances
-        firsts = offsets_from(np.array([len(text) + 1 for text in texts]))[:-1]
-        return -np.add.reduceat(np.log2(chances).take(numbered.indices.to_numpy()), firsts)
+        numbers, n_bytes = numbered.indices.to_numpy(), np.array(list(map(len, texts)))
+        firsts = offsets_from(n_bytes + 1)[:-1]
+        return n_bytes, -np.add.reduceat(np.log2(chances).take(numbers), firsts), _looped_counts(numbers, firsts)
 
     def _rows(self, grams: np.ndarray) -> np.ndarray:
         rows, found = locate(self.grams, grams)
@@ -145,6 +150,17 @@ def _grams(texts: Sequence[bytes], order: int) -> pa.Array:
     return pa.array(_last_bytes(grams, order))
 
 
+def _looped_counts(grams: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """For the texts whose n-grams begin at ``firsts``, how many of them continue a loop within their own text."""
+    shortest_step = np.zeros(len(grams), np.uint8)
+    for step in range(LONGEST_LOOP, 0, -1):
+        recurs = grams[step:] == grams[:-step]
+        shortest_step[np.flatnonzero(recurs[step:] & recurs[:-step]) + 2 * step] = step
+    places = np.flatnonzero(shortest_step > 0)
+    rows = np.searchsorted(firsts, places, "right") - 1
+    return np.bincount(rows[places - 2 * shortest_step[places] >= firsts[rows]], minlength=len(firsts))
+
+
 def _last_bytes(grams: np.ndarray, n: int) -> np.ndarray:
     return grams & (1 << 8 * n) - 1 | 1 << 8 * n
 

@@ -12,6 +12,8 @@ from slatemill.sources.scratch import materialize
 
 # Quantiles are taken from counts in bins of this many to a doubling, so that no task gathers a language's documents.
 _BINS_PER_DOUBLING = 1024
+# The perplexity of guessing bytes at random.
+_CHANCE = 256
 
 
 @dataclass(frozen=True)
@@ -22,6 +24,9 @@ class QualityRule:
     documents and the ``trusted_quantile`` of its trusted ones. So no fixed share is dropped, and a clean corpus
     stays whole. Every document is forgiven ``spare_bits``, about the cost of one address or key, which would
     otherwise sink a short text.
+
+    An n-gram model finds one ordinary word as likely the hundredth time as the first. So bytes that only continue
+    a loop cost their bits but add no length, in every language whose ceiling is better than chance.
     """
 
     order: int = 5
@@ -37,7 +42,8 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
 
 
 def judge_quality(documents: DataFrame, trusted: DataFrame, rule: QualityRule = QualityRule()) -> DataFrame:
-    """For every row: ``doc_id``, ``lang``, ``n_bytes``, ``perplexity`` per byte, its language's ``ceiling``, ``kept``.
+    """For every row: ``doc_id``, ``lang``, ``n_bytes``, the ``n_looped`` of them that only continue a loop, the
+    ``perplexity`` per byte, its language's ``ceiling``, and whether it is ``kept``.
 
     The model is trained on all documents whose ``doc_id`` is in ``trusted``; no text is scored by its own counts.
     A null or empty text has no perplexity and is not kept. Null is a language of its own. Without trusted text
@@ -45,7 +51,7 @@ def judge_quality(documents: DataFrame, trusted: DataFrame, rule: QualityRule =
     a null id is judged but never trusted. An empty table gives an empty result.
     """
     verdicts = _verdicts(documents, trusted, rule)
-    return verdicts.select("identity.doc_id", "lang", "n_bytes", "perplexity", "ceiling", "kept")
+    return verdicts.select("identity.doc_id", "lang", "n_bytes", "n_looped", "perplexity", "ceiling", "kept")
 
 
 def drop_poor_quality(documents: DataFrame, trusted: DataFrame, rule: QualityRule = QualityRule()) -> DataFrame:
@@ -63,7 +69,8 @@ def _verdicts(documents: DataFrame, trusted: DataFrame, rule: QualityRule) -> Da
     scores = scores.selectExpr("*", "identity.doc_id", "struct(lang) AS language", perplexity)
 
     ceilings = materialize(_ceilings(lookup_join(scores, trusted, ["doc_id"], "left"), rule))
-    is_within = f"n_bytes > 0 AND (bits - {rule.spare_bits!r}D) / (n_bytes + 1) <= log2(ceiling)"
+    length = f"(n_bytes + 1 - if(ceiling < {_CHANCE}, n_looped, 0))"
+    is_within = f"n_bytes > 0 AND (bits - {rule.spare_bits!r}D) / {length} <= log2(ceiling)"
     return lookup_join(scores, ceilings, ["language"], "left").withColumn("kept", expr(is_within))
 
 

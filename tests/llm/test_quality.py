@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from slatemill.limits import BROADCAST_BYTES
-from slatemill.llm.language_model import BLOCK_BYTES, FOLD, LanguageModel
+from slatemill.llm.language_model import BLOCK_BYTES, FOLD, LONGEST_LOOP, LanguageModel
 from slatemill.llm.quality import drop_poor_quality, judge_quality, trusted_ids
 from slatemill.llm.tables import read_corpus_table
 from tests.llm.corpus import documents, odd_rows, prose
@@ -18,6 +18,14 @@ def grams_of(text, order):
     return [data[first : first + order] for first in range(len(data) - order + 1)]
 
 
+def looped_count(grams):
+    def continues_a_loop(at):
+        steps = range(1, min(LONGEST_LOOP, at // 2) + 1)
+        return any(grams[at] == grams[at - step] == grams[at - 2 * step] for step in steps)
+
+    return sum(map(continues_a_loop, range(len(grams))))
+
+
 class TextbookModel:
     def __init__(self, texts, order):
         counts = Counter(gram for text in texts for gram in grams_of(text, order))
@@ -44,7 +52,7 @@ class TextbookModel:
 
 @pytest.mark.parametrize("order, limits", [(5, {}), (7, {BLOCK_BYTES: 2000, BROADCAST_BYTES: 0})])
 def test_every_text_costs_what_the_other_fold_s_textbook_model_says(spark, order, limits):
-    rows = [(n, prose(n, 30), "en" if n % 4 else None) for n in range(60)] + odd_rows(100) + [(None, "kalo")] * 2
+    rows = [(n, prose(n, 30), "en" if n % 4 else None) for n in range(60)] + odd_rows(100) + [(None, "kalo")] * 4
     table = documents(spark, rows)
     with limited(spark, limits):
         scores = LanguageModel.train(table.where("doc_id < 40"), order).surprise(table).collect()
@@ -54,7 +62,8 @@ def test_every_text_costs_what_the_other_fold_s_textbook_model_says(spark, order
     assert models[0].discounts[order] != [0, 0.5, 1, 1.5]
     assert sum(models[0].chance(b" ka" + bytes([byte])) for byte in range(256)) == pytest.approx(1)
     assert len(scores) == len(rows)
-    for (doc_id, _), _, _, bits in scores:
+    for (doc_id, _), _, _, bits, n_looped in scores:
+        assert n_looped == looped_count(grams_of(texts[doc_id], order))
         chances = map(models[folds[doc_id]].chance, grams_of(texts[doc_id], order))
         assert bits == pytest.approx(-sum(map(math.log2, chances)), rel=1e-5)
 
@@ -64,7 +73,7 @@ def test_held_out_good_documents_stay_and_most_junk_goes(spark, larger_dir):
     verdicts = judge_quality(table, trusted_ids(labels.where("doc_id % 2 = 0")))
     held_out = verdicts.join(labels.where("doc_id % 2 = 1"), "doc_id").selectExpr("quality", "int(kept)")
     kept_share = dict(held_out.groupBy("quality").avg("kept").collect())
-    assert kept_share[1] >= 0.98 and kept_share[0] <= 0.35
+    assert kept_share[1] >= 0.98 and kept_share[0] <= 0.1
 
 
 def test_each_language_has_its_own_ceiling_and_a_hot_group_of_copies_does_not_move_it(spark):
@@ -78,6 +87,17 @@ def test_each_language_has_its_own_ceiling_and_a_hot_group_of_copies_does_not_mo
     assert Counter(row.doc_id for row in kept.collect()) == Counter(row[0] for row in clean + foreign)
 
 
+def test_a_text_that_loops_goes_and_one_with_a_refrain_stays(spark):
+    # Junk that is made up for the test: the language's likeliest words, over and over.
+    loops = [(200, "ter " * 300, "en"), (201, "vel ter velter " * 80, "en"), (202, prose(1, 20) + " vel" * 300, "en")]
+    refrains = [(300, "\n".join([prose(300, 30)] * 5), "en"), (301, prose(301, 100) + " ter" * 4, "en")]
+    table = documents(spark, [(n, prose(n, 100), "en") for n in range(100)] + loops + refrains)
+    verdicts = judge_quality(table, frame(spark, "doc_id BIGINT", [(n,) for n in range(60)]))
+    rejected = verdicts.where("NOT kept").collect()
+    assert {row.doc_id for row in rejected} == {200, 201, 202}
+    assert all(row.perplexity < row.ceiling for row in rejected)
+
+
 def test_without_trusted_text_every_text_is_kept(spark):
     verdicts = judge_quality(documents(spark, odd_rows(0)), frame(spark, "doc_id BIGINT", [])).orderBy("doc_id")
     assert [(row.perplexity, row.kept) for row in verdicts.collect()] == [(None, False)] * 2 + [(256, True)] * 6
