@@ -107,9 +107,7 @@ def project(rows: DataFrame, item_factors: ItemTable, keep: Sequence[str]) -> Da
 def cumulative_variance_ratios(factorization: Factorization, training: TrainingSet) -> list[float] | None:
     """The share of X's total column variance that the first 1, 2, ... components explain, if X has any."""
     means = training.items.selectExpr("item_id", f"confidence_sum / {training.n_users} AS mean")
-    sums = vector_sum("mean * factors", factorization.item_factors.width), "sum(mean * mean)"
-    loadings = means.join(factorization.item_factors.frame, "item_id")
-    projected_means, squared_mean = map(np.array, loadings.selectExpr(*sums).first())
+    projected_means, squared_mean = _projection_and_square(means, factorization.item_factors)
     mean_square = training.matrix_summary["square_sum"] / training.n_users
     total = mean_square - squared_mean
     if total <= 1e-12 * mean_square:
@@ -147,6 +145,16 @@ def item_gram(rows: DataFrame, item_ids: np.ndarray, n_entries: int) -> np.ndarr
     return gram
 
 
+def _projection_and_square(means: DataFrame, item_factors: ItemTable) -> tuple[np.ndarray, float]:
+    """m'V and m'm, for the vector m of every item's ``mean``."""
+    if item_factors.n_blocks == 1:
+        vector = means.toArrow().sort_by("item_id")["mean"].to_numpy()
+        return vector @ item_factors.arrays()[1], vector @ vector
+    sums = vector_sum("mean * factors", item_factors.width), "sum(mean * mean)"
+    projection, square = means.join(item_factors.frame, "item_id").selectExpr(*sums).first()
+    return np.array(projection), square
+
+
 def _iterate_on_arrays(training: TrainingSet, start: DataFrame, progress: _Progress) -> ItemTable:
     start = start.toArrow().sort_by("item_id")
     item_ids, image = start["item_id"].to_numpy(), to_matrix(start["factors"])
