@@ -10,6 +10,8 @@ import logging
 import time
 from dataclasses import asdict, replace
 from functools import partial
+from itertools import groupby, takewhile
+from threading import Lock
 
 from slatemill.errors import AlreadyStored, GateBlocked, NotStored
 from slatemill.models.hybrid import HybridModel
@@ -37,6 +39,8 @@ STAGES = (
     "generate_recommendations",
     "publish_results",
 )
+# Judging the scored lists and spelling them out need nothing from each other, so these stages run side by side.
+_INDEPENDENT = ("evaluate_model", "generate_recommendations")
 
 
 class BatchRun:
@@ -53,6 +57,8 @@ class BatchRun:
         self._attempt: int = stored["attempt"]
         self._input_blocked: bool = stored["input_blocked"]
         self.finished: dict[str, Document] = stored["finished"]
+        self._lists: Snapshot | None = None
+        self._lock = Lock()
         if self.finished and not self._input_blocked and (self.source, settings) != _described_by(stored):
             raise AlreadyStored(f"batch {settings.batch_id} was begun with another source or other settings")
 
@@ -108,10 +114,8 @@ class BatchRun:
         return {"model_path": model.path, "data_fingerprint": model.facts["data_fingerprint"]}
 
     def evaluate_model(self) -> Document:
-        """Everyone is scored once, here, and the next stage spells the stored lists out."""
         model = self.registry.load(self.settings.batch_id)
-        lists = model.slates(max(self.settings.top_n, *self.settings.evaluated_ks), HOLDOUT)
-        scored = self.lake.zone("scored").commit({"lists": lists})
+        scored = self._scored(model)
         report = evaluate_hybrid(model, self._training_set(), self.lake, self.settings, scored.read("lists"))
         decision = promotion_verdict(report["metrics"], self.settings)
         evidence = {**self.facts()["input"], "id_maps": self.stored("features").folders("id_maps")}
@@ -120,7 +124,7 @@ class BatchRun:
 
     def generate_recommendations(self) -> Document:
         model = self.registry.load(self.settings.batch_id)
-        slates = model.recommend(self.settings, self.stored("scored").read("lists"))
+        slates = model.recommend(self.settings, self._scored(model).read("lists"))
         programs = self.stored("standard").read("programs")
         staging, previews, report = stage_checked(slates, programs, model.facts["n_users"], self.lake, self.settings)
         return {"staging": staging, "previews": previews, "post_scoring_report": report}
@@ -143,6 +147,14 @@ class BatchRun:
     def _training_set(self) -> TrainingSet:
         return stored_training_set(self.stored("features"), self.stored("standard").read("programs"))
 
+    def _scored(self, model: HybridModel) -> Snapshot:
+        """Everyone's ranked ``lists``. They are stored for the first stage that asks, so nobody is scored twice."""
+        with self._lock:
+            if self._lists is None:
+                lists = model.slates(max(self.settings.top_n, *self.settings.evaluated_ks), HOLDOUT)
+                self._lists = self.lake.zone("scored").commit({"lists": lists})
+            return self._lists
+
     def _start(self, stages: list[str]) -> None:
         if not stages:
             return
@@ -150,16 +162,24 @@ class BatchRun:
         self.finished = {stage: self.finished[stage] for stage in STAGES[: STAGES.index(stages[0])]}
         self._record_progress()
         self.lake.journal("runs/started").append({"batch_id": self.settings.batch_id})
-        for stage in stages:
-            began = time.monotonic()
-            try:
-                record = getattr(self, stage)()
-            except GateBlocked as blocked:
-                self._record_progress(input_blocked=blocked.gate == INPUT_GATE)
-                raise
-            self.finished[stage] = {**record, "attempt": self._attempt, "seconds": time.monotonic() - began}
+        self._lists = self.stored("scored") if "scored" in self.facts() else None
+        records = dict(self.finished)
+        try:
+            for _, together in groupby(stages, lambda stage: _INDEPENDENT if stage in _INDEPENDENT else stage):
+                side_by_side(self.lake.spark, *[partial(self._perform, stage, records) for stage in together])
+        except GateBlocked as blocked:
+            self._record_progress(input_blocked=blocked.gate == INPUT_GATE)
+            raise
+
+    def _perform(self, stage: str, records: dict[str, Document]) -> None:
+        """Do a stage and add it to ``records``. It counts as finished only once all stages before it do."""
+        began = time.monotonic()
+        record = {**getattr(self, stage)(), "attempt": self._attempt, "seconds": time.monotonic() - began}
+        log.info("batch %s: %s took %.1f s", self.settings.batch_id, stage, record["seconds"])
+        with self._lock:
+            records[stage] = record
+            self.finished = {done: records[done] for done in takewhile(records.__contains__, STAGES)}
             self._record_progress()
-            log.info("batch %s: %s took %.1f s", self.settings.batch_id, stage, self.finished[stage]["seconds"])
 
     def _record_progress(self, input_blocked: bool = False) -> None:
         self._input_blocked = input_blocked

@@ -229,7 +229,10 @@ def roll_back(batch_id: str, registry_entries: DataFrame, published: PublishedSl
 
 
 def _closing_times(manifest: Document, seconds: float) -> Document:
-    """The time of publishing, and the manifest's timings completed by the ``seconds`` that publishing took."""
+    """The time of publishing, and the manifest's timings completed by the ``seconds`` that publishing took.
+
+    The total is that of all stages, so it exceeds the time on the clock where stages ran side by side.
+    """
     timings = [*manifest.get("timings", []), {"stage": "publish_results", "seconds": round(seconds, 3)}]
     total = round(sum(timing["seconds"] for timing in timings), 3)
     return {"published_at": datetime.now(UTC).isoformat(), "timings": timings, "total_seconds": total}

@@ -129,6 +129,20 @@ def test_a_blocked_batch_keeps_its_evidence_and_can_run_again_once_repaired(lake
         BatchRun(Source(awkward_dir), lake, replace(DEFAULTS, n_factors=8))
 
 
+def test_slates_that_were_ready_beside_a_failed_evaluation_are_not_published_until_it_is_done(lake, awkward_dir):
+    class UnjudgedRun(BatchRun):
+        def evaluate_model(self):
+            raise PlannedStop
+
+    with pytest.raises(PlannedStop):
+        UnjudgedRun(Source(awkward_dir), lake).run()
+    resumed = BatchRun.resume(lake)
+    assert tuple(resumed.finished) == STAGES[:4] and resumed.published.live_batch_id() is None
+    manifest = resumed.run()["manifest"]
+    assert tuple(timing["stage"] for timing in manifest["timings"]) == STAGES
+    assert resumed.published.live().count() == manifest["n_recommendation_rows"] > 0
+
+
 def test_a_stage_cannot_run_before_the_ones_it_needs(lake, awkward_dir):
     with pytest.raises(NotStored, match="load_data"):
         BatchRun(Source(awkward_dir), lake).run_stage("train_model")
