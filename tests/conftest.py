@@ -15,7 +15,8 @@ from tests.support import write_tables
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # A failed task gets a second attempt, as on a cluster.
+            "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             # Thousands of tiny jobs finish sooner without the optimising compiler.
