@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 
 import corpus_pipeline
 from slatemill.llm.tables import DOCUMENT_COLUMNS, SCHEMAS
@@ -18,6 +19,7 @@ WITHOUT_ID = [(None, prose(900, 150), None, "web")]
 POOR = [(200, "$$$ | " * 200, "en", "web"), (201, None, "en", "web"), (202, "", None, None)]
 COPIES = [(n, edited(CLEAN[1][1], n, n % 2), "en", "web") for n in range(300, 360)] + [CLEAN[2]]
 LEAKS = [(400, f"{prose(400, 90)} {ITEM} {prose(401, 40)}", "en", "books")]
+RAW = CLEAN + WITHOUT_ID + POOR + COPIES + LEAKS
 
 
 def write_corpus(spark, folder, tables):
@@ -31,10 +33,14 @@ def ids_of(rows):
 
 
 @pytest.fixture(scope="module")
-def after(spark, tmp_path_factory):
+def folder(spark, tmp_path_factory):
     tables = {"labels": [(n, 1, 0) for n in range(50)] + [(200, 0, 0), (None, None, None)], "benchmark": [(1, ITEM)]}
-    folder = write_corpus(spark, tmp_path_factory.mktemp("corpus"), tables)
-    docs, results = documents(spark, CLEAN + WITHOUT_ID + POOR + COPIES + LEAKS), {}
+    return write_corpus(spark, tmp_path_factory.mktemp("corpus"), tables)
+
+
+@pytest.fixture(scope="module")
+def after(spark, folder):
+    docs, results = documents(spark, RAW), {}
     for name, stage in corpus_pipeline.STAGES:
         docs = materialize(stage(spark, docs, folder))
         results[name] = docs.collect()
@@ -54,6 +60,29 @@ def test_the_mix_repeats_documents_and_the_shards_hold_exactly_the_mix(after):
     assert [tuple(rows[0].asDict()) for rows in after.values()][:-1] == [DOCUMENT_COLUMNS] * 4
 
 
+def with_lost_tasks(table):
+    """The same rows, but each task that reads them dies halfway through, and its next attempt gets them reversed."""
+
+    def read(batches):
+        for batch in batches:
+            if TaskContext.get().attemptNumber() == 0:
+                yield batch[: len(batch) // 2]
+                raise RuntimeError("this task is lost on purpose")
+            yield batch[::-1]
+
+    return table.coalesce(2).mapInArrow(read, table.schema)
+
+
+@pytest.mark.parametrize("place", range(len(corpus_pipeline.STAGES)), ids=list(dict(corpus_pipeline.STAGES)))
+def test_a_stage_whose_tasks_are_lost_gives_the_same_rows(spark, folder, after, place):
+    name, stage = corpus_pipeline.STAGES[place]
+    docs = frame(spark, SCHEMAS["documents"], [RAW, *after.values()][place])
+    rows = materialize(stage(spark, with_lost_tasks(docs), folder)).collect()
+    assert Counter(row[:6] for row in rows) == Counter(row[:6] for row in after[name])
+    # Rows that do not come from files have no order to keep, so they fill the same slots in another order.
+    assert Counter(row[5:] for row in rows) == Counter(row[5:] for row in after[name])
+
+
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, {}))
     assert result.isEmpty() and result.columns == [*DOCUMENT_COLUMNS, "shard", "slot"]
