@@ -28,3 +28,5 @@ MATRIX_BYTES = Limit("spark.slatemill.matrixBytes", 128 << 20)
 ROWS_PER_TASK = Limit("spark.slatemill.rowsPerTask", 100_000)
 # Longest history that the shared head of a ranking serves. Users with longer ones are joined to the ranking.
 HEAD_HISTORY = Limit("spark.slatemill.headHistory", 2048)
+# Largest stored size of slates, about a million rows, whose CSV preview is plain text. Larger ones are gzipped.
+PLAIN_PREVIEW_BYTES = Limit("spark.slatemill.plainPreviewBytes", 6 << 20)

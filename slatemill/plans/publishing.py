@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame
 
 from slatemill.errors import NotStored
 from slatemill.functions.text import folder_name, folder_name_of
+from slatemill.limits import PLAIN_PREVIEW_BYTES
 from slatemill.operators.lineage import trace_batches
 from slatemill.operators.post_scoring import batch_reports
+from slatemill.operators.sizing import file_bytes
 from slatemill.plans.gates import pass_post_scoring_gate, report_scored_batches
 from slatemill.session import side_by_side
 from slatemill.settings import DEFAULTS, Settings
@@ -88,10 +90,15 @@ class PublishedSlates:
         return self.spark.read.schema(f"{SLATE_SCHEMA}, batch STRING").parquet(self._slates_folder(staging))
 
     def stage_previews(self, staging: str) -> str:
-        """Write staged slates as CSV sorted by user and rank into a folder of their own, and return that folder."""
+        """Write staged slates as CSV sorted by user and rank into a folder of their own, and return that folder.
+
+        Every line repeats its batch's lineage, so text takes twenty times the space of Parquet. Large ones are gzipped.
+        """
         folder = f"{self.folder}/previews/{uuid.uuid4().hex[:12]}"
-        in_order = self.staged(staging).orderBy("batch", "user_id", "slate_rank")
-        in_order.write.partitionBy("batch").options(**FORMAT_OPTIONS["csv"]).csv(folder)
+        staged = self.staged(staging)
+        compression = "gzip" if file_bytes(staged) > PLAIN_PREVIEW_BYTES.of(self.spark) else "none"
+        in_order = staged.orderBy("batch", "user_id", "slate_rank")
+        in_order.write.partitionBy("batch").options(**FORMAT_OPTIONS["csv"]).csv(folder, compression=compression)
         return folder
 
     def publish(self, staging: str, manifests: Sequence[Document], previews: str | None = None) -> None:

@@ -7,9 +7,11 @@ from pyspark.sql.functions import expr
 
 from slatemill.errors import GateBlocked, NotStored
 from slatemill.models.registry import Registry
+from slatemill.operators.joins import lookup_join
 from slatemill.plans.batch import BatchRun
 from slatemill.plans.publishing import PublishedSlates, roll_back
 from slatemill.sources.files import Document
+from slatemill.sources.scratch import stored_with_totals
 from slatemill.sources.zones import Lake, Snapshot
 
 REPRODUCTION = "reproduction"
@@ -102,6 +104,17 @@ class _Rebuild(BatchRun):
 
 
 def _n_differing(published: DataFrame, rebuilt: DataFrame) -> int:
+    """The places that one side lacks or scores otherwise. Only slates whose digests differ are joined row by row."""
+    digest = "struct(count(*), bit_xor(xxhash64(slate_rank, score)), bit_xor(xxhash64(score, slate_rank)))"
+    # A score that is no finite number agrees with nothing, so its slate has no digest.
+    digest = f"IF(count_if(abs(score) < double('inf')) = count(*), {digest}, NULL)"
+    first = published.groupBy("user_id").agg(expr(f"{digest} AS digest"))
+    second = rebuilt.groupBy("user_id").agg(expr(f"{digest} AS again"))
+    unequal = first.join(second, "user_id", "full").where("(digest = again) IS NOT TRUE").select("user_id")
+    unequal, found = stored_with_totals(unequal, "count(*) AS n_users")
+    if not found["n_users"]:
+        return 0
+    published, rebuilt = (lookup_join(side, unequal, ["user_id"], "left_semi") for side in (published, rebuilt))
     place = ["user_id", "slate_rank"]
     both = published.select(*place, "score").join(rebuilt.selectExpr(*place, "score AS again"), place, "full")
     return both.where(f"(abs(score - again) <= {SCORE_TOLERANCE}D) IS NOT TRUE").count()

@@ -103,6 +103,18 @@ def limited(spark: SparkSession, values: Mapping[Limit, int]) -> AbstractContext
     return configured(spark, {limit.key: value for limit, value in values.items()})
 
 
+def recorded_calls(monkeypatch, owner: object, name: str) -> list[tuple]:
+    """A list that gains the positional arguments of every later call of ``owner``'s function ``name``."""
+    calls, original = [], getattr(owner, name)
+
+    def recorded(*arguments, **options):
+        calls.append(arguments)
+        return original(*arguments, **options)
+
+    monkeypatch.setattr(owner, name, recorded)
+    return calls
+
+
 def run_queries(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, Future]:
     """The finished results of several queries. Small jobs mostly wait, so they are run side by side."""
     queries = all_queries()
