@@ -21,7 +21,7 @@ from slatemill.operators.popularity import BLEND_SCORE, NO_ITEMS, slate_rows, wi
 from slatemill.operators.training_set import HOLDOUT, TrainingSet
 from slatemill.settings import Settings
 from slatemill.sources.files import Document
-from slatemill.sources.zones import Snapshot, Zone
+from slatemill.sources.zones import Pinned, Snapshot, Zone
 
 log = logging.getLogger(__name__)
 
@@ -75,21 +75,34 @@ class HybridModel:
 
     @classmethod
     def _from_snapshot(cls, snapshot: Snapshot) -> HybridModel:
-        return cls(snapshot.read("users"), snapshot.read("items"), snapshot.facts, snapshot.zone.path)
+        users = snapshot.read("users")
+        if snapshot.pinned_path("users"):
+            users = users.withColumn("factors", expr(f"slice(factors, 1, {snapshot.facts['rank']})"))
+        return cls(users, snapshot.read("items"), snapshot.facts, snapshot.zone.path)
 
-    def save(self, zone: Zone, **attachments: DataFrame) -> HybridModel:
+    def save(self, zone: Zone, twin: HybridModel | None = None, **attachments: DataFrame) -> HybridModel:
         """Store the model, with any further tables, and return it as read from there.
 
         A stored model never changes: saving the same fit again does nothing, and another fit is refused.
+        ``twin`` may be a stored model of the same fit, of this rank or higher. Its files of users are then shared.
         """
         if not zone.exists():
-            tables = {"users": self.users, "items": self.items.coalesce(self.item_factors.n_blocks), **attachments}
+            users = self._users_shared_with(twin) if twin else self.users
+            tables = {"users": users, "items": self.items.coalesce(self.item_factors.n_blocks), **attachments}
             return self._from_snapshot(zone.commit(tables, self.facts))
         stored = self.load(zone)
         if any(stored.facts[name] != self.facts[name] for name in ("parameters", "data_fingerprint")):
             raise AlreadyStored(f"{zone.path} holds a model of other data or parameters")
         return stored
 
+    def _users_shared_with(self, twin: HybridModel) -> Pinned:
+        leading = twin.items.selectExpr("item_id", f"slice(factors, 1, {self.facts['rank']})")
+        has_same_data = twin.facts["data_fingerprint"] == self.facts["data_fingerprint"]
+        if not has_same_data or not self.item_factors.frame.subtract(leading).isEmpty():
+            raise ValueError(f"{twin.path} holds the users of another fit")
+        stored = Zone(self.users.sparkSession, twin.path).latest()
+        return Pinned(stored.read("users"), stored.pinned_path("users") or stored.folders("users")[0])
+
     @property
     def version(self) -> str | None:
         return self.path and self.path.rsplit("/", 1)[-1]

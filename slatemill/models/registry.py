@@ -35,9 +35,11 @@ class Registry:
         index = self._index.latest()
         return index.read("entries") if "entries" in index else self._as_entries([])
 
-    def save(self, model: HybridModel, version: str, **attachments: DataFrame) -> HybridModel:
+    def save(
+        self, model: HybridModel, version: str, twin: HybridModel | None = None, **attachments: DataFrame
+    ) -> HybridModel:
         """Store a model in the folder of its version. It is not listed until it is registered."""
-        return model.save(self.lake.zone(f"models/{version}"), **attachments)
+        return model.save(self.lake.zone(f"models/{version}"), twin, **attachments)
 
     def register(
         self,

@@ -132,10 +132,16 @@ def model_rollback_run(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: HybridModel.fit(inputs.as_of(LAST_WEEK).training_set(), DEFAULTS),
         lambda: HybridModel.fit(inputs.training_set(), DEFAULTS),
     )
-    history = (last_week, LAST_WEEK, "approved"), (current, YESTERDAY, "pending"), (current, TODAY, "approved")
-    for model, day, approval in history:
+
+    def registered(model: HybridModel, day: str, approval: str, twin: HybridModel | None = None) -> HybridModel:
         settings = replace(DEFAULTS, run_time=day)
-        registry.register(registry.save(model, settings.batch_id), None, settings, approval)
+        stored = registry.save(model, settings.batch_id, twin)
+        registry.register(stored, None, settings, approval)
+        return stored
+
+    registered(last_week, LAST_WEEK, "approved")
+    pending = registered(current, YESTERDAY, "pending")
+    registered(current, TODAY, "approved", twin=pending)
     registry.promote(DEFAULTS.batch_id, DEFAULTS.env, "approved last")
 
     with suppress(GateBlocked):

@@ -63,7 +63,7 @@ class Upsert:
 
 @dataclass(frozen=True)
 class Pinned:
-    """Rows read from Parquet files at ``path``, outside the lake. The files are put on record instead of copied.
+    """Rows read from Parquet files at ``path``, outside the zone. The files are put on record instead of copied.
 
     Files that are added there later stay out of the table, and reading it fails if a recorded one has changed.
     """
@@ -112,6 +112,10 @@ class Snapshot:
         rows = self.zone.spark.read.load(paths, table["format"], StructType.fromJson(table["schema"]), **options)
         return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
 
+    def pinned_path(self, name: str) -> str | None:
+        """Where the files of a pinned table lie; None for a table that the zone holds itself."""
+        return self.tables[name].get("source")
+
     def folders(self, name: str) -> list[str]:
         return [f"{self.zone.path}/{part['folder']}" for part in self.tables[name]["parts"]]
 
