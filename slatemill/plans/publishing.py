@@ -83,7 +83,7 @@ class PublishedSlates:
         """Write slates as Parquet by batch into a folder of their own, and return that staging's name."""
         staging = uuid.uuid4().hex[:12]
         by_batch = slates.selectExpr("*", f"{folder_name('batch_id')} AS batch").write.partitionBy("batch")
-        by_batch.parquet(self._slates_folder(staging))
+        by_batch.options(**FORMAT_OPTIONS["parquet"]).parquet(self._slates_folder(staging))
         return staging
 
     def staged(self, staging: str) -> DataFrame:

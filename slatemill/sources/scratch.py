@@ -15,8 +15,13 @@ from pyspark.sql.functions import expr
 from slatemill.errors import SlatemillError
 from slatemill.sources.files import hadoop_path
 
-# Scratch tables hold mostly ids and times and are read a few times only, so they are written for speed.
-_SHORT_LIVED = {"parquet.enable.dictionary": False, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+# Scratch tables can be as long as the log but are read a few times only, so they get the fastest level of zstd.
+_SHORT_LIVED = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.enable.dictionary": False,
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+}
 _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 
 

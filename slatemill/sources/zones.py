@@ -28,7 +28,7 @@ from slatemill.sources.scratch import scratch_folder
 
 # Options under which each format gives back exactly the values it was given.
 FORMAT_OPTIONS = {
-    "parquet": {},
+    "parquet": {"compression": "zstd"},
     "json": {"ignoreNullFields": False},
     "csv": {
         "header": True,

@@ -3,9 +3,12 @@
 import gzip
 from pathlib import Path
 
+import pyarrow.parquet as pq
+
 from slatemill.limits import PLAIN_PREVIEW_BYTES
 from slatemill.plans.publishing import PublishedSlates
 from slatemill.plans.recovery import _n_differing
+from slatemill.sources.scratch import materialize
 from tests.support import frame, limited, recorded_calls
 
 
@@ -44,3 +47,10 @@ def test_every_differing_place_counts_and_rounding_does_not(spark):
     published = frame(spark, schema, [*alike, (4, 1, 0.5), (5, 1, 0.5), (5, 2, 0.4), (6, 1, 0.5)])
     rebuilt = frame(spark, schema, [*alike, (4, 1, 0.500001), (5, 1, 0.4), (5, 2, 0.5), (7, 1, 0.5)])
     assert _n_differing(published, rebuilt) == 6
+
+
+def test_zones_slates_and_scratch_tables_are_stored_with_zstd(spark, lake):
+    slates, published = slates_of(spark, 10), PublishedSlates(lake)
+    in_zone = lake.zone("any").commit({"slates": slates}).read("slates")
+    for stored in (in_zone, published.staged(published.stage(slates)), materialize(slates)):
+        assert {pq.read_metadata(file).row_group(0).column(0).compression for file in stored.inputFiles()} == {"ZSTD"}
