@@ -5,8 +5,9 @@ of the programs in their history, so it needs no table of users and serves newco
 
 Training predicts each train row from the rest of its user's history against the other rows of the minibatch
 (Yi et al., 2019). The weights are a table keyed by trait, so every trained program has an embedding of its own.
-Histories are dealt by hash into portions and shards. A shard is joined to the weights that it touches and runs Adam
-on those, and after each portion the shards' results are averaged. None of this depends on the number of tasks.
+Histories are dealt by hash into portions and shards, and each shard of a portion is coded once as a lesson. A lesson
+runs Adam on the weights that it touches, and after each portion the lessons' results are averaged. Weights that fit a
+task are broadcast, and larger ones are joined to the lessons. None of this depends on the number of tasks.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import asdict, dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -23,15 +25,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from slatemill.errors import NotEnoughData
-from slatemill.functions.arrays import from_matrix, row_of_each_value, to_matrix
+from slatemill.functions.arrays import from_matrix, row_of_each_value, to_matrix, to_ragged
 from slatemill.functions.numeric import noise, vector_sum
-from slatemill.models.distributed import ItemTable
+from slatemill.models.distributed import ItemTable, Shared, fits_in_memory, sum_over_tasks
 from slatemill.models.embeddings import EmbeddingModel
 from slatemill.models.factorization import project
 from slatemill.models.traits import PROGRAM_ATTRIBUTES, USER_ATTRIBUTES, traits_of, with_profiles, with_trait_sum
 from slatemill.operators.joins import lookup_join
 from slatemill.operators.training_set import TrainingSet
-from slatemill.sources.scratch import materialize
+from slatemill.sources.scratch import materialize, stored_with_totals
 from slatemill.sources.zones import Zone
 
 _PROGRAM_TRAITS = {"id": "item_id", **PROGRAM_ATTRIBUTES}
@@ -40,6 +42,11 @@ _USER, _PROGRAM = range(2)
 # The rows of each tower's two dense layers are kept in the table of weights too, under numbered traits.
 _LAYER_TRAIT = "layer="
 _N_LAYERS = 4
+# A lesson names its sorted ``traits`` once. The other columns are arrays of 32-bit numbers: the ``offsets`` of the
+# stretches, each row's place among the lesson's programs, and the traits of each program and each stretch's user.
+_CODES = ("offsets", "places", "program_codes", "user_codes")
+_LESSON = f"lesson INT, traits ARRAY<STRING>, {', '.join(f'{name} BINARY' for name in _CODES)}"
+_WEIGHTS = "trait STRING, factors ARRAY<FLOAT>"
 
 
 @dataclass(frozen=True)
@@ -93,10 +100,6 @@ class Network:
         self.traits, self.weights = rows["trait"].combine_chunks(), to_matrix(rows["factors"]).copy()
         self._layer_rows = np.flatnonzero(pc.starts_with(self.traits, _LAYER_TRAIT))
 
-    def codes(self, traits: pa.ListArray) -> np.ndarray:
-        """The rows of the weights that a non-empty column of equally long trait lists names."""
-        return pc.index_in(traits.flatten(), self.traits).to_numpy().reshape(len(traits), -1)
-
     def encode(self, tower: int, inputs: np.ndarray) -> tuple[np.ndarray, Callable]:
         """A tower's outputs, and the function that takes their gradient back to the inputs and the layers."""
         to_hidden, to_output = self.weights[self._layer_rows.reshape(2, 2, -1)[tower]]
@@ -114,54 +117,71 @@ class Network:
         """The summed softmax loss of picking each row's program, given the other rows of its stretch, with the
         rows of the weights that it depends on and its gradient in those.
         """
-        stretch = row_of_each_value(offsets)
-        others = ~np.eye(len(stretch), dtype=bool)
-        together = (stretch[:, None] == stretch) & others
-        mean_of_others = together / np.maximum(np.diff(offsets) - 1, 1).astype(self.weights.dtype)[stretch, None]
+        stretch, lengths, dtype = row_of_each_value(offsets), np.diff(offsets), self.weights.dtype
+        members = np.arange(len(lengths))[:, None] == stretch
+        mean_of_others = (members / np.maximum(lengths - 1, 1).astype(dtype)[:, None])[stretch]
+        np.fill_diagonal(mean_of_others, 0)
         # No program of a row's own stretch counts against it, whoever else brings that program into the minibatch.
-        in_stretch = np.logical_or.reduceat(program_codes[:, :1] == program_codes[:, 0], offsets[:-1])
+        distinct, program = np.unique(program_codes[:, 0], return_inverse=True)
+        barred = np.zeros((len(lengths), len(distinct)), dtype)
+        barred[stretch, program] = -np.inf
+        logits = barred.take(program, axis=1)[stretch]
+        np.fill_diagonal(logits, 0)
 
-        programs, own = self.weights[program_codes].sum(axis=1), self.weights[user_codes].sum(axis=1)
+        programs, own = (self.weights.take(codes.T, axis=0).sum(axis=0) for codes in (program_codes, user_codes))
         users, user_backward = self.encode(_USER, mean_of_others @ programs + own[stretch])
         targets, program_backward = self.encode(_PROGRAM, programs)
-        logits = np.where(in_stretch[stretch] & others, -np.inf, users @ targets.T)
-        chances = np.exp(logits - logits.max(axis=1, keepdims=True))
+        logits += users @ targets.T
+        logits -= logits.max(axis=1, keepdims=True)
+        chances = np.exp(logits, out=logits)
         chances /= chances.sum(axis=1, keepdims=True)
         loss = -np.log(chances.diagonal() + 1e-30).sum()
 
-        d_logits = chances - ~others
+        d_logits = chances
+        np.fill_diagonal(d_logits, chances.diagonal() - 1)
         d_users, *d_user_layers = user_backward(d_logits @ targets)
         d_programs, *d_program_layers = program_backward(d_logits.T @ users)
-        terms = [
-            np.repeat(np.add.reduceat(d_users, offsets[:-1]), user_codes.shape[1], axis=0),
-            np.repeat(d_programs + mean_of_others.T @ d_users, program_codes.shape[1], axis=0),
-        ]
-        rows = np.concatenate([user_codes.ravel(), program_codes.ravel(), self._layer_rows])
-        return float(loss), *_summed_by_row(rows, np.concatenate([*terms, *d_user_layers, *d_program_layers]))
-
-    def train(self, stretches: pa.Table, parameters: TowerParameters) -> None:
-        """One pass of Adam over the stretches. A step changes only the rows that its minibatch names."""
-        programs = stretches["programs"].combine_chunks()
-        offsets = programs.offsets.to_numpy()
-        program_codes, user_codes = self.codes(programs.flatten()), self.codes(stretches["traits"].combine_chunks())
-        cuts = np.unique([*np.searchsorted(offsets, range(0, offsets[-1], parameters.rows_per_step)), len(stretches)])
-
-        momentum, energy = np.zeros_like(self.weights), np.zeros_like(self.weights)
+        rows, gradient = _summed_by_row(
+            (user_codes, np.add.reduceat(d_users, offsets[:-1])),
+            (program_codes, d_programs + mean_of_others.T @ d_users),
+        )
+        gradient = np.concatenate([gradient, *d_user_layers, *d_program_layers])
+        return float(loss), np.concatenate([rows, self._layer_rows]), gradient
+
+    def train(self, lesson: dict, parameters: TowerParameters) -> np.ndarray:
+        """One pass of Adam over a lesson whose traits are just this network's. Returns how often it uses each.
+
+        A step changes only the rows that its minibatch names.
+        """
+        offsets, places, program_codes, user_codes = (np.frombuffer(lesson[name], "<i4") for name in _CODES)
+        program_codes = program_codes.reshape(-1, len(_PROGRAM_TRAITS))[places]
+        user_codes = user_codes.reshape(-1, len(_USER_TRAITS))
+        cuts = np.unique([*np.searchsorted(offsets, range(0, offsets[-1], parameters.rows_per_step)), len(user_codes)])
+
+        momenta, energies = np.zeros_like(self.weights), np.zeros_like(self.weights)
         for step, (first, end) in enumerate(pairwise(cuts), start=1):
             own = offsets[first : end + 1]
             minibatch = own - own[0], program_codes[own[0] : own[-1]], user_codes[first:end]
             _, rows, gradient = self.loss_and_gradient(*minibatch)
-            momentum[rows] += 0.1 * (gradient - momentum[rows])
-            energy[rows] += 0.001 * (gradient**2 - energy[rows])
+            momentum, energy = momenta.take(rows, axis=0), energies.take(rows, axis=0)
+            momentum += 0.1 * (gradient - momentum)
+            energy += 0.001 * (gradient**2 - energy)
+            momenta[rows], energies[rows] = momentum, energy
             rate = parameters.learning_rate * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-            self.weights[rows] -= rate * momentum[rows] / (np.sqrt(energy[rows]) + 1e-4)
-
-
-def _summed_by_row(rows: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ``rows``, and for each the sum of its ``vectors``."""
-    distinct, places = np.unique(rows, return_inverse=True)
-    sums = np.zeros((len(distinct), vectors.shape[1]), vectors.dtype)
-    np.add.at(sums.reshape(-1), (places[:, None] * sums.shape[1] + np.arange(sums.shape[1])).ravel(), vectors.ravel())
+            self.weights[rows] -= rate * momentum / (np.sqrt(energy) + 1e-4)
+        return np.bincount(np.concatenate([program_codes.ravel(), user_codes.ravel(), self._layer_rows]))
+
+
+def _summed_by_row(*terms: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows that the terms' codes name, and for each the sum of the vectors whose codes name it."""
+    distinct = np.flatnonzero(np.bincount(np.concatenate([codes.ravel() for codes, _ in terms])))
+    place = np.empty(distinct[-1] + 1, int)
+    place[distinct] = np.arange(len(distinct))
+    sums = 0
+    for codes, vectors in terms:
+        mentions, owners = np.zeros((len(distinct), len(codes)), vectors.dtype), np.arange(len(codes))[:, None]
+        np.add.at(mentions.reshape(-1), (place[codes] * len(codes) + owners).ravel(), vectors.dtype.type(1))
+        sums = sums + mentions @ vectors
     return distinct, sums
 
 
@@ -169,50 +189,89 @@ def _train(training: TrainingSet, programs: DataFrame, profiles: DataFrame, para
     """The ``factors`` of every ``trait`` after all passes over the train rows."""
     rows_per_portion = parameters.n_shards * parameters.steps_between_averages * parameters.rows_per_step
     n_portions = math.ceil(training.n_entries / rows_per_portion)
-    stretches = _stretches(training, programs, profiles, parameters).selectExpr(
-        "*", f"pmod(hash(draw), {parameters.n_shards}) AS shard", f"pmod(draw, {n_portions}) AS portion"
-    )
-    stretches = materialize(stretches.hint("rebalance", "portion", "shard"), partition_by="portion")
+    lessons = materialize(_lessons(training, programs, profiles, n_portions, parameters), partition_by="lesson")
+    numbers = [*range(n_portions)] * parameters.n_passes
+    portions = (lessons.where(f"lesson div {parameters.n_shards} = {number}") for number in numbers)
 
-    def train_shard(own: pa.Table, touched: pa.Table) -> pa.Table:
+    start = f"CAST({noise(parameters.seed, 'trait', parameters.width, 0.08)} AS ARRAY<FLOAT>) AS factors"
+    traits = lessons.selectExpr("explode(traits) AS trait").distinct()
+    weights, found = stored_with_totals(traits.selectExpr("trait", start), "count(*) AS n_traits")
+    fits = fits_in_memory(training.spark, found["n_traits"] * (parameters.width + 1))
+    return (_train_by_broadcast if fits else _train_by_joins)(weights, portions, parameters)
+
+
+def _train_by_broadcast(start: DataFrame, portions: Iterable[DataFrame], parameters: TowerParameters) -> DataFrame:
+    """Each portion is one job without a join, in which every lesson has a task."""
+
+    def weighted_results(shared: Shared[pa.Table], batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+        current = shared.load()
+        totals = np.zeros((len(current), parameters.width + 1))
+        for lesson in (lesson for batch in batches for lesson in batch.to_pylist()):
+            rows = pc.index_in(pa.array(lesson["traits"]), current["trait"].combine_chunks()).to_numpy()
+            network = Network(current.take(rows))
+            n_uses = network.train(lesson, parameters)
+            totals[rows] += np.column_stack([n_uses[:, None] * network.weights, n_uses])
+        return totals
+
+    weights = start.toArrow().sort_by("trait")
+    factors, size = to_matrix(weights["factors"]), len(weights) * (parameters.width + 1)
+    for portion in portions:
+        with Shared(start.sparkSession, weights) as shared:
+            totals = sum_over_tasks(portion, partial(weighted_results, shared), size, parameters.n_shards)
+        sums, n_uses = np.hsplit(totals.reshape(len(weights), -1), [parameters.width])
+        factors = np.where(n_uses > 0, sums / np.maximum(n_uses, 1), factors).astype(np.float32)
+        weights = weights.set_column(1, "factors", from_matrix(factors))
+    return materialize(start.sparkSession.createDataFrame(weights, _WEIGHTS))
+
+
+def _train_by_joins(weights: DataFrame, portions: Iterable[DataFrame], parameters: TowerParameters) -> DataFrame:
+    def train_lesson(own: pa.Table, touched: pa.Table) -> pa.Table:
         network = Network(touched)
-        network.train(own.sort_by("draw"), parameters)
-        n_uses = touched.sort_by("trait")["count"]
+        n_uses = network.train(own.to_pylist()[0], parameters)
         return pa.table({"trait": network.traits, "n_uses": n_uses, "factors": from_matrix(network.weights)})
 
-    numbers = f"sequence(1, {_N_LAYERS * parameters.width})"
-    layer_traits = f"explode(transform({numbers}, n -> format_string('{_LAYER_TRAIT}%06d', n))) AS trait"
-
-    def uses(some: DataFrame) -> DataFrame:
-        mentions = some.selectExpr("shard", "explode(concat(traits, flatten(programs))) AS trait")
-        return mentions.union(some.select("shard").distinct().selectExpr("shard", layer_traits))
-
-    start = f"CAST({noise(parameters.seed, 'trait', parameters.width, 0.08)} AS ARRAY<FLOAT>) AS factors"
-    weights = materialize(uses(stretches).select("trait").distinct().selectExpr("trait", start))
     mean = f"transform({vector_sum('n_uses * factors', parameters.width)}, total -> float(total / sum(n_uses)))"
-    for number in [*range(n_portions)] * parameters.n_passes:
-        portion = stretches.where(f"portion = {number}")
-        touched = uses(portion).groupBy("shard", "trait").count().join(weights, "trait")
-        shards = portion.groupBy("shard").cogroup(touched.withColumnRenamed("shard", "asker").groupBy("asker"))
-        trained = shards.applyInArrow(train_shard, "trait STRING, n_uses BIGINT, factors ARRAY<FLOAT>")
+    for portion in portions:
+        touched = portion.selectExpr("lesson AS asker", "explode(traits) AS trait").join(weights, "trait")
+        lessons = portion.groupBy("lesson").cogroup(touched.groupBy("asker"))
+        trained = lessons.applyInArrow(train_lesson, "trait STRING, n_uses BIGINT, factors ARRAY<FLOAT>")
         averaged = trained.withColumn("n_uses", expr("double(n_uses)")).groupBy("trait").agg(expr(f"{mean} AS mean"))
         weights = weights.join(averaged, "trait", "left").selectExpr("trait", "coalesce(mean, factors) AS factors")
         weights = materialize(weights)
     return weights
 
 
-def _stretches(
-    training: TrainingSet, programs: DataFrame, profiles: DataFrame, parameters: TowerParameters
+def _lessons(
+    training: TrainingSet, programs: DataFrame, profiles: DataFrame, n_portions: int, parameters: TowerParameters
 ) -> DataFrame:
-    """Each stretch of a history with a seeded ``draw``, the user's ``traits`` and those of its ``programs``."""
-    described = training.histories.join(profiles, "user_id", "left")
-    rows = described.selectExpr("user_id", traits_of(_USER_TRAITS), "posexplode(seen) AS (place, item_id)")
-    draw = f"xxhash64({parameters.seed}L, user_id, place div {parameters.stretch_length}) AS draw"
-    return (
-        lookup_join(rows.selectExpr("*", draw), programs.selectExpr("item_id", "traits AS program"), ["item_id"])
-        .groupBy("draw", "traits")
-        .agg(expr("sort_array(collect_list(struct(place, program))).program AS programs"))
+    """One row per portion and shard: its stretches of histories in the order of a seeded draw, with traits coded."""
+    length, n_shards = parameters.stretch_length, parameters.n_shards
+    stretches = (
+        training.histories.join(profiles, "user_id", "left")
+        .selectExpr("*", f"explode(sequence(0, (size(seen) - 1) div {length})) AS number")
+        .selectExpr(
+            f"xxhash64({parameters.seed}L, user_id, number) AS draw",
+            traits_of(_USER_TRAITS),
+            f"slice(seen, int(number * {length} + 1), {length}) AS items",
+        )
+        .selectExpr("*", f"int(pmod(draw, {n_portions}) * {n_shards} + pmod(hash(draw), {n_shards})) AS lesson")
     )
+    stretches = materialize(stretches.hint("rebalance", "lesson"))
+    named = stretches.selectExpr("lesson AS asker", "explode(items) AS item_id").distinct()
+    described = lookup_join(named, programs.selectExpr("item_id", "traits AS program"), ["item_id"])
+    layers = pa.array([f"{_LAYER_TRAIT}{number + 1:06d}" for number in range(_N_LAYERS * parameters.width)])
+
+    def coded(own: pa.Table, catalogue: pa.Table) -> pa.Table:
+        own, catalogue = own.sort_by("draw"), catalogue.sort_by("item_id")
+        mentions = [column.combine_chunks().flatten() for column in (catalogue["program"], own["traits"])]
+        traits = pa.concat_arrays([*mentions, layers]).unique().sort()
+        offsets, items = to_ragged(own["items"])
+        places = np.searchsorted(catalogue["item_id"].to_numpy(), items)
+        codes = offsets, places, *(pc.index_in(names, traits).to_numpy() for names in mentions)
+        packed = {name: [values.astype("<i4").tobytes()] for name, values in zip(_CODES, codes)}
+        return pa.table({"lesson": own["lesson"][:1], "traits": [traits.to_pylist()], **packed})
+
+    return stretches.groupBy("lesson").cogroup(described.groupBy("asker")).applyInArrow(coded, _LESSON)
 
 
 def _encoded(rows: DataFrame, network: Network, tower: int) -> DataFrame:
