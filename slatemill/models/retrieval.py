@@ -30,6 +30,8 @@ RETRIEVED_SCORE = "scores[slate_rank - 1]"
 EXCLUDED = -np.inf
 # Scores that agree to this many decimals are ties, so rounding error never decides the order of a slate.
 SCORE_DECIMALS = 12
+# Groups of columns per slate entry whose leaders set the bar for a row's candidates.
+_GROUPS_PER_ENTRY = 12
 
 
 class Candidates(NamedTuple):
@@ -55,7 +57,7 @@ class Ranker:
         """Unseen items among which each user's ``n`` best are found."""
         scores = self.scores(users)
         scores[seen_cells(users, self.item_ids)] = EXCLUDED
-        return at_least(scores, nth_best(scores, n))
+        return at_least(scores, bar_for_best(scores, n))
 
     def slates(self, users: pa.RecordBatch, n: int) -> tuple[pa.ListArray, pa.ListArray]:
         """Each user's ``n`` best item ids, by score and then id, and their scores."""
@@ -94,6 +96,18 @@ def nth_best(scores: np.ndarray, n: int) -> np.ndarray:
     return np.partition(scores, -n, axis=1)[:, -n]
 
 
+def bar_for_best(scores: np.ndarray, n: int) -> np.ndarray:
+    """A score that each row's ``n`` best reach, and few others: the ``n``-th best leader of groups of columns.
+
+    Finding the leaders takes one read of the matrix, where selecting from whole rows would copy and reorder it.
+    """
+    n_groups = _GROUPS_PER_ENTRY * max(n, 1)
+    depth = scores.shape[1] // n_groups
+    if depth < 2:
+        return nth_best(scores, n)
+    return nth_best(scores[:, : depth * n_groups].reshape(len(scores), depth, n_groups).max(axis=1), n)
+
+
 def at_least(scores: np.ndarray, bars: np.ndarray) -> Candidates:
     """The cells that aren't excluded and reach their row's bar. Ties at the bar are all kept."""
     cells = np.flatnonzero(scores >= np.maximum(bars - 10.0**-SCORE_DECIMALS, np.finfo(float).min)[:, None])

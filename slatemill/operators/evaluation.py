@@ -3,14 +3,19 @@
 Slates come as one row per ``model`` label and user, so any number of models is judged in the same pass.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import expr
 
 from slatemill.functions import ranking
+from slatemill.functions.arrays import from_ragged, offsets_of, row_of_each_value, to_ragged
 from slatemill.functions.numeric import double, rounded
-from slatemill.operators.joins import lookup_join
+from slatemill.models.distributed import Shared
+from slatemill.operators.joins import fits_broadcast, lookup_join
 from slatemill.operators.training_set import TrainingSet
 from slatemill.settings import Settings
 from slatemill.sources.scratch import materialize
@@ -25,14 +30,59 @@ def judge(slates: DataFrame, items: DataFrame, k: int) -> DataFrame:
     """Per slate of an evaluated user: ``n_history``, ``n_truth``, ``hit_ranks``, and of ranks 1 to ``k`` the items
     ``shown`` and their ``diversity``. A user's truth is those of their ``held_out`` items that are among ``items``.
 
-    Diversity is the share of a slate's item pairs that differ in category.
+    Diversity is the share of a slate's item pairs that differ in category. With a catalogue that can be broadcast,
+    slates are judged where they lie; otherwise they are spelled out, joined to it and grouped again.
     """
+    tested, catalogue = slates.where("size(held_out) > 0"), items.select("item_id", "category")
+    judged = (_judge_in_place if fits_broadcast(catalogue) else _judge_by_join)(tested, catalogue, k)
+    return judged.where("n_truth > 0")
+
+
+def _judge_in_place(slates: DataFrame, catalogue: DataFrame, k: int) -> DataFrame:
+    listed, keys = catalogue.toArrow(), ["user_id", "model", "n_history"]
+    # Categories are numbered from 1, and the added last entry, 0, is the kind of every unlisted item.
+    numbers = pc.index_in(listed["category"], listed["category"].unique().drop_null()).fill_null(-1).to_numpy() + 1
+    shared = Shared(slates.sparkSession, (listed["item_id"].combine_chunks(), np.append(numbers, 0)))
+
+    def judge_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        item_ids, kinds = shared.load()
+
+        def rows_and_kinds(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+            places = pc.index_in(lists.flatten(), item_ids).fill_null(-1).to_numpy()
+            return row_of_each_value(lists.offsets.to_numpy()), kinds[places]
+
+        for batch in batches:
+            batch = batch.filter(batch["shown"].is_valid())
+            rows, kind = rows_and_kinds(batch["held_out"])
+            n_truth = np.bincount(rows[kind > 0], minlength=len(batch))
+            rows, kind = rows_and_kinds(batch["hits"])
+            hit_ranks = from_ragged(offsets_of(rows[kind > 0], len(batch)), to_ragged(batch["ranks"])[1][kind > 0])
+            rows, kind = rows_and_kinds(batch["shown"])
+            n_shown = np.bincount(rows, minlength=len(batch))
+            groups, sizes = np.unique(rows * len(kinds) + kind, return_counts=True)
+            n_unlike = n_shown**2 - np.bincount(groups // len(kinds), sizes**2, len(batch))
+            diversity = n_unlike / np.maximum(n_shown * (n_shown - 1), 1)
+            found = {"n_truth": n_truth, "hit_ranks": hit_ranks, "shown": batch["shown"], "diversity": diversity}
+            yield pa.record_batch({**{key: batch[key] for key in keys}, **found})
+
+    lists = slates.selectExpr(
+        *keys,
+        "array_distinct(held_out) AS held_out",
+        "array_intersect(slate, held_out) AS hits",
+        f"{ranking.hit_ranks('slate', 'held_out')} AS ranks",
+        f"array_distinct(slice(slate, 1, {k})) AS shown",
+    )
+    result = lists.selectExpr(*keys, "0L AS n_truth", "ranks AS hit_ranks", "shown", "0D AS diversity")
+    return lists.mapInArrow(judge_batches, result.schema)
+
+
+def _judge_by_join(slates: DataFrame, catalogue: DataFrame, k: int) -> DataFrame:
     mention = "struct(i AS item_id, array_contains(held_out, i) AS is_held_out, array_position(slate, i) AS place)"
     mentions = f"inline_outer(transform(array_union(held_out, slice(slate, 1, {k})), i -> {mention}))"
-    mentioned = slates.where("size(held_out) > 0").selectExpr("model", "user_id", "n_history", mentions)
+    mentioned = slates.selectExpr("model", "user_id", "n_history", mentions)
     is_truth, is_shown = "is_held_out AND category IS NOT NULL", f"place BETWEEN 1 AND {k}"
     judged = (
-        lookup_join(mentioned, items.select("item_id", "category"), ["item_id"], "left")
+        lookup_join(mentioned, catalogue, ["item_id"], "left")
         .groupBy("user_id", "model", "n_history")
         .agg(
             expr(f"count_if({is_truth}) AS n_truth"),
@@ -43,7 +93,7 @@ def judge(slates: DataFrame, items: DataFrame, k: int) -> DataFrame:
     )
     n_unlike = "aggregate(kinds, 0, (total, kind) -> total + size(array_remove(kinds, kind)))"
     diversity = f"coalesce(try_divide({n_unlike}, size(kinds) * (size(kinds) - 1)), 0D)"
-    return judged.where("n_truth > 0").withColumn("diversity", expr(diversity)).drop("kinds")
+    return judged.withColumn("diversity", expr(diversity)).drop("kinds")
 
 
 def user_metrics(judged: DataFrame, k: int) -> DataFrame:

@@ -13,7 +13,7 @@ from slatemill.models.factorization import Factorization, factorize
 from slatemill.models.hybrid import HybridModel
 from slatemill.operators.features import matrix_fingerprint
 from slatemill.operators.popularity import item_popularity, with_blend_slate
-from slatemill.operators.training_set import TrainingSet
+from slatemill.operators.training_set import HOLDOUT, TrainingSet
 from slatemill.plans.training import evaluate_models
 from slatemill.session import side_by_side
 from slatemill.settings import Settings
@@ -108,7 +108,8 @@ class HybridExperiment:
         _, training, factorization = self._fits[_weighting(trial)]
         model = HybridModel.fit(training, trial, factorization.leading(trial.n_factors))
         model = model.save(self.lake.zone(f"{self.folder}/models/trial-{number}"))
-        return model, model.slates(trial.k).selectExpr(f"{number} AS model", "user_id", "slate")
+        tested = replace(model, users=model.users.where("size(held_out) > 0"))
+        return model, tested.slates(trial.k, HOLDOUT).selectExpr(f"{number} AS model", "user_id", "slate", *HOLDOUT)
 
 
 def search_adaptively(
