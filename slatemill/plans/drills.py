@@ -20,7 +20,7 @@ class StoppingRun(BatchRun):
 
     def generate_recommendations(self) -> Document:
         model = self.registry.load(self.settings.batch_id)
-        self.published.stage(model.recommend(self.settings.updated({"top_n": 1})))
+        self.published.stage(model.recommend(self.settings.updated({"top_n": 1}), self._scored(model).read("lists")))
         raise PlannedStop
 
 

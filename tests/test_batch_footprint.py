@@ -6,8 +6,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from slatemill.limits import PLAIN_PREVIEW_BYTES
+from slatemill.models.hybrid import HybridModel
+from slatemill.plans.drills import rehearse_restart
+from slatemill.plans.ingestion import Source
 from slatemill.plans.publishing import PublishedSlates
 from slatemill.plans.recovery import _n_differing
+from slatemill.settings import DEFAULTS
 from slatemill.sources.scratch import materialize
 from tests.support import frame, limited, recorded_calls
 
@@ -54,3 +58,10 @@ def test_zones_slates_and_scratch_tables_are_stored_with_zstd(spark, lake):
     in_zone = lake.zone("any").commit({"slates": slates}).read("slates")
     for stored in (in_zone, published.staged(published.stage(slates)), materialize(slates)):
         assert {pq.read_metadata(file).row_group(0).column(0).compression for file in stored.inputFiles()} == {"ZSTD"}
+
+
+def test_a_stopped_and_restarted_batch_scores_its_users_once(lake, awkward_dir, monkeypatch):
+    scorings = recorded_calls(monkeypatch, HybridModel, "slates")
+    run = rehearse_restart(Source(awkward_dir), lake, DEFAULTS)
+    assert run.finished["publish_results"]["attempt"] == 2
+    assert len(scorings) == 1
