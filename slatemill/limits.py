@@ -30,3 +30,5 @@ ROWS_PER_TASK = Limit("spark.slatemill.rowsPerTask", 100_000)
 HEAD_HISTORY = Limit("spark.slatemill.headHistory", 2048)
 # Largest stored size of slates, about a million rows, whose CSV preview is plain text. Larger ones are gzipped.
 PLAIN_PREVIEW_BYTES = Limit("spark.slatemill.plainPreviewBytes", 6 << 20)
+# Stored size of the rows that one task sorts or rids of copies. In memory they take some twenty times as much.
+TASK_FILE_BYTES = Limit("spark.slatemill.taskFileBytes", 8 << 20)

@@ -1,7 +1,11 @@
-"""The size of a job's input, known without reading it."""
+"""The size of a job's input, known without reading it, and shuffles with as many tasks as that size needs."""
+
+import math
 
 from pyspark.sql import DataFrame
 
+from slatemill.limits import TASK_FILE_BYTES
+
 
 def file_bytes(rows: DataFrame) -> int:
     """The size of the files that ``rows`` are read from. Other sources, and streams, count as empty."""
@@ -10,3 +14,15 @@ def file_bytes(rows: DataFrame) -> int:
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     sources = (leaves.apply(number) for number in range(leaves.size()))
     return sum(int(str(source.stats().sizeInBytes())) for source in sources if source.nodeName() == "LogicalRelation")
+
+
+def in_ranges(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` in the order of ``keys``, sorted by tasks whose share doesn't grow with the input."""
+    return rows.repartitionByRange(*_n_tasks(rows), *keys).sortWithinPartitions(*keys)
+
+
+def _n_tasks(rows: DataFrame) -> list[int]:
+    """The number of tasks that ``rows`` need, or nothing where Spark's own choice is enough."""
+    spark = rows.sparkSession
+    needed = math.ceil(file_bytes(rows) / TASK_FILE_BYTES.of(spark))
+    return [max(needed, spark.sparkContext.defaultParallelism)] if needed > 1 else []

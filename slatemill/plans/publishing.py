@@ -19,7 +19,7 @@ from slatemill.functions.text import folder_name, folder_name_of
 from slatemill.limits import PLAIN_PREVIEW_BYTES
 from slatemill.operators.lineage import trace_batches
 from slatemill.operators.post_scoring import batch_reports
-from slatemill.operators.sizing import file_bytes
+from slatemill.operators.sizing import file_bytes, in_ranges
 from slatemill.plans.gates import pass_post_scoring_gate, report_scored_batches
 from slatemill.session import side_by_side
 from slatemill.settings import DEFAULTS, Settings
@@ -97,7 +97,7 @@ class PublishedSlates:
         folder = f"{self.folder}/previews/{uuid.uuid4().hex[:12]}"
         staged = self.staged(staging)
         compression = "gzip" if file_bytes(staged) > PLAIN_PREVIEW_BYTES.of(self.spark) else "none"
-        in_order = staged.orderBy("batch", "user_id", "slate_rank")
+        in_order = in_ranges(staged, "batch", "user_id", "slate_rank")
         in_order.write.partitionBy("batch").options(**FORMAT_OPTIONS["csv"]).csv(folder, compression=compression)
         return folder
 

@@ -1,12 +1,14 @@
 """A batch keeps what it writes and shuffles small, and loses nothing by that."""
 
+import csv
 import gzip
 from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from slatemill.limits import PLAIN_PREVIEW_BYTES
+from slatemill.limits import PLAIN_PREVIEW_BYTES, TASK_FILE_BYTES
 from slatemill.models.hybrid import HybridModel
+from slatemill.operators.sizing import file_bytes
 from slatemill.plans.drills import rehearse_restart
 from slatemill.plans.ingestion import Source
 from slatemill.plans.publishing import PublishedSlates
@@ -65,3 +67,13 @@ def test_a_stopped_and_restarted_batch_scores_its_users_once(lake, awkward_dir,
     run = rehearse_restart(Source(awkward_dir), lake, DEFAULTS)
     assert run.finished["publish_results"]["attempt"] == 2
     assert len(scorings) == 1
+
+
+def test_a_large_preview_is_sorted_by_many_tasks_and_stays_in_order(spark, lake):
+    published = PublishedSlates(lake)
+    staging = published.stage(slates_of(spark, 200).repartition(3))
+    with limited(spark, {TASK_FILE_BYTES: file_bytes(published.staged(staging)) // 20}):
+        parts = sorted(Path(published.stage_previews(staging)).glob("*/*.csv"))
+    lines = [line for part in parts for line in csv.DictReader(part.read_text().splitlines())]
+    assert len(parts) >= 20
+    assert [20 * int(line["user_id"]) + int(line["slate_rank"]) for line in lines] == list(range(1, 4001))
