@@ -15,6 +15,8 @@ from pyspark.sql.types import NumericType, StringType
 from slatemill.functions.clock import utc_day
 from slatemill.functions.numeric import double
 from slatemill.operators.joins import lookup_join
+from slatemill.operators.pairs import PAIR
+from slatemill.operators.sizing import dealt_by
 from slatemill.settings import Settings
 
 BLOCK = "BLOCK"
@@ -106,10 +108,14 @@ def with_flags(rows: DataFrame, programs: DataFrame, settings: Settings) -> Data
 def grade(interactions: DataFrame, programs: DataFrame, settings: Settings, within: Sequence[str] = ()) -> DataFrame:
     """One flagged row per group of copies, with ``n_copies``.
 
-    Copies are collapsed before the shuffle, and the report, the quarantine and the clean rows all follow
-    from this one table. Rows that differ in a ``within`` column are not copies of each other.
+    The report, the quarantine and the clean rows all follow from this one table, in which a pair's rows lie in one
+    partition. Rows that differ in a ``within`` column are not copies of each other.
     """
-    return with_flags(interactions.groupBy(*within, *EVENT).agg(expr("count(*) AS n_copies")), programs, settings)
+    # A broken extract can lack its ids throughout, so such rows are dealt by their time as well.
+    lane = "IF(user_id IS NULL OR item_id IS NULL, event_ts, 0) AS _lane"
+    dealt = dealt_by(interactions.selectExpr(*within, *EVENT, lane), *within, *PAIR, "_lane")
+    copies = dealt.groupBy(*dealt.columns).agg(expr("count(*) AS n_copies")).drop("_lane")
+    return with_flags(copies, programs, settings)
 
 
 def kept_rows(graded: DataFrame) -> DataFrame:

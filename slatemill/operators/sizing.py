@@ -16,6 +16,15 @@ def file_bytes(rows: DataFrame) -> int:
     return sum(int(str(source.stats().sizeInBytes())) for source in sources if source.nodeName() == "LogicalRelation")
 
 
+def dealt_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` dealt by ``keys`` to tasks whose share doesn't grow with the input.
+
+    Grouping by these keys, and any more, then needs no further shuffle. Where most groups are single rows, this also
+    spares the scan a hash table of its whole split, which would hardly shrink the shuffle.
+    """
+    return rows.repartition(*_n_tasks(rows), *keys)
+
+
 def in_ranges(rows: DataFrame, *keys: str) -> DataFrame:
     """``rows`` in the order of ``keys``, sorted by tasks whose share doesn't grow with the input."""
     return rows.repartitionByRange(*_n_tasks(rows), *keys).sortWithinPartitions(*keys)
