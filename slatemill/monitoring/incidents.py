@@ -10,6 +10,7 @@ from slatemill.functions.clock import MICROS_PER_DAY, MICROS_PER_HOUR, SECONDS_P
 from slatemill.functions.numeric import double
 from slatemill.monitoring.drift import DRIFT_THRESHOLD
 from slatemill.operators.running import totals_as_of
+from slatemill.operators.sizing import dealt_by
 from slatemill.sources.scratch import materialize
 from slatemill.sources.zones import Lake, Upsert
 
@@ -51,8 +52,7 @@ def find_alarms(
         return rows.groupBy(expr(f"{day} AS alarm_day")).agg(expr(f"double({observed}) AS observed"))
 
     has_warning = "exists(checks, c -> NOT c.passed OR c.check_name = 'slate_completeness' AND c.n_observed > 0)"
-    once_each = requests.select("request_id", "requested_at", "server_error").distinct()
-    errors = daily(once_each, utc_day("requested_at"), "count_if(server_error) / count(*)")
+    errors = daily(request_outcomes(requests), utc_day("requested_at"), "count_if(server_error) / count(*)")
     ages = days.selectExpr("alarm_day", "age_hours AS observed")
     raised = {
         "freshness_breach": ages.where(f"observed IS NULL OR observed > {double(watch.max_age_hours)}"),
@@ -69,6 +69,12 @@ def find_alarms(
     return reduce(DataFrame.union, named).join(days.drop("age_hours"), "alarm_day")
 
 
+def request_outcomes(requests: DataFrame) -> DataFrame:
+    """Each request's time and ``server_error``, once however often it was delivered."""
+    outcomes = requests.select("request_id", "requested_at", "server_error")
+    return dealt_by(outcomes, *outcomes.columns).distinct()
+
+
 def record_alarms(alarms: DataFrame, lake: Lake) -> DataFrame:
     """Add alarms to the lake's incident log and return all of it. A day that is watched again doubles nothing."""
     return lake.zone("incidents").commit({"alarms": Upsert(alarms, ["alarm_day", "alarm"])}).read("alarms")

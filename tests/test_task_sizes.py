@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql.functions import spark_partition_id
 
 from slatemill.limits import TASK_FILE_BYTES
+from slatemill.monitoring.incidents import request_outcomes
 from slatemill.operators import quality
 from slatemill.operators.sizing import file_bytes
 from slatemill.settings import DEFAULTS
@@ -31,3 +32,11 @@ def test_copies_are_counted_by_as_many_tasks_as_the_log_needs(spark, ids):
         graded = quality.grade(log, spark.range(7).toDF("item_id"), DEFAULTS)
     sizes = task_sizes(graded.where("n_copies = 2"))
     assert sum(sizes) == N_EVENTS and max(sizes) < N_EVENTS / 15
+
+
+def test_requests_lose_their_copies_in_as_many_tasks_as_their_log_needs(spark):
+    columns = f"id % {N_EVENTS} AS request_id", "timestamp_seconds(0) AS requested_at", "false AS server_error"
+    requests = materialize(spark.range(2 * N_EVENTS).selectExpr(*columns))
+    with limited(spark, {TASK_FILE_BYTES: file_bytes(requests) // 30}):
+        sizes = task_sizes(request_outcomes(requests))
+    assert sum(sizes) == N_EVENTS and max(sizes) < N_EVENTS / 15
