@@ -132,14 +132,23 @@ def _with_ranking(
 ) -> DataFrame:
     """Add the list ``name``: the best items by ``score`` in the user's ``within``, ``n`` more than they have seen."""
     served = min(longest_history, HEAD_HISTORY.of(users.sparkSession))
+    # Users are joined to their own stretches before they get the head, so that no shuffle carries a head per user.
+    ranked, ranking = users, f"slice({name}, 1, {n} + size(seen))"
+    if served < longest_history:
+        ranked = users.join(_own_rankings(users, items, score, within, n, served), ["user_id", *within], "left")
+        ranking = f"coalesce(own, {ranking})"
     if within:
         heads = ranking_heads(items, score, n + served, within).selectExpr(*within, f"head.item_id AS {name}")
-        ranked = lookup_join(users, heads, within, "left")
+        ranked = lookup_join(ranked, heads, within, "left")
     else:
-        ranked = users.withColumn(name, most_popular(items, n + served))
-    if served == longest_history:
-        return ranked
+        ranked = ranked.withColumn(name, most_popular(items, n + served))
+    return ranked.selectExpr(*users.columns, f"{ranking} AS {name}")
 
+
+def _own_rankings(
+    users: DataFrame, items: DataFrame, score: str, within: Sequence[str], n: int, served: int
+) -> DataFrame:
+    """For each user who has seen more than ``served`` items, ``own``: as much of the ranking as they need."""
     places = number_rows(items.select(*within, score, "item_id"), [*within, desc(score), "item_id"], "place")
     avid = users.where(f"size(seen) > {served}").selectExpr("user_id", *within, f"{n} + size(seen) AS depth")
     if within:
@@ -147,8 +156,7 @@ def _with_ranking(
     first = "first" if within else "0L"
     wanted = avid.selectExpr("user_id", *within, f"explode(sequence({first}, {first} + depth - 1)) AS place")
     own = lookup_join(wanted, places, [*within, "place"]).groupBy("user_id", *within)
-    own = materialize(own.agg(expr(f"{_in_order(score)}.item_id AS own")))
-    return ranked.join(own, ["user_id", *within], "left").withColumn(name, expr(f"coalesce(own, {name})")).drop("own")
+    return materialize(own.agg(expr(f"{_in_order(score)}.item_id AS own")))
 
 
 def _in_order(score: str) -> str:
@@ -157,5 +165,4 @@ def _in_order(score: str) -> str:
 
 def _first_unseen(n: int, *rankings: str) -> str:
     """The first ``n`` distinct items of the rankings, read one after another, that are not in ``seen``."""
-    heads = ", ".join(f"slice({ranking}, 1, {n} + size(seen))" for ranking in rankings)
-    return f"slice(array_except(concat({heads}), seen), 1, {n})"
+    return f"slice(array_except(concat({', '.join(rankings)}), seen), 1, {n})"

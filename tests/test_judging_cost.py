@@ -5,10 +5,12 @@ import random
 import numpy as np
 import pytest
 
-from slatemill.limits import BROADCAST_BYTES
+from slatemill.limits import BROADCAST_BYTES, HEAD_HISTORY
 from slatemill.models.retrieval import EXCLUDED, bar_for_best, nth_best
 from slatemill.operators.evaluation import judge
-from tests.support import assert_same_rows, frame, limited, plan_of
+from slatemill.operators.popularity import with_blend_slate
+from slatemill.sources.scratch import materialize
+from tests.support import assert_same_rows, frame, limited, plan_of, recorded_calls, rows_of
 
 
 @pytest.mark.parametrize("n_listed", [0, 12])
@@ -36,3 +38,15 @@ def test_the_quick_bar_lets_all_the_best_items_through_and_few_others(n_items):
     bars = bar_for_best(scores, 10)
     assert (bars <= nth_best(scores, 10)).all()
     assert (scores[1:] >= bars[1:, None]).sum(axis=1).mean() < 12
+
+
+def test_the_head_of_the_overall_ranking_passes_through_no_join_on_users(spark, monkeypatch):
+    scores = "1 - id / 20 AS popularity", "1 - id / 40 AS preferred_score"
+    items = spark.range(12).selectExpr("1 AS model", "id AS item_id", "string(id % 2) AS category", *scores)
+    schema = "model INT, user_id BIGINT, preferred_category STRING, seen ARRAY<BIGINT>"
+    users = frame(spark, schema, [(1, 1, "0", [0]), (1, 2, "1", [0, 1, 2, 3, 4, 5, 7, 9])])
+    joins = recorded_calls(monkeypatch, type(users), "join")
+    with limited(spark, {HEAD_HISTORY: 2}):
+        slates = with_blend_slate(users, materialize(items), 3, 8, within=["model"])
+    assert rows_of(slates.select("user_id", "slate")) == [(1, [2, 4, 6]), (2, [11, 6, 8])]
+    assert not any("overall" in left.columns for left, _, keys, *_ in joins if "user_id" in keys)
