@@ -70,7 +70,10 @@ def sweep_blend(
 
 
 class HybridExperiment:
-    """A series of hybrid-model trials. Trials that weigh the matrix alike share one factorisation."""
+    """A series of hybrid-model trials. Trials that weigh the matrix alike share one factorisation.
+
+    They also share one stored table of users, that of the highest rank, of which each reads its leading factors.
+    """
 
     def __init__(self, name: str, training: TrainingSet, lake: Lake, settings: Settings):
         self.folder = f"experiments/{name}"
@@ -79,16 +82,17 @@ class HybridExperiment:
         self.settings = replace(settings, k_sweep=())
         self.trials: list[Document] = []
         self._fits: dict[tuple[float, int], tuple[int, TrainingSet, Factorization]] = {}
+        self._widest: dict[tuple[float, int], HybridModel] = {}
 
     def run(self, changes: Sequence[Mapping[str, float]]) -> None:
         """Fit, save, judge and record one trial per set of changed settings."""
         planned = dict(enumerate(map(self.settings.updated, changes), start=len(self.trials) + 1))
-        ranks: dict[tuple[float, int], int] = {}
-        for trial in planned.values():
-            ranks[_weighting(trial)] = max(trial.n_factors, ranks.get(_weighting(trial), 0))
-        side_by_side(self.lake.spark, *[partial(self._factorize, *wanted) for wanted in ranks.items()])
+        widest: dict[tuple[float, int], tuple[int, Settings]] = {}
+        for number, trial in sorted(planned.items(), key=lambda numbered: -numbered[1].n_factors):
+            widest.setdefault(_weighting(trial), (number, trial))
+        side_by_side(self.lake.spark, *[partial(self._factorize, *trial) for trial in widest.values()])
 
-        saved = side_by_side(self.lake.spark, *[partial(self._save, *trial) for trial in planned.items()])
+        saved = side_by_side(self.lake.spark, *[partial(self._score, *trial) for trial in planned.items()])
         slates = reduce(DataFrame.union, [slates for _, slates in saved])
         reports = evaluate_models(slates, self.training, self.settings)
         if not reports:
@@ -99,15 +103,22 @@ class HybridExperiment:
             self.trials.append({**record, "model_path": model.path})
             self.lake.journal(f"{self.folder}/trials").append(self.trials[-1])
 
-    def _factorize(self, weighting: tuple[float, int], rank: int) -> None:
+    def _factorize(self, number: int, trial: Settings) -> None:
+        weighting, rank = _weighting(trial), trial.n_factors
         if weighting not in self._fits or self._fits[weighting][0] < rank:
-            training = self.training.reweighted(*weighting)
+            training = self._fits[weighting][1] if weighting in self._fits else self.training.reweighted(*weighting)
             self._fits[weighting] = rank, training, factorize(training, rank, self.settings.seed)
+            self._widest[weighting] = self._save(number, trial)
 
-    def _save(self, number: int, trial: Settings) -> tuple[HybridModel, DataFrame]:
+    def _save(self, number: int, trial: Settings, twin: HybridModel | None = None) -> HybridModel:
+        zone = self.lake.zone(f"{self.folder}/models/trial-{number}")
+        if twin and twin.path == zone.path:
+            return twin
         _, training, factorization = self._fits[_weighting(trial)]
-        model = HybridModel.fit(training, trial, factorization.leading(trial.n_factors))
-        model = model.save(self.lake.zone(f"{self.folder}/models/trial-{number}"))
+        return HybridModel.fit(training, trial, factorization.leading(trial.n_factors)).save(zone, twin)
+
+    def _score(self, number: int, trial: Settings) -> tuple[HybridModel, DataFrame]:
+        model = self._save(number, trial, self._widest[_weighting(trial)])
         tested = replace(model, users=model.users.where("size(held_out) > 0"))
         return model, tested.slates(trial.k, HOLDOUT).selectExpr(f"{number} AS model", "user_id", "slate", *HOLDOUT)
 

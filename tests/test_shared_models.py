@@ -4,10 +4,14 @@ from dataclasses import replace
 
 import pytest
 
+from slatemill.models.factorization import project
 from slatemill.models.hybrid import HybridModel
 from slatemill.models.registry import Registry
+from slatemill.plans.tuning import HybridExperiment
 from slatemill.queries.inputs import Inputs
 from slatemill.settings import DEFAULTS
+from slatemill.sources.zones import Zone
+from tests.support import assert_same_rows
 
 SMALL = replace(DEFAULTS, n_factors=6)
 
@@ -25,3 +29,13 @@ def test_versions_of_one_fit_share_their_users_and_another_fit_is_refused(traini
     assert HybridModel.load(lake.zone("models/third")).equals(first)
     with pytest.raises(ValueError, match="another fit"):
         registry.save(HybridModel.fit(training, replace(SMALL, n_factors=7)), "wider", twin=first)
+
+
+def test_trials_of_one_weighting_share_their_users_and_each_loads_its_own_factors(spark, training, lake):
+    experiment = HybridExperiment("sharing", training, lake, SMALL)
+    experiment.run([{"n_factors": 3}, {}, {"alpha": 4.0}])
+    narrow, wide, other = (HybridModel.load(Zone(spark, trial["model_path"])) for trial in experiment.trials)
+    assert set(narrow.users.inputFiles()) == set(wide.users.inputFiles()) != set(other.users.inputFiles())
+    assert (narrow.facts["rank"], wide.facts["rank"]) == (3, 6)
+    projected = project(training.matrix_rows, narrow.item_factors, ["user_id"])
+    assert_same_rows(narrow.users.select("user_id", "factors"), projected)
