@@ -4,12 +4,12 @@ import time
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql.functions import lit
+from pyspark.sql.functions import broadcast, lit
 
 from slatemill.functions.clock import instant, utc_day
 from slatemill.models.registry import Registry
 from slatemill.operators.audience import COLD_START_BLEND, COLD_START_POPULARITY, COLLABORATIVE
-from slatemill.operators.joins import lookup_join
+from slatemill.operators.joins import fits_broadcast, lookup_join
 from slatemill.operators.popularity import most_popular
 from slatemill.operators.requests import screen_requests
 from slatemill.operators.rules import is_on_offer, suppressed_users
@@ -33,9 +33,11 @@ def score_nightly(
     model = registry.load_for(settings.env, version)
 
     now = instant(settings.run_time)
+    # Stored first, the suppressed users have a known size, so that no shuffle of everyone's factors is planned for few.
+    barred = materialize(suppressed_users(suppressions, now))
     model = replace(
         model,
-        users=model.users.join(suppressed_users(suppressions, now), "user_id", "left_anti"),
+        users=model.users.join(broadcast(barred) if fits_broadcast(barred) else barred, "user_id", "left_anti"),
         items=materialize(model.items.join(programs.where(is_on_offer(utc_day(now))), "item_id", "left_semi")),
     )
     staging, previews, report = stage_checked(model.recommend(settings), programs, model.users.count(), lake, settings)

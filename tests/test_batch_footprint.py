@@ -13,9 +13,11 @@ from slatemill.plans.drills import rehearse_restart
 from slatemill.plans.ingestion import Source
 from slatemill.plans.publishing import PublishedSlates
 from slatemill.plans.recovery import _n_differing
+from slatemill.plans.serving import score_nightly
+from slatemill.queries.inputs import Inputs
 from slatemill.settings import DEFAULTS
 from slatemill.sources.scratch import materialize
-from tests.support import frame, limited, recorded_calls
+from tests.support import configured, frame, limited, plan_of, recorded_calls
 
 
 def slates_of(spark, n_users):
@@ -77,3 +79,14 @@ def test_a_large_preview_is_sorted_by_many_tasks_and_stays_in_order(spark, lake)
     lines = [line for part in parts for line in csv.DictReader(part.read_text().splitlines())]
     assert len(parts) >= 20
     assert [20 * int(line["user_id"]) + int(line["slate_rank"]) for line in lines] == list(range(1, 4001))
+
+
+def test_the_nightly_job_drops_suppressed_users_without_shuffling_factors(spark, lake, awkward_dir, monkeypatch):
+    inputs = Inputs(spark, awkward_dir)
+    version = inputs.saved_model(lake).version
+    scorings = recorded_calls(monkeypatch, HybridModel, "slates")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), limited(spark, {PLAIN_PREVIEW_BYTES: 0}):
+        manifest = score_nightly(inputs.programs, inputs.table("suppressions"), lake, DEFAULTS, version)
+        assert "hashpartitioning" not in plan_of(scorings[0][0].users)
+    texts = [gzip.decompress(part.read_bytes()).decode() for part in Path(manifest["previews"]).glob("*.csv.gz")]
+    assert sum(len(list(csv.DictReader(text.splitlines()))) for text in texts) == manifest["n_recommendation_rows"]
