@@ -77,8 +77,9 @@ def valid_rows(interactions: DataFrame, programs: DataFrame, settings: Settings)
 
 
 def clean_rows(interactions: DataFrame, programs: DataFrame, settings: Settings) -> DataFrame:
-    """Valid interactions, each once, with whole ratings."""
-    return with_whole_ratings(valid_rows(interactions, programs, settings).selectExpr(*EVENT).distinct())
+    """Valid interactions, each once, with whole ratings. They are dealt by pair, so pairs need no further shuffle."""
+    valid = valid_rows(interactions, programs, settings).selectExpr(*EVENT)
+    return with_whole_ratings(dealt_by(valid, *PAIR).distinct())
 
 
 def clean_rows_with_arrival(interactions: DataFrame, programs: DataFrame, settings: Settings) -> DataFrame:

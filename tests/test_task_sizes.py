@@ -6,10 +6,11 @@ from pyspark.sql.functions import spark_partition_id
 from slatemill.limits import TASK_FILE_BYTES
 from slatemill.monitoring.incidents import request_outcomes
 from slatemill.operators import quality
+from slatemill.operators.pairs import collapse_to_pairs
 from slatemill.operators.sizing import file_bytes
 from slatemill.settings import DEFAULTS
 from slatemill.sources.scratch import materialize
-from tests.support import limited
+from tests.support import limited, plan_of
 
 N_EVENTS = 6000
 
@@ -40,3 +41,13 @@ def test_requests_lose_their_copies_in_as_many_tasks_as_their_log_needs(spark):
     with limited(spark, {TASK_FILE_BYTES: file_bytes(requests) // 30}):
         sizes = task_sizes(request_outcomes(requests))
     assert sum(sizes) == N_EVENTS and max(sizes) < N_EVENTS / 15
+
+
+def test_the_log_becomes_pairs_in_one_shuffle_with_as_many_tasks_as_it_needs(spark):
+    log = log_of(spark)
+    with limited(spark, {TASK_FILE_BYTES: file_bytes(log) // 30}):
+        pairs = collapse_to_pairs(quality.clean_rows(log, spark.range(7).toDF("item_id"), DEFAULTS))
+    assert plan_of(pairs).count("hashpartitioning(") == 1
+    sizes = task_sizes(pairs)
+    assert sum(sizes) == 3500 and max(sizes) < 3500 / 15
+    assert pairs.selectExpr("sum(interaction_count)").first()[0] == N_EVENTS
